@@ -1,0 +1,56 @@
+"""The closest word by Levenshtein distance within one share of a vocabulary."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+
+LETTER_CLASSES = 128
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+
+
+class WordList:
+    """Words in code point order, with the letter counts that rule most of them out cheaply."""
+
+    def __init__(self, words: Sequence[str]):
+        self.words = sorted(words)
+        self.lengths = np.array([len(word) for word in self.words], dtype=np.int32)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.codes = _code_points("".join(self.words) + " ")
+        owners = np.repeat(np.arange(len(self.words)), self.lengths)
+        self.letters = np.zeros((LETTER_CLASSES, len(self.words)), dtype=np.int32)
+        np.add.at(self.letters, (self.codes[:-1] % LETTER_CLASSES, owners), 1)
+
+    def _distances(self, codes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Edit distances to the chosen words, filling in their tables together, row by row."""
+        lengths = self.lengths[chosen]
+        steps = np.arange(lengths.max() + 1, dtype=np.int32)[:, None]
+        letters = self.codes.take(self.starts[chosen] + steps[:-1], mode="clip")
+        # Entries are kept less their column number, which makes insertions a running minimum.
+        row = np.zeros((len(steps), len(chosen)), dtype=np.int32)
+        for number, code in enumerate(codes, 1):
+            row[1:] = np.minimum(row[1:] + 1, row[:-1] - (letters == code))
+            row[0] = number
+            np.minimum.accumulate(row, axis=0, out=row)
+        return row[lengths, np.arange(len(chosen))] + lengths
+
+    def closest(self, word: str) -> tuple[int, str]:
+        """The least distance to `word`, and the first word at that distance."""
+        codes = _code_points(word)
+        classes, counts = np.unique(codes % LETTER_CLASSES, return_counts=True)
+        shared = np.minimum(self.letters[classes], counts.astype(np.int32)[:, None]).sum(axis=0)
+        at_least = np.maximum(self.lengths, len(word)) - shared
+        best, bound = (np.inf, 0), at_least.min()
+        while bound <= best[0]:
+            chosen = np.flatnonzero(at_least == bound)
+            if bound == best[0]:
+                chosen = chosen[chosen < best[1]]
+            if len(chosen):
+                distances = self._distances(codes, chosen)
+                best = min(best, (int(distances.min()), int(chosen[distances.argmin()])))
+            bound += 1
+        return best[0], self.words[best[1]]

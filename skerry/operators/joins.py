@@ -1,17 +1,18 @@
-"""A lookup join that holds up when a few keys carry most of the rows."""
+"""Joins and groupings that hold up when a few keys carry most of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from skerry.runtime import materialize
+from skerry.runtime import materialize, task_count
 
 BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 10_000
+TILE_WAVES = 8
 
 
 def _byte_size(value: Column, kind: DataType) -> Column:
@@ -36,19 +37,42 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
-def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` with `facts`, which has one row per key; `how` is 'inner' or 'left'.
+class Lookup:
+    """Facts with one row per key, stored and measured once, to be joined to other tables.
 
     Small facts are broadcast. Of large ones, only those of the `HOT_KEYS` commonest keys are;
     any other key then holds less than `1 / HOT_KEYS` of the rows and shuffles evenly.
     """
-    keys = list(keys)
-    facts = materialize(facts)
-    if fits_broadcast(facts):
-        return rows.join(F.broadcast(facts), keys, how)
-    commonest = rows.groupBy(keys).count().orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
-    hot_keys = F.broadcast(materialize(commonest.select(keys)))
-    hot_facts = F.broadcast(facts.join(hot_keys, keys, "left_semi"))
-    hot = rows.join(hot_keys, keys, "left_semi").join(hot_facts, keys, how)
-    cold = rows.join(hot_keys, keys, "left_anti").join(facts, keys, how)
-    return hot.unionByName(cold)
+
+    def __init__(self, facts: DataFrame, keys: Sequence[str]):
+        self.facts = materialize(facts)
+        self.keys = list(keys)
+        self.is_small = fits_broadcast(self.facts)
+
+    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Add each row's facts; `how` is 'inner' or 'left'."""
+        keys = self.keys
+        if self.is_small:
+            return rows.join(F.broadcast(self.facts), keys, how)
+        commonest = rows.groupBy(keys).count().orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
+        hot_keys = F.broadcast(materialize(commonest.select(keys)))
+        hot_facts = F.broadcast(self.facts.join(hot_keys, keys, "left_semi"))
+        hot = rows.join(hot_keys, keys, "left_semi").join(hot_facts, keys, how)
+        cold = rows.join(hot_keys, keys, "left_anti").join(self.facts, keys, how)
+        return hot.unionByName(cold)
+
+
+def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` with `facts`, which has one row per key, through a one-off `Lookup`."""
+    return Lookup(facts, keys).attach(rows, how)
+
+
+def by_tile(rows: DataFrame, tiles: int) -> GroupedData:
+    """Group rows by their `tile`, a number below `tiles`, dealing the tiles out evenly.
+
+    A tile is a bounded share of costly work. Hashing a few of them would put some together in
+    one task and leave other cores idle.
+    """
+    partitions = max(1, min(tiles, TILE_WAVES * task_count(rows.sparkSession)))
+    numbered = rows.withColumn("tile", F.col("tile").cast("int"))
+    return numbered.repartitionById(partitions, "tile").groupBy("tile")

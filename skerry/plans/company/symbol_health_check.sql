@@ -11,5 +11,5 @@ WITH informed AS (
     WHERE param = '1d' AND open + high + low + close IS NOT NULL GROUP BY symbol
 )
 SELECT symbol, symbol IN (FROM informed) AS has_info, coalesce(bars, 0) AS history_bars,
-       has_info AND history_bars > 0 AS healthy
+       symbol IN (FROM informed) AND history_bars > 0 AS healthy
 FROM (SELECT symbol FROM api_responses UNION SELECT symbol FROM quote_pages) LEFT JOIN histories USING (symbol)

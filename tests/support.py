@@ -50,7 +50,7 @@ def run_sql(name: str, source: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{source}/{table}.parquet'")
-        return connection.execute(plain_sql(name)).to_arrow_table()
+        return connection.sql(plain_sql(name)).to_arrow_table()
 
 
 def _sorted(table: pa.Table) -> pa.Table:
