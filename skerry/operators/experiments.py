@@ -1,0 +1,120 @@
+"""Thousands of independent model trials, dealt out over the cluster."""
+
+from __future__ import annotations
+
+import dataclasses
+import math
+import time
+from collections.abc import Iterator, Mapping, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skerry.functions.chance import random_bucket
+from skerry.numerics import arrays
+from skerry.numerics.trials import Trial, embedded
+from skerry.numerics.tsne import TsneSettings
+from skerry.operators.joins import by_tile
+from skerry.operators.vectors import compact, places_of
+from skerry.runtime import core_count, materialize
+
+MOST_TRIAL_LANDMARKS = 8_192
+ROWS_PER_SHARD = 2_500
+
+
+def _varying(rows: pa.Table) -> np.ndarray:
+    """The vectors without the entries that are the same in all, which no model can use."""
+    inputs = arrays.matrix(rows["vector"])
+    varies = inputs.min(axis=0) < inputs.max(axis=0)
+    return np.ascontiguousarray(inputs[:, varies] if varies.any() else inputs)
+
+
+def repeated_trials(
+    landmarks: DataFrame,
+    grid: Mapping[str, Sequence[int]],
+    trials: int,
+    seed: int,
+    re_embedding: tuple[int, TsneSettings] | None = None,
+) -> DataFrame:
+    """Score each model `family` and `setting` of the grid on the same random splits.
+
+    With `re_embedding` (every, settings), the given places are replaced by a new t-SNE map
+    every so many trials. Each task gets a copy of the landmarks, whose number is checked.
+    """
+    spark, count = landmarks.sparkSession, landmarks.count()
+    if count > MOST_TRIAL_LANDMARKS:
+        raise ValueError(f"trials need a landmark sample of at most {MOST_TRIAL_LANDMARKS} rows, not {count}")
+    schema = "family STRING, setting INT, trial INT, score DOUBLE"
+    if count == 0:
+        return spark.createDataFrame([], schema)
+    rows = landmarks.toArrow().sort_by("id")
+    shared = spark.sparkContext.broadcast((arrays.packed(_varying(rows)), places_of(rows)))
+    every, settings = re_embedding or (trials, None)
+
+    def draw_maps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vectors, given = shared.value
+        for number in (number for batch in batches for number in batch["id"]):
+            places = given
+            if settings:
+                places = embedded(arrays.matrix(vectors), dataclasses.replace(settings, seed=(seed, number)))
+            yield pd.DataFrame({"first": [number * every], "places": [places.tobytes()]})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        inputs = arrays.matrix(shared.value[0])
+        for batch in batches:
+            scores = []
+            for number, places in zip(batch["trial"], batch["places"]):
+                trial = Trial(inputs, np.frombuffer(places).reshape(-1, 2), np.random.default_rng((seed, number)))
+                for family, values in grid.items():
+                    scores += [(family, v, number, s) for v, s in zip(values, trial.scores(family, values))]
+            yield pd.DataFrame(scores, columns=["family", "setting", "trial", "score"])
+
+    maps, first = math.ceil(trials / every), F.col("first")
+    return (
+        spark.range(maps, numPartitions=maps)
+        .mapInPandas(draw_maps, "first INT, places BINARY")
+        .withColumn("trial", F.explode(F.sequence(first, F.least(first + every, F.lit(trials)) - 1)))
+        .repartitionById(min(trials, core_count(spark)), "trial")
+        .mapInPandas(run, schema)
+    )
+
+
+def timed_trials(
+    placed: DataFrame, models: Mapping[str, int], percents: Sequence[int], trials: int, seed: int
+) -> DataFrame:
+    """Per `family`, `percent` and `trial`: the `rows` drawn and the CPU `seconds` to fit and predict.
+
+    The table is cut into shards that fit a task. Each shard draws its share of a sample, with
+    replacement, and fits its own model; a trial's rows and seconds are the sums over shards.
+    """
+    spark, placed = placed.sparkSession, materialize(compact(placed))
+    shards = max(1, math.ceil(placed.count() / ROWS_PER_SHARD))
+    crews = min(trials, math.lcm(shards, core_count(spark)) // shards if shards < 64 else 1)
+
+    def run(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("id")
+        inputs, places, timings = _varying(shard), places_of(shard), []
+        shard_number, crew = divmod(key[0].as_py(), crews)
+        for number in range(crew, trials, crews):
+            for percent in percents:
+                random = np.random.default_rng((seed, shard_number, number, percent))
+                drawn = random.integers(len(inputs), size=len(inputs) * percent // 100)
+                trial = Trial(inputs[drawn], places[drawn], random)
+                for family, setting in models.items():
+                    started = time.process_time()
+                    trial.scores(family, [setting])
+                    timings.append((family, percent, number, len(drawn), time.process_time() - started))
+        return pa.table(list(map(list, zip(*timings))), ["family", "percent", "trial", "rows", "seconds"])
+
+    tiles = placed.withColumn("crew", F.explode(F.sequence(F.lit(0), F.lit(crews - 1)))).withColumn(
+        "tile", random_bucket(shards, seed, "shard", "id") * crews + F.col("crew")
+    )
+    return (
+        by_tile(tiles, shards * crews)
+        .applyInArrow(run, "family STRING, percent BIGINT, trial BIGINT, rows BIGINT, seconds DOUBLE")
+        .groupBy("family", F.col("percent").cast("int").alias("percent"), "trial")
+        .agg(F.sum("rows").alias("rows"), F.sum("seconds").alias("seconds"))
+    )

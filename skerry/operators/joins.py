@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from skerry.runtime import materialize, task_count
 
@@ -19,6 +19,8 @@ def _byte_size(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         sizes = (_byte_size(value[field.name], field.dataType) for field in kind.fields)
         return sum(sizes, F.lit(16).cast("long"))
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return 16 + 8 * F.coalesce(F.array_size(value), F.lit(0)).cast("long")
     if isinstance(kind, ArrayType):
         size = F.aggregate(
             value,
@@ -74,5 +76,6 @@ def by_tile(rows: DataFrame, tiles: int) -> GroupedData:
     one task and leave other cores idle.
     """
     partitions = max(1, min(tiles, TILE_WAVES * task_count(rows.sparkSession)))
-    numbered = rows.withColumn("tile", F.col("tile").cast("int"))
+    # Renaming each column to itself lets two sides from one table be cogrouped unambiguously.
+    numbered = rows.withColumn("tile", F.col("tile").cast("int")).toDF(*rows.columns)
     return numbered.repartitionById(partitions, "tile").groupBy("tile")

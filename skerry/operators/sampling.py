@@ -65,9 +65,9 @@ def with_series_split(rows: DataFrame, series: str, day: str, seed: int) -> Data
     return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
 
-def sample_exactly(rows: DataFrame, id_column: str, count: int, seed: int) -> DataFrame:
-    """A uniform sample of `count` rows without replacement; all rows if there are fewer."""
-    return rows.where(among_smallest(rows, random_key(seed, "sample", id_column), count))
+def in_sample(ids: DataFrame, id_column: str, count: int, seed: int) -> Column:
+    """A condition that picks `count` of the ids uniformly without replacement; all, if fewer."""
+    return among_smallest(ids, random_key(seed, "sample", id_column), count)
 
 
 def bootstrap(rows: DataFrame, id_column: str, percents: Sequence[int], seed: int) -> DataFrame:
