@@ -45,6 +45,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, whose size and columns the optimizer can see.
+
+    Loops that join their state with itself need this: a checkpoint keeps the estimated size of
+    its plan, and that estimate would be squared in every pass.
+    """
+    spark, path = rows.sparkSession, fresh_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks can run at once."""
     return spark.sparkContext.defaultParallelism
