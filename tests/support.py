@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import datetime
+import itertools
 import os
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skerry.plans.plain_sql import plain_sql
+from skerry.sources.outputs import Outputs, Table
 from skerry.sources.tables import SCHEMAS
 
 
@@ -45,6 +50,41 @@ def rows_of(frame, *order: str) -> list[dict]:
     return (table.sort_by([(name, "ascending") for name in order]) if order else table).to_pylist()
 
 
+def input_rows(source: str, name: str) -> list[dict]:
+    """An input table's rows, read without Spark."""
+    return pq.read_table(f"{source}/{name}.parquet").to_pylist()
+
+
+def stored(spark, output: str, name: str, *order: str) -> list[dict]:
+    """The rows of a table that a job has written."""
+    return rows_of(Outputs(spark, output).table(name).read(), *order)
+
+
+def column(rows: list[dict], name: str) -> list:
+    return [row[name] for row in rows]
+
+
+def matrix(rows: list[dict], *names: str) -> np.ndarray:
+    """Some numeric columns, or one column of lists, with a row for each row."""
+    return np.column_stack([np.array(column(rows, name), dtype=float) for name in names])
+
+
+@contextmanager
+def stop_at_write(name: str, number: int):
+    """Expect the job inside to die in its `number`-th write to a table: files written, no marker."""
+    write, writes = Table.write, itertools.count(1)
+
+    def interrupted(table: Table, *arguments, **options) -> str:
+        path = write(table, *arguments, **options)
+        if table.path.endswith(f"/{name}") and next(writes) == number:
+            Path(path, "_SUCCESS").unlink()
+            raise InterruptedError("stopped by the test")
+        return path
+
+    with mock.patch.object(Table, "write", interrupted), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def run_sql(name: str, source: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -90,3 +130,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
             f"{len(wrong)} rows differ in {name}, first: "
             f"{actual.slice(wrong[0], 1).to_pylist()} != {expected.slice(wrong[0], 1).to_pylist()}"
         )
+
+
+def assert_rows(frame, expected: list[tuple], tolerance: float = 1e-8) -> None:
+    """A DataFrame has exactly these rows, in any order."""
+    actual = frame.toArrow()
+    records = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+    assert_same_rows(actual, pa.Table.from_pylist(records, actual.schema), tolerance)
