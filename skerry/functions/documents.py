@@ -13,20 +13,22 @@ STRICT_JSON = {
 
 
 def parse_document(body: Column, fields: str) -> Column:
-    """Parse a body against declared fields, as struct(document, unparsed).
+    """Parse a body against declared fields, as struct(document, closed, unparsed).
 
-    `from_json` stops reading at the first closing brace that balances. Wrapping the body in an
-    outer object makes trailing rubbish a syntax error too.
+    `from_json` stops reading at the first closing brace that balances. So the body is wrapped in
+    an outer object, whose last field `closed` is reached only if no rubbish trails the body.
     """
-    wrapped = F.concat(F.lit('{"document":'), body, F.lit("}"))
-    return F.from_json(wrapped, f"document STRUCT<{fields}>, unparsed STRING", STRICT_JSON)
+    wrapped = F.concat(F.lit('{"document":'), body, F.lit(',"closed":true}'))
+    return F.from_json(wrapped, f"document STRUCT<{fields}>, closed BOOLEAN, unparsed STRING", STRICT_JSON)
 
 
 def is_json_object(parsed: Column) -> Column:
     """Whether the body behind `parse_document` is a JSON object, fitting the schema or not."""
-    unparsed = parsed["unparsed"]
-    document = F.try_variant_get(F.try_parse_json(unparsed), "$.document", "map<string,variant>")
-    return F.when(unparsed.isNull(), parsed["document"].isNotNull()).otherwise(document.isNotNull())
+    loose = F.try_variant_get(
+        F.try_parse_json(parsed["unparsed"]), "$", "struct<document: map<string,variant>, closed: boolean>"
+    )
+    fitting, unfitting = (read["closed"].isNotNull() & read["document"].isNotNull() for read in (parsed, loose))
+    return F.when(parsed["unparsed"].isNull(), fitting).otherwise(unfitting)
 
 
 def object_at(value: Column, path: str) -> Column:

@@ -14,6 +14,7 @@ MARKS = ";-$:,.?!&\n"
 
 WORD_WINDOW = 10
 CHAR_WINDOW = 100
+BATCH_SIZE = 480
 
 
 def _replace(text: Column, old: str, new: str) -> Column:

@@ -9,24 +9,27 @@ import pyarrow as pa
 PACKED_TYPES = (np.uint8, np.float64)
 
 
-def _unchunked(column: pa.Array | pa.ChunkedArray) -> pa.Array:
-    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+def elements(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long lists, or of packed vectors, as rows of their own type."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    if pa.types.is_list(column.type) or pa.types.is_large_list(column.type):
+        return column.flatten().to_numpy().reshape(len(column), -1)
+    return np.array([np.frombuffer(row, PACKED_TYPES[row[0]], offset=1) for row in column.to_pylist()])
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long numeric lists, or of packed vectors, as float rows."""
-    column = _unchunked(column)
-    if pa.types.is_list(column.type) or pa.types.is_large_list(column.type):
-        return column.flatten().to_numpy().reshape(len(column), -1).astype(np.float64)
-    rows = [np.frombuffer(row, PACKED_TYPES[row[0]], offset=1) for row in column.to_pylist()]
-    return np.array(rows, dtype=np.float64)
+    """`elements` as doubles."""
+    return elements(column).astype(np.float64)
 
 
 def packed(rows: np.ndarray) -> pa.Array:
     """Rows as binary values, a byte per element where that loses nothing, as with pixels."""
     narrow = rows.clip(0, 255).astype(np.uint8)
-    fits = (narrow == rows).all(axis=1)
-    values = [b"\0" + n.tobytes() if ok else b"\1" + r.tobytes() for n, r, ok in zip(narrow, rows, fits)]
+    values = [
+        b"\0" + small.tobytes() if fits else b"\1" + row.astype(np.float64).tobytes()
+        for row, small, fits in zip(rows, narrow, (narrow == rows).all(axis=1))
+    ]
     return pa.array(values, pa.binary())
 
 
@@ -38,3 +41,8 @@ def lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 def row_lists(rows: np.ndarray) -> pa.ListArray:
     """A matrix as a column of lists."""
     return lists(rows.ravel(), np.full(len(rows), rows.shape[1]))
+
+
+def slices(count: int, size: int) -> list[slice]:
+    """`count` rows cut into runs of at most `size`."""
+    return [slice(first, first + size) for first in range(0, count, size)]

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+LASSO_TOLERANCE = 1e-3
+MOST_LASSO_STEPS = 20_000
 SVR_EPSILON = 0.1
 SVR_PASSES = 12
 
@@ -74,37 +76,41 @@ def principal_axes(moments: Moments, count: int = 2) -> Affine:
     return moments.affine(axes, np.zeros(count))
 
 
-def _lasso_gap(moments: Moments, weights: np.ndarray, alpha: float) -> float:
-    """An upper bound, by duality, on the share by which the objective exceeds its minimum."""
+def _lasso_bounds(moments: Moments, weights: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per target, the objective at these weights and, by duality, a value that none can go below."""
     slope = moments.cross - moments.covariance @ weights
     explained = (weights * moments.cross).sum(axis=0)
     error = moments.target_variance - explained - (weights * slope).sum(axis=0)
-    primal = error / 2 + alpha * np.abs(weights).sum(axis=0)
     shrink = alpha / np.maximum(np.abs(slope).max(axis=0), alpha)
-    dual = shrink * (moments.target_variance - explained) - shrink**2 * error / 2
-    return float(((primal - dual) / np.maximum(primal, 1e-300)).max())
+    floor = shrink * (moments.target_variance - explained) - shrink**2 * error / 2
+    return error / 2 + alpha * np.abs(weights).sum(axis=0), floor
 
 
-def lasso(moments: Moments, alpha: float = 1.0, tolerance: float = 1e-3, steps: int = 50_000) -> Affine:
+def lasso(moments: Moments, alpha: float = 1.0) -> Affine:
     """Minimise half the mean squared error plus `alpha` times the sum of absolute weights.
 
-    Runs ADMM on standardised inputs until the objective is provably within `tolerance`.
+    Runs ADMM on standardised inputs, each held to its sparse copy in proportion to its penalty,
+    until the objective is provably within `LASSO_TOLERANCE` of the minimum.
     """
-    if not len(moments.live):
-        return moments.affine(moments.cross, moments.target_mean)
-    scale = np.sqrt(moments.covariance.diagonal())[:, None]
-    thresholds = alpha / scale
-    stiffness = 20 * np.median(thresholds) / max(np.sqrt(moments.target_variance.mean()), 1e-12)
-    stiffness = float(np.clip(stiffness, 1e-3, 1.0))
-    inverse = np.linalg.inv(moments.covariance / scale / scale.T + stiffness * np.eye(len(scale)))
-    ridge, pull, cut = inverse @ (moments.cross / scale), stiffness * inverse, thresholds / stiffness
+    if alpha <= 0:
+        raise ValueError(f"alpha must be positive, not {alpha}")
+    if not len(moments.live) or not moments.target_variance.any():
+        return moments.affine(np.zeros_like(moments.cross), moments.target_mean)
+    scale, cut = np.sqrt(moments.covariance.diagonal())[:, None], np.sqrt(moments.target_variance.mean()) / 20
+    stiffness = (alpha / scale / cut).ravel()
+    inverse = np.linalg.inv(moments.covariance / scale / scale.T + np.diag(stiffness))
+    ridge, pull = inverse @ (moments.cross / scale), inverse * stiffness
     sparse, debt = np.zeros_like(ridge), np.zeros_like(ridge)
-    for step in range(1, steps + 1):
-        relaxed = 1.7 * (ridge + pull @ (sparse - debt)) - 0.7 * sparse + debt
+    for step in range(1, MOST_LASSO_STEPS + 1):
+        dense = ridge + np.column_stack([pull @ column for column in (sparse - debt).T])
+        relaxed = 1.7 * dense - 0.7 * sparse + debt
         debt = relaxed.clip(-cut, cut)
         sparse = relaxed - debt
-        if step % 10 == 0 and _lasso_gap(moments, sparse / scale, alpha) <= tolerance:
-            break
+        if step % 10 == 0:
+            objective, _ = _lasso_bounds(moments, sparse / scale, alpha)
+            _, floor = _lasso_bounds(moments, dense / scale, alpha)
+            if (objective <= floor * (1 + LASSO_TOLERANCE)).all():
+                break
     return moments.affine(sparse / scale, moments.target_mean)
 
 

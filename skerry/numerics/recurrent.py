@@ -1,0 +1,78 @@
+"""The arithmetic of a gated recurrent network for one batch of symbol sequences.
+
+The cell is the minimal gated unit without a reset: the state moves towards a proposal by a
+learned share. Weights are one flat vector, so that tasks can average them by adding.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+# Every symbol of a window shapes the state, but gradients are followed back only this far.
+GRADIENT_STEPS = 20
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    weights = np.exp(scores - scores.max(axis=-1, keepdims=True))
+    return weights / weights.sum(axis=-1, keepdims=True)
+
+
+@dataclass(frozen=True)
+class Network:
+    """The shape of a network over `symbols` different symbols with a state of `units` numbers."""
+
+    symbols: int
+    units: int
+
+    def _shapes(self) -> list[tuple[int, ...]]:
+        """Embeddings and recurrent weights, each for the proposal and its share; output weights and bias."""
+        return [(2, self.symbols, self.units), (2, self.units, self.units), (self.units, self.symbols), (self.symbols,)]
+
+    def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
+        ends = np.cumsum([np.prod(shape) for shape in self._shapes()])
+        return [part.reshape(shape) for part, shape in zip(np.split(flat, ends), self._shapes())]
+
+    def random_weights(self, seed: int) -> np.ndarray:
+        size = sum(np.prod(shape) for shape in self._shapes())
+        return np.random.default_rng(seed).normal(0, 0.5 / np.sqrt(self.units), size).astype(np.float32)
+
+    def _run(self, weights: np.ndarray, inputs: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The last states, and the proposals and shares that led from each to the next."""
+        embeddings, recurrent, _, _ = self._parts(weights)
+        states, gates = [np.zeros((len(inputs), self.units), weights.dtype)], []
+        for symbols in inputs.T:
+            gate = states[-1] @ recurrent
+            gate += embeddings.take(symbols, axis=1)
+            proposal, share = np.tanh(gate, out=gate)
+            states = [*states[-GRADIENT_STEPS:], states[-1] + (proposal - states[-1]) * (share + 1) / 2]
+            gates = [*gates[1 - GRADIENT_STEPS :], gate]
+        return states, gates
+
+    def chances(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """Per sequence, the chance of each symbol to come next."""
+        _, _, output, bias = self._parts(weights)
+        return _softmax(self._run(weights, inputs)[0][-1] @ output + bias)
+
+    def loss_and_gradient(self, weights: np.ndarray, batch: np.ndarray, targets: int) -> tuple[float, np.ndarray]:
+        """The summed negative log-likelihood of the sequences' last `targets` symbols, and its gradient."""
+        _, recurrent, output, bias = self._parts(weights)
+        gradient, loss, rows = np.zeros_like(weights), 0.0, np.arange(len(batch))
+        for_embeddings, for_recurrent, for_output, for_bias = self._parts(gradient)
+        states, gates = self._run(weights, batch[:, :-1])
+        for_state, one_hot = np.zeros_like(states[-1]), np.eye(self.symbols, dtype=weights.dtype)
+        for back in range(1, len(gates) + 1):
+            if back <= targets:
+                errors = _softmax(states[-back] @ output + bias)
+                loss -= float(np.log(errors[rows, batch[:, -back]] + 1e-30).sum())
+                errors[rows, batch[:, -back]] -= 1
+                for_output += states[-back].T @ errors
+                for_bias += errors.sum(axis=0)
+                for_state += errors @ output.T
+            before, (proposal, share) = states[-back - 1], gates[-back]
+            for_gate = np.stack([share + 1, proposal - before]) * (1 - gates[-back] ** 2) * (for_state / 2)
+            for_embeddings += one_hot[batch[:, -back - 1]].T @ for_gate
+            for_recurrent += before.T @ for_gate
+            for_state = for_state * (1 - share) / 2 + (for_gate @ recurrent.mT).sum(axis=0)
+        return loss, gradient

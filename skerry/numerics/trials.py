@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, partial
 
 import numpy as np
 
-from skerry.numerics import distances, linear, tsne
+from skerry.numerics import distances, linear
 from skerry.numerics.tree import NO_DEPTH_LIMIT, depth_of, grow_tree
 
 # The settings that the study compares: k, the depth limit, and the exponent of C.
@@ -16,7 +17,6 @@ STUDY_GRID = {
     "Tree": (1, 4, 7, 10, 13, 16, 19, NO_DEPTH_LIMIT),
     "SVR": tuple(range(-5, 6)),
 }
-LASSO_STEPS = 60
 
 Predictions = Iterator[np.ndarray]
 
@@ -32,14 +32,17 @@ class Trial:
 
     def __init__(self, inputs: np.ndarray, places: np.ndarray, random: np.random.Generator):
         is_test = random.permutation(len(inputs)) * 5 < len(inputs)
+        varies = (inputs != inputs[:1]).any(axis=0)
+        inputs = inputs.compress(varies, axis=1) if varies.any() else inputs
         self.inputs, self.places = inputs[~is_test], places[~is_test]
         self.test_inputs, self.test_places = inputs[is_test], places[is_test]
 
+    @cached_property
     def _moments(self) -> linear.Moments:
         return linear.Moments.of(linear.product_sums(self.inputs, self.places), targets=2)
 
     def _lasso(self, _settings: Sequence[int]) -> Predictions:
-        yield linear.lasso(self._moments(), steps=LASSO_STEPS)(self.test_inputs)
+        yield linear.lasso(self._moments)(self.test_inputs)
 
     def _knn(self, counts: Sequence[int]) -> Predictions:
         rows, squared = distances.closest(self.test_inputs, self.inputs, max(counts), distances.sqeuclidean)
@@ -48,15 +51,13 @@ class Trial:
             yield (weights[:, :k] * self.places[rows[:, :k]]).sum(axis=1) / weights[:, :k].sum(axis=1)
 
     def _tree(self, limits: Sequence[int]) -> Predictions:
-        tree = grow_tree(self.inputs, self.places, max(map(depth_of, limits)))
+        tree = grow_tree(self.inputs.astype(float), self.places, max(map(depth_of, limits)))
         for limit in limits:
             yield tree.predict(self.test_inputs, depth_of(limit))
 
     def _svr(self, exponents: Sequence[int]) -> Predictions:
-        def sums_for(model: linear.Affine, smoothing: np.ndarray) -> np.ndarray:
-            return linear.svr_sums(self.inputs, self.places, model, smoothing)
-
-        model, _ = linear.linear_svr(self._moments(), [10.0**power for power in exponents], sums_for)
+        sums_for = partial(linear.svr_sums, self.inputs.astype(float), self.places)
+        model, _ = linear.linear_svr(self._moments, [10.0**power for power in exponents], sums_for)
         yield from np.hsplit(model(self.test_inputs), len(exponents))
 
     def scores(self, family: str, settings: Sequence[int]) -> list[float | None]:
@@ -70,23 +71,3 @@ class Trial:
         if not len(self.inputs):
             return [None] * len(settings)
         return [distance_r2(predicted, self.test_places) for predicted in predictors[family](settings)]
-
-
-def embedded(inputs: np.ndarray, settings: tsne.TsneSettings) -> np.ndarray:
-    """Plain t-SNE of the rows from a seeded random start."""
-    count, points = len(inputs), np.arange(len(inputs))
-    if count < 2:
-        return np.zeros((count, 2))
-    squared = distances.sqeuclidean(inputs, inputs)
-    squared[points, points] = np.inf
-    nearest = distances.smallest(squared, min(settings.neighbours, count - 1))
-    shares = np.zeros((count, count))
-    shares[points[:, None], nearest] = tsne.conditional_affinities(
-        np.take_along_axis(squared, nearest, 1), settings.perplexity
-    )
-    joint = (shares + shares.T) / (2 * count)
-    tails, heads = np.nonzero(joint)
-    start = 1e-4 * np.random.default_rng(settings.seed).standard_normal(2 * count).view(complex)
-    block = tsne.Block(start, np.zeros(count, complex), np.ones(2 * count), tails, heads, joint[tails, heads])
-    tsne.descend_alone(block, settings)
-    return block.places.view(float).reshape(count, 2)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import dataclasses
+import itertools
 import math
 import time
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,73 +17,97 @@ from pyspark.sql import functions as F
 
 from skerry.functions.chance import random_bucket
 from skerry.numerics import arrays
-from skerry.numerics.trials import Trial, embedded
-from skerry.numerics.tsne import TsneSettings
+from skerry.numerics.trials import Trial
+from skerry.numerics.tsne import TsneSettings, embed_block
+from skerry.operators.embedding import embed
 from skerry.operators.joins import by_tile
+from skerry.operators.map_models import distance_scores, fit_and_predict
+from skerry.operators.sampling import IS_TEST, IS_TRAIN, with_split
 from skerry.operators.vectors import compact, places_of
-from skerry.runtime import core_count, materialize
+from skerry.runtime import concurrently, core_count, materialize, small_table
 
-MOST_TRIAL_LANDMARKS = 8_192
-ROWS_PER_SHARD = 2_500
+ROWS_PER_TASK = 2_500
+SCORE_SCHEMA = "family STRING, setting INT, trial INT, score DOUBLE"
 
 
-def _varying(rows: pa.Table) -> np.ndarray:
-    """The vectors without the entries that are the same in all, which no model can use."""
-    inputs = arrays.matrix(rows["vector"])
-    varies = inputs.min(axis=0) < inputs.max(axis=0)
-    return np.ascontiguousarray(inputs[:, varies] if varies.any() else inputs)
+@dataclasses.dataclass(frozen=True)
+class Trials:
+    """`count` random splits, on each of which all families and settings of a `grid` are scored.
 
+    With `embedding`, the given places are replaced by a new t-SNE map every `embed_every` trials.
+    """
 
-def repeated_trials(
-    landmarks: DataFrame,
-    grid: Mapping[str, Sequence[int]],
-    trials: int,
-    seed: int,
-    re_embedding: tuple[int, TsneSettings] | None = None,
-) -> DataFrame:
-    """Score each model `family` and `setting` of the grid on the same random splits.
+    grid: Mapping[str, Sequence[int]]
+    count: int
+    seed: int
+    embedding: TsneSettings | None = None
+    embed_every: int = 50
 
-    With `re_embedding` (every, settings), the given places are replaced by a new t-SNE map
-    every so many trials. Each task gets a copy of the landmarks, whose number is checked.
-    """
-    spark, count = landmarks.sparkSession, landmarks.count()
-    if count > MOST_TRIAL_LANDMARKS:
-        raise ValueError(f"trials need a landmark sample of at most {MOST_TRIAL_LANDMARKS} rows, not {count}")
-    schema = "family STRING, setting INT, trial INT, score DOUBLE"
-    if count == 0:
-        return spark.createDataFrame([], schema)
-    rows = landmarks.toArrow().sort_by("id")
-    shared = spark.sparkContext.broadcast((arrays.packed(_varying(rows)), places_of(rows)))
-    every, settings = re_embedding or (trials, None)
-
-    def draw_maps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vectors, given = shared.value
-        for number in (number for batch in batches for number in batch["id"]):
-            places = given
-            if settings:
-                places = embedded(arrays.matrix(vectors), dataclasses.replace(settings, seed=(seed, number)))
-            yield pd.DataFrame({"first": [number * every], "places": [places.tobytes()]})
+    def scores(self, landmarks: DataFrame) -> DataFrame:
+        """The distance-R² on the held-out fifth as `score`, per `family`, `setting` and `trial`.
+
+        With few landmarks the trials are spread over the cluster; with many, each fit is.
+        """
+        rows = landmarks.count()
+        if rows < 2:
+            return small_table(landmarks.sparkSession, [], SCORE_SCHEMA)
+        return _spread_trials(landmarks, self) if rows <= ROWS_PER_TASK else _spread_fits(landmarks, self)
+
+
+def _spread_trials(landmarks: DataFrame, trials: Trials) -> DataFrame:
+    spark, rows = landmarks.sparkSession, landmarks.toArrow().sort_by("id")
+    shared = spark.sparkContext.broadcast((arrays.elements(rows["vector"]), places_of(rows)))
+    grid, seed, settings, every = trials.grid, trials.seed, trials.embedding, trials.embed_every
+
+    @F.udf("binary")
+    def map_number(number: int) -> bytes:
+        vectors, places = shared.value
+        if settings:
+            start = np.random.default_rng((seed, number)).standard_normal(places.size).view(complex)
+            places, _ = embed_block(vectors.astype(float), start, settings)
+        return places.tobytes()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        inputs = arrays.matrix(shared.value[0])
         for batch in batches:
             scores = []
             for number, places in zip(batch["trial"], batch["places"]):
-                trial = Trial(inputs, np.frombuffer(places).reshape(-1, 2), np.random.default_rng((seed, number)))
+                random = np.random.default_rng((seed, number))
+                trial = Trial(shared.value[0], np.frombuffer(places).reshape(-1, 2), random)
                 for family, values in grid.items():
-                    scores += [(family, v, number, s) for v, s in zip(values, trial.scores(family, values))]
+                    found = zip(values, trial.scores(family, values))
+                    scores += [(family, value, number, score) for value, score in found]
             yield pd.DataFrame(scores, columns=["family", "setting", "trial", "score"])
 
-    maps, first = math.ceil(trials / every), F.col("first")
+    maps, cores = math.ceil(trials.count / every), core_count(spark)
+    first = (F.col("id") * every).cast("int")
     return (
-        spark.range(maps, numPartitions=maps)
-        .mapInPandas(draw_maps, "first INT, places BINARY")
-        .withColumn("trial", F.explode(F.sequence(first, F.least(first + every, F.lit(trials)) - 1)))
-        .repartitionById(min(trials, core_count(spark)), "trial")
-        .mapInPandas(run, schema)
+        spark.range(maps, numPartitions=min(maps, cores))
+        .withColumn("places", map_number("id"))
+        .withColumn("trial", F.explode(F.sequence(first, F.least(first + every, F.lit(trials.count)) - 1)))
+        .repartitionById(min(trials.count, cores), "trial")
+        .mapInPandas(run, SCORE_SCHEMA)
     )
 
 
+def _spread_fits(landmarks: DataFrame, trials: Trials) -> DataFrame:
+    spark, scores = landmarks.sparkSession, []
+
+    def scored(family: str, number: int, train: DataFrame, test: DataFrame) -> list[tuple]:
+        found = distance_scores(fit_and_predict(family, trials.grid[family], train, test), ["setting"], test)
+        return [(family, row.setting, number, row.distance_r2) for row in found.collect()]
+
+    placed = materialize(landmarks)
+    for number in range(trials.count):
+        seed = trials.seed * trials.count + number
+        if trials.embedding and number % trials.embed_every == 0:
+            places, _ = embed(landmarks, dataclasses.replace(trials.embedding, seed=seed))
+            placed = materialize(landmarks.drop("x", "y").join(places, "id"))
+        marked = with_split(placed, "id", seed)
+        fits = [partial(scored, family, number, marked.where(IS_TRAIN), marked.where(IS_TEST)) for family in trials.grid]
+        scores += itertools.chain(*concurrently(spark, fits))
+    return small_table(spark, scores, SCORE_SCHEMA)
+
+
 def timed_trials(
     placed: DataFrame, models: Mapping[str, int], percents: Sequence[int], trials: int, seed: int
 ) -> DataFrame:
@@ -89,24 +115,23 @@ def timed_trials(
 
     The table is cut into shards that fit a task. Each shard draws its share of a sample, with
     replacement, and fits its own model; a trial's rows and seconds are the sums over shards.
+    While shards are few, several crews share a shard's trials so that no core is idle.
     """
     spark, placed = placed.sparkSession, materialize(compact(placed))
-    shards = max(1, math.ceil(placed.count() / ROWS_PER_SHARD))
-    crews = min(trials, math.lcm(shards, core_count(spark)) // shards if shards < 64 else 1)
+    shards = max(1, math.ceil(placed.count() / ROWS_PER_TASK))
+    crews = min(trials, math.ceil(4 * core_count(spark) / shards))
 
     def run(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
-        inputs, places, timings = _varying(shard), places_of(shard), []
+        inputs, places, timings = arrays.elements(shard["vector"]), places_of(shard), []
         shard_number, crew = divmod(key[0].as_py(), crews)
-        for number in range(crew, trials, crews):
-            for percent in percents:
-                random = np.random.default_rng((seed, shard_number, number, percent))
-                drawn = random.integers(len(inputs), size=len(inputs) * percent // 100)
-                trial = Trial(inputs[drawn], places[drawn], random)
-                for family, setting in models.items():
-                    started = time.process_time()
-                    trial.scores(family, [setting])
-                    timings.append((family, percent, number, len(drawn), time.process_time() - started))
+        for number, percent, family in itertools.product(range(crew, trials, crews), percents, models):
+            random = np.random.default_rng((seed, shard_number, number, percent))
+            drawn = random.integers(len(inputs), size=len(inputs) * percent // 100)
+            trial = Trial(inputs[drawn], places[drawn], random)
+            started = time.process_time()
+            trial.scores(family, [models[family]])
+            timings.append((family, percent, number, len(drawn), time.process_time() - started))
         return pa.table(list(map(list, zip(*timings))), ["family", "percent", "trial", "rows", "seconds"])
 
     tiles = placed.withColumn("crew", F.explode(F.sequence(F.lit(0), F.lit(crews - 1)))).withColumn(

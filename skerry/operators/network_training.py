@@ -1,0 +1,101 @@
+"""Training a recurrent next-token network on a corpus of any size, by averaging weights.
+
+In each epoch the corpus's pieces are dealt anew into shards of bounded size. Every shard shuffles
+its windows, runs Adam through their batches from the common weights, and the results are
+averaged. Only pieces are shuffled between tasks, not the windows, which are many times larger.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skerry.functions.chance import random_bucket
+from skerry.numerics.arrays import slices
+from skerry.numerics.recurrent import Network
+from skerry.operators.joins import by_tile
+from skerry.operators.sums import sum_of_groups
+from skerry.runtime import core_count
+
+MOST_SYMBOLS = 256
+FEWEST_WINDOWS_PER_SHARD, MOST_WINDOWS_PER_SHARD = 15_000, 2_000_000
+LEARNING_RATE, SLOPE_MEMORY, SQUARE_MEMORY = 0.02, 0.9, 0.999
+
+
+@dataclass
+class TokenModel:
+    """A network that predicts one of `tokens` ids from the `window` ids before it.
+
+    An id is read and written as its `digits` in a base of at most `MOST_SYMBOLS`, so the weights
+    that every task gets stay small however large the vocabulary grows.
+    """
+
+    tokens: int
+    window: int
+    digits: int
+    network: Network
+    weights: np.ndarray
+
+    @classmethod
+    def untrained(cls, tokens: int, window: int, units: int, seed: int) -> TokenModel:
+        digits = max(1, math.ceil(math.log(tokens, MOST_SYMBOLS)))
+        network = Network(int(tokens ** (1 / digits)) + 1, units)
+        return cls(tokens, window, digits, network, network.random_weights(seed))
+
+    def _spelled(self, ids: np.ndarray) -> np.ndarray:
+        base = self.network.symbols
+        return (ids[:, None] // base ** np.arange(self.digits)[::-1] % base).ravel()
+
+    def train(self, pieces: pa.ListArray, batch_size: int, random: np.random.Generator) -> np.ndarray:
+        """One pass over a shard: its number of windows, their summed loss, and that number times the new weights."""
+        symbols, bounds = self._spelled(pieces.flatten().to_numpy()), pieces.offsets.to_numpy()
+        starts = np.concatenate([np.arange(first, end - self.window) for first, end in zip(bounds, bounds[1:])])
+        starts, reach = random.permutation(starts) * self.digits, np.arange((self.window + 1) * self.digits)
+        weights, slope, square, total = self.weights.copy(), 0, 0, 0.0
+        for step, part in enumerate(slices(len(starts), batch_size), 1):
+            loss, gradient = self.network.loss_and_gradient(weights, symbols[starts[part, None] + reach], self.digits)
+            slope += (1 - SLOPE_MEMORY) / (1 - SLOPE_MEMORY**step) * (gradient - slope)
+            square += (1 - SQUARE_MEMORY) / (1 - SQUARE_MEMORY**step) * (gradient**2 - square)
+            weights -= LEARNING_RATE * slope / (np.sqrt(square) + 1e-5)
+            total += loss
+        return np.append([len(starts), total], len(starts) * weights.astype(float))
+
+    def sample(self, start: Sequence[int], length: int, random: np.random.Generator) -> list[int]:
+        """`length` ids to follow those of `start`, drawn digit by digit among the ids that exist."""
+        ids, base = list(start), self.network.symbols
+        for _ in range(length):
+            symbols, drawn = self._spelled(np.array(ids[-self.window :], dtype=int)).tolist(), 0
+            for place_value in base ** np.arange(self.digits)[::-1]:
+                chances = self.network.chances(self.weights, np.array([symbols], dtype=int))[0].astype(float) + 1e-30
+                chances[drawn + np.arange(base) * place_value >= self.tokens] = 0
+                symbols.append(random.choice(base, p=chances / chances.sum()))
+                drawn += symbols[-1] * place_value
+            ids.append(int(drawn))
+        return ids[len(start) :]
+
+
+def window_count(pieces: DataFrame, window: int) -> int:
+    """The number of full windows in pieces that overlap by `window` tokens."""
+    return pieces.agg(F.sum(F.greatest(F.size("tokens") - window, F.lit(0)))).first()[0] or 0
+
+
+def train_epoch(model: TokenModel, pieces: DataFrame, windows: int, batch_size: int, seed: int, epoch: int) -> float:
+    """Train on each of the `windows` of the encoded pieces once, and return their mean loss."""
+    busy = min(core_count(pieces.sparkSession), windows // FEWEST_WINDOWS_PER_SHARD)
+    shards = max(busy, math.ceil(windows / MOST_WINDOWS_PER_SHARD))
+
+    def train_shard(rows: pa.Table) -> np.ndarray:
+        rows = rows.sort_by([("script_id", "ascending"), ("start", "ascending")])
+        random = np.random.default_rng((seed, epoch, rows["tile"][0].as_py()))
+        return model.train(rows["tokens"].combine_chunks(), batch_size, random)
+
+    dealt = pieces.withColumn("tile", random_bucket(shards, seed, f"epoch {epoch}", "script_id", "start"))
+    sums = sum_of_groups(by_tile(dealt, shards), shards, train_shard)
+    model.weights = (sums[2:] / sums[0]).astype(np.float32)
+    return float(sums[1] / sums[0])

@@ -88,6 +88,10 @@ def align_requested(requests: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
+def _column_tag(symbol: str) -> str:
+    return re.sub(r"\W+", "_", symbol.lower()).strip("_")
+
+
 def wide_panel(bars: DataFrame, symbols: Sequence[str], group_by: str = "field") -> DataFrame:
     """One row per date and one column per field and symbol.
 
@@ -96,7 +100,7 @@ def wide_panel(bars: DataFrame, symbols: Sequence[str], group_by: str = "field")
     """
     if group_by not in GROUPINGS:
         raise ValueError(f"group_by must be one of {GROUPINGS}, not {group_by!r}")
-    tags = {symbol: re.sub(r"\W+", "_", symbol.lower()).strip("_") for symbol in sorted(symbols)}
+    tags = {symbol: _column_tag(symbol) for symbol in sorted(symbols, key=_column_tag)}
     if not tags or len(set(tags.values())) < len(tags):
         raise ValueError(f"need symbols that give distinct column names, not {list(symbols)}")
     if len(tags) == 1:

@@ -13,11 +13,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skerry.functions.places import WeightRule, weighted_place
 from skerry.numerics.tree import DEEPEST
 from skerry.numerics.tsne import Check, TsneSettings
 from skerry.operators.embedding import embed
-from skerry.operators.neighbours import Landmarks, WeightRule, weighted_place
+from skerry.operators.neighbours import Landmarks
 from skerry.operators.trees import PlaceTrees
+from skerry.operators.vectors import compact
 from skerry.runtime import materialize
 from skerry.sources.outputs import Outputs
 
@@ -39,7 +41,7 @@ class FittedMap:
         """
         if self.trees:
             return self.trees.predict(vectors).withColumnsRenamed({"predicted_x": "x", "predicted_y": "y"})
-        found = Landmarks(self.landmarks).nearest(vectors, k)
+        found = Landmarks(compact(self.landmarks)).nearest(vectors, k)
         placed = found.withColumn("place", weighted_place(F.col("neighbours"), weights))
         return placed.select(*found.drop("neighbours").columns, "place.*")
 
@@ -74,7 +76,8 @@ class ReusableMap:
 
     def fit(self, vectors: DataFrame) -> FittedMap:
         """Embed the vectors as landmarks; their own places are in the result's `landmarks`."""
-        vectors = materialize(vectors.select("id", "vector"))
+        vectors = vectors.select("id", "vector")
+        vectors = materialize(compact(vectors) if self.estimator == "knn" else vectors)
         places, checks = embed(vectors, self.settings)
         landmarks = materialize(vectors.join(places, "id"))
         if self.estimator == "knn" or landmarks.isEmpty():

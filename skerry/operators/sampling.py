@@ -11,6 +11,7 @@ from skerry.functions.chance import random_bucket, random_key
 from skerry.operators.ordering import with_shuffled_position
 
 BITS_PER_PASS = 12
+IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
 
 
 def fifth(count: int) -> int:

@@ -132,7 +132,7 @@ class PlaceTrees:
         return rows.drop("vector", "features")
 
     def predict_at_depths(self, vectors: DataFrame, limits: Sequence[int]) -> DataFrame:
-        """`predict` with the trees cut off at each limit `max_depth`.
+        """`predict` with the trees cut off at each limit, named as `setting`.
 
         Trees grow greedily, so a deep one cut short is the tree that the limit would have
         given, and one fit serves all depths.
@@ -148,7 +148,7 @@ class PlaceTrees:
             )
             routed = model.transform(rows, {model.leafCol: "leaf", model.predictionCol: ""})
             rows = routed.join(leaves, "leaf").drop("leaf")
-        each_depth = F.arrays_zip(F.lit(list(limits)).alias("max_depth"), "predicted_x", "predicted_y")
+        each_depth = F.arrays_zip(F.lit(list(limits)).alias("setting"), "predicted_x", "predicted_y")
         return rows.select(*vectors.drop("vector").columns, F.inline(each_depth))
 
 

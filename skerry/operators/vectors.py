@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import operator
-import pickle
-from collections.abc import Callable, Iterator, Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,11 +10,11 @@ from pyspark.sql.types import BinaryType
 
 from skerry.numerics import arrays, linear
 from skerry.numerics.linear import Affine, Moments
+from skerry.operators.sums import sum_of_batches
 from skerry.runtime import spread
 
 PIXELS = 28 * 28
 NO_PIXEL = -(2**31)
-DIRECT_SUM_PARTITIONS = 32
 
 
 def image_defect() -> Column:
@@ -57,7 +53,7 @@ def landmark_vectors(landmarks: DataFrame) -> DataFrame:
 
 @F.arrow_udf(BinaryType())
 def _packed(vectors: pa.Array) -> pa.Array:
-    return arrays.packed(arrays.matrix(vectors))
+    return arrays.packed(arrays.elements(vectors))
 
 
 def compact(vectors: DataFrame) -> DataFrame:
@@ -71,20 +67,6 @@ def places_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.column_stack([rows["x"].to_numpy(), rows["y"].to_numpy()])
 
 
-def sum_of_blocks(rows: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray | None:
-    """Add up a fixed-size array over all batches of rows; None if there are no rows."""
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"sum": [pickle.dumps(sum(map(summand, batches)))]})
-
-    sums = rows.mapInArrow(sum_partition, "sum BINARY").rdd.map(lambda row: pickle.loads(row[0]))
-    if sums.getNumPartitions() <= DIRECT_SUM_PARTITIONS:
-        total = sum(sums.collect())
-    else:
-        total = sums.treeReduce(operator.add, depth=4)
-    return total if isinstance(total, np.ndarray) else None
-
-
 def moments_of(vectors: DataFrame, with_places: bool = False) -> Moments | None:
     """Means and covariances of the vectors, and of their places; None if there are no rows."""
 
@@ -92,7 +74,7 @@ def moments_of(vectors: DataFrame, with_places: bool = False) -> Moments | None:
         return linear.product_sums(arrays.matrix(batch["vector"]), places_of(batch) if with_places else None)
 
     targets = ["x", "y"] if with_places else []
-    sums = sum_of_blocks(vectors.select("vector", *targets), summand)
+    sums = sum_of_batches(vectors.select("vector", *targets), summand)
     return None if sums is None else Moments.of(sums, len(targets))
 
 
@@ -104,34 +86,3 @@ def mapped(model: Affine) -> Column:
         return arrays.row_lists(model(arrays.matrix(vectors)))
 
     return outputs("vector")
-
-
-def fit_svr(placed: DataFrame, strengths: Sequence[float]) -> tuple[Affine, np.ndarray] | None:
-    """Linear support vector maps for several strengths, all from the same passes over the rows."""
-    moments = moments_of(placed, with_places=True)
-    if moments is None:
-        return None
-
-    def sums_for(model: Affine, smoothing: np.ndarray) -> np.ndarray:
-        return sum_of_blocks(
-            placed.select("vector", "x", "y"),
-            lambda batch: linear.svr_sums(arrays.matrix(batch["vector"]), places_of(batch), model, smoothing),
-        )
-
-    return linear.linear_svr(moments, strengths, sums_for)
-
-
-def distance_scores(predictions: DataFrame, settings: Sequence[str], truth: DataFrame) -> DataFrame:
-    """Per setting: `images`, `mean_error` and `distance_r2` of `predicted_x` and `predicted_y`.
-
-    Distance-R² is 1 - mean error / mean distance of the true places from their centroid, so it
-    is 0 for always guessing the centroid. `truth` holds each of the true places `x`, `y` once.
-    """
-    x, y = F.col("x"), F.col("y")
-    varies = (F.min(x) < F.max(x)) | (F.min(y) < F.max(y))
-    centre_x, centre_y, has_spread = truth.agg(F.avg(x), F.avg(y), varies).first()
-    baseline = F.avg(F.hypot(x - centre_x, y - centre_y)) if has_spread else F.lit(None).cast("double")
-    error = F.avg(F.hypot(F.col("predicted_x") - x, F.col("predicted_y") - y))
-    return predictions.groupBy(*settings).agg(
-        F.count("*").alias("images"), error.alias("mean_error"), (1 - error / baseline).alias("distance_r2")
-    )

@@ -8,15 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skerry.functions.places import WEIGHT_RULES, WeightRule, weighted_place
 from skerry.numerics.distances import METRICS, Metric, metric_of
-from skerry.operators.neighbours import (
-    WEIGHT_RULES,
-    Landmarks,
-    WeightRule,
-    neighbour_graph,
-    weighted_place,
-)
-from skerry.operators.vectors import distance_scores, image_vectors, landmark_vectors, placed_vectors
+from skerry.operators.map_models import distance_scores, neighbour_predictions
+from skerry.operators.neighbours import Landmarks, neighbour_graph
+from skerry.operators.vectors import compact, image_vectors, landmark_vectors, placed_vectors
 from skerry.runtime import materialize
 from skerry.sources.tables import read_table
 
@@ -91,23 +87,16 @@ def knn_sweep(spark: SparkSession, source: str, *, largest_k: int = 9) -> DataFr
     """Score the landmark map on the placed images for every k and both weightings, in one search."""
     placed = placed_vectors(read_table(spark, source, "digit_images"))
     found = materialize(_landmarks(spark, source).nearest(placed, largest_k))
-
-    def with_settings(rows: DataFrame) -> DataFrame:
-        counts = F.explode(F.sequence(F.lit(1), F.lit(largest_k)))
-        return rows.withColumn("k", counts).withColumn("weights", F.explode(F.lit(list(WEIGHT_RULES))))
-
-    nearest = F.slice("neighbours", 1, F.col("k"))
-    place = F.coalesce(
-        *[F.when(F.col("weights") == name, weighted_place(nearest, name)) for name in WEIGHT_RULES]
-    )
-    predictions = (
-        with_settings(found)
-        .withColumn("place", place)
-        .withColumns({"predicted_x": F.col("place.x"), "predicted_y": F.col("place.y")})
+    predictions = [
+        neighbour_predictions(found, range(1, largest_k + 1), name).withColumn("weights", F.lit(name))
+        for name in WEIGHT_RULES
+    ]
+    scores = distance_scores(reduce(DataFrame.unionByName, predictions), ["setting", "weights"], found)
+    every_setting = spark.range(1, largest_k + 1, numPartitions=1).select(
+        F.col("id").cast("int").alias("setting"), F.explode(F.lit(list(WEIGHT_RULES))).alias("weights")
     )
-    scores = distance_scores(predictions, ["k", "weights"], found)
-    settings = with_settings(spark.range(1)).drop("id")
-    return settings.join(scores, ["k", "weights"], "left").fillna(0, subset=["images"])
+    rows = every_setting.join(scores, ["setting", "weights"], "left").fillna(0, subset=["images"])
+    return rows.withColumnRenamed("setting", "k")
 
 
 def image_neighbours_approx(
@@ -118,5 +107,5 @@ def image_neighbours_approx(
     An image searches its own k-means cell and those within `reach` times its k-th distance
     there. A reach of 1 is exact; the default finds nearly all true neighbours.
     """
-    graph = neighbour_graph(_images(spark, source), k, reach, seed)
+    graph = neighbour_graph(materialize(compact(_images(spark, source))), k, reach, seed)
     return _ranked(graph, "neighbour_id", F.sqrt("neighbour.distance"))

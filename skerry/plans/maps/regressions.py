@@ -4,75 +4,59 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skerry.numerics.linear import lasso
-from skerry.numerics.tree import depth_of
 from skerry.numerics.trials import STUDY_GRID
-from skerry.operators.sampling import with_split
-from skerry.operators.trees import PlaceTrees
-from skerry.operators.vectors import (
-    compact,
-    distance_scores,
-    fit_svr,
-    image_vectors,
-    mapped,
-    moments_of,
-    placed_vectors,
-)
-from skerry.runtime import materialize
+from skerry.operators.map_models import distance_scores, fit_and_predict, fit_svr, linear_predictions
+from skerry.operators.sampling import IS_TEST, IS_TRAIN, with_split
+from skerry.operators.vectors import compact, image_vectors, moments_of, placed_vectors
+from skerry.runtime import materialize, small_table
 from skerry.sources.outputs import Outputs
 from skerry.sources.tables import read_table
 
-IS_TRAIN = "split = 'train'"
+WEIGHT_SCHEMA = "axis STRING, pixel INT, weight DOUBLE"
 
 
 def lasso_map(spark: SparkSession, source: str, output: str | None = None, *, alpha: float = 1.0) -> DataFrame:
     """Learn a sparse linear map from pixels to places, the baseline for the other map models.
 
     One pass collects the covariances, from which the weights are solved. Returns them, with
-    the intercept as pixel -1. Writes every valid image's predicted place to `places`, and the
-    distance-R² on the training images to `score`.
+    the intercept as pixel -1. Writes them to `weights`, every valid image's predicted place to
+    `places`, and the distance-R² on the training images to `score`.
     """
     outputs, images = Outputs(spark, output), read_table(spark, source, "digit_images")
     moments = moments_of(placed_vectors(images), with_places=True)
     if moments is None:
-        return spark.createDataFrame([], "axis STRING, pixel INT, weight DOUBLE")
+        return small_table(spark, [], WEIGHT_SCHEMA)
     model = lasso(moments, alpha)
-    predictions = image_vectors(images, "map_x", "map_y").withColumn("place", mapped(model))
-    places = outputs.publish(
-        "places",
-        predictions.select(
-            F.col("id").alias("image_id"),
-            F.col("place")[0].alias("predicted_x"),
-            F.col("place")[1].alias("predicted_y"),
-            "map_x",
-            "map_y",
-        ),
+    predictions = linear_predictions(image_vectors(images, "map_x", "map_y"), model, [0])
+    terms = [
+        (axis, pixel, weight)
+        for axis, intercept, weights in zip("xy", model.intercept, model.weights.T)
+        for pixel, weight in enumerate([intercept, *weights], -1)
+    ]
+    written = outputs.publish_all(
+        {
+            "places": predictions.drop("setting").withColumnRenamed("id", "image_id"),
+            "weights": small_table(spark, terms, WEIGHT_SCHEMA),
+        }
     )
-    training = places.dropna().withColumnsRenamed({"map_x": "x", "map_y": "y"})
+    training = written["places"].dropna().withColumnsRenamed({"map_x": "x", "map_y": "y"})
     outputs.report("score", **distance_scores(training, [], training).first().asDict())
-    terms = np.vstack([model.intercept, model.weights]).T
-    pixels = np.arange(-1, len(model.weights), dtype=np.int32)
-    weights = {"axis": np.repeat(["x", "y"], len(pixels)), "pixel": np.tile(pixels, 2), "weight": terms.ravel() + 0.0}
-    return outputs.publish("weights", spark.createDataFrame(pa.table(weights)).coalesce(1))
+    return written["weights"]
 
 
 def _no_sweep(spark: SparkSession, setting: str) -> DataFrame:
-    return spark.createDataFrame([], f"{setting} INT, image_id BIGINT, split STRING, x DOUBLE, y DOUBLE")
+    return small_table(spark, [], f"{setting} INT, image_id BIGINT, split STRING, x DOUBLE, y DOUBLE")
 
 
-def _held_out_scores(predictions: DataFrame, setting: str, placed: DataFrame) -> DataFrame:
-    return distance_scores(predictions.where(f"NOT {IS_TRAIN}"), [setting], placed.where(f"NOT {IS_TRAIN}"))
-
-
-def _sweep_result(predictions: DataFrame, setting: str) -> DataFrame:
-    return predictions.select(setting, "id", "split", "predicted_x", "predicted_y").toDF(
-        setting, "image_id", "split", "x", "y"
-    )
+def _places_and_scores(predictions: DataFrame, setting: str) -> tuple[DataFrame, DataFrame]:
+    """A sweep's predicted places, and each setting's score on the held-out images."""
+    predictions = materialize(predictions.withColumnRenamed("setting", setting))
+    places = predictions.select(setting, "id", "split", "predicted_x", "predicted_y")
+    held_out = predictions.where(IS_TEST)
+    return places.toDF(setting, "image_id", "split", "x", "y"), distance_scores(held_out, [setting], held_out)
 
 
 def tree_map_sweep(
@@ -92,10 +76,9 @@ def tree_map_sweep(
     train = placed.where(IS_TRAIN)
     if train.isEmpty():
         return _no_sweep(spark, "max_depth")
-    trees = PlaceTrees.fit(train, max(map(depth_of, depths)))
-    predictions = materialize(trees.predict_at_depths(placed, depths))
-    Outputs(spark, output).publish("scores", _held_out_scores(predictions, "max_depth", placed))
-    return _sweep_result(predictions, "max_depth")
+    places, scores = _places_and_scores(fit_and_predict("Tree", depths, train, placed), "max_depth")
+    Outputs(spark, output).publish("scores", scores)
+    return places
 
 
 def svr_map_sweep(
@@ -113,20 +96,13 @@ def svr_map_sweep(
     """
     images = read_table(spark, source, "digit_images")
     placed = with_split(materialize(compact(placed_vectors(images))), "id", seed)
-    fitted = fit_svr(placed.where(IS_TRAIN), [10.0**exponent for exponent in exponents])
-    if fitted is None:
+    train = placed.where(IS_TRAIN)
+    if train.isEmpty():
         return _no_sweep(spark, "c_exp")
-    model, objectives = fitted
-    first = 2 * F.col("number")
-    predictions = materialize(
-        placed.withColumn("outputs", mapped(model))
-        .select("*", F.posexplode(F.lit(list(exponents))).alias("number", "c_exp"))
-        .withColumns({"predicted_x": F.get("outputs", first), "predicted_y": F.get("outputs", first + 1)})
-        .drop("vector", "outputs")
+    model, objectives = fit_svr(train, exponents)
+    places, scores = _places_and_scores(linear_predictions(placed, model, exponents), "c_exp")
+    training = small_table(
+        spark, zip(exponents, objectives[::2], objectives[1::2]), "c_exp INT, objective_x DOUBLE, objective_y DOUBLE"
     )
-    training = spark.createDataFrame(
-        pa.table({"c_exp": list(exponents), "objective_x": objectives[::2], "objective_y": objectives[1::2]})
-    )
-    scores = _held_out_scores(predictions, "c_exp", placed).join(training, "c_exp")
-    Outputs(spark, output).publish("scores", scores)
-    return _sweep_result(predictions, "c_exp")
+    Outputs(spark, output).publish("scores", scores.join(training, "c_exp"))
+    return places

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skerry.numerics.tree import NO_DEPTH_LIMIT
 from skerry.numerics.trials import STUDY_GRID
 from skerry.operators.distributions import histograms
-from skerry.operators.experiments import repeated_trials, timed_trials
+from skerry.operators.experiments import Trials, timed_trials
 from skerry.operators.vectors import landmark_vectors, placed_vectors
 from skerry.plans.maps.embeddings import digit_settings
 from skerry.sources.outputs import Outputs
@@ -48,7 +48,7 @@ def map_model_trials(
     outputs = Outputs(spark, output)
     landmarks = landmark_vectors(read_table(spark, source, "map_landmarks"))
     grid = {family: STUDY_GRID[family] for family in ("LASSO", "KNN")}
-    scores = outputs.publish("scores", _named(repeated_trials(landmarks, grid, trials, seed), "k"))
+    scores = outputs.publish("scores", _named(Trials(grid, trials, seed).scores(landmarks), "k"))
     values = scores.select("model_type", F.col("score").alias("value")).dropna()
     outputs.publish("histograms", histograms(values, "model_type"))
     return _score_summary(scores, "k")
@@ -70,8 +70,7 @@ def map_model_study(
     """
     outputs = Outputs(spark, output)
     landmarks = landmark_vectors(read_table(spark, source, "map_landmarks"))
-    re_embedding = embed_every, digit_settings(1_000, seed, "random")
-    results = repeated_trials(landmarks, STUDY_GRID, trials, seed, re_embedding)
+    results = Trials(STUDY_GRID, trials, seed, digit_settings(1_000, seed, "random"), embed_every).scores(landmarks)
     scores = outputs.publish("scores", _named(results, "setting"))
     outputs.publish("summary", _score_summary(scores, "setting"))
     return scores

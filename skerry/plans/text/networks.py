@@ -1,0 +1,78 @@
+"""Recurrent networks that learn the next character and the next word of the plays."""
+
+from __future__ import annotations
+
+import itertools
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skerry.functions.tokens import BATCH_SIZE, CHAR_WINDOW, WORD_WINDOW, detokenized
+from skerry.operators import corpus
+from skerry.operators.network_training import TokenModel, train_epoch, window_count
+from skerry.runtime import concurrently, materialize, small_table
+from skerry.sources.outputs import Outputs, log
+from skerry.sources.tables import read_table
+
+EPOCH_SCHEMA = "network STRING, epoch INT, windows BIGINT, loss DOUBLE, sample STRING, weights ARRAY<FLOAT>"
+
+
+class _Level(NamedTuple):
+    """How one of the two networks reads the corpus and writes its samples."""
+
+    name: str
+    cut: Callable[..., DataFrame]
+    window: int
+    sample_length: int
+    separator: str
+
+
+LEVELS = (
+    _Level("char", corpus.char_pieces, CHAR_WINDOW, sample_length=150, separator=""),
+    _Level("word", corpus.word_pieces, WORD_WINDOW, sample_length=20, separator=" "),
+)
+
+
+def _epochs(
+    scripts: DataFrame, outputs: Outputs, level: _Level, epochs: int, units: int, batch_size: int, seed: int
+) -> Iterator[tuple]:
+    vocabulary = outputs.publish(f"{level.name}_vocabulary", corpus.vocabulary(level.cut(scripts)))
+    pieces = materialize(corpus.encoded(level.cut(scripts, level.window), vocabulary))
+    windows = window_count(pieces, level.window)
+    if not windows:
+        return
+    model = TokenModel.untrained(vocabulary.count(), level.window, units, seed)
+    line_break = [row.idx for row in vocabulary.where(F.col("token") == "\n").collect()]
+    for epoch in range(1, epochs + 1):
+        loss = train_epoch(model, pieces, windows, batch_size, seed, epoch)
+        ids = model.sample(line_break, level.sample_length, np.random.default_rng((seed, epoch)))
+        tokens = dict(vocabulary.where(F.col("idx").isin(set(ids))).select("idx", "token").collect())
+        sample = level.separator.join(tokens[number] for number in ids)
+        log.info("%s network, epoch %d: loss %.4f, sample %r", level.name, epoch, loss, sample)
+        yield level.name, epoch, windows, loss, sample, model.weights
+
+
+def recurrent_network_training(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    epochs: int = 5,
+    units: int = 32,
+    batch_size: int = BATCH_SIZE,
+    seed: int = 0,
+) -> DataFrame:
+    """Train a next-character and a next-word network on shuffled batches of all their windows.
+
+    Returns each epoch's mean training loss and a sample text that starts a new line. Writes the
+    same with the weights to `epochs`, beside `char_vocabulary` and `word_vocabulary`.
+    """
+    outputs, scripts = Outputs(spark, output), read_table(spark, source, "play_scripts")
+    runs = [partial(list, _epochs(scripts, outputs, level, epochs, units, batch_size, seed)) for level in LEVELS]
+    rows = small_table(spark, itertools.chain(*concurrently(spark, runs)), EPOCH_SCHEMA)
+    sample = F.when(F.col("network") == "word", detokenized(F.col("sample"))).otherwise(F.col("sample"))
+    return outputs.publish("epochs", rows.withColumn("sample", sample)).drop("weights")

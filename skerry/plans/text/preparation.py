@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skerry.functions.arithmetic import quotient
 from skerry.functions.chance import random_key
 from skerry.functions.tokens import (
+    BATCH_SIZE,
     CHAR_WINDOW,
     WORD_WINDOW,
     characters,
@@ -25,8 +26,6 @@ from skerry.runtime import materialize, spread
 from skerry.sources.outputs import Outputs
 from skerry.sources.tables import read_table
 
-BATCH_SIZE = 480
-
 
 def corpus_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile every script: its characters, its text on one line, and its plain words."""

@@ -12,16 +12,15 @@ from skerry.functions.chance import uniform
 from skerry.operators.bars import DAILY_KEY
 from skerry.operators.changes import FEATURES, daily_examples
 from skerry.operators.posteriors import with_moments
-from skerry.operators.sampling import doubled, with_series_split
+from skerry.operators.sampling import IS_TEST, IS_TRAIN, doubled, with_series_split
 from skerry.operators.trees import classify, classify_each_series
-from skerry.runtime import materialize
+from skerry.runtime import materialize, small_table
 from skerry.sources.feature_files import EXAMPLE_SCHEMA, read_feature_files
 from skerry.sources.outputs import Outputs
 from skerry.sources.tables import read_table
 
 TRAIN_SHARE = 0.8
 THRESHOLDS_PER_FEATURE = 256
-IS_TRAIN = "split = 'train'"
 
 # The first trading rule: the change of the close against the mean change of the other prices.
 START_RULE = {"close_pct": 1.0, "open_pct": -0.33, "high_pct": -0.33, "low_pct": -0.34}
@@ -96,7 +95,7 @@ def direction_confidence(
     A fifth of each symbol's examples is held out; their predictions go to `held_out`.
     """
     examples = materialize(with_series_split(_examples(spark, source), "symbol", "trade_date", seed))
-    predictions = _shared_tree(examples.where(IS_TRAIN), examples.where(f"NOT {IS_TRAIN}"), max_depth)
+    predictions = _shared_tree(examples.where(IS_TRAIN), examples.where(IS_TEST), max_depth)
     held_out = Outputs(spark, output).publish("held_out", predictions.select(*DAILY_KEY, "target", "prediction"))
     scores = held_out.groupBy("symbol").agg(
         F.count("*").alias("n"), F.count_if(F.col("prediction") == F.col("target")).alias("correct")
@@ -132,6 +131,4 @@ def direction_rule_search(
         ]
         weights = candidates[best]
     weight_columns = ", ".join(f"{name}_weight DOUBLE" for name in START_RULE)
-    return spark.createDataFrame(
-        rows, f"generation INT, candidate INT, {weight_columns}, accuracy DOUBLE, kept BOOLEAN"
-    )
+    return small_table(spark, rows, f"generation INT, candidate INT, {weight_columns}, accuracy DOUBLE, kept BOOLEAN")

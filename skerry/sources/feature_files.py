@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from skerry.operators.changes import FEATURES
-from skerry.runtime import task_count
+from skerry.runtime import small_table, task_count
 from skerry.sources.outputs import Table, log
 
 FEATURE_COLUMNS = ", ".join(f"{name} DOUBLE" for name in (*FEATURES, "target"))
@@ -30,4 +30,4 @@ def read_feature_files(spark: SparkSession, location: str, schema: str) -> DataF
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         log.warning("no feature files at %s", location)
-        return spark.createDataFrame([], schema)
+        return small_table(spark, [], schema)

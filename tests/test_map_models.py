@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from skerry.operators import experiments
 from skerry.plans.maps import regressions, studies
 from tests import brute_force
 from tests.support import column, input_rows, matrix, rows_of, stored
@@ -95,6 +96,12 @@ def test_study_finds_neighbours_better_than_linear_maps(spark, sample, output):
     assert means["Tree(-1)"] > means["Tree(4)"] > means["Tree(1)"] and means["SVR(-3)"] > 0.3
 
 
+def test_study_fits_on_the_cluster_when_the_landmarks_are_too_many_for_a_task(spark, odd, monkeypatch):
+    monkeypatch.setattr(experiments, "ROWS_PER_TASK", 10)
+    scores = dict(studies.map_model_study(spark, odd, trials=1).select("model_type", "score").collect())
+    assert len(scores) == 29 and min(scores[name] for name in ("LASSO", "KNN(3)", "Tree(-1)", "SVR(0)")) > 0.5
+
+
 def test_run_times_cover_every_model_and_size(spark, source):
     rows, images = rows_of(studies.regressor_run_times(spark, source, trials=3)), brute_force.placed_images(source)
     assert len({(row["model_type"], row["percent"]) for row in rows}) == len(rows) == 40

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skerry.operators import affinities, neighbours
+from skerry.operators import affinities, cells
 from skerry.plans.maps import embeddings, nearest
 from tests import brute_force
 from tests.support import assert_rows, assert_same_rows, column, input_rows, matrix, rows_of, run_sql
@@ -17,9 +17,9 @@ def tiling(request, monkeypatch):
     """Runs a test as it is, and again with the search cut up as it would be for a huge table."""
     if request.param == "many tiles":
         request.getfixturevalue("nothing_fits_broadcast")
-        monkeypatch.setattr(neighbours, "MIN_CELL_ROWS", 16)
-        monkeypatch.setattr(neighbours, "CANDIDATES_PER_TILE", 70)
-        monkeypatch.setattr(neighbours, "QUERIES_PER_TILE", 300)
+        monkeypatch.setattr(cells, "MIN_CELL_ROWS", 16)
+        monkeypatch.setattr(cells, "CANDIDATES_PER_TILE", 70)
+        monkeypatch.setattr(cells, "QUERIES_PER_TILE", 300)
 
 
 def test_nearest_landmark_under_each_metric(spark, source):
@@ -85,7 +85,7 @@ def test_affinities_are_exact(spark, source, tiling):
     assert_rows(embeddings.tsne_affinities(spark, source), expected, 1e-6)
 
 
-@pytest.mark.parametrize("block, tolerance", [(affinities.POINTS_PER_BLOCK, 1e-6), (100, 0.01)])
+@pytest.mark.parametrize("block, tolerance", [(affinities.POINTS_PER_BLOCK, 1e-6), (100, 0.002)])
 def test_loss_of_the_known_places(spark, source, monkeypatch, block, tolerance):
     monkeypatch.setattr(affinities, "POINTS_PER_BLOCK", block)
     images = brute_force.placed_images(source)

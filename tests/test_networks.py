@@ -1,0 +1,45 @@
+"""The recurrent networks: exact gradients, every window used, and something learned."""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+
+import numpy as np
+import pytest
+
+from skerry.numerics.recurrent import Network
+from skerry.operators import network_training, sums
+from skerry.plans.text.networks import recurrent_network_training
+from tests.support import column, rows_of, run_sql, write_tables
+
+
+def test_gradient_equals_finite_differences():
+    network, batch = Network(symbols=4, units=3), np.random.default_rng(0).integers(4, size=(5, 9))
+    weights = 3 * network.random_weights(0).astype(float)
+
+    def loss(at: np.ndarray) -> float:
+        return network.loss_and_gradient(at, batch, targets=2)[0]
+
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    assert network.loss_and_gradient(weights, batch, targets=2)[1] == pytest.approx(slopes, abs=1e-6)
+
+
+def test_networks_see_every_window_and_improve(spark, source):
+    rows = rows_of(recurrent_network_training(spark, source, epochs=2), "network", "epoch")
+    for name, (first, last) in {"char": rows[:2], "word": rows[2:]}.items():
+        assert first["windows"] == len(run_sql(f"{name}_windows", source))
+        assert 0 < last["loss"] < first["loss"]
+    counts = Counter(run_sql("char_windows", source)["y"].to_pylist())
+    without_context = -sum(count * math.log(count / counts.total()) for count in counts.values()) / counts.total()
+    assert rows[1]["loss"] < without_context and len(rows[1]["sample"]) == 150
+
+
+def test_averaged_shards_learn_a_cycle_of_words_spelled_in_digits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(network_training, "MOST_SYMBOLS", 3)
+    monkeypatch.setattr(network_training, "MOST_WINDOWS_PER_SHARD", 3_000)
+    monkeypatch.setattr(sums, "DIRECT_SUM_PARTS", 1)
+    text = " ".join("abcdefg" * 60)
+    source = write_tables(tmp_path, play_scripts=[{"script_id": number, "text": text} for number in range(20)])
+    rows = rows_of(recurrent_network_training(spark, source, epochs=2, batch_size=60).where("epoch = 2"), "network")
+    assert max(column(rows, "loss")) < 0.2 and rows[1]["sample"][-20:] in text
