@@ -18,11 +18,14 @@ CALENDAR_UNITS = {"1wk": "week", "1mo": "month", "3mo": "quarter"}
 DAY_COUNTS = {"1d": 1, "5d": 5}
 
 
+def utc_time(instant: Column | str) -> Column:
+    """What UTC clocks show at an instant, as TIMESTAMP_NTZ."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+
+
 def wall_time(instant: Column | str, zone: Column | str) -> Column:
     """What clocks show in an IANA zone at an instant, as TIMESTAMP_NTZ."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-    return F.convert_timezone(F.lit("UTC"), zone, utc)
+    return F.convert_timezone(F.lit("UTC"), zone, utc_time(instant))
 
 
 def local_date(instant: Column | str, zone: Column | str) -> Column:
@@ -58,11 +61,6 @@ def years_back(day: Column, years: int) -> Column:
     return F.add_months(day, -12 * years)
 
 
-def month_number(day: Column | str) -> Column:
-    """Months since year 0, a gapless number for each calendar month."""
-    return F.year(day) * 12 + F.month(day) - 1
-
-
 def period_first_day(period: Column, last_day: Column) -> Column:
     """The first day of a named period that ends on `last_day`; null for an unknown name."""
     first = F.when(period == "ytd", F.trunc(last_day, "year"))

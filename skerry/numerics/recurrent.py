@@ -1,7 +1,8 @@
 """The arithmetic of a gated recurrent network for one batch of symbol sequences.
 
 The cell is the minimal gated unit without a reset: the state moves towards a proposal by a
-learned share. Weights are one flat vector, so that tasks can average them by adding.
+learned share, both squashed by x / (1 + |x|), which is far cheaper than tanh. Weights are one
+flat vector, so that tasks can average them by adding.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ class Network:
         for symbols in inputs.T:
             gate = states[-1] @ recurrent
             gate += embeddings.take(symbols, axis=1)
-            proposal, share = np.tanh(gate, out=gate)
+            proposal, share = np.divide(gate, 1 + np.abs(gate), out=gate)
             states = [*states[-GRADIENT_STEPS:], states[-1] + (proposal - states[-1]) * (share + 1) / 2]
             gates = [*gates[1 - GRADIENT_STEPS :], gate]
         return states, gates
@@ -71,7 +72,7 @@ class Network:
                 for_bias += errors.sum(axis=0)
                 for_state += errors @ output.T
             before, (proposal, share) = states[-back - 1], gates[-back]
-            for_gate = np.stack([share + 1, proposal - before]) * (1 - gates[-back] ** 2) * (for_state / 2)
+            for_gate = np.stack([share + 1, proposal - before]) * (1 - np.abs(gates[-back])) ** 2 * (for_state / 2)
             for_embeddings += one_hot[batch[:, -back - 1]].T @ for_gate
             for_recurrent += before.T @ for_gate
             for_state = for_state * (1 - share) / 2 + (for_gate @ recurrent.mT).sum(axis=0)

@@ -2,7 +2,8 @@
 
 Multiplying all pairs of values, or even of blocks, is quadratic. Instead each block is Fourier
 transformed, each band of frequencies is correlated along the blocks, and each block offset is
-transformed back. That is exact, takes n log n steps, and no group holds much more than a block.
+transformed back. That is exact, takes n log n steps, and no group holds much more than a block
+per chain.
 """
 
 from __future__ import annotations
@@ -10,49 +11,41 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def _block_spectra(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _spectrum_of(parts: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(parts["spectrum"].to_pylist()), complex)
+
+
+def _block_spectra(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for block in batch.itertuples():
-            spectrum = np.fft.rfft(block.deviations, 2 * block.span)
-            bands = np.array_split(spectrum, min(block.blocks, len(spectrum)))
-            rows += [
-                (block.run_id, band, block.chain_no, block.block, part.tobytes())
-                for band, part in enumerate(bands)
-            ]
-        yield pd.DataFrame(rows, columns=["run_id", "band", "chain_no", "block", "spectrum"])
+        parts = []
+        for row, shape in enumerate(batch.select(["span", "blocks"]).to_pylist()):
+            spectrum = np.fft.rfft(batch["deviations"][row].values.to_numpy(), 2 * shape["span"])
+            bands = np.array_split(spectrum, min(shape["blocks"], len(spectrum)))
+            parts += [(row, band, values.tobytes()) for band, values in enumerate(bands)]
+        rows, bands, spectra = map(pa.array, zip(*parts))
+        keys = batch.select(["run_id", "chain_no", "block"]).take(rows)
+        yield keys.append_column("band", bands).append_column("spectrum", spectra)
 
 
-def _correlate_blocks(band: pd.DataFrame) -> pd.DataFrame:
-    band = band.sort_values(["chain_no", "block"])
-    chains, blocks = band["chain_no"].nunique(), band["block"].max() + 1
-    spectra = np.frombuffer(b"".join(band["spectrum"]), complex).reshape(chains, blocks, -1)
+def _correlate_blocks(band: pa.Table) -> pa.Table:
+    band = band.sort_by([("chain_no", "ascending"), ("block", "ascending")])
+    blocks = band["block"][-1].as_py() + 1
+    spectra = _spectrum_of(band).reshape(len(band) // blocks, blocks, -1)
     power = (np.abs(np.fft.fft(spectra, 2 * blocks, axis=1)) ** 2).sum(axis=0)
-    by_offset = np.fft.ifft(power, axis=0)[:blocks]
-    return pd.DataFrame(
-        {
-            "run_id": band["run_id"].iloc[0],
-            "offset": np.arange(blocks),
-            "band": band["band"].iloc[0],
-            "spectrum": [row.tobytes() for row in by_offset],
-        }
-    )
+    by_offset = [values.tobytes() for values in np.fft.ifft(power, axis=0)[:blocks]]
+    chain = band.slice(0, blocks)
+    return pa.table({"run_id": chain["run_id"], "offset": chain["block"], "band": chain["band"], "spectrum": by_offset})
 
 
-def _products_at_offset(bands: pd.DataFrame) -> pd.DataFrame:
-    spectrum = np.frombuffer(b"".join(bands.sort_values("band")["spectrum"]), complex)
-    span, first = len(spectrum) - 1, bands.iloc[0]
-    return pd.DataFrame(
-        {
-            "run_id": [first["run_id"]],
-            "first_lag": [(first["offset"] - 1) * span],
-            "products": [np.roll(np.fft.irfft(spectrum), span)],
-        }
-    )
+def _products_at_offset(bands: pa.Table) -> pa.Table:
+    spectrum = _spectrum_of(bands.sort_by("band"))
+    span, offset = len(spectrum) - 1, bands["offset"][0].as_py()
+    products = np.roll(np.fft.irfft(spectrum), span)
+    return pa.table({"run_id": bands["run_id"][:1], "first_lag": [(offset - 1) * span], "products": [products]})
 
 
 def lagged_products(blocks: DataFrame) -> DataFrame:
@@ -63,11 +56,9 @@ def lagged_products(blocks: DataFrame) -> DataFrame:
     Negative lags are to be ignored.
     """
     return (
-        blocks.mapInPandas(
-            _block_spectra, "run_id BIGINT, band INT, chain_no INT, block BIGINT, spectrum BINARY"
-        )
+        blocks.mapInArrow(_block_spectra, "run_id BIGINT, chain_no INT, block BIGINT, band BIGINT, spectrum BINARY")
         .groupBy("run_id", "band")
-        .applyInPandas(_correlate_blocks, "run_id BIGINT, offset BIGINT, band INT, spectrum BINARY")
+        .applyInArrow(_correlate_blocks, "run_id BIGINT, offset BIGINT, band BIGINT, spectrum BINARY")
         .groupBy("run_id", "offset")
-        .applyInPandas(_products_at_offset, "run_id BIGINT, first_lag BIGINT, products ARRAY<DOUBLE>")
+        .applyInArrow(_products_at_offset, "run_id BIGINT, first_lag BIGINT, products ARRAY<DOUBLE>")
     )

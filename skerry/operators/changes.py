@@ -66,40 +66,48 @@ def daily_examples(daily_bars: DataFrame) -> DataFrame:
     return features.where(finite).select("symbol", "trade_date", *FEATURES, "target")
 
 
-def day_edges(minutes: DataFrame) -> DataFrame:
-    """Per symbol and UTC `day`: each column's last known value and the first bar's return."""
-    return minutes.groupBy("symbol", utc_date("ts").alias("day")).agg(
-        *[last_known(name, "ts") for name in CHANGING],
-        F.min_by(bar_return(), "ts").alias("first_return"),
+def _handed_over(minutes: DataFrame) -> DataFrame:
+    """Per symbol and `day`: the last known values of earlier days and the next day's first return."""
+    edges = minutes.groupBy("day", "symbol").agg(
+        *[last_known(name, "ts") for name in CHANGING], F.min_by("bar_return", "ts").alias("first_return")
+    )
+    days = Window.partitionBy("symbol").orderBy("day")
+    return edges.select(
+        "day",
+        "symbol",
+        *[_last_before(name, days).alias(f"carried_{name}") for name in CHANGING],
+        F.lead("first_return").over(days).alias("next_day_return"),
     )
 
 
-def long_series_features(minutes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add the five changes, `bar_return` and `target` to current minute bars, keeping all rows.
+def long_series_features(minutes: DataFrame) -> DataFrame:
+    """Add the five changes, `bar_return` and `target` to stored, current minute bars, keeping all.
 
-    One symbol may hold a large share of all bars, so each is processed day by day. What a day
-    needs from its neighbours comes from `edges`, the `day_edges` of the whole series.
+    One symbol may hold a large share of all bars, so each is processed day by day, and only one
+    row per day passes values on between the days.
     """
-    days = Window.partitionBy("symbol").orderBy("day")
-    handed_over = edges.select(
-        "symbol",
-        "day",
-        *[_last_before(name, days).alias(f"_carried_{name}") for name in CHANGING],
-        F.lead("first_return").over(days).alias("_next_day_return"),
-    )
-    in_day = Window.partitionBy("symbol", "day").orderBy("ts")
-    is_last_of_day = F.lead("ts").over(in_day).isNull()
-    next_return = F.when(is_last_of_day, F.col("_next_day_return")).otherwise(
-        F.lead("bar_return").over(in_day)
+    minutes = minutes.withColumns({"day": utc_date("ts"), "bar_return": bar_return()})
+    in_day = Window.partitionBy("day", "symbol").orderBy("ts")
+    within_days = minutes.select(
+        "*",
+        *[_last_before(name, in_day).alias(f"earlier_{name}") for name in CHANGING],
+        *[F.lead(name).over(in_day).alias(f"next_{name}") for name in ("ts", "bar_return")],
     )
-    previous = {
-        name: F.coalesce(_last_before(name, in_day), f"_carried_{name}") for name in CHANGING
-    }
-    labelled = (
-        minutes.withColumns({"day": utc_date("ts"), "bar_return": bar_return()})
-        .join(handed_over, ["symbol", "day"])
-        .withColumn("target", _label(next_return > 0))
+    next_return = F.when(F.col("next_ts").isNull(), F.col("next_day_return")).otherwise(F.col("next_bar_return"))
+    labelled = within_days.join(_handed_over(minutes), ["day", "symbol"]).withColumn("target", _label(next_return > 0))
+    previous = {name: F.coalesce(f"earlier_{name}", f"carried_{name}") for name in CHANGING}
+    return _with_changes(labelled, previous).select("symbol", "ts", *FEATURES, "bar_return", "target")
+
+
+def closing_values(minutes: DataFrame, period: Column, periods: Sequence[str]) -> DataFrame:
+    """For each of the `periods` and each symbol seen by its end: a bar of its last known values."""
+    own = minutes.groupBy("symbol", period.alias("since")).agg(
+        F.max("ts").alias("ts"), *[last_known(name, "ts") for name in CHANGING]
     )
-    return _with_changes(labelled, previous).select(
-        "symbol", "ts", *FEATURES, "bar_return", "target"
+    along = Window.partitionBy("symbol").orderBy("since")
+    filled = own.withColumns({name: F.last(name, ignorenulls=True).over(along) for name in CHANGING})
+    until = F.col("until")
+    holds_in = F.filter(F.lit(list(periods)), lambda name: (name >= F.col("since")) & (until.isNull() | (name < until)))
+    return filled.withColumn("until", F.lead("since").over(along)).select(
+        "symbol", "ts", *CHANGING, F.explode(holds_in).alias("period")
     )

@@ -60,7 +60,7 @@ def _spread_trials(landmarks: DataFrame, trials: Trials) -> DataFrame:
     grid, seed, settings, every = trials.grid, trials.seed, trials.embedding, trials.embed_every
 
     @F.udf("binary")
-    def map_number(number: int) -> bytes:
+    def map_number(number):
         vectors, places = shared.value
         if settings:
             start = np.random.default_rng((seed, number)).standard_normal(places.size).view(complex)

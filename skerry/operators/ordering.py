@@ -6,16 +6,19 @@ range is numbered on its own, and only the ranges' totals meet in one place.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skerry.functions.arithmetic import quotient
-from skerry.runtime import materialize, task_count
+from skerry.runtime import core_count, materialize, small_table
 
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 1 << 16
+ROWS_PER_RANGE = 1_000_000
+MAX_RANGES = 1 << 16
+# The low bits of `monotonically_increasing_id` count the rows of a task.
+SERIALS_PER_TASK = 1 << 33
 
 
 def _in_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -75,32 +78,25 @@ def with_running_total(
 
 
 def with_shuffled_position(
-    rows: DataFrame,
-    key: Column,
-    tie_break: Sequence[str],
-    expected_rows: int,
-    within: Sequence[str] = (),
+    rows: DataFrame, key: Column, tie_break: Sequence[str], size: int, deck: Column | None = None, decks: int = 1
 ) -> DataFrame:
-    """Number rows from 0 as `position`, in the order of a uniform 64-bit `key`.
+    """Number about `size` rows from 0 as `position`, in the order of a uniform 64-bit `key`.
 
-    Uniform keys fall evenly into fixed ranges, so nothing has to be sampled or stored. `within`
-    is for a few long groups, such as epochs, of about `expected_rows` rows each.
+    Uniform keys fall evenly into fixed ranges, one per task, so nothing has to be sampled or
+    stored. Several `decks` of that size, told apart by the number `deck`, are numbered at once.
     """
-    wanted = max(4 * task_count(rows.sparkSession), expected_rows // ROWS_PER_BUCKET)
-    width = (1 << 63) // min(wanted, MAX_BUCKETS)
-    keyed = rows.withColumn("_key", F.shiftrightunsigned(key, 1)).withColumn(
-        "_bucket", quotient("_key", width)
-    )
-    group = Window.partitionBy(*within) if within else Window.partitionBy(F.col("_bucket") < 0)
-    earlier = group.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        keyed.groupBy(*within, "_bucket")
-        .count()
-        .select(*within, "_bucket", F.sum("count").over(earlier).alias("_offset"))
-    )
-    in_bucket = Window.partitionBy(*within, "_bucket").orderBy("_key", *tie_break)
+    spark = rows.sparkSession
+    ranges = min(max(core_count(spark), size // ROWS_PER_RANGE), MAX_RANGES)
+    order = F.shiftrightunsigned(key, 2)
+    own_range = quotient(order, (1 << 62) // ranges + 1).cast("int")
+    task = own_range if deck is None else deck * ranges + own_range
+    sizes, offsets = dict(rows.groupBy(task).count().collect()), []
+    for tasks in (range(first, first + ranges) for first in range(0, decks * ranges, ranges)):
+        offsets += zip(tasks, itertools.accumulate((sizes.get(number, 0) for number in tasks), initial=0))
     return (
-        keyed.withColumn("_rank", F.row_number().over(in_bucket) - 1)
-        .join(offsets, [*within, "_bucket"])
-        .select(*rows.columns, (F.coalesce("_offset", F.lit(0)) + F.col("_rank")).alias("position"))
+        rows.repartitionById(decks * ranges, task)
+        .sortWithinPartitions(order, *tie_break)
+        .withColumns({"_task": task, "_rank": F.monotonically_increasing_id() % SERIALS_PER_TASK})
+        .join(F.broadcast(small_table(spark, offsets, "_task INT, _offset BIGINT")), "_task")
+        .select(*rows.columns, (F.col("_offset") + F.col("_rank")).alias("position"))
     )

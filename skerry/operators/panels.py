@@ -6,12 +6,13 @@ import datetime
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skerry.functions.clock import month_number, period_first_day, utc_date
+from skerry.functions.clock import period_first_day, utc_date
 from skerry.operators.bars import DAILY_VALUES
-from skerry.operators.joins import attach
+from skerry.operators.joins import Lookup
+from skerry.runtime import materialize, task_count
 
 EARLIEST_DAY = datetime.date(1900, 1, 1)
 GROUPINGS = ("field", "symbol")
@@ -43,48 +44,47 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def requested_bars(requests: DataFrame, bars: DataFrame) -> DataFrame:
-    """The daily bars that each resolved request asks for.
+def requested_months(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """One row per resolved request, symbol and `month` that it covers.
 
-    The date range becomes an equality on months, so a request meets only the months that it
-    covers and not its symbols' whole history.
+    `bars` maps the month's dates to the symbol's values, and bit d of `days` says whether it has
+    a requested bar d days into the month. Joining by month turns the date range into an equality,
+    so a request never meets the rest of its symbols' history.
     """
-    first_month, last_month = bars.agg(
-        F.min(month_number("trade_date")), F.max(month_number("trade_date"))
-    ).first()
-    start = F.greatest(month_number("first_day"), F.lit(first_month or 0))
-    stop = F.least(month_number("last_day"), F.lit(last_month or 0))
+    months = Lookup(
+        bars.groupBy(F.trunc("trade_date", "month").alias("month"), "symbol").agg(
+            F.map_from_entries(F.collect_list(F.struct("trade_date", F.struct(*DAILY_VALUES)))).alias("bars"),
+            F.expr("bit_or(1L << (day(trade_date) - 1))").alias("days"),
+        ),
+        ["symbol", "month"],
+    )
+    first_month, last_month = months.facts.agg(F.min("month"), F.max("month")).first()
+    start = F.greatest(F.trunc("first_day", "month"), F.lit(first_month or EARLIEST_DAY))
+    stop = F.least(F.trunc("last_day", "month"), F.lit(last_month or EARLIEST_DAY))
     wanted = (
-        requests.where(F.col("first_day") <= F.col("last_day"))
-        .withColumn("month", F.explode(F.when(start <= stop, F.sequence(start, stop))))
+        requests.where("first_day <= last_day")
+        .withColumn("month", F.explode(F.when(start <= stop, F.sequence(start, stop, F.expr("INTERVAL 1 MONTH")))))
         .withColumn("symbol", F.explode("symbols"))
-        .drop("symbols")
-    )
-    months = bars.groupBy("symbol", month_number("trade_date").alias("month")).agg(
-        F.collect_list(F.struct("trade_date", *DAILY_VALUES)).alias("bars")
-    )
-    return (
-        attach(wanted, months, ["symbol", "month"])
-        .select("request_id", "symbol", "first_day", "last_day", F.inline("bars"))
-        .where(F.col("trade_date").between(F.col("first_day"), F.col("last_day")))
-        .drop("first_day", "last_day")
     )
+    in_range = "(2L << least(datediff(last_day, month), 30)) - (1L << greatest(datediff(first_day, month), 0))"
+    days = F.expr(f"coalesce(days & ({in_range}), 0)").alias("days")
+    return months.attach(wanted, "left").select("request_id", "symbol", "month", days, "bars")
 
 
-def align_requested(requests: DataFrame, found: DataFrame) -> DataFrame:
-    """Give each requested symbol a row on every day on which any symbol of its request traded."""
-    days = found.groupBy("request_id", "trade_date").agg(
-        F.collect_list(F.struct("symbol", *DAILY_VALUES)).alias("bars")
-    )
-    nothing = [F.lit(None).cast(found.schema[name].dataType).alias(name) for name in DAILY_VALUES]
-    gaps = F.transform(
-        F.array_except("symbols", "bars.symbol"),
-        lambda symbol: F.struct(symbol.alias("symbol"), *nothing),
-    )
+def aligned_bars(months: DataFrame) -> DataFrame:
+    """From `requested_months`: each symbol on every day on which any symbol of its request traded.
+
+    Rows come out ordered by request. They are shuffled as months and only then unpacked.
+    """
+    traded = F.bit_or("days").over(Window.partitionBy("request_id", "month"))
     return (
-        days.join(requests.select("request_id", "symbols"), "request_id")
-        .select("request_id", "trade_date", F.inline(F.concat("bars", gaps)))
-        .select("request_id", "symbol", "trade_date", *DAILY_VALUES)
+        months.repartitionByRange("request_id", "month")
+        .withColumn("traded", traded)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where("getbit(traded, offset) = 1")
+        .withColumn("trade_date", F.date_add("month", F.col("offset")))
+        .withColumn("bar", F.try_element_at("bars", "trade_date"))
+        .select("request_id", "symbol", "trade_date", "bar.*")
     )
 
 
@@ -119,11 +119,21 @@ def wide_panel(bars: DataFrame, symbols: Sequence[str], group_by: str = "field")
 
 
 def realign(bars: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Put all `symbols` on the dates of the one with most bars; ties go to the first by name."""
-    sizes = bars.groupBy("symbol").count()
-    longest = sizes.orderBy(F.desc("count"), "symbol").limit(1).select("symbol")
-    calendar = bars.join(F.broadcast(longest), "symbol").agg(F.collect_list("trade_date"))
-    grid = symbols.withColumn("calendar", calendar.scalar()).select(
-        "symbol", F.explode("calendar").alias("trade_date")
+    """Put all `symbols` on the dates of the one with most current bars; ties go to the first by name.
+
+    A symbol has at most one bar per date, which bounds its list of dates and the calendar.
+    """
+    longest = bars.groupBy("symbol").count().orderBy(F.desc("count"), "symbol").limit(1)
+    calendar = materialize(bars.join(F.broadcast(longest), "symbol").select("trade_date"))
+    present = bars.join(F.broadcast(calendar), "trade_date", "left_semi")
+    all_dates = calendar.agg(F.collect_list("trade_date")).scalar()
+    gaps = (
+        present.select("symbol", "trade_date")
+        .unionByName(symbols, allowMissingColumns=True)
+        .repartition(task_count(bars.sparkSession), "symbol")
+        .groupBy("symbol")
+        .agg(F.collect_list("trade_date").alias("dates"))
+        .withColumn("all_dates", all_dates)
+        .select("symbol", F.explode(F.array_except("all_dates", "dates")).alias("trade_date"))
     )
-    return grid.join(bars, ["symbol", "trade_date"], "left")
+    return present.unionByName(gaps, allowMissingColumns=True)

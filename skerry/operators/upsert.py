@@ -12,38 +12,49 @@ from pyspark.sql.types import StructType
 from skerry.operators.versions import latest
 from skerry.sources.outputs import Table
 
-GRAINS = ("day", "week", "month", "quarter", "year")
+# Per grain: its hours, and how much of a time like 2024-03-10T07 names one of its periods.
+GRAIN_HOURS = {"year": 8_784, "month": 744, "day": 24, "hour": 1}
+NAME_LENGTHS = {"year": 4, "month": 7, "day": 10, "hour": 13}
+ROWS_PER_PERIOD = 5_000_000
+FEW_PERIODS = 4
 
 
 @dataclass
 class PeriodTable:
     """A table partitioned by calendar period, so that a change rewrites only its own periods.
 
-    `day` gives a row's date and must follow from its `keys`. `grain` is the length of a period
-    and has to stay the same for the table's life; the more rows a day brings, the finer it
-    should be.
+    `time` gives a row's date or wall time and must follow from its `keys`. The `grain` is the
+    length of a period. A table keeps the one that it was first written with, by default the
+    longest in which rows as dense as the first delivery's stay under `ROWS_PER_PERIOD`.
     """
 
     table: Table
     schema: StructType | str
     keys: Sequence[str]
-    day: Column
-    grain: str
+    time: Column
+    grain: str | None = None
 
     def __post_init__(self):
-        if self.grain not in GRAINS:
-            raise ValueError(f"grain must be one of {GRAINS}, not {self.grain!r}")
-
-    def _period(self) -> Column:
-        return (self.day if self.grain == "day" else F.trunc(self.day, self.grain)).cast("string")
-
-    def periods_of(self, rows: DataFrame) -> set[str]:
-        """The periods that some rows fall into, each named by its first day."""
-        return {period for (period,) in rows.select(self._period()).distinct().collect()}
-
-    def periods(self) -> set[str]:
-        """The periods that are stored."""
-        return set(self.table.partitions("period"))
+        if self.grain not in (None, *GRAIN_HOURS):
+            raise ValueError(f"grain must be one of {list(GRAIN_HOURS)}, not {self.grain!r}")
+        lengths = set(map(len, self.periods()))
+        self.grain = next((grain for grain, length in NAME_LENGTHS.items() if length in lengths), self.grain)
+
+    def _grain_for(self, rows: DataFrame) -> str | None:
+        moment = self.time.cast("timestamp_ntz")
+        count, hours = rows.agg(F.count("*"), F.timestamp_diff("HOUR", F.min(moment), F.max(moment)) + 1).first()
+        if count == 0:
+            return None
+        return next((grain for grain, span in GRAIN_HOURS.items() if count * span <= ROWS_PER_PERIOD * hours), "hour")
+
+    def period(self) -> Column:
+        """The name of a row's period. Names sort in time order."""
+        name = F.left(self.time.cast("timestamp_ntz").cast("string"), F.lit(NAME_LENGTHS[self.grain]))
+        return F.replace(name, F.lit(" "), F.lit("T"))
+
+    def periods(self) -> list[str]:
+        """The periods that are stored, in time order."""
+        return sorted(self.table.partitions("period"))
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows, of some periods or of all."""
@@ -51,20 +62,24 @@ class PeriodTable:
         paths = [path for period, path in stored.items() if periods is None or period in periods]
         return self.table.read_paths(paths, self.schema)
 
-    def replace(self, rows: DataFrame, label: str) -> None:
-        """Replace, all at once, the periods that `rows` fall into; once per label."""
-        if not self.table.has(label):
-            laid_out = rows.withColumn("period", self._period()).hint("rebalance", "period")
-            ordered = laid_out.sortWithinPartitions("period", *self.keys)
-            self.table.write(ordered, label, partition_by=["period"])
+    def replace(self, rows: DataFrame, periods: Collection[str], label: str) -> None:
+        """Replace some periods, all at once, by rows that fall into each of them; once per label."""
+        if periods and not self.table.has(label):
+            laid_out = rows.withColumn("period", self.period())
+            if len(periods) > FEW_PERIODS:
+                # Otherwise every task would write a small file into every period.
+                laid_out = laid_out.hint("rebalance", "period")
+            self.table.write(laid_out, label, partition_by=["period"])
 
     def merge(self, rows: DataFrame, version: Sequence[str], label: str) -> set[str]:
         """Merge rows in so that the greatest `version` of each key stays; returns their periods.
 
         Merging is commutative and repeatable: deliveries may come in any order, or twice.
         """
-        touched = self.periods_of(rows)
+        self.grain = self.grain or self._grain_for(rows)
+        if self.grain is None:
+            return set()
+        touched = {period for (period,) in rows.select(self.period()).distinct().collect()}
         stored = self.read(touched)
-        merged = latest(stored.unionByName(rows.select(stored.columns)), self.keys, version)
-        self.replace(merged, label)
+        self.replace(latest(stored.unionByName(rows.select(stored.columns)), self.keys, version), touched, label)
         return touched

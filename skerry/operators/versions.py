@@ -12,8 +12,8 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     """One row per key: the one with the greatest `version`, taken whole, nulls included.
 
     Each task reduces its rows before the shuffle, so a key with very many copies sends at most
-    one row per task.
+    one row per task. Keys go from coarse to fine; Spark sorts fastest with the finest in front.
     """
     payload = F.struct(*[name for name in rows.columns if name not in keys])
     newest = F.max_by(payload, F.struct(*version)).alias("newest")
-    return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+    return rows.groupBy(*reversed(keys)).agg(newest).select(*keys, "newest.*")

@@ -10,33 +10,18 @@ from pyspark.sql import functions as F
 
 from skerry.operators.bars import DAILY_KEY, DAILY_VALUES, clean_daily_bars
 from skerry.operators.ordering import with_position
-from skerry.operators.panels import (
-    align_requested,
-    realign,
-    requested_bars,
-    resolve_requests,
-    symbol_list,
-    wide_panel,
-)
-from skerry.runtime import materialize
+from skerry.operators.panels import aligned_bars, realign, requested_months, resolve_requests, symbol_list, wide_panel
+from skerry.runtime import materialize, small_table, spread
 from skerry.sources.outputs import Outputs
-from skerry.sources.tables import read_table
+from skerry.sources.tables import SCHEMAS, read_table
 
 
 def _single_request(
     spark: SparkSession, symbols: str, period: str | None, start: str | None, end: str | None
 ) -> DataFrame:
-    def day(text: str | None):
-        return F.lit(text and datetime.date.fromisoformat(text)).cast("date")
-
-    return spark.range(1, numPartitions=1).select(
-        F.col("id").alias("request_id"),
-        F.lit(symbols).alias("tickers"),
-        F.lit(period).cast("string").alias("period"),
-        day(start).alias("start_date"),
-        day(end).alias("end_date"),
-        F.lit(datetime.datetime.now(datetime.timezone.utc)).alias("requested_at"),
-    )
+    dates = [datetime.date.fromisoformat(text) if text else None for text in (start, end)]
+    now = datetime.datetime.now(datetime.timezone.utc)
+    return small_table(spark, [(0, symbols, period, *dates, now)], SCHEMAS["download_requests"])
 
 
 def download_panel(
@@ -57,11 +42,11 @@ def download_panel(
     """
     daily_bars = read_table(spark, source, "daily_bars")
     if symbols is None:
-        requests = resolve_requests(read_table(spark, source, "download_requests"))
+        requests = resolve_requests(spread(read_table(spark, source, "download_requests")))
     else:
         requests = resolve_requests(_single_request(spark, symbols, period, start, end))
         daily_bars = daily_bars.where(F.col("symbol").isin(requests.first()["symbols"]))
-    found = materialize(requested_bars(requests, materialize(clean_daily_bars(daily_bars))))
+    months = requested_months(requests, clean_daily_bars(daily_bars))
     problem = F.when(F.col("first_day").isNull(), "invalid_period").when(
         F.size("symbols") == 0, "no_symbol"
     )
@@ -69,9 +54,9 @@ def download_panel(
     asked = checked.where(F.col("reason").isNull()).select(
         "request_id", F.explode("symbols").alias("symbol")
     )
-    served = found.select("request_id", "symbol").distinct()
+    served = months.where("days > 0").select("request_id", "symbol").distinct()
     tables = {
-        "panels": align_requested(requests, found).orderBy("request_id", "symbol", "trade_date"),
+        "panels": aligned_bars(months),
         "invalid_requests": checked.select("request_id", "reason").dropna(),
         "symbols_without_data": asked.join(served, ["request_id", "symbol"], "left_anti"),
     }

@@ -5,57 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skerry.functions.clock import local_date, wall_time, window_start
-from skerry.operators.bars import (
-    DAILY_VALUES,
-    OHLC,
-    OHLCV,
-    adjust_prices,
-    bar_aggregates,
-    complete_bars,
-    round_prices,
-    with_actions,
-)
-from skerry.operators.versions import latest
+from skerry.functions.clock import local_date, wall_time
+from skerry.operators.bars import DAILY_VALUES, OHLCV, adjust_prices, complete_bars, round_prices
+from skerry.operators.history import newest_history, resample_responses
 from skerry.runtime import materialize, spread
-from skerry.sources.charts import (
-    ORIGIN,
-    chart_bars,
-    chart_events,
-    event_aggregates,
-    parse_charts,
-    rejected,
-    usable,
-)
+from skerry.sources.charts import chart_bars, chart_events, last_listed_bars, parse_charts, rejected, usable
 from skerry.sources.csv_bodies import csv_lines, refusal
 from skerry.sources.outputs import Outputs
 from skerry.sources.responses import RESPONSE_VERSION, once_each, responses_of
 from skerry.sources.tables import read_table
 
 
-def _charts(spark: SparkSession, source: str, *bar_sizes: str) -> DataFrame:
-    responses = responses_of(read_table(spark, source, "api_responses"), "chart", *bar_sizes)
-    return parse_charts(once_each(responses))
+def _chart_responses(spark: SparkSession, source: str, *bar_sizes: str) -> DataFrame:
+    return responses_of(read_table(spark, source, "api_responses"), "chart", *bar_sizes)
 
 
-def _publish_history(
-    outputs: Outputs, name: str, charts: DataFrame, bars: DataFrame, local_time: Column
-) -> DataFrame:
-    """Add each response's events to its bars, keep the newest row per instant, and store it."""
-    keys = ["response_id", "ts"]
-    details = F.struct(*[column for column in ORIGIN if column not in keys])
-    actions = (
-        chart_events(usable(charts))
-        .groupBy(keys)
-        .agg(F.first(details).alias("of_action"), *event_aggregates(F.col("position")))
-    )
-    combined = with_actions(bars.select(*keys, details.alias("of_bar"), *OHLCV), actions, keys)
-    rows = combined.withColumn("origin", F.coalesce("of_bar", "of_action")).select(
-        "origin.*", *keys, *OHLCV, "dividend", "split"
-    )
-    history = latest(rows.drop("bar_size", "price_hint"), ["symbol", "ts"], RESPONSE_VERSION)
+def _publish_history(outputs: Outputs, name: str, charts: DataFrame, bars: DataFrame, local_time: Column) -> DataFrame:
+    history = newest_history(bars, chart_events(usable(charts)))
     history = history.select("symbol", "ts", local_time, *OHLCV, "dividend", "split")
-    tables = {name: history.orderBy("symbol", "ts"), "quarantine": rejected(charts)}
+    tables = {name: history.orderBy("symbol", "ts"), "quarantine": once_each(rejected(charts))}
     return outputs.publish_all(tables)[name]
 
 
@@ -73,9 +41,8 @@ def price_history_daily(
     that has it. `adjustment` is 'auto', 'back' or 'none'. Writes `daily_history`, sorted by
     symbol, and the unusable responses to `quarantine`.
     """
-    charts = materialize(_charts(spark, source, "1d"))
-    last_listed = latest(chart_bars(charts), ["response_id", "ts"], ["position"])
-    bars = adjust_prices(complete_bars(last_listed), adjustment)
+    charts = materialize(parse_charts(spread(_chart_responses(spark, source, "1d"))))
+    bars = adjust_prices(complete_bars(last_listed_bars(charts)), adjustment)
     return _publish_history(
         Outputs(spark, output),
         "daily_history",
@@ -91,25 +58,19 @@ def price_history_30m(spark: SparkSession, source: str, output: str | None = Non
     Each response is resampled by itself, so a half hour never mixes two downloads. Writes
     `intraday_history`, sorted by symbol, and the unusable responses to `quarantine`.
     """
-    charts = materialize(_charts(spark, source, "15m"))
-    half_hours = (
-        chart_bars(charts)
-        .withColumnRenamed("ts", "listed_ts")
-        .groupBy(*ORIGIN, window_start("listed_ts", 30).alias("ts"))
-        .agg(*bar_aggregates(F.struct("listed_ts", "position")))
-    )
+    charts = materialize(parse_charts(once_each(_chart_responses(spark, source, "15m"))))
     return _publish_history(
         Outputs(spark, output),
         "intraday_history",
         charts,
-        round_prices(complete_bars(half_hours, OHLC)),
+        round_prices(resample_responses(chart_bars(charts), 30)),
         wall_time("ts", "zone").alias("local_ts"),
     )
 
 
 def chart_quotes(spark: SparkSession, source: str) -> DataFrame:
     """Unpack every usable chart response into bar rows, exactly as listed."""
-    return chart_bars(_charts(spark, source)).select(
+    return chart_bars(parse_charts(once_each(_chart_responses(spark, source)))).select(
         "response_id",
         "position",
         "symbol",
@@ -125,13 +86,14 @@ def chart_actions(spark: SparkSession, source: str) -> DataFrame:
 
     Events count even where the response's quote lists are broken.
     """
-    responses = spread(responses_of(read_table(spark, source, "api_responses"), "chart"))
-    charts = parse_charts(responses).where(F.coalesce("failure", F.lit("no_data")) == "no_data")
+    parsed = parse_charts(spread(_chart_responses(spark, source)))
+    charts = parsed.where("failure IS NULL OR failure = 'no_data'")
     newest = F.struct(*RESPONSE_VERSION, "position")
+    values = [F.max_by("value", F.when(F.col("kind") == kind, newest)).alias(kind) for kind in ("dividend", "split")]
     return (
         chart_events(charts)
         .groupBy("symbol", "ts")
-        .agg(F.max_by("zone", newest).alias("zone"), *event_aggregates(newest))
+        .agg(F.max_by("zone", newest).alias("zone"), *values)
         .fillna(0.0, subset=["dividend", "split"])
         .where((F.col("dividend") != 0) | (F.col("split") != 0))
         .select("symbol", "ts", local_date("ts", "zone").alias("ex_date"), "dividend", "split")
@@ -145,9 +107,10 @@ def download_failures(spark: SparkSession, source: str, output: str | None = Non
     """
     reason = F.when(F.col("mentions_outage"), "outage").otherwise(F.col("failure"))
     version = F.struct(*RESPONSE_VERSION)
+    charts = parse_charts(spread(_chart_responses(spark, source)))
     outcomes = (
-        _charts(spark, source)
-        .groupBy("symbol", reason.alias("reason"))
+        once_each(charts.select("symbol", *RESPONSE_VERSION, reason.alias("reason"), "message"))
+        .groupBy("symbol", "reason")
         .agg(
             F.count("*").alias("failures"),
             F.max(version).alias("newest"),

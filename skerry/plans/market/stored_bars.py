@@ -125,13 +125,13 @@ def daily_bars_upsert(
     output: str | None = None,
     *,
     deliveries: int = 3,
-    grain: str = "year",
+    grain: str | None = None,
 ) -> DataFrame:
     """Merge daily bars, delivery by delivery, into the stored table `daily_bars`.
 
     The last fetched version of a bar wins. A delivery and the record that it is done are one
     commit, so a restart goes on with the first unfinished one. A later run with other input
-    merges that into the same table.
+    merges that into the same table, rewriting only the periods of `grain` that it touches.
     """
     bars = read_table(spark, source, "daily_bars")
     table = Outputs(spark, output).table("daily_bars")

@@ -41,7 +41,7 @@ def _epochs(
     scripts: DataFrame, outputs: Outputs, level: _Level, epochs: int, units: int, batch_size: int, seed: int
 ) -> Iterator[tuple]:
     vocabulary = outputs.publish(f"{level.name}_vocabulary", corpus.vocabulary(level.cut(scripts)))
-    pieces = materialize(corpus.encoded(level.cut(scripts, level.window), vocabulary))
+    pieces = materialize(corpus.Codebook(vocabulary).encode(level.cut(scripts, level.window)))
     windows = window_count(pieces, level.window)
     if not windows:
         return

@@ -61,16 +61,16 @@ def word_encoding(spark: SparkSession, source: str, output: str | None = None) -
     Writes `encoded_scripts` and, beside it, `vocabulary`.
     """
     outputs = Outputs(spark, output)
-    pieces = corpus.word_pieces(read_table(spark, source, "play_scripts"))
-    words = outputs.publish("vocabulary", corpus.vocabulary(pieces))
-    ids = corpus.encoded(pieces, words)
-    texts = corpus.whole_scripts(corpus.decoded(ids, words)).select(
-        "script_id", F.array_join("tokens", " ").alias("decoded")
+    pieces = materialize(corpus.word_pieces(read_table(spark, source, "play_scripts")))
+    codebook = corpus.Codebook(outputs.publish("vocabulary", corpus.vocabulary(pieces)))
+    round_trip = codebook.decode(codebook.encode(pieces).withColumn("token_ids", F.col("tokens")))
+    scripts = corpus.whole_scripts(round_trip, "token_ids", "tokens").select(
+        "script_id",
+        F.size("token_ids").cast("long").alias("tokens"),
+        "token_ids",
+        F.array_join("tokens", " ").alias("decoded"),
     )
-    scripts = corpus.whole_scripts(ids).select(
-        "script_id", F.size("tokens").cast("long").alias("tokens"), F.col("tokens").alias("token_ids")
-    )
-    return outputs.publish("encoded_scripts", scripts.join(texts, "script_id"))
+    return outputs.publish("encoded_scripts", scripts)
 
 
 def char_windows(spark: SparkSession, source: str, *, length: int = CHAR_WINDOW) -> DataFrame:
@@ -85,9 +85,8 @@ def char_windows(spark: SparkSession, source: str, *, length: int = CHAR_WINDOW)
 
 def word_windows(spark: SparkSession, source: str, *, length: int = WORD_WINDOW) -> DataFrame:
     """Make the word model's examples: every run of 10 word ids and the next id."""
-    scripts = read_table(spark, source, "play_scripts")
-    words = corpus.vocabulary(corpus.word_pieces(scripts))
-    return corpus.windows(corpus.encoded(corpus.word_pieces(scripts, length), words), length)
+    pieces = materialize(corpus.word_pieces(read_table(spark, source, "play_scripts"), length))
+    return corpus.windows(corpus.Codebook(corpus.vocabulary(pieces)).encode(pieces), length)
 
 
 def epoch_batches(
@@ -104,7 +103,7 @@ def epoch_batches(
     )
     key = random_key(seed, "epoch", "epoch", "script_id", "pos")
     shuffled = with_shuffled_position(
-        targets, key, ["script_id", "pos"], characters_in_all or 0, ["epoch"]
+        targets, key, ["script_id", "pos"], characters_in_all or 0, deck=F.col("epoch") - 1, decks=epochs
     )
     return shuffled.select(
         *targets.columns,
@@ -117,8 +116,7 @@ def detokenize(spark: SparkSession, source: str) -> DataFrame:
     """Turn each script's tokens back into text, and show which scripts come back unchanged."""
     restored = detokenized(F.array_join(script_tokens(F.col("text")), " "))
     return (
-        read_table(spark, source, "play_scripts")
-        .where(F.col("text").isNotNull())
+        spread(read_table(spark, source, "play_scripts").where(F.col("text").isNotNull()))
         .withColumn("restored", restored)
         .select("script_id", "restored", (F.col("restored") == F.col("text")).alias("unchanged"))
     )

@@ -14,7 +14,8 @@ from skerry.operators.word_vectors import REACH, token_vectors
 from skerry.runtime import materialize
 from skerry.sources.tables import read_table
 
-ESTIMATE_ERROR = 0.01
+# Sketches of 2**15 buckets estimate with a standard error of about 0.6%.
+SKETCH_BITS = 15
 
 
 def _next_word_counts(tokens: DataFrame, longest: Column) -> DataFrame:
@@ -84,15 +85,17 @@ def corpus_size_approx(
     """
     pieces = word_pieces(read_table(spark, source, "play_scripts"), max(lengths) - 1)
     earlier = F.col("sequence_length") - 1
-    sequence = F.concat_ws(" ", preceding(earlier), "token")
+    sequence = F.xxhash64(preceding(earlier), "token")
+    # Exploding the one hash keeps it from moving into the aggregate, which would copy a piece per row.
     sizes = (
         each_token(pieces)
         .withColumn("sequence_length", F.explode(F.lit(list(lengths))))
         .where(F.col("at") >= earlier)
+        .select("sequence_length", F.explode(F.array(sequence)).alias("sequence"))
         .groupBy("sequence_length")
         .agg(
             F.count("*").alias("total"),
-            F.approx_count_distinct(sequence, ESTIMATE_ERROR).alias("distinct_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("sequence", SKETCH_BITS)).alias("distinct_estimate"),
         )
     )
     return _for_each(spark, "sequence_length", lengths, sizes)

@@ -14,18 +14,11 @@ from skerry.functions.arithmetic import is_finite
 from skerry.functions.chance import random_bucket, standard_normal
 from skerry.functions.clock import years_back
 from skerry.operators.bars import clean_daily_bars, current_minute_bars
-from skerry.operators.changes import (
-    FEATURES,
-    bar_return,
-    daily_examples,
-    day_edges,
-    long_series_features,
-    short_series_features,
-)
+from skerry.operators.changes import FEATURES, bar_return, daily_examples, long_series_features, short_series_features
 from skerry.operators.ordering import with_position
 from skerry.operators.sampling import doubled
 from skerry.operators.versions import latest
-from skerry.runtime import materialize
+from skerry.runtime import materialize, task_count
 from skerry.sources.csv_bodies import csv_lines, refusal
 from skerry.sources.feature_files import SYMBOL_FILE_SCHEMA, read_feature_files, write_symbol_files
 from skerry.sources.outputs import Outputs
@@ -36,7 +29,8 @@ FINISHED_SCHEMA = "symbol STRING, response_id BIGINT, folder STRING"
 
 
 def _line_features(responses: DataFrame) -> DataFrame:
-    lines = csv_lines(responses, whole_volume=False).where("ok")
+    by_symbol = responses.repartition(task_count(responses.sparkSession), "symbol")
+    lines = csv_lines(by_symbol, whole_volume=False).where("ok")
     return short_series_features(lines, ["symbol"], "line_no").select(
         "symbol", "line_no", "trade_date", *FEATURES, "target"
     )
@@ -119,8 +113,8 @@ def minute_features(spark: SparkSession, source: str) -> DataFrame:
 
     Missing values are bridged with the last known one, across gaps and days.
     """
-    minutes = current_minute_bars(read_table(spark, source, "minute_bars"))
-    return long_series_features(minutes, day_edges(minutes)).dropna(subset=list(FEATURES))
+    minutes = materialize(current_minute_bars(read_table(spark, source, "minute_bars")))
+    return long_series_features(minutes).dropna(subset=list(FEATURES))
 
 
 def feature_rows_doubled(spark: SparkSession, source: str, *, doublings: int = 5) -> DataFrame:

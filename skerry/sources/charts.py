@@ -79,20 +79,29 @@ def rejected(charts: DataFrame) -> DataFrame:
     )
 
 
+def _bar_rows(exploded: DataFrame) -> DataFrame:
+    return exploded.select(
+        *ORIGIN,
+        "position",
+        F.timestamp_seconds("bar.timestamp").alias("ts"),
+        *[f"bar.{name}" for name in PRICES],
+        F.col("bar.volume").try_cast("long").alias("volume"),
+    )
+
+
 def chart_bars(charts: DataFrame) -> DataFrame:
     """One row per usable chart and list `position`, as listed: unsorted, repeats and nulls kept."""
     entries = F.arrays_zip("timestamp", *PRICES, "volume")
-    return (
-        usable(charts)
-        .select(*ORIGIN, F.posexplode(entries).alias("position", "bar"))
-        .select(
-            *ORIGIN,
-            "position",
-            F.timestamp_seconds("bar.timestamp").alias("ts"),
-            *[F.col(f"bar.{name}") for name in PRICES],
-            F.col("bar.volume").try_cast("long").alias("volume"),
-        )
-    )
+    return _bar_rows(usable(charts).select(*ORIGIN, F.posexplode(entries).alias("position", "bar")))
+
+
+def last_listed_bars(charts: DataFrame) -> DataFrame:
+    """`chart_bars` with only the last of a chart's equal timestamps, settled inside its row."""
+    positions = F.transform("timestamp", lambda _, position: position).alias("position")
+    by_time = F.sort_array(F.arrays_zip("timestamp", positions, *PRICES, "volume"))
+    last = F.filter("by_time", lambda bar, at: ~F.get("by_time", at + 1)["timestamp"].eqNullSafe(bar["timestamp"]))
+    exploded = usable(charts).withColumn("by_time", by_time).select(*ORIGIN, F.explode(last).alias("bar"))
+    return _bar_rows(exploded.withColumn("position", F.col("bar.position")))
 
 
 def chart_events(charts: DataFrame) -> DataFrame:
@@ -113,11 +122,3 @@ def chart_events(charts: DataFrame) -> DataFrame:
     splits = events("split", lambda event: F.try_divide(event["numerator"], event["denominator"]))
     listed = charts.select(*ORIGIN, F.inline(F.concat(dividends, splits)))
     return listed.where(F.col("ts").isNotNull())
-
-
-def event_aggregates(order: Column) -> list[Column]:
-    """The aggregates that turn events into `dividend` and `split`, the last in `order` winning."""
-    return [
-        F.max_by("value", F.when(F.col("kind") == kind, order)).alias(kind)
-        for kind in ("dividend", "split")
-    ]

@@ -75,10 +75,10 @@ class Table:
         rows.write.save(path, file_format, partitionBy=list(partition_by) or None, **options)
         return path
 
-    def append_once(self, rows: DataFrame, label: str) -> None:
+    def append_once(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> None:
         """Add a commit, unless an earlier attempt with this label already got through."""
         if not self.has(label):
-            self.write(rows, label)
+            self.write(rows, label, partition_by)
 
     def newest(self) -> str:
         """The path of the newest commit."""

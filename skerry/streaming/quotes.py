@@ -1,8 +1,9 @@
 """Keeping bars, features and quotes current from streams of repeats, revisions and late rows.
 
 A watermark would make the result depend on where batches are cut. Instead a row is late by its
-own times, and the current version of every bar is kept in a stored table, from which the periods
-that a batch touches are worked out anew.
+own times, and the current version of every bar is kept in a `PeriodTable`, from which only the
+periods that a batch touches are worked out anew. Their `grain` ('hour', 'day', 'month' or 'year')
+follows the density of the feed unless it is given.
 """
 
 from __future__ import annotations
@@ -10,27 +11,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.functions.clock import MICROS_PER_MINUTE, utc_date, window_start
-from skerry.operators.bars import DAILY_VALUES, MINUTE_KEY, MINUTE_VERSION, bar_aggregates
-from skerry.operators.changes import FEATURES, day_edges, long_series_features
+from skerry.functions.clock import MICROS_PER_MINUTE, utc_time, window_start
+from skerry.operators.bars import DAILY_VALUES, MINUTE_KEY, MINUTE_VERSION, OHLCV, bar_aggregates
+from skerry.operators.changes import FEATURES, closing_values, long_series_features
 from skerry.operators.upsert import PeriodTable
-from skerry.runtime import concurrently, materialize
+from skerry.runtime import concurrently, materialize, spread
 from skerry.sources.charts import chart_bars, parse_charts, rejected
 from skerry.sources.outputs import Outputs
-from skerry.sources.responses import RESPONSE_VERSION, once_each, responses_of
+from skerry.sources.responses import RESPONSE_VERSION, responses_of
 from skerry.sources.tables import SCHEMAS
 from skerry.streaming.feeds import Feed, open_feed
 
 LATE_AFTER_MINUTES = 60
 
+BAR_VALUES = "open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume BIGINT"
+HALF_HOUR_SCHEMA = f"symbol STRING, bar_start TIMESTAMP, {BAR_VALUES}, bars BIGINT"
+LAST_VALUE_SCHEMA = f"symbol STRING, ts TIMESTAMP, {BAR_VALUES}"
+FEATURE_SCHEMA = ", ".join(["symbol STRING", "ts TIMESTAMP", *(f"{name} DOUBLE" for name in FEATURES)])
+RESPONSE_FIELDS = "response_id BIGINT, symbol STRING, bar_size STRING, fetched_at TIMESTAMP"
+QUOTE_SCHEMA = f"{RESPONSE_FIELDS}, position INT, ts TIMESTAMP, {BAR_VALUES}, adj_close DOUBLE"
+REJECTED_SCHEMA = f"{RESPONSE_FIELDS}, reason STRING, message STRING"
+
 
 class _MinuteIntake:
     """The first step of both minute streams: set late rows aside and merge in the others."""
 
-    def __init__(self, outputs: Outputs, grain: str):
-        schema, day = SCHEMAS["minute_bars"], utc_date("ts")
+    def __init__(self, outputs: Outputs, grain: str | None):
         self.spark = outputs.spark
-        self.minutes = PeriodTable(outputs.table("minutes"), schema, MINUTE_KEY, day, grain)
+        self.minutes = PeriodTable(outputs.table("minutes"), SCHEMAS["minute_bars"], MINUTE_KEY, utc_time("ts"), grain)
         self.late_rows = outputs.table("quarantine")
 
     def take(self, batch: DataFrame, label: str) -> set[str]:
@@ -58,7 +66,7 @@ def stream_bars_30m(
     *,
     landing: str | None = None,
     batches: int = 3,
-    grain: str = "month",
+    grain: str | None = None,
 ) -> DataFrame:
     """Keep the table `bars_30m` up to date from a stream of one-minute bars.
 
@@ -67,18 +75,13 @@ def stream_bars_30m(
     """
     outputs = Outputs(spark, output)
     intake = _MinuteIntake(outputs, grain)
-
-    def half_hours(minutes: DataFrame) -> DataFrame:
-        return minutes.groupBy("symbol", window_start("ts", 30).alias("bar_start")).agg(
-            *bar_aggregates("ts"), F.count("*").alias("bars")
-        )
-
-    schema = half_hours(intake.minutes.read([])).schema
-    keys = ["symbol", "bar_start"]
-    bars = PeriodTable(outputs.table("bars_30m"), schema, keys, utc_date("bar_start"), grain)
+    bars = PeriodTable(outputs.table("bars_30m"), HALF_HOUR_SCHEMA, ["symbol", "bar_start"], utc_time("bar_start"))
+    start, aggregates = window_start("ts", 30).alias("bar_start"), [*bar_aggregates("ts"), F.count("*").alias("bars")]
 
     def handle(batch: DataFrame, label: str) -> None:
-        bars.replace(half_hours(intake.minutes.read(intake.take(batch, label))), label)
+        touched = intake.take(batch, label)
+        bars.grain = intake.minutes.grain
+        bars.replace(intake.minutes.read(touched).groupBy("symbol", start).agg(*aggregates), touched, label)
 
     _minute_feed(outputs, source, batches, landing).catch_up(handle)
     return bars.read()
@@ -91,33 +94,37 @@ def stream_minute_features(
     *,
     landing: str | None = None,
     batches: int = 3,
-    grain: str = "month",
+    grain: str | None = None,
 ) -> DataFrame:
     """Keep the five percentage changes in `features` up to date from streamed minute bars.
 
-    `day_edges` remembers each symbol's last values per day. A bar out of order changes the rows
-    after it, so features are redone from the first touched period on; on a live feed that is
-    the current one. Late rows go to `quarantine`.
+    `last_values` remembers each symbol's last known values at the end of every period, so older
+    bars are never read again. A bar out of order changes the rows after it, so features are redone
+    from the first touched period on; on a live feed that is the current one. Late rows go to
+    `quarantine`.
     """
     outputs = Outputs(spark, output)
-    intake = _MinuteIntake(outputs, grain)
-
-    def changes(minutes: DataFrame, known_edges: DataFrame) -> DataFrame:
-        return long_series_features(minutes, known_edges).select(*MINUTE_KEY, *FEATURES)
-
-    nothing = intake.minutes.read([])
-    edges = PeriodTable(
-        outputs.table("day_edges"), day_edges(nothing).schema, ["symbol", "day"], F.col("day"), grain
-    )
-    schema = changes(nothing, day_edges(nothing)).schema
-    features = PeriodTable(outputs.table("features"), schema, MINUTE_KEY, utc_date("ts"), grain)
+    intake, last_values = _MinuteIntake(outputs, grain), outputs.table("last_values")
+    features = PeriodTable(outputs.table("features"), FEATURE_SCHEMA, MINUTE_KEY, utc_time("ts"))
 
     def handle(batch: DataFrame, label: str) -> None:
         touched = intake.take(batch, label)
-        if touched:
-            edges.replace(day_edges(intake.minutes.read(touched)), label)
-            affected = {period for period in intake.minutes.periods() if period >= min(touched)}
-            features.replace(changes(intake.minutes.read(affected), edges.read()), label)
+        if not touched:
+            return
+        features.grain, periods = intake.minutes.grain, intake.minutes.periods()
+        first = periods.index(min(touched))
+        affected, remembered = periods[first:], last_values.partitions("period")
+        carried = last_values.read_paths([remembered[periods[first - 1]]] if first else [], LAST_VALUE_SCHEMA)
+        series = carried.unionByName(intake.minutes.read(affected).select(*MINUTE_KEY, *OHLCV))
+        changes = long_series_features(series).where(features.period() >= affected[0]).select(*MINUTE_KEY, *FEATURES)
+        closing = closing_values(series, features.period(), affected)
+        concurrently(
+            spark,
+            [
+                lambda: features.replace(changes, affected, label),
+                lambda: last_values.append_once(closing, label, partition_by=["period"]),
+            ],
+        )
 
     _minute_feed(outputs, source, batches, landing).catch_up(handle)
     # Rows with an undefined change are stored too, so that a revision can withdraw a row.
@@ -131,40 +138,26 @@ def stream_chart_ingest(
     *,
     landing: str | None = None,
     batches: int = 3,
-    grain: str = "year",
+    grain: str | None = None,
 ) -> DataFrame:
     """Upsert the bars of arriving chart responses into the table `quotes`.
 
     The newest response wins each instant, in whatever order responses arrive. Unusable ones go
     to `quarantine`, once each.
     """
-    outputs = Outputs(spark, output)
-    feed = open_feed(outputs, source, "api_responses", F.unix_micros("fetched_at"), batches, landing)
-    keys, version = ["symbol", "bar_size", "ts"], [*RESPONSE_VERSION, "position"]
-
-    def charts_of(responses: DataFrame) -> DataFrame:
-        return parse_charts(once_each(responses_of(responses, "chart", "1d", "15m")))
-
-    nothing = charts_of(spark.createDataFrame([], SCHEMAS["api_responses"]))
-    schema = chart_bars(nothing).select(*keys, *DAILY_VALUES, *version).schema
-    quotes = PeriodTable(outputs.table("quotes"), schema, keys, utc_date("ts"), grain)
-    quarantine = PeriodTable(
-        outputs.table("quarantine"),
-        rejected(nothing).schema,
-        ["response_id"],
-        utc_date("fetched_at"),
-        grain,
-    )
+    outputs, keys = Outputs(spark, output), ["symbol", "bar_size", "ts"]
+    quotes = PeriodTable(outputs.table("quotes"), QUOTE_SCHEMA, keys, utc_time("ts"), grain)
+    quarantine = PeriodTable(outputs.table("quarantine"), REJECTED_SCHEMA, ["response_id"], utc_time("fetched_at"))
 
     def handle(batch: DataFrame, label: str) -> None:
-        charts = materialize(charts_of(batch))
+        charts = materialize(parse_charts(spread(responses_of(batch, "chart", "1d", "15m"))))
         concurrently(
             spark,
             [
-                lambda: quotes.merge(chart_bars(charts), version, label),
+                lambda: quotes.merge(chart_bars(charts), [*RESPONSE_VERSION, "position"], label),
                 lambda: quarantine.merge(rejected(charts), ["fetched_at"], label),
             ],
         )
 
-    feed.catch_up(handle)
+    open_feed(outputs, source, "api_responses", F.unix_micros("fetched_at"), batches, landing).catch_up(handle)
     return quotes.read().select(*keys, *DAILY_VALUES, "response_id")

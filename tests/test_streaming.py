@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skerry.catalog import jobs
+from skerry.operators import upsert
 from skerry.sources.outputs import Outputs
 from tests.support import assert_same_rows, input_rows, run_sql, stop_at_write
 
@@ -38,6 +39,15 @@ def test_files_may_land_in_any_order_between_runs(spark, odd, output, tmp_path,
     assert_same_rows(result.toArrow(), run_sql(name, odd))
 
 
+def test_a_dense_feed_is_stored_by_the_hour_and_later_batches_leave_old_hours_alone(spark, odd, output, monkeypatch):
+    monkeypatch.setattr(upsert, "ROWS_PER_PERIOD", 1)
+    name = "stream_minute_features"
+    assert_same_rows(jobs()[name](spark, odd, output).toArrow(), run_sql(name, odd))
+    features = Outputs(spark, output).table("features")
+    assert len(features.commits()) > 1
+    assert features.partitions("period")["2024-02-29T23"].startswith(features.commits()[0].path)
+
+
 def test_late_bars_are_quarantined(spark, odd, output):
     jobs()["stream_bars_30m"](spark, odd, output)
     bars = input_rows(odd, "minute_bars")
