@@ -13,7 +13,7 @@ from skerry.session import build_session
 from skerry.sources.outputs import Outputs
 
 
-def _option_settings(hint) -> dict:
+def _option_settings(hint) -> dict | None:
     """How argparse reads a parameter of this type; None for one that only Python can supply."""
     if hint is bool:
         return {"action": argparse.BooleanOptionalAction}

@@ -92,6 +92,12 @@ def round_prices(bars: DataFrame) -> DataFrame:
     )
 
 
+def adjusted_daily_bars(daily_bars: DataFrame, adjustment: str, rounding: bool = True) -> DataFrame:
+    """Current and complete daily bars, adjusted and rounded, without `adj_close`."""
+    bars = adjust_prices(complete_bars(current_daily_bars(daily_bars)), adjustment)
+    return (round_prices(bars) if rounding else bars).select(*DAILY_KEY, *OHLCV)
+
+
 def current_actions(corporate_actions: DataFrame) -> DataFrame:
     """One row per symbol and `trade_date` with an action: its `dividend` and `split`, or null."""
     current = latest(corporate_actions, ["symbol", "ex_date", "kind"], ["fetched_at", "action_id"])

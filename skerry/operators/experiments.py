@@ -103,7 +103,8 @@ def _spread_fits(landmarks: DataFrame, trials: Trials) -> DataFrame:
             places, _ = embed(landmarks, dataclasses.replace(trials.embedding, seed=seed))
             placed = materialize(landmarks.drop("x", "y").join(places, "id"))
         marked = with_split(placed, "id", seed)
-        fits = [partial(scored, family, number, marked.where(IS_TRAIN), marked.where(IS_TEST)) for family in trials.grid]
+        train, test = marked.where(IS_TRAIN), marked.where(IS_TEST)
+        fits = [partial(scored, family, number, train, test) for family in trials.grid]
         scores += itertools.chain(*concurrently(spark, fits))
     return small_table(spark, scores, SCORE_SCHEMA)
 

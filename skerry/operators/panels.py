@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skerry.functions.clock import period_first_day, utc_date
-from skerry.operators.bars import DAILY_VALUES
+from skerry.operators.bars import DAILY_KEY, DAILY_VALUES
 from skerry.operators.joins import Lookup
 from skerry.runtime import materialize, task_count
 
@@ -51,9 +51,10 @@ def requested_months(requests: DataFrame, bars: DataFrame) -> DataFrame:
     a requested bar d days into the month. Joining by month turns the date range into an equality,
     so a request never meets the rest of its symbols' history.
     """
+    values = F.struct(*bars.drop(*DAILY_KEY).columns)
     months = Lookup(
         bars.groupBy(F.trunc("trade_date", "month").alias("month"), "symbol").agg(
-            F.map_from_entries(F.collect_list(F.struct("trade_date", F.struct(*DAILY_VALUES)))).alias("bars"),
+            F.map_from_entries(F.collect_list(F.struct("trade_date", values))).alias("bars"),
             F.expr("bit_or(1L << (day(trade_date) - 1))").alias("days"),
         ),
         ["symbol", "month"],

@@ -18,7 +18,7 @@ from skerry.numerics.tree import DEEPEST
 from skerry.numerics.tsne import Check, TsneSettings
 from skerry.operators.embedding import embed
 from skerry.operators.neighbours import Landmarks
-from skerry.operators.trees import PlaceTrees
+from skerry.operators.trees import PIXEL_BINS, PlaceTrees
 from skerry.operators.vectors import compact
 from skerry.runtime import materialize
 from skerry.sources.outputs import Outputs
@@ -69,6 +69,7 @@ class ReusableMap:
     estimator: str = "tree"
     max_depth: int = DEEPEST
     min_leaf: int = 2
+    bins: int = PIXEL_BINS
 
     def __post_init__(self):
         if self.estimator not in ESTIMATORS:
@@ -82,4 +83,4 @@ class ReusableMap:
         landmarks = materialize(vectors.join(places, "id"))
         if self.estimator == "knn" or landmarks.isEmpty():
             return FittedMap(landmarks, None, checks)
-        return FittedMap(landmarks, PlaceTrees.fit(landmarks, self.max_depth, self.min_leaf), checks)
+        return FittedMap(landmarks, PlaceTrees.fit(landmarks, self.max_depth, self.min_leaf, self.bins), checks)

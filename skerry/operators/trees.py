@@ -22,6 +22,9 @@ from skerry.runtime import concurrently, fresh_folder, materialize, task_count
 ROWS_PER_PARTITION = 4_000
 MOST_PARTITIONS = 4_096
 HISTOGRAM_MEGABYTES = 1_024
+# Every node ships a histogram per feature. Pixels are mostly blank or fully inked, so four bins
+# predict held-out images as well as thirty-two.
+PIXEL_BINS = 4
 
 
 def _training_rows(rows: DataFrame, keys: Sequence[str], features: Column, *labels: Column | str) -> DataFrame:
@@ -42,7 +45,7 @@ def classify(
     features: Column,
     label: str,
     max_depth: int = DEEPEST,
-    bins: int = 32,
+    bins: int = PIXEL_BINS,
 ) -> DataFrame:
     """Fit a tree with at least two rows per leaf on `train` and apply it to `rows`.
 
@@ -102,13 +105,14 @@ class PlaceTrees:
         self.models = dict(zip("xy", models))
 
     @classmethod
-    def fit(cls, placed: DataFrame, max_depth: int = DEEPEST, min_leaf: int = 1) -> PlaceTrees:
+    def fit(cls, placed: DataFrame, max_depth: int = DEEPEST, min_leaf: int = 1, bins: int = PIXEL_BINS) -> PlaceTrees:
         rows = _training_rows(placed, ["id"], F.col("vector"), "x", "y")
         trees = [
             DecisionTreeRegressor(
                 labelCol=axis,
                 predictionCol=f"predicted_{axis}",
                 maxDepth=max_depth,
+                maxBins=bins,
                 minInstancesPerNode=min_leaf,
                 maxMemoryInMB=HISTOGRAM_MEGABYTES,
                 seed=1,

@@ -54,13 +54,11 @@ class PeriodTable:
 
     def periods(self) -> list[str]:
         """The periods that are stored, in time order."""
-        return sorted(self.table.partitions("period"))
+        return sorted(self.table.periods())
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows, of some periods or of all."""
-        stored = self.table.partitions("period")
-        paths = [path for period, path in stored.items() if periods is None or period in periods]
-        return self.table.read_paths(paths, self.schema)
+        return self.table.read_periods(self.schema, periods)
 
     def replace(self, rows: DataFrame, periods: Collection[str], label: str) -> None:
         """Replace some periods, all at once, by rows that fall into each of them; once per label."""

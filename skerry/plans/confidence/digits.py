@@ -20,7 +20,7 @@ def digit_accuracy_confidence(
     """Train a tree on the digits and give its accuracy's posterior on a full and a small test set.
 
     The two accuracies are alike, but the intervals show how little 100 examples say. Writes
-    `test_predictions`, `posterior_curves`, and the unusable images to `quarantine`.
+    `confidence`, `test_predictions`, `posterior_curves`, and the unusable images to `quarantine`.
     """
     outputs, images = Outputs(spark, output), read_table(spark, source, "digit_images")
     usable = materialize(image_vectors(images.where(F.col("label").isNotNull()), "label"))
@@ -51,5 +51,8 @@ def digit_accuracy_confidence(
         .agg(F.array(*test_sets).alias("test_sets"))
         .select(F.inline("test_sets"))
     )
-    outputs.publish("posterior_curves", density_curves(counts, "test_set"))
-    return with_interval(counts.withColumn("accuracy", F.try_divide("correct", "n")), "test_set")
+    results = {
+        "confidence": with_interval(counts.withColumn("accuracy", F.try_divide("correct", "n")), "test_set"),
+        "posterior_curves": density_curves(counts, "test_set"),
+    }
+    return outputs.publish_all(results)["confidence"]

@@ -51,12 +51,12 @@ def _no_sweep(spark: SparkSession, setting: str) -> DataFrame:
     return small_table(spark, [], f"{setting} INT, image_id BIGINT, split STRING, x DOUBLE, y DOUBLE")
 
 
-def _places_and_scores(predictions: DataFrame, setting: str) -> tuple[DataFrame, DataFrame]:
-    """A sweep's predicted places, and each setting's score on the held-out images."""
-    predictions = materialize(predictions.withColumnRenamed("setting", setting))
-    places = predictions.select(setting, "id", "split", "predicted_x", "predicted_y")
+def _places_and_scores(outputs: Outputs, predictions: DataFrame, setting: str) -> tuple[DataFrame, DataFrame]:
+    """Store a sweep's predictions; returns their places and each setting's held-out score."""
+    predictions = outputs.publish("predictions", predictions.withColumnsRenamed({"setting": setting, "id": "image_id"}))
+    places = predictions.selectExpr(setting, "image_id", "split", "predicted_x AS x", "predicted_y AS y")
     held_out = predictions.where(IS_TEST)
-    return places.toDF(setting, "image_id", "split", "x", "y"), distance_scores(held_out, [setting], held_out)
+    return places, distance_scores(held_out, [setting], held_out)
 
 
 def tree_map_sweep(
@@ -69,15 +69,16 @@ def tree_map_sweep(
 ) -> DataFrame:
     """Predict places with regression trees of several depth limits, -1 meaning none.
 
-    All are fitted on the same four fifths of the placed images. Writes each depth's held-out
-    distance-R² to `scores`.
+    All are fitted on the same four fifths of the placed images. Writes `predictions`, and each
+    depth's held-out distance-R² to `scores`.
     """
     placed = with_split(materialize(placed_vectors(read_table(spark, source, "digit_images"))), "id", seed)
     train = placed.where(IS_TRAIN)
     if train.isEmpty():
         return _no_sweep(spark, "max_depth")
-    places, scores = _places_and_scores(fit_and_predict("Tree", depths, train, placed), "max_depth")
-    Outputs(spark, output).publish("scores", scores)
+    outputs = Outputs(spark, output)
+    places, scores = _places_and_scores(outputs, fit_and_predict("Tree", depths, train, placed), "max_depth")
+    outputs.publish("scores", scores)
     return places
 
 
@@ -91,8 +92,8 @@ def svr_map_sweep(
 ) -> DataFrame:
     """Predict places with linear support vector regressions of strengths C = 10**exponent.
 
-    All are fitted together on the same four fifths of the placed images. Writes each one's
-    held-out distance-R² and its training objective per coordinate to `scores`.
+    All are fitted together on the same four fifths of the placed images. Writes `predictions`,
+    and each one's held-out distance-R² and its training objective per coordinate to `scores`.
     """
     images = read_table(spark, source, "digit_images")
     placed = with_split(materialize(compact(placed_vectors(images))), "id", seed)
@@ -100,9 +101,10 @@ def svr_map_sweep(
     if train.isEmpty():
         return _no_sweep(spark, "c_exp")
     model, objectives = fit_svr(train, exponents)
-    places, scores = _places_and_scores(linear_predictions(placed, model, exponents), "c_exp")
+    outputs = Outputs(spark, output)
+    places, scores = _places_and_scores(outputs, linear_predictions(placed, model, exponents), "c_exp")
     training = small_table(
         spark, zip(exponents, objectives[::2], objectives[1::2]), "c_exp INT, objective_x DOUBLE, objective_y DOUBLE"
     )
-    Outputs(spark, output).publish("scores", scores.join(training, "c_exp"))
+    outputs.publish("scores", scores.join(training, "c_exp"))
     return places

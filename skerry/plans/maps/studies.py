@@ -42,16 +42,16 @@ def map_model_trials(
 ) -> DataFrame:
     """Compare nearest-neighbour maps with the LASSO baseline over random splits of the landmarks.
 
-    Returns each model's mean and spread of distance-R². Writes every trial's score to `scores`
-    and their distribution to `histograms`.
+    Returns `summary`, each model's mean and spread of distance-R². Writes every trial's score to
+    `scores` and their distribution to `histograms`.
     """
     outputs = Outputs(spark, output)
     landmarks = landmark_vectors(read_table(spark, source, "map_landmarks"))
     grid = {family: STUDY_GRID[family] for family in ("LASSO", "KNN")}
     scores = outputs.publish("scores", _named(Trials(grid, trials, seed).scores(landmarks), "k"))
     values = scores.select("model_type", F.col("score").alias("value")).dropna()
-    outputs.publish("histograms", histograms(values, "model_type"))
-    return _score_summary(scores, "k")
+    tables = {"histograms": histograms(values, "model_type"), "summary": _score_summary(scores, "k")}
+    return outputs.publish_all(tables)["summary"]
 
 
 def map_model_study(

@@ -1,18 +1,7 @@
--- uses: typed_symbols, complete_days
-WITH ranges AS (
-    SELECT request_id, timezone('UTC', requested_at)::DATE AS today, lower(period) AS name,
-           start_date IS NOT NULL OR name IS NULL OR name = 'max' AS dated,
-           CASE WHEN dated THEN coalesce(start_date, DATE '1900-01-01')
-                WHEN name = 'ytd' THEN date_trunc('year', today)::DATE
-                WHEN name IN ('1d', '5d') THEN today - name[:-2]::INT + 1
-                WHEN name IN ('1mo', '3mo', '6mo') THEN (today - to_months(name[:-3]::INT))::DATE + 1
-                WHEN name IN ('1y', '2y', '5y', '10y') THEN (today - to_years(name[:-2]::INT))::DATE + 1
-           END AS first_day,
-           CASE WHEN dated AND end_date IS NOT NULL THEN end_date - 1 ELSE today END AS last_day
-    FROM download_requests
-), days AS (
+-- uses: request_ranges, typed_symbols, complete_days
+WITH days AS (
     SELECT DISTINCT request_id, trade_date
-    FROM ranges JOIN typed_symbols USING (request_id) JOIN complete_days USING (symbol)
+    FROM request_ranges JOIN typed_symbols USING (request_id) JOIN complete_days USING (symbol)
     WHERE trade_date BETWEEN first_day AND last_day
 )
 SELECT request_id, symbol, trade_date, open, high, low, close, adj_close, volume

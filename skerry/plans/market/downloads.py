@@ -5,10 +5,17 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.operators.bars import DAILY_KEY, DAILY_VALUES, clean_daily_bars
+from skerry.operators.bars import (
+    DAILY_KEY,
+    DAILY_VALUES,
+    adjusted_daily_bars,
+    clean_daily_bars,
+    current_actions,
+    with_actions,
+)
 from skerry.operators.ordering import with_position
 from skerry.operators.panels import aligned_bars, realign, requested_months, resolve_requests, symbol_list, wide_panel
 from skerry.runtime import materialize, small_table, spread
@@ -16,12 +23,16 @@ from skerry.sources.outputs import Outputs
 from skerry.sources.tables import SCHEMAS, read_table
 
 
-def _single_request(
-    spark: SparkSession, symbols: str, period: str | None, start: str | None, end: str | None
-) -> DataFrame:
+def _requests(
+    spark: SparkSession, source: str, symbols: str | None, period: str | None, start: str | None, end: str | None
+) -> tuple[DataFrame, Column]:
+    """The stored requests, or one made now for `symbols`, and a filter for the rows that they need."""
+    if symbols is None:
+        return resolve_requests(spread(read_table(spark, source, "download_requests"))), F.lit(True)
     dates = [datetime.date.fromisoformat(text) if text else None for text in (start, end)]
     now = datetime.datetime.now(datetime.timezone.utc)
-    return small_table(spark, [(0, symbols, period, *dates, now)], SCHEMAS["download_requests"])
+    request = resolve_requests(small_table(spark, [(0, symbols, period, *dates, now)], SCHEMAS["download_requests"]))
+    return request, F.col("symbol").isin(request.first()["symbols"])
 
 
 def download_panel(
@@ -40,13 +51,8 @@ def download_panel(
     `period` or from `start` to before `end`. Writes `panels`, sorted by request,
     `invalid_requests` and `symbols_without_data`.
     """
-    daily_bars = read_table(spark, source, "daily_bars")
-    if symbols is None:
-        requests = resolve_requests(spread(read_table(spark, source, "download_requests")))
-    else:
-        requests = resolve_requests(_single_request(spark, symbols, period, start, end))
-        daily_bars = daily_bars.where(F.col("symbol").isin(requests.first()["symbols"]))
-    months = requested_months(requests, clean_daily_bars(daily_bars))
+    requests, is_needed = _requests(spark, source, symbols, period, start, end)
+    months = requested_months(requests, clean_daily_bars(read_table(spark, source, "daily_bars").where(is_needed)))
     problem = F.when(F.col("first_day").isNull(), "invalid_period").when(
         F.size("symbols") == 0, "no_symbol"
     )
@@ -63,6 +69,31 @@ def download_panel(
     return Outputs(spark, output).publish_all(tables)["panels"]
 
 
+def requested_histories(
+    spark: SparkSession,
+    source: str,
+    *,
+    symbols: str | None = None,
+    period: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
+    adjustment: str = "auto",
+    rounding: bool = True,
+    actions: bool = True,
+) -> DataFrame:
+    """Serve requests as `download_panel` does, but with adjusted prices, dividends and splits.
+
+    This is the form in which returns of different symbols can be compared. `adjustment` is
+    'auto', 'back' or 'none'. With `actions`, a day that has only an action counts too.
+    """
+    requests, is_needed = _requests(spark, source, symbols, period, start, end)
+    days = adjusted_daily_bars(read_table(spark, source, "daily_bars").where(is_needed), adjustment, rounding)
+    if actions:
+        events = current_actions(read_table(spark, source, "corporate_actions").where(is_needed))
+        days = with_actions(days, events, DAILY_KEY)
+    return aligned_bars(requested_months(requests, days))
+
+
 def request_symbols(spark: SparkSession, source: str) -> DataFrame:
     """Reduce all typed symbol lists to one fetch list, with demand and order of first request."""
     mentions = read_table(spark, source, "download_requests").select(

@@ -135,10 +135,11 @@ def download_failures(spark: SparkSession, source: str, output: str | None = Non
 def csv_quotes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Parse every downloaded CSV body into typed daily bars, flagging the unreadable lines.
 
-    Writes the responses with another status or header to `refused_responses`.
+    Writes them to `csv_quotes`, and the responses with another status or header to `refused_responses`.
     """
     responses = responses_of(read_table(spark, source, "api_responses"), "csv")
     checked = responses.withColumn("reason", refusal())
     refused = checked.where(F.col("reason").isNotNull()).drop("endpoint", "param", "body")
-    Outputs(spark, output).publish("refused_responses", once_each(refused))
-    return csv_lines(once_each(checked.where(F.col("reason").isNull())))
+    quotes = csv_lines(once_each(checked.where(F.col("reason").isNull())))
+    tables = {"csv_quotes": quotes, "refused_responses": once_each(refused)}
+    return Outputs(spark, output).publish_all(tables)["csv_quotes"]

@@ -7,26 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.functions.clock import (
-    INTRADAY_MINUTES,
-    calendar_start,
-    utc_date,
-    wall_time,
-    window_start,
-)
+from skerry.functions.clock import INTRADAY_MINUTES, calendar_start, utc_date, wall_time, window_start
 from skerry.operators.bars import (
     DAILY_KEY,
     DAILY_VALUES,
     DAILY_VERSION,
-    OHLCV,
-    adjust_prices,
+    adjusted_daily_bars,
     bar_aggregates,
-    complete_bars,
     current_actions,
     current_daily_bars,
     current_minute_bars,
     last_known,
-    round_prices,
     with_actions,
 )
 from skerry.operators.upsert import PeriodTable
@@ -103,20 +94,15 @@ def bars_calendar_rollup(
     return with_actions(bars, actions, keys, "left").select(*keys, *DAILY_VALUES, "dividend", "split")
 
 
-def _adjusted_bars(spark: SparkSession, source: str, adjustment: str) -> DataFrame:
-    bars = complete_bars(current_daily_bars(read_table(spark, source, "daily_bars")))
-    return round_prices(adjust_prices(bars, adjustment)).select(*DAILY_KEY, *OHLCV)
-
-
 def history_with_actions(spark: SparkSession, source: str, *, adjustment: str = "auto") -> DataFrame:
     """Adjust daily bars and line them up with dividends and splits, keeping action-only days."""
     actions = current_actions(read_table(spark, source, "corporate_actions"))
-    return with_actions(_adjusted_bars(spark, source, adjustment), actions, DAILY_KEY)
+    return with_actions(adjusted_daily_bars(read_table(spark, source, "daily_bars"), adjustment), actions, DAILY_KEY)
 
 
 def bars_back_adjusted(spark: SparkSession, source: str) -> DataFrame:
     """Scale open, high and low of daily bars by adj_close/close, leaving close as traded."""
-    return _adjusted_bars(spark, source, "back")
+    return adjusted_daily_bars(read_table(spark, source, "daily_bars"), "back")
 
 
 def daily_bars_upsert(

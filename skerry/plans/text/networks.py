@@ -40,8 +40,13 @@ LEVELS = (
 def _epochs(
     scripts: DataFrame, outputs: Outputs, level: _Level, epochs: int, units: int, batch_size: int, seed: int
 ) -> Iterator[tuple]:
-    vocabulary = outputs.publish(f"{level.name}_vocabulary", corpus.vocabulary(level.cut(scripts)))
-    pieces = materialize(corpus.Codebook(vocabulary).encode(level.cut(scripts, level.window)))
+    spelled = materialize(level.cut(scripts, level.window))
+    # Scripts and samples start after a line break, whether or not the corpus has one.
+    counts = corpus.token_counts(spelled)
+    counts = counts.union(small_table(outputs.spark, [("\n", 0)], counts.schema))
+    counts = counts.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
+    vocabulary = outputs.publish(f"{level.name}_vocabulary", corpus.numbered(counts))
+    pieces = materialize(corpus.Codebook(vocabulary).encode(spelled))
     windows = window_count(pieces, level.window)
     if not windows:
         return

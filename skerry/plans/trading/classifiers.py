@@ -49,7 +49,7 @@ def direction_tree(
 
     Reads the CSV files at `features`, or first writes them to `examples`; a missing location is
     logged and gives no rows. `doublings` enlarges the training rows for a load test, after the
-    split so that no test row leaks. Writes the sizes and the fitting time to `fit`.
+    split so that no test row leaks. Writes `predictions`, and the sizes and the fitting time to `fit`.
     """
     outputs = Outputs(spark, output)
     location = features or outputs.table("examples").write(_examples(spark, source), file_format="csv")
@@ -66,7 +66,7 @@ def direction_tree(
         seconds=time.perf_counter() - started,
     )
     probability = F.get("class_shares", 1).alias("probability")
-    return predictions.select(*DAILY_KEY, "target", "split", probability, "prediction")
+    return outputs.publish("predictions", predictions.select(*DAILY_KEY, "target", "split", probability, "prediction"))
 
 
 def direction_tree_per_symbol(
@@ -92,16 +92,18 @@ def direction_confidence(
 ) -> DataFrame:
     """Say for each symbol how sure the shared tree's held-out accuracy is.
 
-    A fifth of each symbol's examples is held out; their predictions go to `held_out`.
+    A fifth of each symbol's examples is held out. Writes their predictions to `held_out` and the
+    result to `confidence`.
     """
+    outputs = Outputs(spark, output)
     examples = materialize(with_series_split(_examples(spark, source), "symbol", "trade_date", seed))
     predictions = _shared_tree(examples.where(IS_TRAIN), examples.where(IS_TEST), max_depth)
-    held_out = Outputs(spark, output).publish("held_out", predictions.select(*DAILY_KEY, "target", "prediction"))
+    held_out = outputs.publish("held_out", predictions.select(*DAILY_KEY, "target", "prediction"))
     scores = held_out.groupBy("symbol").agg(
         F.count("*").alias("n"), F.count_if(F.col("prediction") == F.col("target")).alias("correct")
     )
     sizes = examples.groupBy("symbol").agg(F.count("*").alias("examples"))
-    return with_moments(sizes.join(scores, "symbol"))
+    return outputs.publish("confidence", with_moments(sizes.join(scores, "symbol")))
 
 
 def direction_rule_search(

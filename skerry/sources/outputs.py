@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -41,7 +41,7 @@ class Table:
     """A folder of commits with one writer at a time.
 
     It is read in one of three ways: the newest commit (`read`), all of them (`read_all`), or
-    the newest copy of each partition (`partitions`).
+    the newest copy of each `period` partition (`read_periods`).
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -91,24 +91,28 @@ class Table:
         """The newest commit, for Parquet tables that every run replaces."""
         return self.spark.read.parquet(self.newest())
 
-    def read_all(self, schema: StructType | str) -> DataFrame:
+    def read_all(self, schema: StructType | str | None = None) -> DataFrame:
         """All commits together, for Parquet tables that are appended to."""
         return self.read_paths([commit.path for commit in self.commits()], schema)
 
-    def partitions(self, column: str) -> dict[str, str]:
-        """For each value of a partition column, its folder in the newest commit that has it."""
+    def periods(self) -> dict[str, str]:
+        """For each value of the partition column `period`, its folder in the newest commit that has it."""
         finished = {commit.path for commit in self.commits()}
         newest = {}
-        for folder in list_paths(self.spark, f"{self.path}/*/{column}=*"):
-            commit, name = folder.rsplit("/", 1)
+        for folder in list_paths(self.spark, f"{self.path}/*/period=*"):
+            commit, period = folder.rsplit("/period=", 1)
             if commit in finished:
-                newest[name.split("=", 1)[1]] = folder
+                newest[period] = folder
         return newest
 
-    def read_paths(self, paths: Iterable[str], schema: StructType | str) -> DataFrame:
-        """The Parquet files in some folders; no folders give an empty table."""
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*paths)
+    def read_periods(self, schema: StructType | str | None = None, only: Collection[str] | None = None) -> DataFrame:
+        """The current rows of all periods, or of `only` some, for tables that are merged into."""
+        paths = [path for period, path in self.periods().items() if only is None or period in only]
+        return self.read_paths(paths, schema)
+
+    def read_paths(self, paths: Iterable[str], schema: StructType | str | None) -> DataFrame:
+        """The Parquet files in some folders. With a `schema`, no folders give an empty table."""
+        return self.spark.read.load(list(paths), "parquet", schema, recursiveFileLookup=True)
 
 
 class Outputs:

@@ -113,8 +113,7 @@ def stream_minute_features(
             return
         features.grain, periods = intake.minutes.grain, intake.minutes.periods()
         first = periods.index(min(touched))
-        affected, remembered = periods[first:], last_values.partitions("period")
-        carried = last_values.read_paths([remembered[periods[first - 1]]] if first else [], LAST_VALUE_SCHEMA)
+        affected, carried = periods[first:], last_values.read_periods(LAST_VALUE_SCHEMA, periods[:first][-1:])
         series = carried.unionByName(intake.minutes.read(affected).select(*MINUTE_KEY, *OHLCV))
         changes = long_series_features(series).where(features.period() >= affected[0]).select(*MINUTE_KEY, *FEATURES)
         closing = closing_values(series, features.period(), affected)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 
@@ -91,15 +91,13 @@ def lasso(inputs: np.ndarray, target: np.ndarray, sweeps: int = 300) -> tuple[np
 
 def beta_cdf(p: float, correct: int, n: int) -> float:
     """The posterior's mass below p, which is the chance of over `correct` successes in n + 1 trials."""
+    if not 0 < p < 1:
+        return float(p >= 1)
     hits = np.arange(1, n + 2)
     log_choose = np.log((n + 2 - hits) / hits).cumsum()
     return np.exp(log_choose + hits * math.log(p) + (n + 1 - hits) * math.log1p(-p))[correct:].sum()
 
 
-def beta_quantile(level: float, correct: int, n: int) -> float:
-    return bisect(lambda p: beta_cdf(p, correct, n) < level, 0, 1)
-
-
 def chain_diagnostics(chains: list[list[float]]) -> tuple[float | None, float | None]:
     """Split R-hat and effective sample size, summing every lag's products one by one."""
 
@@ -146,12 +144,17 @@ def edit_distance(one: str, other: str) -> int:
     return table[-1][-1]
 
 
+@cache
+def _letters(word: str) -> frozenset:
+    return frozenset((letter, word.count(letter, 0, at)) for at, letter in enumerate(word))
+
+
 def nearest_word(word: str, vocabulary: set[str]) -> tuple[int, str]:
-    """Every character that only one of two words has takes an edit, which rules most words out."""
-    best = (math.inf, "")
-    bounds = ((max(len(set(word) - set(token)), len(set(token) - set(word))), token) for token in vocabulary)
+    """Every letter that only one of two words has takes an edit, which rules most words out."""
+    best, own = (math.inf, ""), _letters(word)
+    bounds = ((max(len(word), len(token)) - len(own & _letters(token)), token) for token in vocabulary)
     for bound, token in sorted(bounds):
-        if bound > best[0]:
+        if (bound, token) > best:
             break
         best = min(best, (edit_distance(word, token), token))
     return best

@@ -181,7 +181,8 @@ def minute_bars(random: np.random.Generator) -> list[dict]:
     rows = []
     for _ in range(400):
         symbol = str(random.choice(list(zones), p=[0.2, 0.7, 0.1]))
-        ts = at_hour(random.choice([-216.2, 6.8, 23.8, 527.8])) + datetime.timedelta(seconds=30 * int(random.integers(50)))
+        session = at_hour(random.choice([-216.2, 6.8, 23.8, 527.8]))
+        ts = session + datetime.timedelta(seconds=30 * int(random.integers(50)))
         received_at = ts + datetime.timedelta(seconds=int(random.choice([5, 5, 900, 3_600, 3_601, 9 * DAY])))
         prices = _prices(random, ("open", "high", "low", "close"), 0.3)
         rows.append(dict(symbol=symbol, ts=ts, exchange_tz=zones[symbol], received_at=received_at, **prices))
@@ -289,11 +290,12 @@ def sampler_draws(random: np.random.Generator) -> list[dict]:
 
 
 def texts(random: np.random.Generator) -> tuple[list[str | None], list[str | None]]:
-    words = ["lo", "Lo", "thé", "the\u0301", "\U0001d504ll", "\uff5e", "a-b", "it's,", "so.\n\n", "ANA:\n", "  ", "x\r\n"]
+    words = ["lo", "Lo", "thé", "the\u0301", "\U0001d504ll", "\uff5e", "a-b", "it's,"]
+    words += ["so.\n\n", "ANA:\n", "  ", "x\r\n"]
     play = " ".join(random.choice(words, 2_500))
     scripts = [play, play[:100], play[:100], play[:99], None, "", "A:\nb, c.\n\nD", "?!  \n\n\n;\t\u00a0& $"]
-    prompts = [None, "", "ANA:", "a-b.\n\nC", "\n\n\nlo  the Ana ", ": x", "q" * 90, "lo \U0001d504l", play[:700], "ANA:"]
-    return scripts, prompts
+    prompts = [None, "", "ANA:", "a-b.\n\nC", "\n\n\nlo  the Ana ", ": x", "q" * 90, "lo \U0001d504l", "ANA:"]
+    return scripts, [*prompts, play[:700]]
 
 
 def tables() -> dict[str, list[dict]]:

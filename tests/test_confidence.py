@@ -20,8 +20,10 @@ def assert_exact_interval(row: dict) -> None:
     std = math.sqrt(mean * (1 - mean) / (row["n"] + 3))
     assert (row["mean"], row["std"]) == pytest.approx((mean, std))
     assert 0 < row["lo"] < row["median"] < row["hi"] < 1
+    error = std / 100
     for name, level in QUANTILES.items():
-        assert abs(row[name] - brute_force.beta_quantile(level, row["correct"], row["n"])) < std / 100
+        below, above = (brute_force.beta_cdf(row[name] + gap, row["correct"], row["n"]) for gap in (-error, error))
+        assert below < level < above
 
 
 def test_every_model_gets_its_interval(spark, source):

@@ -28,7 +28,8 @@ def sweep(job, spark, source: str, output: str, setting: str):
 
 
 def test_lasso_reaches_the_minimum_of_its_objective(spark, source, output):
-    rows, images = rows_of(regressions.lasso_map(spark, source, output), "axis", "pixel"), brute_force.placed_images(source)
+    rows = rows_of(regressions.lasso_map(spark, source, output), "axis", "pixel")
+    images = brute_force.placed_images(source)
     pixels, places = matrix(images, "pixels"), matrix(images, "map_x", "map_y")
     terms = matrix(rows, "weight").reshape(2, 785)
 

@@ -45,7 +45,7 @@ def test_a_dense_feed_is_stored_by_the_hour_and_later_batches_leave_old_hours_al
     assert_same_rows(jobs()[name](spark, odd, output).toArrow(), run_sql(name, odd))
     features = Outputs(spark, output).table("features")
     assert len(features.commits()) > 1
-    assert features.partitions("period")["2024-02-29T23"].startswith(features.commits()[0].path)
+    assert features.periods()["2024-02-29T23"].startswith(features.commits()[0].path)
 
 
 def test_late_bars_are_quarantined(spark, odd, output):

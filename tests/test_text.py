@@ -90,7 +90,8 @@ def test_every_token_gets_a_finite_vector(spark, odd):
 
 
 def test_tokens_with_the_same_usual_successor_get_similar_vectors(spark, large_sample):
-    rows, successors = rows_of(statistics.word_vectors(spark, large_sample).where("occurrences >= 20")), defaultdict(list)
+    rows = rows_of(statistics.word_vectors(spark, large_sample).where("occurrences >= 20"))
+    successors = defaultdict(list)
     for (token, successor), count in Counter(runs_of(tokenized(large_sample), 2)).items():
         successors[token].append((-count, successor))
     usual = np.array([min(successors[token])[1] for token in column(rows, "token")], dtype=object)
