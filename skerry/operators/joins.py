@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 from skerry.runtime import materialize, task_count
 
 BROADCAST_BYTES = 64 << 20
-HOT_KEYS = 10_000
+HOT_KEYS, HOT_BYTES = 10_000, 64 << 20
 TILE_WAVES = 8
 
 
@@ -33,31 +33,38 @@ def _byte_size(value: Column, kind: DataType) -> Column:
     return F.lit(8)
 
 
+def _measured_bytes(rows: DataFrame) -> tuple[int, int]:
+    """The size of a whole table and of its largest row."""
+    size = _byte_size(F.struct("*"), rows.schema)
+    total, largest = rows.agg(F.sum(size), F.max(size)).first()
+    return total or 0, largest or 1
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table and say whether every executor may be sent a copy."""
-    size = rows.agg(F.sum(_byte_size(F.struct("*"), rows.schema))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+    return _measured_bytes(rows)[0] <= BROADCAST_BYTES
 
 
 class Lookup:
     """Facts with one row per key, stored and measured once, to be joined to other tables.
 
-    Small facts are broadcast. Of large ones, only those of the `HOT_KEYS` commonest keys are;
-    any other key then holds less than `1 / HOT_KEYS` of the rows and shuffles evenly.
+    Small facts are broadcast. Of large ones, only those of the n commonest keys are, as many as
+    `HOT_KEYS` and `HOT_BYTES` allow; any other key then holds under 1/n of the rows and shuffles
+    evenly.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
         self.facts = materialize(facts)
         self.keys = list(keys)
-        self.is_small = fits_broadcast(self.facts)
+        self.total_bytes, self.row_bytes = _measured_bytes(self.facts)
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add each row's facts; `how` is 'inner' or 'left'."""
         keys = self.keys
-        if self.is_small:
+        if self.total_bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.facts), keys, how)
-        commonest = rows.groupBy(keys).count().orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
-        hot_keys = F.broadcast(materialize(commonest.select(keys)))
+        by_frequency = rows.groupBy(keys).count().orderBy(F.desc("count"), *keys)
+        hot_keys = F.broadcast(materialize(by_frequency.limit(min(HOT_KEYS, HOT_BYTES // self.row_bytes)).select(keys)))
         hot_facts = F.broadcast(self.facts.join(hot_keys, keys, "left_semi"))
         hot = rows.join(hot_keys, keys, "left_semi").join(hot_facts, keys, how)
         cold = rows.join(hot_keys, keys, "left_anti").join(self.facts, keys, how)

@@ -96,6 +96,14 @@ def train_epoch(model: TokenModel, pieces: DataFrame, windows: int, batch_size:
         return model.train(rows["tokens"].combine_chunks(), batch_size, random)
 
     dealt = pieces.withColumn("tile", random_bucket(shards, seed, f"epoch {epoch}", "script_id", "start"))
-    sums = sum_of_groups(by_tile(dealt, shards), shards, train_shard)
-    model.weights = (sums[2:] / sums[0]).astype(np.float32)
-    return float(sums[1] / sums[0])
+    turns, loss = [dealt], 0.0
+    if epoch == 1 and shards > 1:
+        # Networks that leave random weights separately average badly, so one shard goes ahead.
+        goes_ahead = F.col("tile") == dealt.agg(F.min("tile")).first()[0]
+        turns = [dealt.where(goes_ahead), dealt.where(~goes_ahead)]
+    for turn in turns:
+        sums = sum_of_groups(by_tile(turn, shards), shards, train_shard)
+        if sums is not None and sums[0] > 0:
+            model.weights = (sums[2:] / sums[0]).astype(np.float32)
+            loss += float(sums[1])
+    return loss / windows

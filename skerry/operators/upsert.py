@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skerry.operators.versions import latest
-from skerry.sources.outputs import Table
+from skerry.sources.outputs import Table, period_folders
 
 # Per grain: its hours, and how much of a time like 2024-03-10T07 names one of its periods.
 GRAIN_HOURS = {"year": 8_784, "month": 744, "day": 24, "hour": 1}
@@ -37,7 +37,8 @@ class PeriodTable:
     def __post_init__(self):
         if self.grain not in (None, *GRAIN_HOURS):
             raise ValueError(f"grain must be one of {list(GRAIN_HOURS)}, not {self.grain!r}")
-        lengths = set(map(len, self.periods()))
+        self._folders = self.table.periods()
+        lengths = set(map(len, self._folders))
         self.grain = next((grain for grain, length in NAME_LENGTHS.items() if length in lengths), self.grain)
 
     def _grain_for(self, rows: DataFrame) -> str | None:
@@ -54,20 +55,26 @@ class PeriodTable:
 
     def periods(self) -> list[str]:
         """The periods that are stored, in time order."""
-        return sorted(self.table.periods())
+        return sorted(self._folders)
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows, of some periods or of all."""
-        return self.table.read_periods(self.schema, periods)
+        folders = [folder for period, folder in self._folders.items() if periods is None or period in periods]
+        return self.table.read_paths(folders, self.schema)
 
     def replace(self, rows: DataFrame, periods: Collection[str], label: str) -> None:
-        """Replace some periods, all at once, by rows that fall into each of them; once per label."""
-        if periods and not self.table.has(label):
-            laid_out = rows.withColumn("period", self.period())
-            if len(periods) > FEW_PERIODS:
-                # Otherwise every task would write a small file into every period.
-                laid_out = laid_out.hint("rebalance", "period")
-            self.table.write(laid_out, label, partition_by=["period"])
+        """Replace some periods, all at once, by rows that fall into each of them; once per label.
+
+        Rows may name their `period` themselves.
+        """
+        if not periods or self.table.has(label):
+            return
+        if "period" not in rows.columns:
+            rows = rows.withColumn("period", self.period())
+        if len(periods) > FEW_PERIODS:
+            # Otherwise every task would write a small file into every period.
+            rows = rows.hint("rebalance", "period")
+        self._folders |= period_folders(self.table.spark, self.table.write(rows, label, partition_by=["period"]))
 
     def merge(self, rows: DataFrame, version: Sequence[str], label: str) -> set[str]:
         """Merge rows in so that the greatest `version` of each key stays; returns their periods.

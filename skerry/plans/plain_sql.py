@@ -30,5 +30,5 @@ def plain_sql(name: str) -> str:
     body = expand(name)
     if not fragments:
         return body
-    clauses = ",\n".join(f"{fragment} AS (\n{text})" for fragment, text in fragments.items())
+    clauses = ",\n".join(f"{fragment} AS MATERIALIZED (\n{text})" for fragment, text in fragments.items())
     return f"WITH {clauses}\nSELECT * FROM (\n{body})"

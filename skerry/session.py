@@ -14,16 +14,21 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs and streams run the same stages again and again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# On a cluster, stream state may outgrow the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
 def build_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
     """Start a session on `cores` local threads, or on the cluster that spark-submit names."""
+    local = {"spark.master": f"local[{cores}]", "spark.driver.memory": memory, "spark.sql.shuffle.partitions": cores}
     builder = SparkSession.builder.appName("skerry").config(map=SETTINGS)
-    if cores:
-        builder = (
-            builder.master(f"local[{cores}]")
-            .config("spark.driver.memory", memory)
-            .config("spark.sql.shuffle.partitions", cores)
-        )
-    return builder.getOrCreate()
+    return builder.config(map=local if cores else CLUSTER_SETTINGS).getOrCreate()

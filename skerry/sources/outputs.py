@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -36,6 +36,16 @@ class Commit(NamedTuple):
     label: str
     path: str
 
+    @classmethod
+    def at(cls, path: str) -> Commit:
+        number, _attempt, label = path.rsplit("/", 1)[1].split("-", 2)
+        return cls(int(number), label, path)
+
+
+def period_folders(spark: SparkSession, commit: str) -> dict[str, str]:
+    """The folders of a commit that is partitioned by `period`, by their period."""
+    return {folder.rsplit("=", 1)[1]: folder for folder in list_paths(spark, f"{commit}/period=*")}
+
 
 class Table:
     """A folder of commits with one writer at a time.
@@ -50,12 +60,8 @@ class Table:
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
-        found = []
-        for marker in list_paths(self.spark, f"{self.path}/*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, _attempt, label = folder.rsplit("/", 1)[1].split("-", 2)
-            found.append(Commit(int(number), label, folder))
-        return found
+        markers = list_paths(self.spark, f"{self.path}/*/_SUCCESS")
+        return [Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
@@ -69,16 +75,17 @@ class Table:
         file_format: str = "parquet",
     ) -> str:
         """Add a commit and return its path."""
-        number = max((commit.number for commit in self.commits()), default=0) + 1
+        attempts = map(Commit.at, list_paths(self.spark, f"{self.path}/*-*-*"))
+        number = max((attempt.number for attempt in attempts), default=0) + 1
         path = f"{self.path}/{number:09d}-{uuid.uuid4().hex[:8]}-{label}"
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "header": "true"}
         rows.write.save(path, file_format, partitionBy=list(partition_by) or None, **options)
         return path
 
-    def append_once(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> None:
+    def append_once(self, rows: DataFrame, label: str) -> None:
         """Add a commit, unless an earlier attempt with this label already got through."""
         if not self.has(label):
-            self.write(rows, label, partition_by)
+            self.write(rows, label)
 
     def newest(self) -> str:
         """The path of the newest commit."""
@@ -97,18 +104,14 @@ class Table:
 
     def periods(self) -> dict[str, str]:
         """For each value of the partition column `period`, its folder in the newest commit that has it."""
-        finished = {commit.path for commit in self.commits()}
         newest = {}
-        for folder in list_paths(self.spark, f"{self.path}/*/period=*"):
-            commit, period = folder.rsplit("/period=", 1)
-            if commit in finished:
-                newest[period] = folder
+        for commit in self.commits():
+            newest |= period_folders(self.spark, commit.path)
         return newest
 
-    def read_periods(self, schema: StructType | str | None = None, only: Collection[str] | None = None) -> DataFrame:
-        """The current rows of all periods, or of `only` some, for tables that are merged into."""
-        paths = [path for period, path in self.periods().items() if only is None or period in only]
-        return self.read_paths(paths, schema)
+    def read_periods(self, schema: StructType | str | None = None) -> DataFrame:
+        """The current rows of all periods, for tables that are merged into."""
+        return self.read_paths(self.periods().values(), schema)
 
     def read_paths(self, paths: Iterable[str], schema: StructType | str | None) -> DataFrame:
         """The Parquet files in some folders. With a `schema`, no folders give an empty table."""

@@ -26,7 +26,7 @@ def stream_accuracy_posterior(
     """Keep each model's posterior accuracy in `posteriors` current as its predictions stream in.
 
     A repeat counts once however late it comes, so the stream's state remembers every
-    prediction id; on a large feed, keep that state in RocksDB.
+    prediction id; a cluster session from `build_session` keeps it in RocksDB.
     """
     outputs = Outputs(spark, output)
     feed = open_feed(outputs, source, "model_predictions", F.unix_micros("scored_at"), batches, landing)

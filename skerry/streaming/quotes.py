@@ -104,7 +104,8 @@ def stream_minute_features(
     `quarantine`.
     """
     outputs = Outputs(spark, output)
-    intake, last_values = _MinuteIntake(outputs, grain), outputs.table("last_values")
+    intake = _MinuteIntake(outputs, grain)
+    last_values = PeriodTable(outputs.table("last_values"), LAST_VALUE_SCHEMA, MINUTE_KEY, utc_time("ts"))
     features = PeriodTable(outputs.table("features"), FEATURE_SCHEMA, MINUTE_KEY, utc_time("ts"))
 
     def handle(batch: DataFrame, label: str) -> None:
@@ -113,7 +114,7 @@ def stream_minute_features(
             return
         features.grain, periods = intake.minutes.grain, intake.minutes.periods()
         first = periods.index(min(touched))
-        affected, carried = periods[first:], last_values.read_periods(LAST_VALUE_SCHEMA, periods[:first][-1:])
+        affected, carried = periods[first:], last_values.read(periods[:first][-1:])
         series = carried.unionByName(intake.minutes.read(affected).select(*MINUTE_KEY, *OHLCV))
         changes = long_series_features(series).where(features.period() >= affected[0]).select(*MINUTE_KEY, *FEATURES)
         closing = closing_values(series, features.period(), affected)
@@ -121,7 +122,7 @@ def stream_minute_features(
             spark,
             [
                 lambda: features.replace(changes, affected, label),
-                lambda: last_values.append_once(closing, label, partition_by=["period"]),
+                lambda: last_values.replace(closing, affected, label),
             ],
         )
 

@@ -77,16 +77,19 @@ def distance_r2(predicted: np.ndarray, true: np.ndarray) -> float:
     return 1 - np.hypot(*(predicted - true).T).sum() / np.hypot(*(true - true.mean(axis=0)).T).sum()
 
 
-def lasso(inputs: np.ndarray, target: np.ndarray, sweeps: int = 300) -> tuple[np.ndarray, float]:
-    """Weights and intercept for alpha 1, by coordinate descent."""
-    columns, residual = (inputs - inputs.mean(axis=0)).T.copy(), target - target.mean()
-    weights, variances = np.zeros(len(columns)), inputs.var(axis=0)
-    for index in np.tile(np.flatnonzero(variances), sweeps):
-        pull = columns[index] @ residual / len(target) + variances[index] * weights[index]
-        step = math.copysign(max(abs(pull) - 1, 0), pull) / variances[index] - weights[index]
-        weights[index] += step
-        residual -= step * columns[index]
-    return weights, target.mean() - inputs.mean(axis=0) @ weights
+def lasso(inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and intercepts for alpha 1 by accelerated gradient steps, for one problem or a stack."""
+    live = inputs.reshape(-1, inputs.shape[-1]).any(axis=0)
+    input_mean, target_mean = inputs.mean(axis=-2, keepdims=True), targets.mean(axis=-2, keepdims=True)
+    centred, rows = np.ascontiguousarray((inputs - input_mean)[..., live]), inputs.shape[-2]
+    rate = rows / np.linalg.norm(centred, 2, axis=(-2, -1), keepdims=True) ** 2
+    current = ahead = 0 * centred.mT @ targets
+    for step in range(5_000):
+        moved = ahead - rate * (centred.mT @ (centred @ ahead - targets)) / rows
+        earlier, current = current, moved - moved.clip(-rate, rate)
+        ahead = current + step / (step + 3) * (current - earlier)
+    weights = np.eye(len(live))[:, live] @ current
+    return weights, target_mean - input_mean @ weights
 
 
 def beta_cdf(p: float, correct: int, n: int) -> float:

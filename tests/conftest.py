@@ -10,6 +10,9 @@ from skerry.session import SETTINGS
 from tests import odd_rows
 from tests.support import data_folder, write_tables
 
+# The tests run thousands of tiny stages, for which the optimising compiler never pays off.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the sample under TEST_DATA_DIR that most tests use")
@@ -20,7 +23,8 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=SETTINGS)
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()

@@ -57,6 +57,7 @@ def chart_responses() -> list[dict]:
         response("AAA", "chart", "1d", 1, chart([NOON + DAY], [12.5], zone="Pacific/Auckland", volume=[None])),
         response("AAA", "chart", "1d", 9, chart([NOON, NOON + DAY], [1], events=revised)),
         response("AAA", "chart", "15m", 2, chart(quarters, [2, None, 3, None, 4.567], events=events)),
+        response("AAA", "chart", "15m", 8, chart([NOON + 3_601, NOON + 5_400], [4.5, 6])),
         response("BBB", "chart", "1d", 1, None, None),
         response("BBB", "chart", "1d", 2, "<html>Will be right back</html>", 503),
         response("BBB", "chart", "15m", 3, chart([NOON], [1])[:-9]),

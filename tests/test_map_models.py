@@ -33,12 +33,11 @@ def test_lasso_reaches_the_minimum_of_its_objective(spark, source, output):
     pixels, places = matrix(images, "pixels"), matrix(images, "map_x", "map_y")
     terms = matrix(rows, "weight").reshape(2, 785)
 
-    def objective(target: np.ndarray, weights: np.ndarray, intercept: float) -> float:
-        return ((pixels @ weights + intercept - target) ** 2).mean() / 2 + np.abs(weights).sum()
+    def objectives(weights: np.ndarray, intercepts: np.ndarray) -> np.ndarray:
+        return ((pixels @ weights + intercepts - places) ** 2).mean(axis=0) / 2 + np.abs(weights).sum(axis=0)
 
-    for target, own in zip(places.T, terms):
-        assert objective(target, own[1:], own[0]) <= 1.01 * objective(target, *brute_force.lasso(pixels, target))
-        assert not own[1:][pixels.var(axis=0) == 0].any()
+    assert (objectives(terms[:, 1:].T, terms[:, 0]) <= 1.01 * objectives(*brute_force.lasso(pixels, places))).all()
+    assert not terms[:, 1:][:, pixels.var(axis=0) == 0].any()
     score = brute_force.distance_r2(pixels @ terms[:, 1:].T + terms[:, 0], places)
     assert stored(spark, output, "score")[0]["distance_r2"] == pytest.approx(score)
     assert len(stored(spark, output, "places")) == len(brute_force.valid_images(source))
@@ -72,11 +71,11 @@ def test_support_vector_maps_are_affine_and_accurate(spark, request, output, tab
 def test_trials_agree_with_independent_splits(spark, odd, output):
     landmarks, random = input_rows(odd, "map_landmarks"), np.random.default_rng(5)
     pixels, places = matrix(landmarks, "pixels"), matrix(landmarks, "map_x", "map_y")
+    orders = np.array([random.permutation(len(pixels)) for _ in range(300)])
+    tests, trains = map(np.sort, np.hsplit(orders, [math.ceil(len(pixels) / 5)]))
+    weights, intercepts = brute_force.lasso(pixels[trains], places[trains])
     scores = {"LASSO": [], "KNN(3)": []}
-    for _ in range(300):
-        test, train = map(np.sort, np.split(random.permutation(len(pixels)), [math.ceil(len(pixels) / 5)]))
-        fits = [brute_force.lasso(pixels[train], target, sweeps=100) for target in places[train].T]
-        by_lasso = np.column_stack([pixels[test] @ weights + intercept for weights, intercept in fits])
+    for test, train, by_lasso in zip(tests, trains, pixels[tests] @ weights + intercepts):
         by_knn = np.array([brute_force.knn_place(image, pixels[train], places[train], 3) for image in pixels[test]])
         scores["LASSO"].append(brute_force.distance_r2(by_lasso, places[test]))
         scores["KNN(3)"].append(brute_force.distance_r2(by_knn, places[test]))

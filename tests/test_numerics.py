@@ -64,6 +64,6 @@ def test_a_tree_takes_the_best_first_split_and_ends_in_equal_rows(rows):
 @pytest.mark.parametrize("fall, gradient_norm, iterations", [(1e-3, 1.0, 990), (0, 1.0, 600), (1e-3, 0.0, 300)])
 def test_descent_stops_when_used_up_stalled_or_flat(fall, gradient_norm, iterations):
     checks = []
-    for _, last in TsneSettings(max_iterations=990).passes(checks):
-        checks.append(Check(last, 5 - fall * last, gradient_norm))
+    for first, _ in TsneSettings(max_iterations=990).passes(checks):
+        checks.append(Check(first, 5 - fall * first, gradient_norm))
     assert checks[-1].iteration == iterations
