@@ -17,7 +17,7 @@ from skerry.functions.places import weighted_place
 from skerry.numerics import arrays, linear
 from skerry.numerics.linear import Affine
 from skerry.numerics.tree import depth_of
-from skerry.operators.neighbours import Landmarks
+from skerry.operators.landmarks import Landmarks
 from skerry.operators.sums import sum_of_batches
 from skerry.operators.trees import PlaceTrees
 from skerry.operators.vectors import mapped, moments_of, places_of

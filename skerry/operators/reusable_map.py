@@ -17,7 +17,7 @@ from skerry.functions.places import WeightRule, weighted_place
 from skerry.numerics.tree import DEEPEST
 from skerry.numerics.tsne import Check, TsneSettings
 from skerry.operators.embedding import embed
-from skerry.operators.neighbours import Landmarks
+from skerry.operators.landmarks import Landmarks
 from skerry.operators.trees import PIXEL_BINS, PlaceTrees
 from skerry.operators.vectors import compact
 from skerry.runtime import materialize

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from skerry.functions.places import WEIGHT_RULES, WeightRule, weighted_place
 from skerry.numerics.distances import METRICS, Metric, metric_of
+from skerry.operators.landmarks import Landmarks
 from skerry.operators.map_models import distance_scores, neighbour_predictions
-from skerry.operators.neighbours import Landmarks, neighbour_graph
+from skerry.operators.neighbours import neighbour_graph
 from skerry.operators.vectors import compact, image_vectors, landmark_vectors, placed_vectors
 from skerry.runtime import materialize
 from skerry.sources.tables import read_table
@@ -100,12 +101,12 @@ def knn_sweep(spark: SparkSession, source: str, *, largest_k: int = 9) -> DataFr
 
 
 def image_neighbours_approx(
-    spark: SparkSession, source: str, *, k: int = 5, reach: float = 0.25, seed: int = 0
+    spark: SparkSession, source: str, *, k: int = 5, recall: float = 0.95, seed: int = 0
 ) -> DataFrame:
     """Find each image's nearest other images without comparing all pairs.
 
-    An image searches its own k-means cell and those within `reach` times its k-th distance
-    there. A reach of 1 is exact; the default finds nearly all true neighbours.
+    An image looks only among the followers of the leaders nearest to it. The search is widened
+    until an exact check on a sample shows the share `recall` of true neighbours; 1 is exact.
     """
-    graph = neighbour_graph(materialize(compact(_images(spark, source))), k, reach, seed)
+    graph = neighbour_graph(materialize(compact(_images(spark, source))), k, recall, seed)
     return _ranked(graph, "neighbour_id", F.sqrt("neighbour.distance"))

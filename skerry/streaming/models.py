@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.functions.places import weighted_place
-from skerry.operators.neighbours import Landmarks
+from skerry.operators.landmarks import Landmarks
 from skerry.operators.posteriors import is_correct, known_labels, with_moments
 from skerry.operators.vectors import image_vectors, invalid_images, landmark_vectors
 from skerry.runtime import concurrently

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import SparkSession
 
+from skerry.catalog import jobs
 from skerry.operators import joins
 from skerry.session import SETTINGS
 from tests import odd_rows
@@ -12,6 +15,7 @@ from tests.support import data_folder, write_tables
 
 # The tests run thousands of tiny stages, for which the optimising compiler never pays off.
 SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+JOBS_AT_ONCE = 6
 
 
 def pytest_addoption(parser):
@@ -71,3 +75,20 @@ def nothing_fits_broadcast(monkeypatch):
     """Sends small tables down the paths that are meant for huge ones."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "HOT_KEYS", 3)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """`results[name, tables]` is the future result of a job on the tables of that fixture.
+
+    Tiny jobs leave most cores idle, so those of all the module's selected tests run side by side.
+    """
+
+    def run(name: str, folder: str):
+        return jobs()[name](spark, folder).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module and "results" in test.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        yield {(name, tables): pool.submit(run, name, request.getfixturevalue(tables)) for name, tables in cases}
+        pool.shutdown(cancel_futures=True)

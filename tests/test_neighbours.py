@@ -6,8 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skerry.operators import affinities, cells
+from skerry.operators import affinities, cells, leaders, tiles
+from skerry.operators.neighbours import neighbour_graph
+from skerry.operators.vectors import compact
 from skerry.plans.maps import embeddings, nearest
+from skerry.runtime import small_table
 from tests import brute_force
 from tests.support import assert_rows, assert_same_rows, column, input_rows, matrix, rows_of, run_sql
 
@@ -18,8 +21,9 @@ def tiling(request, monkeypatch):
     if request.param == "many tiles":
         request.getfixturevalue("nothing_fits_broadcast")
         monkeypatch.setattr(cells, "MIN_CELL_ROWS", 16)
-        monkeypatch.setattr(cells, "CANDIDATES_PER_TILE", 70)
-        monkeypatch.setattr(cells, "QUERIES_PER_TILE", 300)
+        monkeypatch.setattr(leaders, "FOLLOWERS_PER_LEADER", 8)
+        monkeypatch.setattr(tiles, "CANDIDATES_PER_TILE", 70)
+        monkeypatch.setattr(tiles, "QUERIES_PER_TILE", 300)
 
 
 def test_nearest_landmark_under_each_metric(spark, source):
@@ -78,6 +82,20 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, source, tiling):
     assert (distances <= np.sort(true, axis=1)[:, 4:5]).mean() >= 0.9
 
 
+def test_a_search_that_finds_too_little_is_widened(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "CANDIDATES_PER_TILE", 100)
+    monkeypatch.setattr(leaders, "FOLLOWERS_PER_LEADER", 25)
+    noise = np.random.default_rng(0).integers(256, size=(1_000, 16))
+    vectors = compact(small_table(spark, enumerate(noise), "id BIGINT, vector ARRAY<BIGINT>"))
+    fifth = np.sort(brute_force.squared_distances(noise.astype(float)))[:, 4:5]
+
+    def share_found(recall: float) -> float:
+        rows = rows_of(neighbour_graph(vectors, 5, recall).select("id", "neighbours.distance"), "id")
+        return (matrix(rows, "distance") <= fifth).mean()
+
+    assert share_found(recall=0.1) < 0.9 < share_found(recall=0.93)
+
+
 def test_affinities_are_exact(spark, source, tiling):
     images = brute_force.valid_images(source)
     ids, (p, linked) = column(images, "image_id"), brute_force.affinities(matrix(images, "pixels"))

@@ -12,8 +12,9 @@ STATED = [name for name in statement_files() if not name.startswith("_")]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_equals_its_statement(spark, source, name):
-    assert_same_rows(jobs()[name](spark, source).toArrow(), run_sql(name, source))
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_job_equals_its_statement(request, results, name, tables):
+    assert_same_rows(results[name, tables].result(), run_sql(name, request.getfixturevalue(tables)))
 
 
 @pytest.mark.parametrize("name", ["price_history_30m", "session_bars", "option_expiries", "download_panel"])
