@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 # Every symbol of a window shapes the state, but gradients are followed back only this far.
-GRADIENT_STEPS = 20
+GRADIENT_STEPS = 30
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -56,18 +56,24 @@ class Network:
         _, _, output, bias = self._parts(weights)
         return _softmax(self._run(weights, inputs)[0][-1] @ output + bias)
 
-    def loss_and_gradient(self, weights: np.ndarray, batch: np.ndarray, targets: int) -> tuple[float, np.ndarray]:
-        """The summed negative log-likelihood of the sequences' last `targets` symbols, and its gradient."""
+    def loss_and_gradient(
+        self, weights: np.ndarray, batch: np.ndarray, counted: np.ndarray
+    ) -> tuple[float, np.ndarray]:
+        """The summed negative log-likelihood of some symbols, and its gradient.
+
+        `counted` has a column for each of the sequences' last few symbols and says which count.
+        """
         _, recurrent, output, bias = self._parts(weights)
         gradient, loss, rows = np.zeros_like(weights), 0.0, np.arange(len(batch))
         for_embeddings, for_recurrent, for_output, for_bias = self._parts(gradient)
         states, gates = self._run(weights, batch[:, :-1])
         for_state, one_hot = np.zeros_like(states[-1]), np.eye(self.symbols, dtype=weights.dtype)
         for back in range(1, len(gates) + 1):
-            if back <= targets:
+            if back <= counted.shape[1]:
                 errors = _softmax(states[-back] @ output + bias)
-                loss -= float(np.log(errors[rows, batch[:, -back]] + 1e-30).sum())
+                loss -= float(np.log(errors[rows, batch[:, -back]] + 1e-30) @ counted[:, -back])
                 errors[rows, batch[:, -back]] -= 1
+                errors[~counted[:, -back]] = 0
                 for_output += states[-back].T @ errors
                 for_bias += errors.sum(axis=0)
                 for_state += errors @ output.T

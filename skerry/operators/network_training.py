@@ -7,8 +7,9 @@ averaged. Only pieces are shuffled between tasks, not the windows, which are man
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,19 +53,33 @@ class TokenModel:
         base = self.network.symbols
         return (ids[:, None] // base ** np.arange(self.digits)[::-1] % base).ravel()
 
+    def _batches(
+        self, pieces: pa.ListArray, batch_size: int, random: np.random.Generator
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Shuffled batches of sequences, and which of each sequence's last tokens are targets.
+
+        Long windows overlap almost wholly, so runs of a tenth of their length are shuffled
+        together and read as one sequence. A run is cut short at the end of its piece.
+        """
+        symbols, bounds = self._spelled(pieces.flatten().to_numpy()), pieces.offsets.to_numpy()
+        run = max(self.window // 10, 1)
+        starts = [np.arange(first, end - self.window, run) for first, end in itertools.pairwise(bounds)]
+        starts = random.permutation(np.concatenate(starts))[:, None]
+        counted = starts + self.window + np.arange(run) < bounds[bounds.searchsorted(starts, "right")]
+        reach = np.arange((self.window + run) * self.digits)
+        for part in slices(len(starts), max(batch_size // run, 1)):
+            yield symbols.take(starts[part] * self.digits + reach, mode="clip"), counted[part]
+
     def train(self, pieces: pa.ListArray, batch_size: int, random: np.random.Generator) -> np.ndarray:
         """One pass over a shard: its number of windows, their summed loss, and that number times the new weights."""
-        symbols, bounds = self._spelled(pieces.flatten().to_numpy()), pieces.offsets.to_numpy()
-        starts = np.concatenate([np.arange(first, end - self.window) for first, end in zip(bounds, bounds[1:])])
-        starts, reach = random.permutation(starts) * self.digits, np.arange((self.window + 1) * self.digits)
-        weights, slope, square, total = self.weights.copy(), 0, 0, 0.0
-        for step, part in enumerate(slices(len(starts), batch_size), 1):
-            loss, gradient = self.network.loss_and_gradient(weights, symbols[starts[part, None] + reach], self.digits)
+        weights, slope, square, windows, total = self.weights.copy(), 0, 0, 0, 0.0
+        for step, (batch, counted) in enumerate(self._batches(pieces, batch_size, random), 1):
+            loss, gradient = self.network.loss_and_gradient(weights, batch, counted.repeat(self.digits, axis=1))
             slope += (1 - SLOPE_MEMORY) / (1 - SLOPE_MEMORY**step) * (gradient - slope)
             square += (1 - SQUARE_MEMORY) / (1 - SQUARE_MEMORY**step) * (gradient**2 - square)
             weights -= LEARNING_RATE * slope / (np.sqrt(square) + 1e-5)
-            total += loss
-        return np.append([len(starts), total], len(starts) * weights.astype(float))
+            windows, total = windows + counted.sum(), total + loss
+        return np.append([windows, total], windows * weights.astype(float))
 
     def sample(self, start: Sequence[int], length: int, random: np.random.Generator) -> list[int]:
         """`length` ids to follow those of `start`, drawn digit by digit among the ids that exist."""

@@ -122,11 +122,11 @@ def daily_bars_upsert(
     bars = read_table(spark, source, "daily_bars")
     table = Outputs(spark, output).table("daily_bars")
     stored = PeriodTable(table, bars.schema, DAILY_KEY, F.col("trade_date"), grain)
-    cut = cut_by_arrival(bars, "bar_id", F.unix_micros("fetched_at"), deliveries)
-    for number in range(cut.count):
+    cut = cut_by_arrival(bars, "bar_id", "fetched_at", deliveries)
+    for number, delivery in enumerate(cut.parts):
         label = f"{cut.name}.{number}"
         if table.has(label):
             log.info("delivery %s is already merged", label)
         else:
-            stored.merge(bars.where(cut.number == number), DAILY_VERSION, label)
+            stored.merge(delivery, DAILY_VERSION, label)
     return stored.read().select(*DAILY_KEY, *[name for name in bars.columns if name not in DAILY_KEY])

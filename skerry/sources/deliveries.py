@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
+import itertools
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 
 class Deliveries(NamedTuple):
-    """`number` gives a row's delivery, from 0; `name` tells this input and cut from any other."""
+    """The `parts` of a table, oldest first. `name` tells this input and cut from any other."""
 
     name: str
-    count: int
-    number: Column
+    parts: list[DataFrame]
 
 
-def cut_by_arrival(rows: DataFrame, id_column: str, arrival: Column, count: int) -> Deliveries:
-    """Cut the range of the integer `arrival` into `count` equal spans.
+def cut_by_arrival(rows: DataFrame, id_column: str, arrival: str, count: int) -> Deliveries:
+    """Cut the range of the time or integer column `arrival` into `count` equal spans.
 
     The cut and its name depend only on the rows, so a restart finds the same deliveries again.
+    Each is a plain filter on the column, which lets its scan skip the other deliveries' files.
     """
+    is_time = isinstance(rows.schema[arrival].dataType, TimestampType)
+
+    def bound(value: int) -> Column:
+        return F.timestamp_micros(F.lit(value)) if is_time else F.lit(value)
+
+    number = F.unix_micros(arrival) if is_time else F.col(arrival)
     checksum = F.sum(F.xxhash64(id_column, arrival).cast("decimal(38,0)"))
-    first, last, total = rows.agg(F.min(arrival), F.max(arrival), checksum).first()
-    first, last = first or 0, last or 0
-    bounds = [first + (last - first) * step // count for step in range(1, count)]
-    number = sum(((arrival > bound).cast("int") for bound in bounds), F.lit(0))
-    return Deliveries(f"{int(total or 0) % 2**64:016x}.{count}", count, number)
+    first, last, total = (int(figure or 0) for figure in rows.agg(F.min(number), F.max(number), checksum).first())
+    starts = [first + (last + 1 - first) * step // count for step in range(count + 1)]
+    spans = [F.col(arrival).between(bound(start), bound(end - 1)) for start, end in itertools.pairwise(starts)]
+    return Deliveries(f"{total % 2**64:016x}.{count}", [rows.where(span) for span in spans])

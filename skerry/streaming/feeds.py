@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from skerry.sources.deliveries import cut_by_arrival
 from skerry.sources.outputs import Outputs, list_paths
@@ -49,21 +50,20 @@ def _file_stream(outputs: Outputs, table: str, folder: str, files_per_batch: int
     return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(folder)
 
 
-def open_feed(
-    outputs: Outputs, source: str, table: str, arrival: Column, batches: int, landing: str | None
-) -> Feed:
+def open_feed(outputs: Outputs, source: str, table: str, arrival: str, batches: int, landing: str | None) -> Feed:
     """Stream the files that land in the folder `landing`, or else replay the input table.
 
-    A replay cuts the table by the integer `arrival` and streams it in about `batches` batches.
+    A replay stores the table as deliveries, in order of the column `arrival`, and streams their
+    files in about `batches` batches.
     """
     if landing:
         return Feed("landing", _file_stream(outputs, table, landing, LANDED_FILES_PER_BATCH), outputs)
     rows = read_table(outputs.spark, source, table)
     cut = cut_by_arrival(rows, rows.columns[0], arrival, batches)
     replay = outputs.table(f"replay/{cut.name}")
-    if not replay.commits():
-        replay.write(rows.withColumn("delivery", cut.number), partition_by=["delivery"])
-    folder = replay.newest()
-    files = len(list_paths(outputs.spark, f"{folder}/delivery=*/*.parquet"))
-    files_per_batch = max(1, files // batches)
-    return Feed(cut.name, _file_stream(outputs, table, folder, files_per_batch), outputs)
+    for number, delivery in enumerate(cut.parts):
+        replay.append_once(delivery, str(number))
+    finished = ",".join(commit.path.rsplit("/", 1)[1] for commit in replay.commits())
+    folders = f"{replay.path}/{{{finished}}}"
+    files = len(list_paths(outputs.spark, f"{folders}/*.parquet"))
+    return Feed(cut.name, _file_stream(outputs, table, folders, math.ceil(files / batches)), outputs)

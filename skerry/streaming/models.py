@@ -29,7 +29,7 @@ def stream_accuracy_posterior(
     prediction id; a cluster session from `build_session` keeps it in RocksDB.
     """
     outputs = Outputs(spark, output)
-    feed = open_feed(outputs, source, "model_predictions", F.unix_micros("scored_at"), batches, landing)
+    feed = open_feed(outputs, source, "model_predictions", "scored_at", batches, landing)
     counts = (
         feed.rows.dropDuplicates(["prediction_id"])
         .join(known_labels(read_table(spark, source, "digit_images")), "image_id")
@@ -81,5 +81,5 @@ def stream_map_transform(
             ],
         )
 
-    open_feed(outputs, source, "digit_images", F.col("image_id"), batches, landing).catch_up(handle)
+    open_feed(outputs, source, "digit_images", "image_id", batches, landing).catch_up(handle)
     return places.read_all(PLACE_SCHEMA)

@@ -56,7 +56,7 @@ class _MinuteIntake:
 
 
 def _minute_feed(outputs: Outputs, source: str, batches: int, landing: str | None) -> Feed:
-    return open_feed(outputs, source, "minute_bars", F.unix_micros("received_at"), batches, landing)
+    return open_feed(outputs, source, "minute_bars", "received_at", batches, landing)
 
 
 def stream_bars_30m(
@@ -159,5 +159,5 @@ def stream_chart_ingest(
             ],
         )
 
-    open_feed(outputs, source, "api_responses", F.unix_micros("fetched_at"), batches, landing).catch_up(handle)
+    open_feed(outputs, source, "api_responses", "fetched_at", batches, landing).catch_up(handle)
     return quotes.read().select(*keys, *DAILY_VALUES, "response_id")

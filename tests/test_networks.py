@@ -16,13 +16,14 @@ from tests.support import column, rows_of, run_sql, write_tables
 
 def test_gradient_equals_finite_differences():
     network, batch = Network(symbols=4, units=3), np.random.default_rng(0).integers(4, size=(5, 9))
+    counted = np.array([[True, True]] * 4 + [[True, False]])
     weights = 3 * network.random_weights(0).astype(float)
 
     def loss(at: np.ndarray) -> float:
-        return network.loss_and_gradient(at, batch, targets=2)[0]
+        return network.loss_and_gradient(at, batch, counted)[0]
 
     slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
-    assert network.loss_and_gradient(weights, batch, targets=2)[1] == pytest.approx(slopes, abs=1e-6)
+    assert network.loss_and_gradient(weights, batch, counted)[1] == pytest.approx(slopes, abs=1e-6)
 
 
 def test_networks_see_every_window_and_improve(spark, source):
