@@ -18,27 +18,31 @@ def _inverse_distance(distance: Column) -> Column:
 WEIGHT_RULES: dict[str, WeightRule] = {"distance": _inverse_distance, "uniform": lambda _: F.lit(1.0)}
 
 
-def weighted_place(neighbours: Column, weights: str | WeightRule = "distance") -> Column:
-    """The weighted mean of the neighbours' places, as struct(x, y).
+def neighbour_weights(neighbours: Column, weights: str | WeightRule) -> Column:
+    """The weight of each neighbour, by a named rule or a function from a distance to a weight.
 
-    `weights` names a rule or is a function from a distance to a weight. Neighbours of infinite
-    weight, such as exact matches under 'distance', share all weight equally.
+    Neighbours of infinite weight, such as exact matches under 'distance', share all weight equally.
     """
     if not callable(weights) and weights not in WEIGHT_RULES:
         raise ValueError(f"weights must be a function or one of {list(WEIGHT_RULES)}, not {weights!r}")
-    rule = weights if callable(weights) else WEIGHT_RULES[weights]
-    decisive = F.filter(neighbours, lambda neighbour: rule(neighbour["distance"]) == math.inf)
+    rule, distances = weights if callable(weights) else WEIGHT_RULES[weights], neighbours["distance"]
+    return F.when(
+        F.exists(distances, lambda distance: rule(distance) == math.inf),
+        F.transform(distances, lambda distance: (rule(distance) == math.inf).cast("double")),
+    ).otherwise(F.transform(distances, rule))
+
+
+def weighted_place(neighbours: Column, weights: str | WeightRule = "distance") -> Column:
+    """The mean of the neighbours' places under their `neighbour_weights`, as struct(x, y)."""
 
-    def mean(among: Column, weight_of: WeightRule) -> Column:
-        def add(total: Column, neighbour: Column) -> Column:
-            weight = weight_of(neighbour["distance"])
-            return F.array(
-                total[0] + weight * neighbour["x"], total[1] + weight * neighbour["y"], total[2] + weight
-            )
+    def terms(neighbour: Column, weight: Column) -> Column:
+        return F.array(weight * neighbour["x"], weight * neighbour["y"], weight)
 
-        def finish(total: Column) -> Column:
-            return F.struct(*[F.try_divide(total[i], total[2]).alias(name) for i, name in enumerate("xy")])
+    def add(total: Column, term: Column) -> Column:
+        return F.zip_with(total, term, lambda one, other: one + other)
 
-        return F.aggregate(among, F.array_repeat(F.lit(0.0), 3), add, finish)
+    def finish(total: Column) -> Column:
+        return F.struct(*[F.try_divide(total[index], total[2]).alias(axis) for index, axis in enumerate("xy")])
 
-    return F.when(F.size(decisive) > 0, mean(decisive, WEIGHT_RULES["uniform"])).otherwise(mean(neighbours, rule))
+    weighted = F.zip_with(neighbours, neighbour_weights(neighbours, weights), terms)
+    return F.aggregate(weighted, F.array_repeat(F.lit(0.0), 3), add, finish)

@@ -1,0 +1,41 @@
+"""Fitting a family of map models on one bounded training set, where thousands of sets need it."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
+
+from skerry.numerics import distances, linear
+from skerry.numerics.tree import depth_of, grow_tree
+
+
+def _moments(inputs: np.ndarray, places: np.ndarray) -> linear.Moments:
+    return linear.Moments.of(linear.product_sums(inputs, places), targets=2)
+
+
+def predict_places(
+    family: str, settings: Sequence[int], inputs: np.ndarray, places: np.ndarray, queries: np.ndarray
+) -> list[np.ndarray]:
+    """Per setting, the places of `queries` by a model fitted to `inputs` and their `places`."""
+    if family == "LASSO":
+        return [linear.lasso(_moments(inputs, places))(queries)]
+    if family == "KNN":
+        rows, found = distances.closest(queries, inputs, max(settings), distances.euclidean)
+        weights = np.where(found[:, :1] == 0, found == 0, 1 / found.clip(1e-150))[..., None]
+        return [(weights[:, :k] * places[rows[:, :k]]).sum(axis=1) / weights[:, :k].sum(axis=1) for k in settings]
+    if family == "Tree":
+        tree = grow_tree(inputs, places, max(map(depth_of, settings)))
+        return [tree.predict(queries, depth_of(limit)) for limit in settings]
+    if family == "SVR":
+        sums_for = partial(linear.svr_sums, inputs.astype(float), places)
+        model, _ = linear.linear_svr(_moments(inputs, places), [10.0**power for power in settings], sums_for)
+        return np.hsplit(model(queries), len(settings))
+    raise ValueError(f"family must be 'LASSO', 'KNN', 'Tree' or 'SVR', not {family!r}")
+
+
+def varying(inputs: np.ndarray) -> np.ndarray:
+    """The vectors without the entries that are the same in all, which no model can use."""
+    varies = (inputs != inputs[:1]).any(axis=0)
+    return inputs.compress(varies, axis=1) if varies.any() else inputs

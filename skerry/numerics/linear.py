@@ -76,6 +76,13 @@ def principal_axes(moments: Moments, count: int = 2) -> Affine:
     return moments.affine(axes, np.zeros(count))
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    # Starting Spark forks, which stops OpenBLAS's threads. Version 0.3.30 hangs if an inversion is
+    # what restarts them, so a product goes first.
+    np.matmul(np.eye(256), np.eye(256))
+    return np.linalg.inv(matrix)
+
+
 def _lasso_bounds(moments: Moments, weights: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
     """Per target, the objective at these weights and, by duality, a value that none can go below."""
     slope = moments.cross - moments.covariance @ weights
@@ -98,7 +105,7 @@ def lasso(moments: Moments, alpha: float = 1.0) -> Affine:
         return moments.affine(np.zeros_like(moments.cross), moments.target_mean)
     scale, cut = np.sqrt(moments.covariance.diagonal())[:, None], np.sqrt(moments.target_variance.mean()) / 20
     stiffness = (alpha / scale / cut).ravel()
-    inverse = np.linalg.inv(moments.covariance / scale / scale.T + np.diag(stiffness))
+    inverse = _inverse(moments.covariance / scale / scale.T + np.diag(stiffness))
     ridge, pull = inverse @ (moments.cross / scale), inverse * stiffness
     sparse, debt = np.zeros_like(ridge), np.zeros_like(ridge)
     for step in range(1, MOST_LASSO_STEPS + 1):

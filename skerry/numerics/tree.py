@@ -47,10 +47,10 @@ def grow_tree(inputs: np.ndarray, targets: np.ndarray, max_depth: int = DEEPEST,
     Only entries above their column's minimum are handled, which skips the empty pixels.
     """
     floor = inputs.min(axis=0)
-    feature, row = np.nonzero((inputs > floor).T)
-    order = np.lexsort((-inputs[row, feature], feature))
-    feature, row = feature[order], row[order]
-    value = inputs[row, feature]
+    falling = np.ascontiguousarray(inputs.T).argsort(axis=1, kind="stable")[:, ::-1]
+    feature, rank = np.nonzero(np.arange(len(inputs)) < (inputs > floor).sum(axis=0)[:, None])
+    row = falling[feature, rank]
+    value = inputs[row, feature].astype(float)
     rows, node = np.arange(len(inputs)), np.zeros(len(inputs), dtype=np.int32)
     levels, nodes, numbered = [], 1, 0
     while nodes:

@@ -10,18 +10,26 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skerry.functions.places import weighted_place
+from skerry.functions.places import neighbour_weights
 from skerry.numerics import arrays, linear
 from skerry.numerics.linear import Affine
-from skerry.numerics.tree import depth_of
+from skerry.numerics.tree import NO_DEPTH_LIMIT, depth_of
 from skerry.operators.landmarks import Landmarks
 from skerry.operators.sums import sum_of_batches
 from skerry.operators.trees import PlaceTrees
 from skerry.operators.vectors import mapped, moments_of, places_of
 
+# The settings that are compared within each family: k, the depth limit, and the exponent of C.
+STUDY_GRID = {
+    "LASSO": (0,),
+    "KNN": tuple(range(1, 10)),
+    "Tree": (1, 4, 7, 10, 13, 16, 19, NO_DEPTH_LIMIT),
+    "SVR": tuple(range(-5, 6)),
+}
+
 
 def fit_svr(placed: DataFrame, exponents: Sequence[int]) -> tuple[Affine, np.ndarray]:
     """Support vector maps of strengths C = 10**exponent, from the same passes, and their objectives."""
@@ -48,11 +56,18 @@ def linear_predictions(rows: DataFrame, model: Affine, settings: Sequence[int])
 
 def neighbour_predictions(found: DataFrame, counts: Sequence[int], weights: str = "distance") -> DataFrame:
     """The predictions from the first few of each row's `neighbours`, so one search serves every k."""
+
+    # Spelled out term by term, the sums compile to plain code; list functions would be interpreted.
+    def total(term: str) -> Column:
+        return F.expr(" + ".join(f"if({at} < used, {term.format(at=at)}, 0)" for at in range(max(counts))))
+
+    places = {f"predicted_{axis}": total(f"shares[{{at}}] * neighbours[{{at}}].{axis}") for axis in "xy"}
     return (
-        found.withColumn("setting", F.explode(F.lit(list(counts))))
-        .withColumn("place", weighted_place(F.slice("neighbours", 1, F.col("setting")), weights))
-        .withColumns({"predicted_x": F.col("place.x"), "predicted_y": F.col("place.y")})
-        .drop("neighbours", "place")
+        found.withColumn("shares", neighbour_weights(F.col("neighbours"), weights))
+        .withColumn("setting", F.explode(F.lit(list(counts))))
+        .withColumn("used", F.least("setting", F.size("shares")))
+        .withColumns({name: F.try_divide(place, total("shares[{at}]")) for name, place in places.items()})
+        .drop("neighbours", "shares", "used")
     )
 
 
@@ -69,6 +84,11 @@ def fit_and_predict(family: str, settings: Sequence[int], train: DataFrame, rows
     raise ValueError(f"family must be 'LASSO', 'KNN', 'Tree' or 'SVR', not {family!r}")
 
 
+def mean_error() -> Column:
+    """Aggregate: the mean distance between predicted and true places."""
+    return F.avg(F.hypot(F.col("predicted_x") - F.col("x"), F.col("predicted_y") - F.col("y")))
+
+
 def distance_scores(predictions: DataFrame, settings: Sequence[str], truth: DataFrame) -> DataFrame:
     """Per value of the columns `settings`: the number of `images`, `mean_error` and `distance_r2`.
 
@@ -79,7 +99,7 @@ def distance_scores(predictions: DataFrame, settings: Sequence[str], truth: Data
     varies = (F.min(x) < F.max(x)) | (F.min(y) < F.max(y))
     centre_x, centre_y, has_spread = truth.agg(F.avg(x), F.avg(y), varies).first()
     baseline = F.avg(F.hypot(x - centre_x, y - centre_y)) if has_spread else F.lit(None).cast("double")
-    error = F.avg(F.hypot(F.col("predicted_x") - x, F.col("predicted_y") - y))
+    error = mean_error()
     return predictions.groupBy(*settings).agg(
         F.count("*").alias("images"), error.alias("mean_error"), (1 - error / baseline).alias("distance_r2")
     )

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from skerry.numerics.linear import lasso
-from skerry.numerics.trials import STUDY_GRID
-from skerry.operators.map_models import distance_scores, fit_and_predict, fit_svr, linear_predictions
+from skerry.operators.map_models import STUDY_GRID, distance_scores, fit_and_predict, fit_svr, linear_predictions
 from skerry.operators.sampling import IS_TEST, IS_TRAIN, with_split
 from skerry.operators.vectors import compact, image_vectors, moments_of, placed_vectors
 from skerry.runtime import materialize, small_table

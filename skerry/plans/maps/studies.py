@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.numerics.tree import NO_DEPTH_LIMIT
-from skerry.numerics.trials import STUDY_GRID
 from skerry.operators.distributions import histograms
-from skerry.operators.experiments import Trials, timed_trials
+from skerry.operators.map_models import STUDY_GRID
+from skerry.operators.timing import timed_fits
+from skerry.operators.trials import trial_scores
 from skerry.operators.vectors import landmark_vectors, placed_vectors
 from skerry.plans.maps.embeddings import digit_settings
 from skerry.sources.outputs import Outputs
@@ -48,7 +49,7 @@ def map_model_trials(
     outputs = Outputs(spark, output)
     landmarks = landmark_vectors(read_table(spark, source, "map_landmarks"))
     grid = {family: STUDY_GRID[family] for family in ("LASSO", "KNN")}
-    scores = outputs.publish("scores", _named(Trials(grid, trials, seed).scores(landmarks), "k"))
+    scores = outputs.publish("scores", _named(trial_scores(landmarks, grid, trials, seed), "k"))
     values = scores.select("model_type", F.col("score").alias("value")).dropna()
     tables = {"histograms": histograms(values, "model_type"), "summary": _score_summary(scores, "k")}
     return outputs.publish_all(tables)["summary"]
@@ -70,7 +71,7 @@ def map_model_study(
     """
     outputs = Outputs(spark, output)
     landmarks = landmark_vectors(read_table(spark, source, "map_landmarks"))
-    results = Trials(STUDY_GRID, trials, seed, digit_settings(1_000, seed, "random"), embed_every).scores(landmarks)
+    results = trial_scores(landmarks, STUDY_GRID, trials, seed, digit_settings(1_000, seed, "random"), embed_every)
     scores = outputs.publish("scores", _named(results, "setting"))
     outputs.publish("summary", _score_summary(scores, "setting"))
     return scores
@@ -90,7 +91,7 @@ def regressor_run_times(
     """
     placed = placed_vectors(read_table(spark, source, "digit_images"))
     return (
-        timed_trials(placed, TIMED_MODELS, percents, trials, seed)
+        timed_fits(placed, TIMED_MODELS, percents, trials, seed)
         .groupBy(F.col("family").alias("model_type"), "percent")
         .agg(
             F.max("rows").alias("images"),

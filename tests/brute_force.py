@@ -82,7 +82,7 @@ def lasso(inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     live = inputs.reshape(-1, inputs.shape[-1]).any(axis=0)
     input_mean, target_mean = inputs.mean(axis=-2, keepdims=True), targets.mean(axis=-2, keepdims=True)
     centred, rows = np.ascontiguousarray((inputs - input_mean)[..., live]), inputs.shape[-2]
-    rate = rows / np.linalg.norm(centred, 2, axis=(-2, -1), keepdims=True) ** 2
+    rate = rows / np.linalg.norm(centred, 2, axis=(-2, -1), keepdims=True).clip(1) ** 2
     current = ahead = 0 * centred.mT @ targets
     for step in range(5_000):
         moved = ahead - rate * (centred.mT @ (centred @ ahead - targets)) / rows

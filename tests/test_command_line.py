@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from skerry import __main__ as command_line
@@ -30,6 +34,12 @@ def test_generated_texts_are_kept(spark, run, output):
     assert min(len(text) for text in column(stored(spark, output, "texts"), "output") if text) == 7
 
 
+def test_a_job_runs_first_thing_in_a_new_process(spark, sample, output):
+    command = [sys.executable, "-m", "skerry", "lasso_map", "--input", sample, "--output", output, "--cores", "2"]
+    subprocess.run(command, cwd=Path(__file__).parent.parent, check=True, timeout=300)
+    assert len(stored(spark, output, "weights")) == 2 * 785
+
+
 def test_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         command_line.main(["--help"])

@@ -7,10 +7,12 @@ import math
 import numpy as np
 import pytest
 
-from skerry.operators import experiments
+from skerry.operators import trials
+from skerry.operators.vectors import landmark_vectors
 from skerry.plans.maps import regressions, studies
+from skerry.sources.tables import read_table
 from tests import brute_force
-from tests.support import column, input_rows, matrix, rows_of, stored
+from tests.support import assert_same_rows, column, input_rows, matrix, rows_of, stored
 
 
 def sweep(job, spark, source: str, output: str, setting: str):
@@ -97,11 +99,19 @@ def test_study_finds_neighbours_better_than_linear_maps(spark, sample, output):
 
 
 def test_study_fits_on_the_cluster_when_the_landmarks_are_too_many_for_a_task(spark, odd, monkeypatch):
-    monkeypatch.setattr(experiments, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(trials, "ROWS_PER_FIT", 10)
     scores = dict(studies.map_model_study(spark, odd, trials=1).select("model_type", "score").collect())
     assert len(scores) == 29 and min(scores[name] for name in ("LASSO", "KNN(3)", "Tree(-1)", "SVR(0)")) > 0.5
 
 
+def test_scores_do_not_depend_on_where_fits_run_or_how_many_neighbours_are_listed(spark, odd, monkeypatch):
+    landmarks = landmark_vectors(read_table(spark, odd, "map_landmarks"))
+    usual = trials.trial_scores(landmarks, {"LASSO": [0], "KNN": [1, 4]}, count=3, seed=2).toArrow()
+    monkeypatch.setattr(trials, "ROWS_PER_FIT", 10)
+    monkeypatch.setattr(trials, "NEIGHBOURS_PER_NEEDED", 1)
+    assert_same_rows(trials.trial_scores(landmarks, {"LASSO": [0], "KNN": [1, 4]}, count=3, seed=2).toArrow(), usual)
+
+
 def test_run_times_cover_every_model_and_size(spark, source):
     rows, images = rows_of(studies.regressor_run_times(spark, source, trials=3)), brute_force.placed_images(source)
     assert len({(row["model_type"], row["percent"]) for row in rows}) == len(rows) == 40

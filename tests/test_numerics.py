@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays as matrices
 
-from skerry.numerics import arrays, distances
+from skerry.numerics import arrays, distances, linear
 from skerry.numerics.edit_distance import WordList
 from skerry.numerics.tree import grow_tree
 from skerry.numerics.tsne import Check, TsneSettings
@@ -61,6 +61,18 @@ def test_a_tree_takes_the_best_first_split_and_ends_in_equal_rows(rows):
     assert ((tree.predict(inputs) - targets) ** 2).sum() == pytest.approx(error(inputs @ [1, 100]))
 
 
+@pytest.mark.parametrize("count", [1, 2, 12])
+def test_lasso_with_far_fewer_rows_than_inputs(count):
+    random = np.random.default_rng(count)
+    inputs, targets = random.integers(256, size=(count, 400)).astype(float), random.normal(0, 20, (count, 2))
+    model = linear.lasso(linear.Moments.of(linear.product_sums(inputs, targets), targets=2))
+    reached, least = (
+        ((inputs @ weights + intercept - targets) ** 2).mean(axis=0) / 2 + np.abs(weights).sum(axis=0)
+        for weights, intercept in ((model.weights, model.intercept), brute_force.lasso(inputs, targets))
+    )
+    assert (reached <= 1.01 * least).all()
+
+
 @pytest.mark.parametrize("fall, gradient_norm, iterations", [(1e-3, 1.0, 990), (0, 1.0, 600), (1e-3, 0.0, 300)])
 def test_descent_stops_when_used_up_stalled_or_flat(fall, gradient_norm, iterations):
     checks = []
