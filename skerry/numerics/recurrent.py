@@ -36,8 +36,12 @@ class Network:
         return [part.reshape(shape) for part, shape in zip(np.split(flat, ends), self._shapes())]
 
     def random_weights(self, seed: int) -> np.ndarray:
+        """Scaled so that a symbol's embedding counts as much as the whole state."""
         size = sum(np.prod(shape) for shape in self._shapes())
-        return np.random.default_rng(seed).normal(0, 0.5 / np.sqrt(self.units), size).astype(np.float32)
+        weights = np.random.default_rng(seed).normal(0, 0.5, size).astype(np.float32)
+        for summed_over_units in self._parts(weights)[1:]:
+            summed_over_units /= self.units**0.5
+        return weights
 
     def _run(self, weights: np.ndarray, inputs: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """The last states, and the proposals and shares that led from each to the next."""

@@ -27,6 +27,8 @@ from skerry.runtime import core_count
 MOST_SYMBOLS = 256
 FEWEST_WINDOWS_PER_SHARD, MOST_WINDOWS_PER_SHARD = 15_000, 2_000_000
 LEARNING_RATE, SLOPE_MEMORY, SQUARE_MEMORY = 0.02, 0.9, 0.999
+# Per window. A recurrent gradient spikes now and then, which would stall Adam for many steps.
+LARGEST_GRADIENT = 1.0
 
 
 @dataclass
@@ -75,6 +77,7 @@ class TokenModel:
         weights, slope, square, windows, total = self.weights.copy(), 0, 0, 0, 0.0
         for step, (batch, counted) in enumerate(self._batches(pieces, batch_size, random), 1):
             loss, gradient = self.network.loss_and_gradient(weights, batch, counted.repeat(self.digits, axis=1))
+            gradient /= max(np.linalg.norm(gradient) / (LARGEST_GRADIENT * batch_size), 1)
             slope += (1 - SLOPE_MEMORY) / (1 - SLOPE_MEMORY**step) * (gradient - slope)
             square += (1 - SQUARE_MEMORY) / (1 - SQUARE_MEMORY**step) * (gradient**2 - square)
             weights -= LEARNING_RATE * slope / (np.sqrt(square) + 1e-5)
