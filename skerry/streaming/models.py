@@ -57,7 +57,8 @@ def stream_map_transform(
 ) -> DataFrame:
     """Place arriving images on the given landmark map, appending them to `places`.
 
-    Invalid images go to `quarantine`.
+    Each image is expected to arrive once, so a later replay into the same output should hold only
+    new ones. Invalid images go to `quarantine`.
     """
     outputs = Outputs(spark, output)
     landmarks = Landmarks(landmark_vectors(read_table(spark, source, "map_landmarks")))

@@ -22,7 +22,7 @@ def plan_of(spark, odd, capsys):
     "name, pushed, unread",
     [
         ("chart_quotes", "EqualTo(endpoint,chart)", "status"),
-        ("company_info", "EqualTo(kind,summary)", "pixels"),
+        ("isin_lookup", "EqualTo(endpoint,lookup)", "status"),
         ("panel_wide", "In(symbol", "price_hint"),
         ("model_accuracy", "IsNotNull(image_id)", "pixels"),
     ],
@@ -38,6 +38,11 @@ def test_a_body_is_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json(") == 1
 
 
+def test_only_pages_of_the_needed_kind_are_read_and_each_is_parsed_once(plan_of):
+    plan = plan_of("company_info")
+    assert "EqualTo(kind,summary)" in plan and plan.count("_plain_stores(") == 1
+
+
 def test_revisions_are_reduced_before_their_only_shuffle(plan_of):
     plan = plan_of("bars_back_adjusted")
     assert "partial_max_by" in plan and plan.count("hashpartitioning") == 1
