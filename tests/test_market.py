@@ -63,6 +63,11 @@ def test_one_request_can_be_given_directly(spark, odd):
     assert sorted(rows) == [("NONE", day("2024-02-28"), None), ("TWO", day("2024-02-28"), 11)]
 
 
+def test_a_history_can_be_requested_directly_and_without_actions(spark, odd):
+    history = downloads.requested_histories(spark, odd, symbols="two", start="2024-02-29", actions=False)
+    assert history.collect() == [(0, "TWO", day("2024-02-29"), 5, 6, 4, 5.5, 1)]
+
+
 def test_wide_panel_column_layouts(spark, odd):
     by_symbol = downloads.panel_wide(spark, odd, symbols=["two", "^ix"], group_by="symbol")
     assert by_symbol.columns[:3] == ["trade_date", "ix_open", "ix_high"] and by_symbol.columns[-1] == "two_volume"

@@ -65,6 +65,14 @@ def test_an_interrupted_write_leaves_the_last_table_readable(spark, output):
     assert outputs.table("numbers").read().count() == 3
 
 
+def test_appended_and_merged_tables_can_be_read_without_their_schema(spark, output):
+    table = Outputs(spark, output).table("numbers")
+    for first, last in ((0, 4), (5, 6)):
+        table.write(spark.range(first, last).withColumn("period", F.col("id") % 2), partition_by=["period"])
+    assert column(rows_of(table.read_all(), "id"), "id") == [0, 1, 2, 3, 5]
+    assert column(rows_of(table.read_periods(), "id"), "id") == [0, 2, 5]
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     folder = Path(spark.conf.get(runtime.CHECKPOINT_SETTING))
     before = set(folder.glob("*/rdd-*"))
