@@ -8,7 +8,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 
-from skerry.catalog import jobs
+from skerry.catalog import JOB_PACKAGES, jobs
 from skerry.session import build_session
 from skerry.sources.outputs import Outputs
 
@@ -38,9 +38,9 @@ def _add_job(commands, name: str, job: Callable) -> None:
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **settings)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> None:
     """Run one job. A job that keeps no tables of its own has its result written under its name."""
-    available = jobs()
+    available = jobs(packages)
     parser = argparse.ArgumentParser(prog="skerry", description="Run one Spark job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in available.items():

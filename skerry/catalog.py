@@ -5,17 +5,17 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 JOB_PACKAGES = ("skerry.plans", "skerry.streaming")
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs, in the order of their modules."""
+def jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """All jobs of some packages, in the order of their modules."""
     found = {}
-    for package in map(importlib.import_module, JOB_PACKAGES):
+    for package in map(importlib.import_module, packages):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(entry.name)
             for name, function in vars(module).items():

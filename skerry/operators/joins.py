@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from skerry.runtime import materialize, task_count
+from skerry.runtime import as_table, materialize, task_count
 
 BROADCAST_BYTES = 64 << 20
 HOT_KEYS, HOT_BYTES = 10_000, 64 << 20
@@ -45,6 +45,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _measured_bytes(rows)[0] <= BROADCAST_BYTES
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if it measures small enough."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
 class Lookup:
     """Facts with one row per key, stored and measured once, to be joined to other tables.
 
@@ -58,11 +63,20 @@ class Lookup:
         self.keys = list(keys)
         self.total_bytes, self.row_bytes = _measured_bytes(self.facts)
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Add each row's facts; `how` is 'inner' or 'left'."""
+    @property
+    def is_empty(self) -> bool:
+        return self.total_bytes == 0
+
+    def attach(self, rows: DataFrame, how: str = "inner", *, reread: bool = False) -> DataFrame:
+        """Add each row's facts; `how` is 'inner' or 'left'.
+
+        Large facts take three passes over `rows`, which are therefore stored first, unless
+        `reread` says that they are little more than a scan.
+        """
         keys = self.keys
         if self.total_bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.facts), keys, how)
+        rows = rows if reread else as_table(rows)
         by_frequency = rows.groupBy(keys).count().orderBy(F.desc("count"), *keys)
         hot_keys = F.broadcast(materialize(by_frequency.limit(min(HOT_KEYS, HOT_BYTES // self.row_bytes)).select(keys)))
         hot_facts = F.broadcast(self.facts.join(hot_keys, keys, "left_semi"))
@@ -71,9 +85,11 @@ class Lookup:
         return hot.unionByName(cold)
 
 
-def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", *, reread: bool = False
+) -> DataFrame:
     """Join `rows` with `facts`, which has one row per key, through a one-off `Lookup`."""
-    return Lookup(facts, keys).attach(rows, how)
+    return Lookup(facts, keys).attach(rows, how, reread=reread)
 
 
 def by_tile(rows: DataFrame, tiles: int) -> GroupedData:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
+NARROW_ROWS_PER_TASK = 250_000
 
 Result = TypeVar("Result")
 
@@ -24,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
     A cluster must name it in `spark.checkpoint.dir`. Only a local session, where all tasks see
-    the same disk, falls back to a temporary folder.
+    the same disk, falls back to a temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -32,6 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by all executors")
         folder = tempfile.mkdtemp(prefix="skerry-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -48,15 +52,47 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def as_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet, whose size and columns the optimizer can see.
 
     Loops that join their state with itself need this: a checkpoint keeps the estimated size of
     its plan, and that estimate would be squared in every pass.
     """
-    spark, path = rows.sparkSession, fresh_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_at(rows, fresh_folder(rows.sparkSession))
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that serves `path`, and the path as it knows it."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = located.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(located)
+
+
+class Scratch:
+    """Intermediate tables in a new shared folder, which is removed at the end of a `with` block.
+
+    Whatever is to outlive the block must be stored elsewhere first, for example by `as_table`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = fresh_folder(spark)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        files, folder = hadoop_path(self._spark, self._folder)
+        files.delete(folder, True)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once and return them as stored."""
+        return _stored_at(rows, f"{self._folder}/{uuid.uuid4().hex}")
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
@@ -80,6 +116,14 @@ def task_count(spark: SparkSession) -> int:
     return max(core_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def compact(rows: DataFrame, workload: int) -> DataFrame:
+    """Run a last stage over about `workload` narrow rows in no more tasks than they are worth.
+
+    The state of a loop shrinks from pass to pass, and would otherwise be written as ever smaller files.
+    """
+    return rows.coalesce(max(core_count(rows.sparkSession), workload // NARROW_ROWS_PER_TASK))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out over all cores if it has too few splits; a large one is left unshuffled."""
     cores = core_count(scan.sparkSession)

@@ -17,16 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skerry.runtime import concurrently, fresh_folder
+from skerry.runtime import concurrently, fresh_folder, hadoop_path
 
 log = logging.getLogger("skerry")
 
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob on any Hadoop file system, sorted."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
+    files, path = hadoop_path(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(path) or [])
 
 
 class Commit(NamedTuple):
