@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import ipaddress
 import itertools
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -32,7 +33,9 @@ SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.
 
 
 def _is_plausible(kind: str, value: str) -> bool:
-    """Shapes cannot do arithmetic, so tagged numbers must still add up."""
+    """A chain sees only its neighbours, so a tagged value must still have all its parts, and add up."""
+    if kind == "email":
+        return all(re.search(mark, value, re.IGNORECASE) for mark in (r"@|\bat\b", r"\.|\bdot\b"))
     if kind == "ip":
         try:
             return bool(ipaddress.ip_address(value))
