@@ -11,7 +11,8 @@ import numpy as np
 # Stop once the solution is proven to be within this share of the optimum.
 GAP = 1e-4
 EPSILON = 1e-9
-MAX_PRICINGS = 300
+MAX_PRICINGS = 2000
+STEADINESS = 0.9
 
 
 def _best_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -35,20 +36,24 @@ def _best_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -
 def fewest_bins(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Configurations, as rows, and fractional numbers of bins of each that together hold exactly `demands`.
 
-    This is the revised simplex method. Every step is feasible, so a stop at `MAX_PRICINGS`
-    could cost bins but never items.
+    This is the revised simplex method. Its prices swing widely, so new configurations are sought
+    near the `steady` ones that have given the best lower bound (Wentges, 1997). Every step is
+    feasible, so a stop at `MAX_PRICINGS` could cost bins but never items.
     """
     per_bin = (capacity // sizes).astype(float)
     basis, inverse = np.diag(per_bin), np.diag(1 / per_bin)
     # Equal demands tie in the ratio test; a slight slope keeps the steps from stalling.
     bins = inverse @ (demands * (1 + 1e-7 * np.sqrt(np.arange(1, len(sizes) + 1))))
+    steady = sizes / capacity
     for _ in range(MAX_PRICINGS):
-        candidates = _best_configurations(sizes, inverse.sum(axis=0), capacity)
-        if (candidates @ inverse.sum(axis=0)).max() <= 1 + GAP:
+        prices = STEADINESS * steady + (1 - STEADINESS) * inverse.sum(axis=0)
+        candidates = _best_configurations(sizes, prices, capacity)
+        steady = max(steady, prices / (candidates @ prices).max(), key=demands.dot)
+        if bins.sum() <= (1 + GAP) * demands @ steady:
             break
         for _ in candidates:
             worth = candidates @ inverse.sum(axis=0)
-            if worth.max() <= 1 + GAP:
+            if worth.max() <= 1 + EPSILON:
                 break
             entering = candidates[worth.argmax()]
             direction = inverse @ entering

@@ -12,6 +12,7 @@ trillion pieces is no larger than that of a million.
 from __future__ import annotations
 
 import bisect
+import itertools
 from collections import Counter, deque
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -22,7 +23,7 @@ from skerry.llm.packing.configurations import fewest_bins
 
 GROUPS = 256
 # Lengths up to this share of a bin are small.
-SMALL_SHARE = 1 / 32
+SMALL_SHARE = 1 / 5
 
 
 class Run(NamedTuple):
@@ -67,6 +68,12 @@ def linear_groups(counts: Mapping[int, int], groups: int) -> list[Group]:
     return [Group(waiting.take(total * (number + 1) // groups - total * number // groups)) for number in range(groups)]
 
 
+def _by_rounded_size(groups: list[Group]) -> list[Group]:
+    """Merge the groups that round up to the same length."""
+    alike = itertools.groupby(groups, lambda group: group.longest)
+    return [Group(sum((group.counts for group in same), Counter())) for _, same in alike]
+
+
 def _substituted(slots: list[Group], bins: int, capacity: int) -> Iterator[Run]:
     """Fill `bins` bins with one actual piece from the group of each slot."""
     columns = [Group(group.take(bins)) for group in slots]
@@ -106,7 +113,7 @@ def plan_bins(counts: Mapping[int, int], capacity: int, groups: int = GROUPS) ->
     full = [Run(0, (capacity,), counts[capacity])] if counts.get(capacity) else []
     partial = Counter({length: count for length, count in counts.items() if length < capacity})
     large = Counter({length: count for length, count in partial.items() if length > SMALL_SHARE * capacity})
-    rounded, runs = linear_groups(large, groups), []
+    rounded, runs = _by_rounded_size(linear_groups(large, groups)), []
     if rounded:
         sizes = np.array([group.longest for group in rounded])
         demands = np.array([group.counts.total() for group in rounded], float)
