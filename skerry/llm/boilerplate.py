@@ -1,4 +1,4 @@
-"""Line deduplication by site-relative frequency: a line that most pages of a host repeat is its template.
+"""Line deduplication by site-relative frequency: a line that many pages of a host repeat is its template.
 
 The same line on another host, where it is rare, is content and stays. Only 64-bit line hashes
 are shuffled, counted in each task first, so a host may hold any share of the pages.
@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from skerry.operators.joins import attach
 
+# Sites rotate their menus and advertisements, so a template line may be on only a few percent of the pages.
+MAX_RATIO = 0.01
+MIN_PAGES = 3
+
 _BLANK = " \t\r\x0b\x0c"
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|title)\b.*?(?:</\1\s*>|\z))"
 # The HTML elements that begin a new line.
@@ -38,7 +42,7 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(_BLANK)))
 
 
-def boilerplate_lines(pages: DataFrame, max_ratio: float = 0.5, min_pages: int = 3) -> DataFrame:
+def boilerplate_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """The lines on more than `max_ratio` of a host's pages: `host`, `line_hash`, `pages`, `host_pages`.
 
     A line must also be on `min_pages` pages, or a host with one page would lose all its text.
@@ -54,7 +58,7 @@ def boilerplate_lines(pages: DataFrame, max_ratio: float = 0.5, min_pages: int =
     return attach(repeated, totals, ["host"]).where(F.col("pages") / F.col("host_pages") > max_ratio)
 
 
-def remove_boilerplate(pages: DataFrame, max_ratio: float = 0.5, min_pages: int = 3) -> DataFrame:
+def remove_boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Drop each host's `boilerplate_lines` from its pages (`host`, `text`), which are read three times.
 
     Returns every row and column, with `text` cleaned and with `lines` and `dropped_lines` added,
@@ -69,10 +73,13 @@ def remove_boilerplate(pages: DataFrame, max_ratio: float = 0.5, min_pages: int
     templates = templates.agg(F.collect_list("line_hash").alias("template"))
     packed = attach(pages.select("host", F.struct("*").alias("page")), templates, ["host"], "left", reread=True)
 
-    def is_content(line: Column) -> Column:
-        return F.col("template").isNull() | ~F.array_contains("template", _line_hash(line))
-
-    cut = packed.withColumn("before", F.split("page.text", "\n")).withColumn("after", F.filter("before", is_content))
+    # Exploding a one-element array works the intersection out once per page, not once per line.
+    own_template = F.coalesce(F.array_intersect("template", F.transform("before", _line_hash)), F.array())
+    cut = (
+        packed.withColumn("before", F.split("page.text", "\n"))
+        .withColumn("own", F.explode(F.array(own_template)))
+        .withColumn("after", F.filter("before", lambda line: ~F.array_contains("own", _line_hash(line))))
+    )
     cleaned = (
         F.col("page")
         .withField("lines", F.when(F.col("page.text") != "", F.array_size("before")).otherwise(0))

@@ -79,8 +79,10 @@ def exact_copies(spark: SparkSession, source: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, source, "documents"))
 
 
-def pages_without_boilerplate(spark: SparkSession, source: str, *, max_ratio: float = 0.5, min_pages: int = 3) -> DataFrame:
-    """Give the text of every web page without the lines that most pages of its host repeat."""
+def pages_without_boilerplate(
+    spark: SparkSession, source: str, *, max_ratio: float = boilerplate.MAX_RATIO, min_pages: int = boilerplate.MIN_PAGES
+) -> DataFrame:
+    """Give the text of every web page without the lines that are on more than `max_ratio` of its host's pages."""
     pages = read_table(spark, source, "pages")
     texts = pages.select("page_id", boilerplate.host_of("url").alias("host"), boilerplate.visible_lines("html").alias("text"))
     return boilerplate.remove_boilerplate(as_table(texts), max_ratio, min_pages)
