@@ -13,7 +13,7 @@ WINDOW same_text AS (PARTITION BY plain)
 ARCHIVED_PAGES = """
 SELECT page_id,
        strlen(payload) AS payload_bytes,
-       array_to_string(list_transform(range(32), letter -> substr(
+       array_to_string(list_transform(range(32), lambda letter: substr(
            'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567',
            1 + ((('0x' || substr(digest, 1 + letter // 4 * 5, 5))::BIGINT >> (15 - letter % 4 * 5)) & 31),
            1
