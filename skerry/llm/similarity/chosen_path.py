@@ -7,8 +7,13 @@ force on their sketches; large ones split again. Runs are repeated until a pair
 would have been found with the target recall, given how deep they went.
 
 No pairs are emitted. A set carries a *label*, the smallest set it is known to be connected to,
-and a comparison only lowers labels. Large buckets are compared in random chunks as well, so a
-crowd of near copies soon has one label, and a bucket with one label has nothing left to find.
+and a comparison only lowers labels; a bucket with one label has nothing left to find. Two rules
+keep crowds from being split for ever:
+
+- A large bucket whose members are alike on average would hardly shrink. It becomes one
+  neighbourhood, which the verification compares exactly.
+- A set that is in only a few large buckets after the first split, as through a common passage,
+  leaves the search: a true partner would have shared one of its many small buckets too.
 """
 
 from __future__ import annotations
@@ -28,40 +33,55 @@ from skerry.functions.chance import random_bucket, random_key, uniform
 from skerry.llm.batches import whole_groups
 from skerry.llm.similarity.components import local_roots
 from skerry.llm.similarity.shingles import SAMPLES
-from skerry.operators.joins import Lookup
+from skerry.operators.joins import Lookup, attach
 from skerry.runtime import Scratch, compact
 
 SMALL_BUCKET = 256
+# A bucket is dense if the mean similarity in it reaches this share of the threshold.
+DENSE_SHARE = 0.625
 # The first runs are as many as this depth calls for; deeper ones are followed by more.
 USUAL_DEPTH = 12
-# The share of the allowed misses that the comparison of sketches may cause.
-SKETCH_MISSES = 0.1
+# The shares of the allowed misses that the comparison of sketches, and leaving early, may cause.
+SKETCH_MISSES, LEAVING_MISSES = 0.1, 0.1
+COMPARED = "node BIGINT, label BIGINT, path BIGINT, density DOUBLE"
 
 log = logging.getLogger("skerry")
 
 
+def _binomial(trials: int, chance: float) -> np.ndarray:
+    """The chances of 0 to `trials` successes."""
+    return reduce(np.convolve, [[1 - chance, chance]] * trials, np.ones(1))
+
+
 class RecallModel:
     """The chance that a pair exactly at the threshold is missed. More similar pairs are missed less often."""
 
     def __init__(self, threshold: float, recall: float):
-        self.allowed = 1 - recall
-        self._fanout = 1 / threshold
-        agreeing = np.arange(SAMPLES + 1)
-        ways = np.array([math.comb(SAMPLES, count) for count in agreeing], float)
-        self._share = agreeing / SAMPLES
-        self._chance = ways * threshold**agreeing * (1 - threshold) ** (SAMPLES - agreeing)
-        self.min_agreement = int(np.searchsorted(np.cumsum(self._chance), SKETCH_MISSES * self.allowed, "right"))
+        self.threshold, self.allowed = threshold, 1 - recall
+        self._extra, self._always = 1 / threshold % 1, int(1 / threshold)
+        self._share, self._chance = np.linspace(0, 1, SAMPLES + 1), _binomial(SAMPLES, threshold)
+        self.min_agreement = self._rarely_below(self._chance, SKETCH_MISSES)
+
+    def _rarely_below(self, chances: np.ndarray, share_of_misses: float) -> int:
+        return int(np.searchsorted(np.cumsum(chances), share_of_misses * self.allowed, "right"))
+
+    def min_common_buckets(self, runs: int) -> int:
+        """How many buckets the pair is all but sure to share after the first split of so many runs."""
+        common = [
+            np.convolve(_binomial(runs * self._always, share), _binomial(runs, self._extra * share))
+            for share in self._share
+        ]
+        return max(self._rarely_below(self._chance @ common, LEAVING_MISSES), 1)
 
     def missed(self, depths: Sequence[int]) -> float:
-        """After runs of these depths: its sketches disagree, or in every run all its common paths die out."""
-        extra, always = math.modf(self._fanout)
+        """After runs of these depths: its sketches disagree, a set left early, or all common paths died out."""
         extinct = [np.zeros(SAMPLES + 1)]
         for _ in range(max(depths, default=0)):
             lost = 1 - self._share * (1 - extinct[-1])
-            extinct.append(lost**always * (1 - extra + extra * lost))
+            extinct.append(lost**self._always * (1 - self._extra + self._extra * lost))
         in_all_runs = np.prod([np.ones(SAMPLES + 1), *(extinct[depth] for depth in depths)], axis=0)
         in_all_runs[: self.min_agreement] = 1
-        return float(self._chance @ in_all_runs)
+        return float(self._chance @ in_all_runs) + LEAVING_MISSES * self.allowed
 
     def runs_needed(self, done: Sequence[int]) -> int:
         """How many more runs reach the target, if they go as deep as the deepest that is `done`."""
@@ -81,58 +101,74 @@ def _children(threshold: float, seed: int) -> Column:
     return F.slice(F.array([child(branch) for branch in range(int(always) + 1)]), 1, branches)
 
 
-def _close_pairs(marks: np.ndarray, chunk: np.ndarray, min_agreement: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows in one chunk whose marks agree often enough, found one distance in the batch at a time."""
+def _compare(marks: np.ndarray, chunk: np.ndarray, min_agreement: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows in one chunk whose marks agree often enough, and per row its chunk's mean similarity.
+
+    Rows are put in order of their chunk's size, so that each distance between rows is one array operation.
+    """
     _, chunk_of, sizes = np.unique(chunk, return_inverse=True, return_counts=True)
     rows = np.argsort(-sizes[chunk_of], kind="stable").astype(np.int32)
-    marks, chunk, descending = np.ascontiguousarray(marks[rows].T), chunk[rows], -sizes[chunk_of][rows]
-    pairs = [np.zeros((2, 0), np.int32)]
+    marks, chunk, descending = np.ascontiguousarray(marks[rows].T), chunk_of[rows], -sizes[chunk_of][rows]
+    pairs, totals = [np.zeros((2, 0), np.int32)], np.zeros(len(rows))
     for distance in range(1, sizes.max()):
         end = np.searchsorted(descending, -distance)
         agreement = (marks[:, distance:end] == marks[:, : end - distance]).view(np.uint8).sum(axis=0, dtype=np.uint8)
-        close = np.flatnonzero((agreement >= min_agreement) & (chunk[distance:end] == chunk[: end - distance]))
+        together = chunk[distance:end] == chunk[: end - distance]
+        totals[distance:end] += agreement * together
+        close = np.flatnonzero((agreement >= min_agreement) & together)
         pairs.append(rows[np.stack([close, close + distance])])
-    return tuple(np.concatenate(pairs, axis=1))
+    density = np.bincount(chunk, totals) / (SAMPLES * sizes * (sizes - 1) / 2).clip(1)
+    return np.concatenate(pairs, axis=1), density[chunk_of]
 
 
 def _brute_force(batches: Iterable[pa.RecordBatch], min_agreement: int) -> Iterator[pa.RecordBatch]:
-    """Lower the labels within each chunk. Yields the rows whose label fell or whose bucket splits again."""
+    """Lower the labels within each chunk: a small bucket, or a random part of a large one, which has a `path`.
+
+    Yields the rows whose label fell or whose bucket is large.
+    """
     for rows in whole_groups(batches, "chunk"):
         marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(-1, SAMPLES)
-        roots = local_roots(len(rows), *_close_pairs(marks, rows["chunk"].to_numpy(), min_agreement))
-        labels = rows["label"].to_numpy()
+        pairs, density = _compare(marks, rows["chunk"].to_numpy(), min_agreement)
+        roots, labels = local_roots(len(rows), *pairs), rows["label"].to_numpy()
         lowest = labels.copy()
         np.minimum.at(lowest, roots, labels)
-        relabelled = pa.record_batch({"node": rows["node"], "label": lowest[roots], "path": rows["path"]})
-        yield relabelled.filter((lowest[roots] < labels) | np.asarray(rows["path"].is_valid()))
+        columns = {"node": rows["node"], "label": lowest[roots], "path": rows["path"], "density": density}
+        yield pa.record_batch(columns).filter((lowest[roots] < labels) | np.asarray(rows["path"].is_valid()))
+
+
+def _split(active: DataFrame, workload: int, model: RecallModel, seed: int, scratch: Scratch) -> DataFrame:
+    """Take `workload` open `paths` one level down. Gives the new `labels` and open `paths` of the nodes with any."""
+    path, size, min_agreement = F.col("path"), F.col("size"), model.min_agreement
+    placed = active.withColumn("path", F.explode("paths"))
+    placed = placed.select("node", "label", "marks", F.explode(_children(model.threshold, seed)).alias("path"))
+    buckets = placed.groupBy(path).agg(F.count("*").alias("size"), (F.min("label") < F.max("label")).alias("mixed"))
+    members = Lookup(compact(buckets.where("mixed").drop("mixed"), workload), ["path"]).attach(placed, reread=True)
+
+    chunk = F.xxhash64(path, random_bucket(F.ceil(size / SMALL_BUCKET), seed, "chunk", path, "node"))
+    chunks = members.withColumns({"chunk": chunk, "path": F.when(size > SMALL_BUCKET, path)}).repartition("chunk")
+    in_order = compact(chunks, workload).sortWithinPartitions("chunk")
+    compared = scratch.table(in_order.mapInArrow(lambda batches: _brute_force(batches, min_agreement), COMPARED))
+
+    large = compared.where(path.isNotNull()).groupBy(path)
+    large = large.agg(F.min("label").alias("crowd"), F.avg("density").alias("density"))
+    dense = compact(large.where(F.col("density") >= DENSE_SHARE * model.threshold).drop("density"), workload)
+    return attach(compared, dense, ["path"], "left", reread=True).groupBy("node").agg(
+        F.array_union(F.collect_set("label"), F.collect_set("crowd")).alias("labels"),
+        F.collect_set(F.when(F.col("crowd").isNull(), path)).alias("paths"),
+    )
 
 
-def _levels(
-    sets: DataFrame, runs: range, threshold: float, min_agreement: int, seed: int, scratch: Scratch
-) -> Iterator[DataFrame]:
+def _levels(sets: DataFrame, runs: range, model: RecallModel, seed: int, scratch: Scratch) -> Iterator[DataFrame]:
     """Take some runs down side by side. Yields, per level, the `labels` that each `node` was given there."""
     roots = F.array([random_key(seed, "run", F.lit(run)) for run in runs])
     active = sets.select("node", F.col("node").alias("label"), roots.alias("paths"), "tokens", "marks")
-    size = F.col("size")
-    while True:
-        placed = active.withColumn("path", F.explode("paths")).withColumn("path", F.explode(_children(threshold, seed)))
-        mixed = (F.min("label") < F.max("label")).alias("mixed")
-        buckets = placed.groupBy("path").agg(F.count("*").alias("size"), mixed).where("mixed").drop("mixed")
-        workload = active.agg(F.sum(F.array_size("paths"))).first()[0] or 0
-        buckets = Lookup(compact(buckets, workload), ["path"])
-        if buckets.is_empty:
-            return
-        chunk = F.xxhash64("path", random_bucket(F.ceil(size / SMALL_BUCKET), seed, "chunk", "path", "node"))
-        members = buckets.attach(placed.select("node", "label", "path", "marks"), reread=True)
-        members = members.withColumns({"chunk": chunk, "path": F.when(size > SMALL_BUCKET, F.col("path"))})
-        compared = compact(members.repartition("chunk"), workload).sortWithinPartitions("chunk").mapInArrow(
-            lambda batches: _brute_force(batches, min_agreement), "node BIGINT, label BIGINT, path BIGINT"
-        )
-        outcome = compared.groupBy("node").agg(F.collect_set("label").alias("labels"), F.collect_set("path").alias("paths"))
-        outcome = outcome.join(active.select("node", "tokens", "marks"), "node")
+    min_paths = model.min_common_buckets(len(runs)) if runs.start == 0 else 1
+    while workload := active.agg(F.sum(F.array_size("paths"))).first()[0]:
+        outcome = _split(active, workload, model, seed, scratch).join(active.select("node", "tokens", "marks"), "node")
         outcome = scratch.table(compact(outcome, workload))
         yield outcome
-        active = outcome.where(F.array_size("paths") > 0).withColumn("label", F.array_min("labels"))
+        active = outcome.where(F.array_size("paths") >= min_paths).withColumn("label", F.array_min("labels"))
+        min_paths = 1
 
 
 def candidate_edges(sets: DataFrame, threshold: float, recall: float, seed: int, scratch: Scratch) -> DataFrame:
@@ -142,10 +178,8 @@ def candidate_edges(sets: DataFrame, threshold: float, recall: float, seed: int,
     """
     model, depths, levels = RecallModel(threshold, recall), [], []
     while more := model.runs_needed(depths):
-        runs = range(len(depths), len(depths) + more)
-        wave = list(_levels(sets, runs, threshold, model.min_agreement, seed, scratch))
-        # The split that left no mixed bucket counts too: it may have parted a pair.
-        depths += [len(wave) + 1] * more
+        wave = list(_levels(sets, range(len(depths), len(depths) + more), model, seed, scratch))
+        depths += [len(wave)] * more
         levels += wave
     log.info("chosen path: %d runs, depth %d, recall %.5f", len(depths), max(depths), 1 - model.missed(depths))
     nothing = sets.select("node", F.col("node").alias("other")).limit(0)
