@@ -96,9 +96,9 @@ class ChainModel(NamedTuple):
         """The most likely labels of all chains, by the Viterbi algorithm."""
         tokens, steps = _by_step(chain_lengths)
         scores, moves = self._emissions(features, tokens), self.transitions
-        best = []
-        for step in steps:
-            arriving = (best[-1][:, None, : step.stop - step.start] + moves[:, :, None]).max(axis=0) if best else moves[:1].T
+        best = [np.add(moves[:1].T, scores[step].T, order="C") for step in steps[:1]]
+        for step in steps[1:]:
+            arriving = (best[-1][:, None, : step.stop - step.start] + moves[:, :, None]).max(axis=0)
             best.append(np.add(arriving, scores[step].T, order="C"))
         labels, following = np.zeros(len(tokens), np.int8), np.zeros(0, int)
         for step in reversed(steps):

@@ -36,7 +36,12 @@ FORMATS = {
         "‹{word} at {word} dot {ending}›",
     ),
     "ip": ("‹{byte}.{byte}.{byte}.{byte}›", "‹2001:db8:^^^^:^^^^:^^^^:^^^^:^^^^:^^^^›", "‹2001:db8::^^^^:^^^^›"),
-    "card": ("‹################›", "‹#### #### #### ####›", "‹####.####.####.####›", "card ‹####-####-####-####› ##/##"),
+    "card": (
+        "‹################›",
+        "‹#### #### #### ####›",
+        "‹####.####.####.####›",
+        "card ‹####-####-####-####› ##/##",
+    ),
     "phone": (
         "‹+# (###) ###-####›",
         "‹+## ## #### ####›",
@@ -56,7 +61,13 @@ FORMATS = {
         "Regards, ‹{Word} {Word}›",
     ),
     "ssn": ("‹###-##-####›", "SSN ‹### ## ####›", "SSN: ‹#########›"),
-    "secret": ('{secret} = "‹{hex}›"', '{secret} = "‹{code}›"', "{secret}: ‹{code}›", "{secret}=‹{hex}›", "Bearer ‹{code}›"),
+    "secret": (
+        '{secret} = "‹{hex}›"',
+        '{secret} = "‹{code}›"',
+        "{secret}: ‹{code}›",
+        "{secret}=‹{hex}›",
+        "Bearer ‹{code}›",
+    ),
     None: (
         "####-##-##",
         "##.##.####",
@@ -97,6 +108,8 @@ _ALPHABETS = {"#": string.digits, "^": "0123456789abcdef", "~": string.ascii_let
 def _field(name: str, chance: random.Random) -> str:
     if name in _CHOICES:
         return chance.choice(_CHOICES[name])
+    if name == "byte":
+        return str(chance.randrange(256))
     if name in ("hex", "code"):
         return "^" * chance.choice((24, 32, 40, 64)) if name == "hex" else "#" + "~" * chance.randint(10, 44)
     word = "".join(chance.choices(string.ascii_lowercase, k=chance.randint(4, 9)))
@@ -133,4 +146,4 @@ def labelled_examples(docs: DataFrame, examples: int = EXAMPLES, seed: int = 0)
     passages = [passage for _, passage in passages.distinct().orderBy("draw").limit(examples).collect()]
     chance = random.Random(seed)
     rows = (labelled_example(passage, chance) for passage in itertools.islice(itertools.cycle(passages), examples))
-    return small_table(docs.sparkSession, ((text, [span._asdict() for span in spans]) for text, spans in rows), LABELLED)
+    return small_table(docs.sparkSession, rows, LABELLED)
