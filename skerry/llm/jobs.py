@@ -71,7 +71,8 @@ def personal_data(spark: SparkSession, source: str, *, examples: str | None = No
 def redacted_documents(spark: SparkSession, source: str, *, examples: str | None = None) -> DataFrame:
     """Rewrite every document with its personal data replaced by placeholders such as <email>."""
     docs = _with_personal_data(spark, source, examples)
-    return docs.withColumn("text", redacted("text", "found")).withColumn("n_chars", F.length("text").cast("long")).drop("found")
+    cleaned = docs.withColumn("text", redacted("text", "found")).drop("found")
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def exact_copies(spark: SparkSession, source: str) -> DataFrame:
@@ -80,11 +81,15 @@ def exact_copies(spark: SparkSession, source: str) -> DataFrame:
 
 
 def pages_without_boilerplate(
-    spark: SparkSession, source: str, *, max_ratio: float = boilerplate.MAX_RATIO, min_pages: int = boilerplate.MIN_PAGES
+    spark: SparkSession,
+    source: str,
+    *,
+    max_ratio: float = boilerplate.MAX_RATIO,
+    min_pages: int = boilerplate.MIN_PAGES,
 ) -> DataFrame:
     """Give the text of every web page without the lines that are on more than `max_ratio` of its host's pages."""
-    pages = read_table(spark, source, "pages")
-    texts = pages.select("page_id", boilerplate.host_of("url").alias("host"), boilerplate.visible_lines("html").alias("text"))
+    host, text = boilerplate.host_of("url").alias("host"), boilerplate.visible_lines("html").alias("text")
+    texts = read_table(spark, source, "pages").select("page_id", host, text)
     return boilerplate.remove_boilerplate(as_table(texts), max_ratio, min_pages)
 
 
@@ -150,13 +155,20 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def near_copies(
-    spark: SparkSession, source: str, *, words: int = join.WORDS, threshold: float = join.THRESHOLD, recall: float = join.RECALL
+    spark: SparkSession,
+    source: str,
+    *,
+    words: int = join.WORDS,
+    threshold: float = join.THRESHOLD,
+    recall: float = join.RECALL,
 ) -> DataFrame:
     """Give every document its class of near copies and its number of links to others."""
     return join.jaccard_classes(read_table(spark, source, "documents"), words=words, threshold=threshold, recall=recall)
 
 
-def archived_pages(spark: SparkSession, source: str, output: str | None = None, *, min_revisit_bytes: int = 0) -> DataFrame:
+def archived_pages(
+    spark: SparkSession, source: str, output: str | None = None, *, min_revisit_bytes: int = 0
+) -> DataFrame:
     """Write all web pages to an indexed WARC archive, then read it back and list what its records hold."""
     archive = WarcArchive(spark, output)
     archive.write(read_table(spark, source, "pages"), min_revisit_bytes=min_revisit_bytes)

@@ -17,7 +17,9 @@ from skerry.llm.packing.layout import GROUPS, Run, plan_bins
 from skerry.runtime import as_table, small_table
 
 CAPACITY = 2048
-SLOTS = "length BIGINT, first_rank BIGINT, end_rank BIGINT, per_sequence INT, first_sequence BIGINT, first_offset BIGINT"
+SLOTS = (
+    "length BIGINT, first_rank BIGINT, end_rank BIGINT, per_sequence INT, first_sequence BIGINT, first_offset BIGINT"
+)
 
 
 def _slots(runs: Iterable[Run]) -> Iterator[tuple]:

@@ -125,7 +125,9 @@ def coalesced(entries: Iterable[dict], max_gap: int = GAP_BYTES, max_span: int =
         yield run
 
 
-def _write_files(batches: Iterable[pa.RecordBatch], folder: str, date: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    batches: Iterable[pa.RecordBatch], folder: str, date: str, file_bytes: int
+) -> Iterator[pa.RecordBatch]:
     """Write a task's pages and yield their index rows. Every attempt writes files of new names."""
     files, path = pyarrow.fs.FileSystem.from_uri(folder)
     with ExitStack() as open_file:
@@ -206,10 +208,8 @@ class WarcArchive:
         moment = (captured_at or datetime.datetime.now()).astimezone(datetime.UTC)
         folder, date = self._uri, moment.strftime("%Y-%m-%dT%H:%M:%SZ")
         self._files.mkdirs(self._records)
-        records = _with_record_types(pages, min_revisit_bytes)
-        self._index.write(
-            records.mapInArrow(lambda batches: _write_files(batches, folder, date, file_bytes), from_arrow_schema(INDEX))
-        )
+        records, schema = _with_record_types(pages, min_revisit_bytes), from_arrow_schema(INDEX)
+        self._index.write(records.mapInArrow(lambda batches: _write_files(batches, folder, date, file_bytes), schema))
 
     def index(self) -> DataFrame:
         """One row per record, with the columns of `INDEX`."""

@@ -41,7 +41,8 @@ def documents(spark, rows, schema: str = "doc_id BIGINT, text STRING") -> DataFr
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(f"my {name}") for name in CLASHING} | {"tags": F.create_map(F.lit("a"), F.lit(1))})
+    unorderable = F.create_map(F.lit("a"), F.lit(1))
+    return rows.withColumns({name: F.lit(f"my {name}") for name in CLASHING} | {"tags": unorderable})
 
 
 def write_corpus(folder: Path, **tables: list[dict]) -> str:
@@ -63,7 +64,7 @@ def odd_tables() -> dict[str, list[dict]]:
     """Ordinary and junk documents, followed by every odd kind that the operators promise to handle."""
     long_text = prose(1, 40_000)
     texts = [
-        *(shouting(seed, 60) if seed % 4 == 0 else prose(seed, 80, "bb" if seed % 3 == 0 else "aa") for seed in range(120)),
+        *(shouting(n, 60) if n % 4 == 0 else prose(n, 80, "bb" if n % 3 == 0 else "aa") for n in range(120)),
         None,
         None,
         "",
@@ -90,7 +91,7 @@ def odd_tables() -> dict[str, list[dict]]:
         }
         for number, text in enumerate(texts)
     ]
-    labels = [{"doc_id": 7 * number - 20, "quality": None if number == 5 else int(number % 4 > 0)} for number in range(124)]
+    labels = [{"doc_id": 7 * n - 20, "quality": None if n == 5 else int(n % 4 > 0)} for n in range(124)]
     bodies = [None, "", None, "<p>é\r\n\r\nWARC/1.1</p>", *["<p>same</p>"] * 3, long_text]
     urls = [None, "", "http://a.example/\r\nWARC-Type: revisit", "http://é.example/a b"]
     pages = [{"page_id": 3 - number, "url": urls[number % 4], "html": html} for number, html in enumerate(bodies)]

@@ -42,14 +42,15 @@ def test_a_line_goes_only_where_its_own_host_repeats_it(spark, request, large):
 def test_hosts_and_visible_lines(spark):
     urls = {"HTTP://u:p@Ex.Org.:80/a?b//c": "ex.org", "//cdn.example/x": "cdn.example", "no url": None, "": None}
     assert [spark.range(1).select(host_of(F.lit(url))).first()[0] for url in urls] == list(urls.values())
-    html = '<title>t</title><script>a="</p>"</script><UL><li><a href="/">Home</a><li>1 < 2<!-- x --></ul><p>a <b>b</b><br>c<style>'
+    html = '<title>t</title><script>a="</p>"</script>'
+    html += '<UL><li><a href="/">Home</a><li>1 < 2<!-- x --></ul><p>a <b>b</b><br>c<style>'
     assert spark.range(1).select(visible_lines(F.lit(html))).first()[0] == "Home\n1 < 2\na b\nc"
 
 
 def test_job_equals_counting_by_hand(spark, corpus):
     pages = read_table(spark, corpus, "pages").select("page_id", host_of("url"), visible_lines("html")).collect()
     totals = Counter(host for _, host, _ in pages)
-    counts = Counter((host, line) for _, host, text in pages for line in {part.strip() for part in (text or "").split("\n")})
+    counts = Counter((host, line) for _, host, text in pages for line in set(map(str.strip, (text or "").split("\n"))))
 
     def stays(host: str | None, line: str) -> bool:
         return not host or not line or counts[host, line] < 3 or counts[host, line] / totals[host] <= 0.12

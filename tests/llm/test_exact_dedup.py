@@ -14,7 +14,7 @@ from skerry.llm.statements import EXACT_COPIES
 from tests.llm.corpus import documents, run_statement, with_clashing_columns
 from tests.support import assert_rows, assert_same_rows, rows_of
 
-ODD_ROWS = [(1, "a b"), (1, "a b"), (1, "other"), (None, "a \n b"), (None, "alone"), (None, "alone"), (4, None), (3, "")]
+ODD_ROWS = [(1, "a b"), (1, "a b"), (1, "other"), (None, "a \n b"), *[(None, "alone")] * 2, (4, None), (3, "")]
 
 
 def test_job_equals_its_statement(spark, corpus):
@@ -27,7 +27,7 @@ def test_texts_of_the_same_blocks_stay_apart_even_if_all_hashes_collide(spark, m
     if one_bucket:
         monkeypatch.setattr(F, "hash", lambda content: F.lit(-7))
     texts = ["".join(letters) for length in range(8) for letters in itertools.product("ab", repeat=length)]
-    found = exact_duplicates(documents(spark, enumerate(texts * 2)), block_bytes=2).select("doc_id", "keep_id", "group_size")
+    found = exact_duplicates(documents(spark, enumerate(texts * 2)), block_bytes=2).drop("kept", "text_sha256")
     assert_rows(found, [(number, number % len(texts), 2) for number in range(2 * len(texts))])
 
 

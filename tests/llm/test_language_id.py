@@ -30,7 +30,8 @@ def test_cross_entropy_equals_the_textbook_recursion(spark, order):
     model = estimate(counts_of_training(spark, order), order, max_ngrams=10_000)["aa"]
     texts = [prose(77, 12), "Ta-ri  MO", "unseen żółw", "k"]
     entropies, lengths = cross_entropies([model], ["", *texts, "12"], order)
-    assert entropies[1:-1, 0] == pytest.approx([brute_force.kneser_ney_bits(TRAINING, text, order) for text in texts], 1e-5)
+    expected = [brute_force.kneser_ney_bits(TRAINING, text, order) for text in texts]
+    assert entropies[1:-1, 0] == pytest.approx(expected, 1e-5)
     assert lengths.tolist() == [0, *(len(brute_force.character_grams(text, order)) for text in texts), 0]
 
 
@@ -64,8 +65,8 @@ def test_unknown_languages_are_rejected(spark):
     rows = [(language, prose(seed, 5 + seed % 60, language)) for seed in range(300) for language in ("aa", "bb")]
     docs = documents(spark, [*rows, ("mute", "123"), ("aa", None), (None, "what")], "lang STRING, text STRING")
     identifier = LanguageIdentifier.fit(with_clashing_columns(docs))
-    texts = [prose(999, 30), prose(999, 30, "bb").upper(), "the quick brown fox jumps over it", "привет мир", None, "4 + 2"]
-    found = verdicts(spark, identifier, texts)
+    texts = [prose(999, 30), prose(999, 30, "bb").upper(), "the quick brown fox jumps over it", "привет мир"]
+    found = verdicts(spark, identifier, [*texts, None, "4 + 2"])
     assert list(identifier.models) == column(found, "language")[:2] == ["aa", "bb"]
     assert column(found, "rejected") == [False, False, True, True, True, True]
     assert found[-2:] == [{"language": "und", "confidence": 0, "cross_entropy": None, "rejected": True}] * 2

@@ -56,7 +56,8 @@ def test_odd_rows_and_weights(spark):
         (104, "negative", "j k"),
     ]
     docs = with_clashing_columns(documents(spark, rows, DOCS))
-    weights = documents(spark, [("big", 1.0), (None, 9.0), ("wordless", 5.0), ("negative", -1.0), ("absent", 2.0)], WEIGHTS)
+    given = {"big": 1.0, None: 9.0, "wordless": 5.0, "negative": -1.0, "absent": 2.0}
+    weights = documents(spark, given.items(), WEIGHTS)
     rates = rows_of(mix_rates(docs, weights, share=0.5))
     targets = {"big": 203 - 36, None: 36, "wordless": 0, "unlisted": 0, "negative": 0}
     assert {row["source"]: row["target"] for row in rates} == pytest.approx(targets)

@@ -39,7 +39,7 @@ def test_held_out_labels_have_no_influence(spark, odd_corpus, tmp_path):
 def test_filter_judges_whole_texts_and_keeps_all_columns(spark, odd_corpus):
     tables = (with_clashing_columns(read_table(spark, odd_corpus, name)) for name in ("documents", "labels"))
     classifier = CompressionClassifier.fit(*tables)
-    rows = [(1, prose(900, 80)), (1, prose(900, 80)), (None, prose(901, 80)), (3, prose(902, 400) + shouting(903, 20_000))]
+    rows = [*[(1, prose(900, 80))] * 2, (None, prose(901, 80)), (3, prose(902, 400) + shouting(903, 20_000))]
     kept = classifier.keep_good(with_clashing_columns(documents(spark, rows)))
     assert_rows(kept.select("doc_id", "score"), [(1, "my score"), (1, "my score"), (None, "my score")])
 
@@ -47,7 +47,8 @@ def test_filter_judges_whole_texts_and_keeps_all_columns(spark, odd_corpus):
 def test_sample_respects_both_bounds(spark, sample):
     docs, labels = read_table(spark, sample, "documents"), read_table(spark, sample, "labels")
     assert 40 <= sum(map(len, quality._sample(docs, labels, 50, 1 << 30, seed=0))) <= 50
-    assert 19_000 < sum(len(text) for texts in quality._sample(docs, labels, 1000, 20_000, seed=0) for text in texts) <= 20_000
+    bad, good = quality._sample(docs, labels, 1000, 20_000, seed=0)
+    assert 19_000 < sum(map(len, bad + good)) <= 20_000
 
 
 @pytest.mark.parametrize("labels", [[], [(1, None), (None, 1)], [(1, 1)], [(number, 1) for number in range(4)]])

@@ -22,7 +22,8 @@ def test_job_equals_its_statement(spark, corpus):
 
 
 def test_every_payload_and_url_comes_back(spark, corpus, output, nothing_fits_broadcast):
-    WarcArchive(spark, f"{output} é").write(with_clashing_columns(read_table(spark, corpus, "pages")), file_bytes=20_000)
+    pages = with_clashing_columns(read_table(spark, corpus, "pages"))
+    WarcArchive(spark, f"{output} é").write(pages, file_bytes=20_000)
     records = {row["page_id"]: row for row in rows_of(WarcArchive(spark, f"{output} é").read())}
     for page in input_rows(corpus, "pages"):
         record = records[page["page_id"]]
