@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,17 +32,17 @@ def neighbour_weights(neighbours: Column, weights: str | WeightRule) -> Column:
     ).otherwise(F.transform(distances, rule))
 
 
-def weighted_place(neighbours: Column, weights: str | WeightRule = "distance") -> Column:
-    """The mean of the neighbours' places under their `neighbour_weights`, as struct(x, y)."""
+def weighted_place(neighbours: Column, weights: str | WeightRule = "distance", axes: Sequence[str] = "xy") -> Column:
+    """The mean of the neighbours' places under their `neighbour_weights`, as a struct of the `axes`."""
 
     def terms(neighbour: Column, weight: Column) -> Column:
-        return F.array(weight * neighbour["x"], weight * neighbour["y"], weight)
+        return F.array(*[weight * neighbour[axis] for axis in axes], weight)
 
     def add(total: Column, term: Column) -> Column:
         return F.zip_with(total, term, lambda one, other: one + other)
 
     def finish(total: Column) -> Column:
-        return F.struct(*[F.try_divide(total[index], total[2]).alias(axis) for index, axis in enumerate("xy")])
+        return F.struct(*[F.try_divide(total[index], total[len(axes)]).alias(axis) for index, axis in enumerate(axes)])
 
     weighted = F.zip_with(neighbours, neighbour_weights(neighbours, weights), terms)
-    return F.aggregate(weighted, F.array_repeat(F.lit(0.0), 3), add, finish)
+    return F.aggregate(weighted, F.array_repeat(F.lit(0.0), len(axes) + 1), add, finish)

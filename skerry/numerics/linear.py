@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-LASSO_TOLERANCE = 1e-3
-MOST_LASSO_STEPS = 20_000
+LASSO_TOLERANCE, MAX_LASSO_STEPS = 1e-3, 20_000
 SVR_EPSILON = 0.1
-SVR_PASSES = 12
+# Support vector fits end when so many passes together have lowered no objective by this share.
+SVR_PATIENCE, SVR_TOLERANCE, MAX_SVR_PASSES = 3, 1e-3, 200
 
 
 def product_sums(inputs: np.ndarray, targets: np.ndarray | None = None) -> np.ndarray:
@@ -66,6 +67,15 @@ class Affine:
         return inputs @ self.weights + self.intercept
 
 
+class Fit(NamedTuple):
+    """A fitted map, its objective per output, the steps taken, and whether they met the tolerance."""
+
+    model: Affine
+    objectives: np.ndarray
+    steps: int
+    converged: bool
+
+
 def principal_axes(moments: Moments, count: int = 2) -> Affine:
     """The projection on the leading components, each signed so its largest entry is positive."""
     axes = np.zeros((len(moments.live), count))
@@ -93,32 +103,33 @@ def _lasso_bounds(moments: Moments, weights: np.ndarray, alpha: float) -> tuple[
     return error / 2 + alpha * np.abs(weights).sum(axis=0), floor
 
 
-def lasso(moments: Moments, alpha: float = 1.0) -> Affine:
+def lasso(moments: Moments, alpha: float = 1.0, max_steps: int = MAX_LASSO_STEPS) -> Fit:
     """Minimise half the mean squared error plus `alpha` times the sum of absolute weights.
 
     Runs ADMM on standardised inputs, each held to its sparse copy in proportion to its penalty,
-    until the objective is provably within `LASSO_TOLERANCE` of the minimum.
+    until the objective is provably within `LASSO_TOLERANCE` of the minimum, or for `max_steps`.
     """
-    if alpha <= 0:
-        raise ValueError(f"alpha must be positive, not {alpha}")
+    if alpha <= 0 or max_steps <= 0:
+        raise ValueError(f"alpha and max_steps must be positive, not {alpha} and {max_steps}")
     if not len(moments.live) or not moments.target_variance.any():
-        return moments.affine(np.zeros_like(moments.cross), moments.target_mean)
+        constant = moments.affine(np.zeros_like(moments.cross), moments.target_mean)
+        return Fit(constant, moments.target_variance / 2, 0, True)
     scale, cut = np.sqrt(moments.covariance.diagonal())[:, None], np.sqrt(moments.target_variance.mean()) / 20
     stiffness = (alpha / scale / cut).ravel()
     inverse = _inverse(moments.covariance / scale / scale.T + np.diag(stiffness))
     ridge, pull = inverse @ (moments.cross / scale), inverse * stiffness
     sparse, debt = np.zeros_like(ridge), np.zeros_like(ridge)
-    for step in range(1, MOST_LASSO_STEPS + 1):
+    for step in range(1, max_steps + 1):
         dense = ridge + np.column_stack([pull @ column for column in (sparse - debt).T])
         relaxed = 1.7 * dense - 0.7 * sparse + debt
         debt = relaxed.clip(-cut, cut)
         sparse = relaxed - debt
-        if step % 10 == 0:
+        if step % 10 == 0 or step == max_steps:
             objective, _ = _lasso_bounds(moments, sparse / scale, alpha)
             _, floor = _lasso_bounds(moments, dense / scale, alpha)
-            if (objective <= floor * (1 + LASSO_TOLERANCE)).all():
+            if converged := bool((objective <= floor * (1 + LASSO_TOLERANCE)).all()):
                 break
-    return moments.affine(sparse / scale, moments.target_mean)
+    return Fit(moments.affine(sparse / scale, moments.target_mean), objective, step, converged)
 
 
 def svr_sums(inputs: np.ndarray, targets: np.ndarray, model: Affine, smoothing: np.ndarray) -> np.ndarray:
@@ -131,9 +142,12 @@ def svr_sums(inputs: np.ndarray, targets: np.ndarray, model: Affine, smoothing:
 
 
 def linear_svr(
-    moments: Moments, strengths: Sequence[float], sums_for: Callable[[Affine, np.ndarray], np.ndarray]
-) -> tuple[Affine, np.ndarray]:
-    """Fit a support vector regression per strength C and target; returns them and their objectives.
+    moments: Moments,
+    strengths: Sequence[float],
+    sums_for: Callable[[Affine, np.ndarray], np.ndarray],
+    max_passes: int = MAX_SVR_PASSES,
+) -> Fit:
+    """Fit a support vector regression per strength C and target, until they settle or for `max_passes`.
 
     The objective is half the squared weights plus C times the epsilon-insensitive loss. Each
     pass smooths that loss a little less and takes the step that its curvature bound allows, so
@@ -146,7 +160,8 @@ def linear_svr(
     smoothing = np.tile(np.sqrt(moments.target_variance), len(strengths)) + SVR_EPSILON
     weights = np.zeros((len(moments.live), len(strength)))
     best, best_weights, best_centre = np.full(len(strength), np.inf), weights, centre
-    for _ in range(SVR_PASSES):
+    history, converged = [], False
+    while not converged and len(history) < max_passes:
         sums = sums_for(moments.affine(weights, centre), smoothing)
         objective = (weights**2).sum(axis=0) / 2 + strength * sums[0]
         improved = objective < best
@@ -159,4 +174,6 @@ def linear_svr(
         weights = weights + basis @ (basis.T @ (strength * centred - weights) / curvature)
         centre = centre + smoothing * sums[1] / moments.count
         smoothing = 0.75 * smoothing
-    return moments.affine(best_weights, best_centre), best
+        converged = len(history) >= SVR_PATIENCE and bool((best >= history[-SVR_PATIENCE] * (1 - SVR_TOLERANCE)).all())
+        history.append(best)
+    return Fit(moments.affine(best_weights, best_centre), best, len(history), converged)

@@ -63,10 +63,6 @@ class Lookup:
         self.keys = list(keys)
         self.total_bytes, self.row_bytes = _measured_bytes(self.facts)
 
-    @property
-    def is_empty(self) -> bool:
-        return self.total_bytes == 0
-
     def attach(self, rows: DataFrame, how: str = "inner", *, reread: bool = False) -> DataFrame:
         """Add each row's facts; `how` is 'inner' or 'left'.
 

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from skerry.functions.places import neighbour_weights
 from skerry.numerics import arrays, linear
-from skerry.numerics.linear import Affine
+from skerry.numerics.linear import MAX_SVR_PASSES, Affine, Fit
 from skerry.numerics.tree import NO_DEPTH_LIMIT, depth_of
 from skerry.operators.landmarks import Landmarks
 from skerry.operators.sums import sum_of_batches
-from skerry.operators.trees import PlaceTrees
+from skerry.operators.trees import BINS, PlaceTrees
 from skerry.operators.vectors import mapped, moments_of, places_of
 
 # The settings that are compared within each family: k, the depth limit, and the exponent of C.
@@ -31,8 +31,8 @@ STUDY_GRID = {
 }
 
 
-def fit_svr(placed: DataFrame, exponents: Sequence[int]) -> tuple[Affine, np.ndarray]:
-    """Support vector maps of strengths C = 10**exponent, from the same passes, and their objectives."""
+def fit_svr(placed: DataFrame, exponents: Sequence[int], max_passes: int = MAX_SVR_PASSES) -> Fit:
+    """Support vector maps of strengths C = 10**exponent, all from the same passes."""
 
     def sums_for(model: Affine, smoothing: np.ndarray) -> np.ndarray:
         def summand(batch: pa.RecordBatch) -> np.ndarray:
@@ -40,7 +40,8 @@ def fit_svr(placed: DataFrame, exponents: Sequence[int]) -> tuple[Affine, np.nda
 
         return sum_of_batches(placed.select("vector", "x", "y"), summand)
 
-    return linear.linear_svr(moments_of(placed, with_places=True), [10.0**power for power in exponents], sums_for)
+    strengths = [10.0**power for power in exponents]
+    return linear.linear_svr(moments_of(placed, with_places=True), strengths, sums_for, max_passes)
 
 
 def linear_predictions(rows: DataFrame, model: Affine, settings: Sequence[int]) -> DataFrame:
@@ -71,16 +72,18 @@ def neighbour_predictions(found: DataFrame, counts: Sequence[int], weights: str
     )
 
 
-def fit_and_predict(family: str, settings: Sequence[int], train: DataFrame, rows: DataFrame) -> DataFrame:
+def fit_and_predict(
+    family: str, settings: Sequence[int], train: DataFrame, rows: DataFrame, bins: int = BINS
+) -> DataFrame:
     """Fit 'LASSO', 'KNN', 'Tree' or 'SVR' models on some placed vectors and apply them to `rows`."""
     if family == "LASSO":
-        return linear_predictions(rows, linear.lasso(moments_of(train, with_places=True)), settings)
+        return linear_predictions(rows, linear.lasso(moments_of(train, with_places=True)).model, settings)
     if family == "KNN":
         return neighbour_predictions(Landmarks(train).nearest(rows, max(settings)), settings)
     if family == "Tree":
-        return PlaceTrees.fit(train, max(map(depth_of, settings))).predict_at_depths(rows, settings)
+        return PlaceTrees.fit(train, max(map(depth_of, settings)), bins=bins).predict_at_depths(rows, settings)
     if family == "SVR":
-        return linear_predictions(rows, fit_svr(train, settings)[0], settings)
+        return linear_predictions(rows, fit_svr(train, settings).model, settings)
     raise ValueError(f"family must be 'LASSO', 'KNN', 'Tree' or 'SVR', not {family!r}")
 
 

@@ -7,18 +7,19 @@ independently of each other.
 
 from __future__ import annotations
 
+import json
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.functions.places import WeightRule, weighted_place
+from skerry.functions.places import WEIGHT_RULES, WeightRule, weighted_place
 from skerry.numerics.tree import DEEPEST
 from skerry.numerics.tsne import Check, TsneSettings
 from skerry.operators.embedding import embed
 from skerry.operators.landmarks import Landmarks
-from skerry.operators.trees import PIXEL_BINS, PlaceTrees
+from skerry.operators.trees import BINS, PlaceTrees
 from skerry.operators.vectors import compact
 from skerry.runtime import materialize
 from skerry.sources.outputs import Outputs
@@ -26,61 +27,73 @@ from skerry.sources.outputs import Outputs
 ESTIMATORS = ("knn", "tree")
 
 
+@dataclass(frozen=True)
+class ReusableMap:
+    """How to fit a map: 'tree' is the faster estimator to apply, 'knn' the more faithful one.
+
+    `k` and `weights` belong to 'knn'; `max_depth`, `min_leaf` and `bins` to 'tree'.
+    """
+
+    settings: TsneSettings = TsneSettings()
+    estimator: str = "tree"
+    k: int = 5
+    weights: str = "distance"
+    max_depth: int = DEEPEST
+    min_leaf: int = 2
+    bins: int = BINS
+
+    def __post_init__(self):
+        if self.estimator not in ESTIMATORS:
+            raise ValueError(f"estimator must be one of {ESTIMATORS}, not {self.estimator!r}")
+        if self.weights not in WEIGHT_RULES:
+            raise ValueError(f"weights must be one of {list(WEIGHT_RULES)}, not {self.weights!r}")
+
+    def fit(self, vectors: DataFrame) -> FittedMap:
+        """Embed the vectors as landmarks; their own places are in the result's `landmarks`."""
+        vectors = vectors.select("id", "vector")
+        vectors = materialize(compact(vectors) if self.estimator == "knn" else vectors)
+        places, checks = embed(vectors, self.settings)
+        landmarks = materialize(vectors.join(places, "id"))
+        if self.estimator == "knn" or landmarks.isEmpty():
+            return FittedMap(self, landmarks, None, checks)
+        trees = PlaceTrees.fit(landmarks, self.max_depth, self.min_leaf, self.bins, self.settings.axes)
+        return FittedMap(self, landmarks, trees, checks)
+
+
 @dataclass
 class FittedMap:
-    """The `landmarks` (id, vector, x, y) and, for the 'tree' estimator, the trees fitted to them."""
+    """A `recipe`, its `landmarks` (id, vector and a column per axis) and any trees fitted to them."""
 
+    recipe: ReusableMap
     landmarks: DataFrame
     trees: PlaceTrees | None = None
     checks: list[Check] = field(default_factory=list)
 
-    def transform(self, vectors: DataFrame, k: int = 5, weights: str | WeightRule = "distance") -> DataFrame:
-        """The rows with a place `x`, `y` in place of their `vector`.
+    def transform(self, vectors: DataFrame, weights: WeightRule | None = None) -> DataFrame:
+        """The rows with a column per axis in place of their `vector`.
 
-        `k` and `weights` apply if the map places rows by their nearest landmarks.
+        `weights` replaces the recipe's rule for weighing the nearest landmarks by the caller's own.
         """
+        axes = self.recipe.settings.axes
         if self.trees:
-            return self.trees.predict(vectors).withColumnsRenamed({"predicted_x": "x", "predicted_y": "y"})
-        found = Landmarks(compact(self.landmarks)).nearest(vectors, k)
-        placed = found.withColumn("place", weighted_place(F.col("neighbours"), weights))
+            return self.trees.predict(vectors).withColumnsRenamed({f"predicted_{axis}": axis for axis in axes})
+        found = Landmarks(compact(self.landmarks)).nearest(vectors, self.recipe.k)
+        placed = found.withColumn("place", weighted_place(F.col("neighbours"), weights or self.recipe.weights, axes))
         return placed.select(*found.drop("neighbours").columns, "place.*")
 
     def save(self, outputs: Outputs) -> None:
-        """Store the map. The table `map` names its parts and is written last."""
+        """Store the map. The table `map` holds the whole recipe, names the other parts and is written last."""
         trees = ""
         if self.trees:
             trees = f"trees/{uuid.uuid4().hex}"
             self.trees.save(outputs.spark, f"{outputs.folder}/{trees}")
-        landmarks = outputs.table("landmarks").write(self.landmarks)
-        outputs.report("map", landmarks=f"landmarks/{landmarks.rsplit('/', 1)[1]}", trees=trees)
+        landmarks = outputs.table("landmarks").write(self.landmarks).rsplit("/", 1)[1]
+        outputs.report("map", landmarks=f"landmarks/{landmarks}", trees=trees, recipe=json.dumps(asdict(self.recipe)))
 
     @classmethod
     def load(cls, outputs: Outputs) -> FittedMap:
         parts = outputs.table("map").read().first()
-        trees = PlaceTrees.load(f"{outputs.folder}/{parts.trees}") if parts.trees else None
-        return cls(outputs.spark.read.parquet(f"{outputs.folder}/{parts.landmarks}"), trees)
-
-
-@dataclass(frozen=True)
-class ReusableMap:
-    """How to fit a map: 'tree' is the faster estimator to apply, 'knn' the more faithful one."""
-
-    settings: TsneSettings = TsneSettings()
-    estimator: str = "tree"
-    max_depth: int = DEEPEST
-    min_leaf: int = 2
-    bins: int = PIXEL_BINS
-
-    def __post_init__(self):
-        if self.estimator not in ESTIMATORS:
-            raise ValueError(f"estimator must be one of {ESTIMATORS}, not {self.estimator!r}")
-
-    def fit(self, vectors: DataFrame) -> FittedMap:
-        """Embed the vectors as landmarks; their own places are in the result's `landmarks`."""
-        vectors = vectors.select("id", "vector")
-        vectors = materialize(compact(vectors) if self.estimator == "knn" else vectors)
-        places, checks = embed(vectors, self.settings)
-        landmarks = materialize(vectors.join(places, "id"))
-        if self.estimator == "knn" or landmarks.isEmpty():
-            return FittedMap(landmarks, None, checks)
-        return FittedMap(landmarks, PlaceTrees.fit(landmarks, self.max_depth, self.min_leaf, self.bins), checks)
+        options = json.loads(parts.recipe)
+        recipe = ReusableMap(TsneSettings(**options.pop("settings")), **options)
+        trees = PlaceTrees.load(f"{outputs.folder}/{parts.trees}", recipe.settings.axes) if parts.trees else None
+        return cls(recipe, outputs.spark.read.parquet(f"{outputs.folder}/{parts.landmarks}"), trees)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,12 +13,15 @@ from skerry.functions.chance import random_bucket, random_key
 from skerry.operators.ordering import with_shuffled_position
 
 BITS_PER_PASS = 12
+TEST_SHARE = 0.2
 IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
 
 
-def fifth(count: int) -> int:
-    """The size of the test set for `count` rows: a fifth, rounded up."""
-    return -(-count // 5)
+def held_out_count(count: int, share: float = TEST_SHARE) -> int:
+    """The size of the test set for `count` rows: that share, taken as the decimal it is written as, rounded up."""
+    if not 0 <= share <= 1:
+        raise ValueError(f"the test share must be from 0 to 1, not {share}")
+    return math.ceil(count * Fraction(str(share)))
 
 
 def among_smallest(rows: DataFrame, key: Column, count: int) -> Column:
@@ -43,13 +48,13 @@ def among_smallest(rows: DataFrame, key: Column, count: int) -> Column:
             return F.lit(True)
 
 
-def with_split(rows: DataFrame, id_column: str, seed: int, small_test: int = 0) -> DataFrame:
-    """Add `split`: 'test' for exactly a fifth of the rows, rounded up, and 'train' for the rest.
+def with_split(rows: DataFrame, id_column: str, seed: int, small_test: int = 0, share: float = TEST_SHARE) -> DataFrame:
+    """Add `split`: 'test' for exactly a `share` of the rows, rounded up, and 'train' for the rest.
 
     With `small_test`, a column of that name marks that many of the test rows.
     """
     key = random_key(seed, "split", id_column)
-    test_size = fifth(rows.count())
+    test_size = held_out_count(rows.count(), share)
     is_test = among_smallest(rows, key, test_size)
     marked = rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
     if small_test:

@@ -1,62 +1,45 @@
-"""The CPU time that the map models take, measured inside tasks."""
+"""How long the map models take to fit and to apply on the cluster."""
 
 from __future__ import annotations
 
-import itertools
-import math
 import time
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skerry.functions.chance import random_bucket
-from skerry.numerics import arrays
-from skerry.numerics.fits import predict_places, varying
-from skerry.operators.joins import by_tile
-from skerry.operators.sampling import fifth
-from skerry.operators.vectors import compact, places_of
-from skerry.runtime import core_count, materialize
+from skerry.operators.map_models import fit_and_predict
+from skerry.operators.sampling import bootstrap, held_out_count
+from skerry.runtime import Scratch, small_table
 
-ROWS_PER_SHARD = 2_500
+TIMING_SCHEMA = "family STRING, percent INT, trial INT, rows BIGINT, seconds DOUBLE"
 
 
 def timed_fits(
     placed: DataFrame, models: Mapping[str, int], percents: Sequence[int], trials: int, seed: int
 ) -> DataFrame:
-    """Per `family`, `percent` and `trial`: the `rows` drawn and the CPU `seconds` to fit and predict.
+    """Per `family`, `percent` and `trial`: the `rows` drawn, and the `seconds` to fit and predict.
 
-    The table is cut into shards that fit a task. Each shard draws its share of a sample, with
-    replacement, and fits its own model; a trial's rows and seconds are the sums over shards.
-    While shards are few, several crews share a shard's trials so that no core is idle.
+    A sample is drawn from the stored `placed` vectors with replacement, and stored before the
+    clock starts. Each model is then fitted to four fifths of it and applied to the rest, alone on
+    the cluster. A sample too small to train on has no time.
     """
-    spark, placed = placed.sparkSession, materialize(compact(placed))
-    shards = max(1, math.ceil(placed.count() / ROWS_PER_SHARD))
-    crews = min(trials, math.ceil(4 * core_count(spark) / shards))
-
-    def run(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("id")
-        inputs, places, timings = varying(arrays.elements(shard["vector"])), places_of(shard), []
-        shard_number, crew = divmod(key[0].as_py(), crews)
-        for number, percent in itertools.product(range(crew, trials, crews), percents):
-            random = np.random.default_rng((seed, shard_number, number, percent))
-            drawn = random.integers(len(inputs), size=len(inputs) * percent // 100)
-            test, train = np.split(drawn, [fifth(len(drawn))])
-            for family, setting in models.items():
-                started = time.process_time()
-                if len(train):
-                    predict_places(family, [setting], inputs[train], places[train], inputs[test])
-                timings.append((family, percent, number, len(drawn), time.process_time() - started))
-        return pa.table(list(map(list, zip(*timings))), ["family", "percent", "trial", "rows", "seconds"])
-
-    tiles = placed.withColumn("crew", F.explode(F.sequence(F.lit(0), F.lit(crews - 1)))).withColumn(
-        "tile", random_bucket(shards, seed, "shard", "id") * crews + F.col("crew")
-    )
-    return (
-        by_tile(tiles, shards * crews)
-        .applyInArrow(run, "family STRING, percent BIGINT, trial BIGINT, rows BIGINT, seconds DOUBLE")
-        .groupBy("family", F.col("percent").cast("int").alias("percent"), "trial")
-        .agg(F.sum("rows").alias("rows"), F.sum("seconds").alias("seconds"))
-    )
+    spark, count, timings = placed.sparkSession, placed.count(), []
+
+    def seconds(family: str, train: DataFrame, test: DataFrame) -> float:
+        started = time.perf_counter()
+        fit_and_predict(family, [models[family]], train, test).write.format("noop").mode("append").save()
+        return time.perf_counter() - started
+
+    for trial in range(trials if count else 0):
+        with Scratch(spark) as scratch:
+            draws = scratch.table(bootstrap(placed.select("id"), "id", percents, seed * trials + trial))
+            for percent in percents:
+                rows = count * percent // 100
+                sample = draws.where(F.col("percent") == percent).join(placed, "id")
+                sample = scratch.table(sample.select(F.col("draw_no").alias("id"), "vector", "x", "y"))
+                is_test = F.col("id") < held_out_count(rows)
+                for family in models:
+                    taken = seconds(family, sample.where(~is_test), sample.where(is_test)) if rows > 1 else None
+                    timings.append((family, percent, trial, rows, taken))
+    return small_table(spark, timings, TIMING_SCHEMA)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -17,23 +17,24 @@ from pyspark.sql import functions as F
 
 from skerry.numerics import arrays
 from skerry.numerics.tree import DEEPEST, depth_of, grow_tree
+from skerry.operators.joins import attach
 from skerry.runtime import concurrently, fresh_folder, materialize, task_count
 
 ROWS_PER_PARTITION = 4_000
-MOST_PARTITIONS = 4_096
 HISTOGRAM_MEGABYTES = 1_024
-# Every node ships a histogram per feature. Pixels are mostly blank or fully inked, so four bins
-# predict held-out images as well as thirty-two.
-PIXEL_BINS = 4
+# A split is chosen among one threshold fewer than this per feature.
+BINS = 32
 
 
-def _training_rows(rows: DataFrame, keys: Sequence[str], features: Column, *labels: Column | str) -> DataFrame:
-    """The rows in a layout that follows from their keys alone.
+def _training_rows(
+    rows: DataFrame, count: int, keys: Sequence[str], features: Column, *labels: Column | str
+) -> DataFrame:
+    """The `count` rows in a layout that follows from their keys alone.
 
     Spark ML picks its candidate thresholds by sampling partitions, so this makes reruns agree.
     Every partition ships its own histograms at every level, so small tables get few.
     """
-    partitions = min(max(math.ceil(rows.count() / ROWS_PER_PARTITION), 1), MOST_PARTITIONS)
+    partitions = max(math.ceil(count / ROWS_PER_PARTITION), 1)
     ordered = rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
     return materialize(ordered.select(array_to_vector(features).alias("features"), *labels))
 
@@ -45,14 +46,14 @@ def classify(
     features: Column,
     label: str,
     max_depth: int = DEEPEST,
-    bins: int = PIXEL_BINS,
+    bins: int = BINS,
 ) -> DataFrame:
     """Fit a tree with at least two rows per leaf on `train` and apply it to `rows`.
 
     Labels are whole numbers from 0. Adds `prediction`, and the leaf's `class_counts` and
     `class_shares`; all are null if there is nothing to train on.
     """
-    (greatest,) = train.agg(F.max(label)).first()
+    greatest, count = train.agg(F.max(label), F.count("*")).first()
     if greatest is None:
         no_list = F.lit(None).cast("array<double>")
         return rows.withColumns(
@@ -66,7 +67,7 @@ def classify(
         minInstancesPerNode=2,
         maxMemoryInMB=HISTOGRAM_MEGABYTES,
         seed=1,
-    ).fit(_training_rows(train, keys, features, labelled))
+    ).fit(_training_rows(train, count, keys, features, labelled))
     return model.transform(rows.withColumn("features", array_to_vector(features))).select(
         *rows.columns,
         "prediction",
@@ -101,12 +102,19 @@ def classify_each_series(examples: DataFrame, series: str, order: str, features:
 class PlaceTrees:
     """One regression tree per coordinate, from a row's `vector` to its place."""
 
-    def __init__(self, models: Sequence[DecisionTreeRegressionModel]):
-        self.models = dict(zip("xy", models))
+    def __init__(self, models: Mapping[str, DecisionTreeRegressionModel]):
+        self.models = models
 
     @classmethod
-    def fit(cls, placed: DataFrame, max_depth: int = DEEPEST, min_leaf: int = 1, bins: int = PIXEL_BINS) -> PlaceTrees:
-        rows = _training_rows(placed, ["id"], F.col("vector"), "x", "y")
+    def fit(
+        cls,
+        placed: DataFrame,
+        max_depth: int = DEEPEST,
+        min_leaf: int = 1,
+        bins: int = BINS,
+        axes: Sequence[str] = "xy",
+    ) -> PlaceTrees:
+        rows = _training_rows(placed, placed.count(), ["id"], F.col("vector"), *axes)
         trees = [
             DecisionTreeRegressor(
                 labelCol=axis,
@@ -117,16 +125,16 @@ class PlaceTrees:
                 maxMemoryInMB=HISTOGRAM_MEGABYTES,
                 seed=1,
             )
-            for axis in "xy"
+            for axis in axes
         ]
-        return cls(concurrently(placed.sparkSession, [partial(tree.fit, rows) for tree in trees]))
+        return cls(dict(zip(axes, concurrently(placed.sparkSession, [partial(tree.fit, rows) for tree in trees]))))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         concurrently(spark, [partial(model.save, f"{folder}/{axis}") for axis, model in self.models.items()])
 
     @classmethod
-    def load(cls, folder: str) -> PlaceTrees:
-        return cls([DecisionTreeRegressionModel.load(f"{folder}/{axis}") for axis in "xy"])
+    def load(cls, folder: str, axes: Sequence[str]) -> PlaceTrees:
+        return cls({axis: DecisionTreeRegressionModel.load(f"{folder}/{axis}") for axis in axes})
 
     def predict(self, vectors: DataFrame) -> DataFrame:
         """The rows without `vector`, with `predicted_x` and `predicted_y`."""
@@ -151,7 +159,7 @@ class PlaceTrees:
                 pa.table({"leaf": np.arange(len(means), dtype=float), f"predicted_{axis}": arrays.row_lists(means)})
             )
             routed = model.transform(rows, {model.leafCol: "leaf", model.predictionCol: ""})
-            rows = routed.join(leaves, "leaf").drop("leaf")
+            rows = attach(routed, leaves, ["leaf"]).drop("leaf")
         each_depth = F.arrays_zip(F.lit(list(limits)).alias("setting"), "predicted_x", "predicted_y")
         return rows.select(*vectors.drop("vector").columns, F.inline(each_depth))
 

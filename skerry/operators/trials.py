@@ -2,7 +2,8 @@
 
 A split is a cut-off on a hash, so any row can tell by itself whether a trial holds it out. One
 neighbour search serves the nearest-neighbour models of all trials. The other models need a fit
-per trial: with few landmarks the trials are spread over the cluster, with many each fit is.
+per trial, which is a Spark job. Only LASSO, which is solved from sums either way, spreads its
+trials over the cluster instead while the landmarks fit a task; the scores are the same.
 """
 
 from __future__ import annotations
@@ -18,15 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skerry.functions.chance import random_key
-from skerry.numerics import arrays
-from skerry.numerics.fits import predict_places, varying
+from skerry.numerics import arrays, linear
 from skerry.numerics.tsne import TsneSettings
-from skerry.operators.embedding import embed_repeatedly
+from skerry.operators.embedding import embed
 from skerry.operators.joins import attach, by_tile
 from skerry.operators.map_models import fit_and_predict, mean_error, neighbour_predictions
 from skerry.operators.neighbours import neighbour_graph
 from skerry.operators.ordering import with_position
-from skerry.operators.sampling import fifth
+from skerry.operators.sampling import held_out_count
 from skerry.operators.vectors import compact, places_of
 from skerry.runtime import concurrently, core_count, materialize, small_table, spread, task_count
 
@@ -61,7 +61,7 @@ def _splits(landmarks: DataFrame, rows: int, trials: int, seed: int) -> Callable
     key = partial(random_key, seed, "trial")
     each_trial = spread(landmarks.select("id")).withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(trials - 1))))
     numbered = with_position(each_trial.select("trial", key("trial", "id").alias("key")), ["key"], ["trial"])
-    last_held_out = numbered.where(F.col("position") == fifth(rows) - 1).toArrow().sort_by("trial")
+    last_held_out = numbered.where(F.col("position") == held_out_count(rows) - 1).toArrow().sort_by("trial")
     cut_offs = F.lit(last_held_out["key"].to_numpy())
     return lambda trial, row_id: key(trial, row_id) <= F.get(cut_offs, trial)
 
@@ -87,22 +87,23 @@ def _neighbour_errors(trials: _Trials, counts: Sequence[int], listed: int) -> Da
         .groupBy(F.lit("KNN").alias("family"), "setting", "trial")
         .agg(mean_error().alias("error"), F.min("known").alias("known"))
     )
-    if errors.where(F.col("known") < min(max(counts), trials.rows - fifth(trials.rows))).isEmpty():
+    if errors.where(F.col("known") < min(max(counts), trials.rows - held_out_count(trials.rows))).isEmpty():
         return errors.drop("known")
     return _neighbour_errors(trials, counts, 2 * listed)
 
 
-def _errors_of_small_fits(trials: _Trials, grid: Grid) -> DataFrame:
-    """Errors of models that are each fitted in a task; several crews share the trials of a map."""
+def _lasso_errors_side_by_side(trials: _Trials) -> DataFrame:
+    """Errors of LASSO fits that each run in a task; several crews share the trials of a map."""
 
     def fit(rows: pa.Table) -> pa.Table:
         rows, models = rows.sort_by("id"), []
-        inputs, places = varying(arrays.elements(rows["vector"])), places_of(rows)
+        inputs, places = arrays.elements(rows["vector"]), places_of(rows)
+        inputs = inputs.compress((inputs != inputs[:1]).any(axis=0), axis=1)
+        all_sums = linear.product_sums(inputs, places)
         for trial, is_test in zip(rows["trials"][0].as_py(), arrays.elements(rows["held_out"]).T == 1):
-            for family, settings in grid.items():
-                predicted = predict_places(family, settings, inputs[~is_test], places[~is_test], inputs[is_test])
-                for setting, guesses in zip(settings, predicted):
-                    models.append((family, np.int32(setting), np.int32(trial), *places[is_test].T, *guesses.T))
+            training_sums = all_sums - linear.product_sums(inputs[is_test], places[is_test])
+            guesses = linear.lasso(linear.Moments.of(training_sums, targets=2)).model(inputs[is_test])
+            models.append(("LASSO", np.int32(0), np.int32(trial), *places[is_test].T, *guesses.T))
         return pa.table(list(map(list, zip(*models))), [*MODEL_KEY, *lists])
 
     lists, maps = ("x", "y", "predicted_x", "predicted_y"), math.ceil(trials.count / trials.per_map)
@@ -123,7 +124,7 @@ def _errors_of_small_fits(trials: _Trials, grid: Grid) -> DataFrame:
     )
 
 
-def _errors_of_large_fits(trials: _Trials, grid: Grid) -> DataFrame:
+def _errors_of_fits(trials: _Trials, grid: Grid) -> DataFrame:
     """Errors of models that are each fitted by the whole cluster."""
     spark = trials.places.sparkSession
 
@@ -149,6 +150,13 @@ def _baselines(trials: _Trials) -> DataFrame:
     return attach(held_out, centroids, ["trial"]).groupBy("trial").agg(mean_error().alias("baseline"))
 
 
+def _fresh_maps(landmarks: DataFrame, settings: TsneSettings, maps: int) -> DataFrame:
+    """The landmarks' places on several maps, each `map` from another start."""
+    starts = (dataclasses.replace(settings, seed=settings.seed * maps + number) for number in range(maps))
+    each_map = (embed(landmarks, start).places.withColumn("map", F.lit(number)) for number, start in enumerate(starts))
+    return reduce(DataFrame.unionByName, each_map)
+
+
 def trial_scores(
     landmarks: DataFrame, grid: Grid, count: int, seed: int, embedding: TsneSettings | None = None, per_map: int = 50
 ) -> DataFrame:
@@ -160,7 +168,7 @@ def trial_scores(
     if rows < 2:
         return small_table(spark, [], f"{MODEL_FIELDS}, score DOUBLE")
     if embedding:
-        places = embed_repeatedly(landmarks, embedding, math.ceil(count / per_map))
+        places = _fresh_maps(landmarks, embedding, math.ceil(count / per_map))
     else:
         places, per_map = landmarks.select(F.lit(0).alias("map"), "id", "x", "y"), count
     first = F.col("map") * per_map
@@ -170,8 +178,10 @@ def trial_scores(
     steps, fitted = [partial(_baselines, trials)], {family: grid[family] for family in grid if family != "KNN"}
     if "KNN" in grid:
         steps.append(partial(_neighbour_errors, trials, grid["KNN"], NEIGHBOURS_PER_NEEDED * max(grid["KNN"])))
+    if rows <= ROWS_PER_FIT and fitted.pop("LASSO", None):
+        steps.append(partial(_lasso_errors_side_by_side, trials))
     if fitted:
-        steps.append(partial(_errors_of_small_fits if rows <= ROWS_PER_FIT else _errors_of_large_fits, trials, fitted))
+        steps.append(partial(_errors_of_fits, trials, fitted))
     baselines, *errors = concurrently(spark, steps)
     scored = reduce(DataFrame.unionByName, errors).join(baselines, "trial")
     return scored.select(*MODEL_KEY, (1 - F.try_divide("error", "baseline")).alias("score"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skerry.operators.posteriors import density_curves, with_interval
 from skerry.operators.sampling import with_split
-from skerry.operators.trees import classify
+from skerry.operators.trees import BINS, classify
 from skerry.operators.vectors import image_defect, image_vectors
 from skerry.runtime import materialize
 from skerry.sources.outputs import Outputs
@@ -15,7 +15,13 @@ from skerry.sources.tables import read_table
 
 
 def digit_accuracy_confidence(
-    spark: SparkSession, source: str, output: str | None = None, *, seed: int = 1, small_test: int = 100
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    seed: int = 1,
+    small_test: int = 100,
+    bins: int = BINS,
 ) -> DataFrame:
     """Train a tree on the digits and give its accuracy's posterior on a full and a small test set.
 
@@ -26,7 +32,7 @@ def digit_accuracy_confidence(
     usable = materialize(image_vectors(images.where(F.col("label").isNotNull()), "label"))
     marked = with_split(usable, "id", seed, small_test)
     train, test = (marked.where(F.col("split") == name) for name in ("train", "test"))
-    predictions = classify(train, test, ["id"], F.col("vector"), "label").select(
+    predictions = classify(train, test, ["id"], F.col("vector"), "label", bins=bins).select(
         F.col("id").alias("image_id"),
         "label",
         F.col("prediction").cast("int").alias("predicted"),

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skerry.numerics.linear import lasso
+from skerry.numerics.linear import MAX_LASSO_STEPS, MAX_SVR_PASSES, lasso
 from skerry.operators.map_models import STUDY_GRID, distance_scores, fit_and_predict, fit_svr, linear_predictions
-from skerry.operators.sampling import IS_TEST, IS_TRAIN, with_split
+from skerry.operators.sampling import IS_TEST, IS_TRAIN, TEST_SHARE, with_split
+from skerry.operators.trees import BINS
 from skerry.operators.vectors import compact, image_vectors, moments_of, placed_vectors
 from skerry.runtime import materialize, small_table
 from skerry.sources.outputs import Outputs
@@ -17,18 +19,20 @@ from skerry.sources.tables import read_table
 WEIGHT_SCHEMA = "axis STRING, pixel INT, weight DOUBLE"
 
 
-def lasso_map(spark: SparkSession, source: str, output: str | None = None, *, alpha: float = 1.0) -> DataFrame:
+def lasso_map(
+    spark: SparkSession, source: str, output: str | None = None, *, alpha: float = 1.0, max_steps: int = MAX_LASSO_STEPS
+) -> DataFrame:
     """Learn a sparse linear map from pixels to places, the baseline for the other map models.
 
     One pass collects the covariances, from which the weights are solved. Returns them, with
     the intercept as pixel -1. Writes them to `weights`, every valid image's predicted place to
-    `places`, and the distance-R² on the training images to `score`.
+    `places`, and the distance-R² on the training images to `score`, with whether the fit converged.
     """
     outputs, images = Outputs(spark, output), read_table(spark, source, "digit_images")
     moments = moments_of(placed_vectors(images), with_places=True)
     if moments is None:
         return small_table(spark, [], WEIGHT_SCHEMA)
-    model = lasso(moments, alpha)
+    model, _, steps, converged = lasso(moments, alpha, max_steps)
     predictions = linear_predictions(image_vectors(images, "map_x", "map_y"), model, [0])
     terms = [
         (axis, pixel, weight)
@@ -42,10 +46,41 @@ def lasso_map(spark: SparkSession, source: str, output: str | None = None, *, al
         }
     )
     training = written["places"].dropna().withColumnsRenamed({"map_x": "x", "map_y": "y"})
-    outputs.report("score", **distance_scores(training, [], training).first().asDict())
+    score = distance_scores(training, [], training).first().asDict()
+    outputs.report("score", **score, steps=steps, converged=converged)
     return written["weights"]
 
 
+def lasso_holdout(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    test_share: float = 0.33,
+    seed: int = 1,
+    alpha: float = 1.0,
+    max_steps: int = MAX_LASSO_STEPS,
+) -> DataFrame:
+    """Test the linear map on unseen images: hold out a share, fit on the rest, and score both parts.
+
+    Writes `places`, each image's predicted place with the distance-R² of its split, and to `fit`
+    whether the solver converged. Without training images there are no places.
+    """
+    outputs, images = Outputs(spark, output), read_table(spark, source, "digit_images")
+    placed = with_split(materialize(compact(placed_vectors(images))), "id", seed, share=test_share)
+    moments, unknown = moments_of(placed.where(IS_TRAIN), with_places=True), F.lit(None).cast("double")
+    predictions, score = placed.withColumns({"predicted_x": unknown, "predicted_y": unknown}), unknown
+    if moments:
+        model, _, steps, converged = lasso(moments, alpha, max_steps)
+        outputs.report("fit", steps=steps, converged=converged)
+        predictions = materialize(linear_predictions(placed, model, [0]))
+        for in_split in map(F.expr, (IS_TRAIN, IS_TEST)):
+            part = predictions.where(in_split)
+            score = F.when(in_split, distance_scores(part, [], part).first()["distance_r2"]).otherwise(score)
+    places = predictions.select("id", "split", "predicted_x", "predicted_y", score)
+    return outputs.publish("places", places.toDF("image_id", "split", "x", "y", "distance_r2"))
+
+
 def _no_sweep(spark: SparkSession, setting: str) -> DataFrame:
     return small_table(spark, [], f"{setting} INT, image_id BIGINT, split STRING, x DOUBLE, y DOUBLE")
 
@@ -64,19 +99,22 @@ def tree_map_sweep(
     output: str | None = None,
     *,
     depths: Sequence[int] = STUDY_GRID["Tree"],
+    bins: int = BINS,
+    test_share: float = TEST_SHARE,
     seed: int = 1,
 ) -> DataFrame:
     """Predict places with regression trees of several depth limits, -1 meaning none.
 
-    All are fitted on the same four fifths of the placed images. Writes `predictions`, and each
+    All are fitted on the same part of the placed images. Writes `predictions`, and each
     depth's held-out distance-R² to `scores`.
     """
-    placed = with_split(materialize(placed_vectors(read_table(spark, source, "digit_images"))), "id", seed)
+    images = read_table(spark, source, "digit_images")
+    placed = with_split(materialize(placed_vectors(images)), "id", seed, share=test_share)
     train = placed.where(IS_TRAIN)
     if train.isEmpty():
         return _no_sweep(spark, "max_depth")
     outputs = Outputs(spark, output)
-    places, scores = _places_and_scores(outputs, fit_and_predict("Tree", depths, train, placed), "max_depth")
+    places, scores = _places_and_scores(outputs, fit_and_predict("Tree", depths, train, placed, bins), "max_depth")
     outputs.publish("scores", scores)
     return places
 
@@ -87,20 +125,24 @@ def svr_map_sweep(
     output: str | None = None,
     *,
     exponents: Sequence[int] = STUDY_GRID["SVR"],
+    max_passes: int = MAX_SVR_PASSES,
+    test_share: float = TEST_SHARE,
     seed: int = 1,
 ) -> DataFrame:
     """Predict places with linear support vector regressions of strengths C = 10**exponent.
 
-    All are fitted together on the same four fifths of the placed images. Writes `predictions`,
-    and each one's held-out distance-R² and its training objective per coordinate to `scores`.
+    All are fitted together on the same part of the placed images. Writes `predictions`, each
+    one's held-out distance-R² and its training objective per coordinate to `scores`, and to `fit`
+    whether the objectives settled within `max_passes`.
     """
     images = read_table(spark, source, "digit_images")
-    placed = with_split(materialize(compact(placed_vectors(images))), "id", seed)
+    placed = with_split(materialize(compact(placed_vectors(images))), "id", seed, share=test_share)
     train = placed.where(IS_TRAIN)
     if train.isEmpty():
         return _no_sweep(spark, "c_exp")
-    model, objectives = fit_svr(train, exponents)
+    model, objectives, passes, converged = fit_svr(train, exponents, max_passes)
     outputs = Outputs(spark, output)
+    outputs.report("fit", passes=passes, converged=converged)
     places, scores = _places_and_scores(outputs, linear_predictions(placed, model, exponents), "c_exp")
     training = small_table(
         spark, zip(exponents, objectives[::2], objectives[1::2]), "c_exp INT, objective_x DOUBLE, objective_y DOUBLE"

@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skerry.functions.places import weighted_place
 from skerry.numerics.tree import NO_DEPTH_LIMIT
 from skerry.operators.distributions import histograms
+from skerry.operators.landmarks import Landmarks
 from skerry.operators.map_models import STUDY_GRID
 from skerry.operators.timing import timed_fits
 from skerry.operators.trials import trial_scores
-from skerry.operators.vectors import landmark_vectors, placed_vectors
+from skerry.operators.vectors import image_vectors, landmark_vectors
 from skerry.plans.maps.embeddings import digit_settings
+from skerry.runtime import as_table
 from skerry.sources.outputs import Outputs
 from skerry.sources.tables import read_table
 
@@ -67,7 +70,8 @@ def map_model_study(
     """Score LASSO, nearest neighbours, trees and support vectors on random splits and fresh maps.
 
     t-SNE is random too, so the landmarks are embedded anew every 50 trials. Returns the long
-    table `scores`, one row per model and trial, and writes means and spreads to `summary`.
+    table `scores`, one row per model and trial, and writes means and spreads to `summary`. Every
+    trial's trees and support vectors are Spark jobs, so all 1,000 take hours on one machine.
     """
     outputs = Outputs(spark, output)
     landmarks = landmark_vectors(read_table(spark, source, "map_landmarks"))
@@ -85,11 +89,15 @@ def regressor_run_times(
     trials: int = 100,
     seed: int = 0,
 ) -> DataFrame:
-    """Profile the CPU time to fit and apply each kind of map on growing shares of the placed images.
+    """Profile the time to fit and apply each kind of map on growing shares of all valid images.
 
-    Times are taken inside the tasks, so they leave out scheduling and lazy evaluation.
+    The targets are the images' places on the landmark map. Every fit is a Spark job that runs
+    alone, so the 4,000 of the defaults take hours on one machine.
     """
-    placed = placed_vectors(read_table(spark, source, "digit_images"))
+    landmarks = Landmarks(landmark_vectors(read_table(spark, source, "map_landmarks")))
+    found = landmarks.nearest(image_vectors(read_table(spark, source, "digit_images"), "pixels"), TIMED_MODELS["KNN"])
+    placed = found.withColumn("place", weighted_place(F.col("neighbours")))
+    placed = as_table(placed.select("id", F.col("pixels").alias("vector"), "place.*"))
     return (
         timed_fits(placed, TIMED_MODELS, percents, trials, seed)
         .groupBy(F.col("family").alias("model_type"), "percent")

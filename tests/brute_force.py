@@ -29,6 +29,12 @@ def squared_distances(points: np.ndarray) -> np.ndarray:
     return squared
 
 
+def manhattan_distances(points: np.ndarray) -> np.ndarray:
+    distances = np.array([np.abs(points - point).sum(axis=1) for point in points])
+    np.fill_diagonal(distances, np.inf)
+    return distances
+
+
 def bisect(is_below, low: float, high: float) -> float:
     for _ in range(60):
         middle = (low + high) / 2
@@ -59,9 +65,22 @@ def kl_divergence(pixels: np.ndarray, places: np.ndarray) -> float:
     return (p[p > 0] * np.log(p[p > 0] / (kernel[p > 0] / kernel.sum()))).sum()
 
 
-def trustworthiness(pixels: np.ndarray, places: np.ndarray, k: int = 10) -> float:
+def tsne(pixels: np.ndarray, start: np.ndarray, exaggeration: float = 4, learning_rate: float = 400) -> np.ndarray:
+    """A thousand iterations of textbook t-SNE on all pairs."""
+    p, places, velocity, gains = affinities(pixels)[0], start, np.zeros_like(start), np.ones_like(start)
+    for iteration in range(1_000):
+        kernel, early = 1 / (1 + squared_distances(places)), iteration < 250
+        forces = (p * (exaggeration if early else 1) - kernel / kernel.sum()) * kernel
+        gradient = 4 * (forces.sum(axis=1, keepdims=True) * places - forces @ places)
+        gains = np.where(gradient * velocity < 0, gains + 0.2, gains * 0.8).clip(0.01)
+        velocity = (0.5 if early else 0.8) * velocity - learning_rate * gains * gradient
+        places = places + velocity
+    return places
+
+
+def trustworthiness(pixels: np.ndarray, places: np.ndarray, k: int = 10, distances=squared_distances) -> float:
     """1 if every point's k nearest on the map are also its k nearest by pixels."""
-    n, ranks = len(pixels), squared_distances(pixels).argsort(axis=1).argsort(axis=1) + 1
+    n, ranks = len(pixels), distances(pixels).argsort(axis=1).argsort(axis=1) + 1
     intruders = np.take_along_axis(ranks, squared_distances(places).argsort(axis=1)[:, :k], 1)
     return 1 - 2 * (intruders - k).clip(0).sum() / (n * k * (2 * n - 3 * k - 1))
 

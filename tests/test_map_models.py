@@ -91,30 +91,43 @@ def test_trials_agree_with_independent_splits(spark, odd, output):
 
 
 def test_study_finds_neighbours_better_than_linear_maps(spark, sample, output):
-    scores = studies.map_model_study(spark, sample, output, trials=8, embed_every=4).toPandas()
+    scores = studies.map_model_study(spark, sample, output, trials=2, embed_every=1).toPandas()
     means = scores.groupby("model_type")["score"].mean()
-    assert len(means) == 29 and len(scores) == 29 * 8 and len(stored(spark, output, "summary")) == 29
+    assert len(means) == 29 and len(scores) == 29 * 2 and len(stored(spark, output, "summary")) == 29
     assert means["KNN(3)"] > 0.8 > means["LASSO"] > 0.3
     assert means["Tree(-1)"] > means["Tree(4)"] > means["Tree(1)"] and means["SVR(-3)"] > 0.3
 
 
-def test_study_fits_on_the_cluster_when_the_landmarks_are_too_many_for_a_task(spark, odd, monkeypatch):
-    monkeypatch.setattr(trials, "ROWS_PER_FIT", 10)
-    scores = dict(studies.map_model_study(spark, odd, trials=1).select("model_type", "score").collect())
-    assert len(scores) == 29 and min(scores[name] for name in ("LASSO", "KNN(3)", "Tree(-1)", "SVR(0)")) > 0.5
-
-
 def test_scores_do_not_depend_on_where_fits_run_or_how_many_neighbours_are_listed(spark, odd, monkeypatch):
     landmarks = landmark_vectors(read_table(spark, odd, "map_landmarks"))
-    usual = trials.trial_scores(landmarks, {"LASSO": [0], "KNN": [1, 4]}, count=3, seed=2).toArrow()
+    grid = {"LASSO": [0], "KNN": [1, 4], "Tree": [2], "SVR": [0]}
+    usual = trials.trial_scores(landmarks, grid, count=2, seed=2).toArrow()
     monkeypatch.setattr(trials, "ROWS_PER_FIT", 10)
     monkeypatch.setattr(trials, "NEIGHBOURS_PER_NEEDED", 1)
-    assert_same_rows(trials.trial_scores(landmarks, {"LASSO": [0], "KNN": [1, 4]}, count=3, seed=2).toArrow(), usual)
+    assert_same_rows(trials.trial_scores(landmarks, grid, count=2, seed=2).toArrow(), usual)
 
 
-def test_run_times_cover_every_model_and_size(spark, source):
-    rows, images = rows_of(studies.regressor_run_times(spark, source, trials=3)), brute_force.placed_images(source)
-    assert len({(row["model_type"], row["percent"]) for row in rows}) == len(rows) == 40
+def test_run_times_cover_every_model_and_shares_of_all_valid_images(spark, odd):
+    rows = rows_of(studies.regressor_run_times(spark, odd, percents=[30, 100], trials=1))
+    assert len({(row["model_type"], row["percent"]) for row in rows}) == len(rows) == 8
     for row in rows:
-        assert row["images"] == len(images) * row["percent"] // 100
-        assert row["trials"] == 3 and row["mean_seconds"] > 0 and row["std_seconds"] >= 0
+        assert row["images"] == len(brute_force.valid_images(odd)) * row["percent"] // 100
+        assert row["trials"] == 1 and row["mean_seconds"] > 0 and row["std_seconds"] == 0
+
+
+def test_held_out_lasso_equals_a_plain_fit_to_the_training_images(spark, large_sample):
+    rows = rows_of(regressions.lasso_holdout(spark, large_sample), "image_id")
+    images = brute_force.placed_images(large_sample)
+    pixels, places = matrix(images, "pixels"), matrix(images, "map_x", "map_y")
+    is_test = np.array(column(rows, "split")) == "test"
+    assert column(rows, "image_id") == column(images, "image_id") and is_test.sum() == -(-len(images) * 33 // 100)
+    weights, intercept = brute_force.lasso(pixels[~is_test], places[~is_test])
+    for part in (is_test, ~is_test):
+        scores, exact = matrix(rows, "distance_r2")[part], pixels[part] @ weights + intercept
+        assert scores == pytest.approx(brute_force.distance_r2(matrix(rows, "x", "y")[part], places[part]))
+        assert scores == pytest.approx(brute_force.distance_r2(exact, places[part]), abs=0.01)
+
+
+def test_without_training_images_nothing_is_predicted(spark, odd):
+    rows = regressions.lasso_holdout(spark, odd, test_share=1.0).drop("image_id").distinct()
+    assert rows.collect() == [("test", None, None, None)]

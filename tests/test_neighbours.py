@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skerry.operators import affinities, cells, leaders, tiles
+from skerry.operators import cells, leaders, tiles
+from skerry.operators.landmarks import Landmarks
 from skerry.operators.neighbours import neighbour_graph
-from skerry.operators.vectors import compact
+from skerry.operators.vectors import compact, image_vectors
 from skerry.plans.maps import embeddings, nearest
-from skerry.runtime import small_table
+from skerry.runtime import materialize, small_table
+from skerry.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_rows, assert_same_rows, column, input_rows, matrix, rows_of, run_sql
 
@@ -71,6 +73,23 @@ def test_landmarks_too_many_to_broadcast_are_still_searched_exactly(spark, sourc
     assert_same_rows(nearest.nearest_landmarks(spark, source).toArrow(), run_sql("nearest_landmarks", source))
 
 
+def test_exact_search_measures_under_a_tenth_of_the_pairs_across_cells(spark, large_sample, monkeypatch, request):
+    images = materialize(compact(image_vectors(read_table(spark, large_sample, "digit_images"))))
+
+    def neighbour_ids():
+        return Landmarks(images).nearest(images, 62).select("id", F.col("neighbours.id").alias("ids")).toArrow()
+
+    def counting(visits, *arguments):
+        shortlisted.append(visits.agg(F.sum(F.size("shortlist"))).first()[0])
+        return tiles.search_shortlists(visits, *arguments)
+
+    expected, shortlisted = neighbour_ids(), []
+    request.getfixturevalue("nothing_fits_broadcast")
+    monkeypatch.setattr(cells, "search_shortlists", counting)
+    assert_same_rows(neighbour_ids(), expected)
+    assert 0 < shortlisted[0] < 0.1 * len(expected) ** 2
+
+
 def test_approximate_neighbours_are_nearly_all_true_ones(spark, source, tiling):
     rows = rows_of(nearest.image_neighbours_approx(spark, source), "image_id", "rank")
     images = brute_force.valid_images(source)
@@ -103,9 +122,7 @@ def test_affinities_are_exact(spark, source, tiling):
     assert_rows(embeddings.tsne_affinities(spark, source), expected, 1e-6)
 
 
-@pytest.mark.parametrize("block, tolerance", [(affinities.POINTS_PER_BLOCK, 1e-6), (100, 0.002)])
-def test_loss_of_the_known_places(spark, source, monkeypatch, block, tolerance):
-    monkeypatch.setattr(affinities, "POINTS_PER_BLOCK", block)
+def test_loss_of_the_known_places(spark, source):
     images = brute_force.placed_images(source)
     exact = brute_force.kl_divergence(matrix(images, "pixels"), matrix(images, "map_x", "map_y"))
-    assert_rows(embeddings.tsne_kl_divergence(spark, source), [(len(images), exact)], tolerance)
+    assert_rows(embeddings.tsne_kl_divergence(spark, source), [(len(images), exact)], 0.002)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from unittest import mock
 
 import numpy as np
@@ -11,26 +12,17 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays as matrices
 
 from skerry.numerics import arrays, distances, linear
-from skerry.numerics.edit_distance import WordList
 from skerry.numerics.tree import grow_tree
 from skerry.numerics.tsne import Check, TsneSettings
 from tests import brute_force
 
 repeatably = settings(deadline=None, derandomize=True, database=None)
-words = st.text("abé\U0001d504á", max_size=7)
 
 
 def rows_from(values: list, kind=np.int32):
     return matrices(kind, st.tuples(st.integers(2, 12), st.just(3)), elements=st.sampled_from(values))
 
 
-@repeatably
-@given(words, st.sets(words, min_size=1))
-def test_closest_word_is_the_first_at_the_least_distance(word, vocabulary):
-    expected = min((brute_force.edit_distance(word, token), token) for token in vocabulary)
-    assert WordList(vocabulary).closest(word) == expected
-
-
 @repeatably
 @given(rows_from([0, 1, -2, 2_300, 70_001]), rows_from([0, 1, -2, 2_300]), st.sampled_from([1, 2]))
 def test_closest_candidates_are_exact_with_ties_to_the_first(queries, candidates, power):
@@ -65,7 +57,7 @@ def test_a_tree_takes_the_best_first_split_and_ends_in_equal_rows(rows):
 def test_lasso_with_far_fewer_rows_than_inputs(count):
     random = np.random.default_rng(count)
     inputs, targets = random.integers(256, size=(count, 400)).astype(float), random.normal(0, 20, (count, 2))
-    model = linear.lasso(linear.Moments.of(linear.product_sums(inputs, targets), targets=2))
+    model = linear.lasso(linear.Moments.of(linear.product_sums(inputs, targets), targets=2)).model
     reached, least = (
         ((inputs @ weights + intercept - targets) ** 2).mean(axis=0) / 2 + np.abs(weights).sum(axis=0)
         for weights, intercept in ((model.weights, model.intercept), brute_force.lasso(inputs, targets))
@@ -73,9 +65,25 @@ def test_lasso_with_far_fewer_rows_than_inputs(count):
     assert (reached <= 1.01 * least).all()
 
 
-@pytest.mark.parametrize("fall, gradient_norm, iterations", [(1e-3, 1.0, 990), (0, 1.0, 600), (1e-3, 0.0, 300)])
-def test_descent_stops_when_used_up_stalled_or_flat(fall, gradient_norm, iterations):
-    checks = []
-    for first, _ in TsneSettings(max_iterations=990).passes(checks):
-        checks.append(Check(first, 5 - fall * first, gradient_norm))
-    assert checks[-1].iteration == iterations
+def test_solvers_say_whether_they_met_their_tolerance():
+    random = np.random.default_rng(0)
+    inputs = random.integers(256, size=(300, 40)).astype(float)
+    targets = inputs @ random.normal(0, 0.05, (40, 2)) + random.normal(0, 3, (300, 2))
+    moments = linear.Moments.of(linear.product_sums(inputs, targets), 2)
+    sums_for = partial(linear.svr_sums, inputs, targets)
+    assert linear.lasso(moments).converged and linear.lasso(moments, max_steps=1)[2:] == (1, False)
+    settled, stopped = (linear.linear_svr(moments, [1e-3, 1.0], sums_for, passes) for passes in (200, 4))
+    assert settled.converged and stopped[2:] == (4, False) and (settled.objectives < stopped.objectives).all()
+    with mock.patch.object(linear, "SVR_TOLERANCE", -1):
+        prolonged = linear.linear_svr(moments, [1e-3, 1.0], sums_for, 80)
+    assert settled.objectives == pytest.approx(prolonged.objectives, rel=0.003)
+
+
+@pytest.mark.parametrize(
+    "fall, gradient_norm, min_progress, iterations",
+    [(1e-3, 1.0, 0, 1_000), (0, 1.0, 0, 600), (1e-3, 1.0, 0.1, 600), (1e-3, 0.0, 0, 300)],
+)
+def test_descent_stops_when_used_up_stalled_or_flat(fall, gradient_norm, min_progress, iterations):
+    checks = [Check(iteration, 5 - fall * iteration, gradient_norm) for iteration in range(0, 2_000, 50)]
+    is_finished = TsneSettings(min_progress=min_progress).is_finished
+    assert next(check for done, check in enumerate(checks, 1) if is_finished(checks[:done])).iteration == iterations
