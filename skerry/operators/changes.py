@@ -99,15 +99,6 @@ def long_series_features(minutes: DataFrame) -> DataFrame:
     return _with_changes(labelled, previous).select("symbol", "ts", *FEATURES, "bar_return", "target")
 
 
-def closing_values(minutes: DataFrame, period: Column, periods: Sequence[str]) -> DataFrame:
-    """For each of the `periods` and each symbol seen by its end: a bar of its last known values."""
-    own = minutes.groupBy("symbol", period.alias("since")).agg(
-        F.max("ts").alias("ts"), *[last_known(name, "ts") for name in CHANGING]
-    )
-    along = Window.partitionBy("symbol").orderBy("since")
-    filled = own.withColumns({name: F.last(name, ignorenulls=True).over(along) for name in CHANGING})
-    until = F.col("until")
-    holds_in = F.filter(F.lit(list(periods)), lambda name: (name >= F.col("since")) & (until.isNull() | (name < until)))
-    return filled.withColumn("until", F.lead("since").over(along)).select(
-        "symbol", "ts", *CHANGING, F.explode(holds_in).alias("period")
-    )
+def closing_values(minutes: DataFrame, stamp: Column) -> DataFrame:
+    """Per symbol and value of `stamp`, which becomes its `ts`: a bar of the last values known among those rows."""
+    return minutes.groupBy("symbol", stamp.alias("ts")).agg(*[last_known(name, "ts") for name in CHANGING])

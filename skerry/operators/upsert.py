@@ -1,90 +1,109 @@
-"""A stored table with one current row per key, into which deliveries are merged."""
+"""Stored tables with one current row per key, at a cost that follows the delivery and not the table."""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from skerry.operators.versions import latest
-from skerry.sources.outputs import Table, period_folders
+from skerry.sources.outputs import Table, list_paths
 
-# Per grain: its hours, and how much of a time like 2024-03-10T07 names one of its periods.
-GRAIN_HOURS = {"year": 8_784, "month": 744, "day": 24, "hour": 1}
-NAME_LENGTHS = {"year": 4, "month": 7, "day": 10, "hour": 13}
+# Years, months, days and hours: how much of a time like 2024-03-10T07 names one, and its hours.
+PERIOD_HOURS = {4: 8_784, 7: 744, 10: 24, 13: 1}
 ROWS_PER_PERIOD = 5_000_000
-FEW_PERIODS = 4
+
+
+class Extent(NamedTuple):
+    """So many `rows`, with times from `first` to `last`."""
+
+    rows: int
+    first: datetime.datetime
+    last: datetime.datetime
+
+    def period_length(self) -> int | None:
+        """The name length of the longest periods that stay under `ROWS_PER_PERIOD`; None if all rows do."""
+        if self.rows <= ROWS_PER_PERIOD:
+            return None
+        per_hour = self.rows / ((self.last - self.first).total_seconds() / 3_600 + 1)
+        fitting = (length for length, hours in PERIOD_HOURS.items() if per_hour * hours <= ROWS_PER_PERIOD)
+        return next(fitting, max(PERIOD_HOURS))
 
 
 @dataclass
-class PeriodTable:
-    """A table partitioned by calendar period, so that a change rewrites only its own periods.
+class MergedTable:
+    """A table whose commits hold only what changed; reading picks the greatest `version` of each key.
 
-    `time` gives a row's date or wall time and must follow from its `keys`. The `grain` is the
-    length of a period. A table keeps the one that it was first written with, by default the
-    longest in which rows as dense as the first delivery's stay under `ROWS_PER_PERIOD`.
+    Without a `version`, the later merge wins. `time` gives a row's date or wall time and must
+    follow from its `keys`. A large commit is partitioned by it, into periods that suit its own
+    density, so that a read of some hours skips the rest.
     """
 
     table: Table
-    schema: StructType | str
+    schema: str
     keys: Sequence[str]
-    time: Column
-    grain: str | None = None
-
-    def __post_init__(self):
-        if self.grain not in (None, *GRAIN_HOURS):
-            raise ValueError(f"grain must be one of {list(GRAIN_HOURS)}, not {self.grain!r}")
-        self._folders = self.table.periods()
-        lengths = set(map(len, self._folders))
-        self.grain = next((grain for grain, length in NAME_LENGTHS.items() if length in lengths), self.grain)
-
-    def _grain_for(self, rows: DataFrame) -> str | None:
+    version: Sequence[str] = ()
+    time: Column | None = None
+
+    def versions(
+        self, first: datetime.datetime = datetime.datetime.min, last: datetime.datetime = datetime.datetime.max
+    ) -> DataFrame:
+        """All stored versions of at least the hours from `first` to `last`. Filter by key, then take the `current`."""
+        paths = []
+        for commit in self.table.live():
+            periods = list_paths(self.table.spark, f"{commit.path}/period=*")
+            folders = {folder.rsplit("=", 1)[1]: folder for folder in periods}
+            wanted = (name for name in folders if first.isoformat()[: len(name)] <= name <= last.isoformat())
+            paths += map(folders.get, wanted) if folders else [commit.path]
+        return self.table.read_paths(paths, self._stored_schema)
+
+    def current(self, versions: DataFrame) -> DataFrame:
+        """The winning one of each key's `versions`."""
+        return self._reduced(versions).drop("revision")
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.current(self.versions())
+
+    def extent_of(self, rows: DataFrame) -> Extent:
         moment = self.time.cast("timestamp_ntz")
-        count, hours = rows.agg(F.count("*"), F.timestamp_diff("HOUR", F.min(moment), F.max(moment)) + 1).first()
-        if count == 0:
-            return None
-        return next((grain for grain, span in GRAIN_HOURS.items() if count * span <= ROWS_PER_PERIOD * hours), "hour")
-
-    def period(self) -> Column:
-        """The name of a row's period. Names sort in time order."""
-        name = F.left(self.time.cast("timestamp_ntz").cast("string"), F.lit(NAME_LENGTHS[self.grain]))
-        return F.replace(name, F.lit(" "), F.lit("T"))
+        return Extent(*rows.agg(F.count("*"), F.min(moment), F.max(moment)).first())
 
-    def periods(self) -> list[str]:
-        """The periods that are stored, in time order."""
-        return sorted(self._folders)
+    def merge(self, rows: DataFrame, label: str, extent: Extent | None = None) -> None:
+        """Merge rows in, once per label. With a `version`, deliveries may come in any order, or twice.
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of some periods or of all."""
-        folders = [folder for period, folder in self._folders.items() if periods is None or period in periods]
-        return self.table.read_paths(folders, self.schema)
-
-    def replace(self, rows: DataFrame, periods: Collection[str], label: str) -> None:
-        """Replace some periods, all at once, by rows that fall into each of them; once per label.
-
-        Rows may name their `period` themselves.
-        """
-        if not periods or self.table.has(label):
-            return
-        if "period" not in rows.columns:
-            rows = rows.withColumn("period", self.period())
-        if len(periods) > FEW_PERIODS:
-            # Otherwise every task would write a small file into every period.
-            rows = rows.hint("rebalance", "period")
-        self._folders |= period_folders(self.table.spark, self.table.write(rows, label, partition_by=["period"]))
-
-    def merge(self, rows: DataFrame, version: Sequence[str], label: str) -> set[str]:
-        """Merge rows in so that the greatest `version` of each key stays; returns their periods.
-
-        Merging is commutative and repeatable: deliveries may come in any order, or twice.
+        A rough `extent` of the rows saves measuring them.
         """
-        self.grain = self.grain or self._grain_for(rows)
-        if self.grain is None:
-            return set()
-        touched = {period for (period,) in rows.select(self.period()).distinct().collect()}
-        stored = self.read(touched)
-        self.replace(latest(stored.unionByName(rows.select(stored.columns)), self.keys, version), touched, label)
-        return touched
+        if not self.table.has(label):
+            numbered = rows.withColumn("revision", F.lit(self.table.next_number).cast("long"))
+            self._write(numbered.select(self.table.read_paths([], self._stored_schema).columns), label, extent)
+            self.table.compact(self._stored_schema, self._write)
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, revision BIGINT"
+
+    def _reduced(self, versions: DataFrame) -> DataFrame:
+        return latest(versions, self.keys, self.version or ["revision"])
+
+    def _write(self, versions: DataFrame, label: str, extent: Extent | None = None) -> None:
+        length = None if self.time is None else (extent or self.extent_of(versions)).period_length()
+        rows = self._reduced(versions)
+        if length is None:
+            self.table.write(rows, label)
+        else:
+            name = F.translate(F.left(self.time.cast("timestamp_ntz").cast("string"), F.lit(length)), " ", "T")
+            # Without the hint every task would write a small file into every period.
+            self.table.write(rows.withColumn("period", name).hint("rebalance", "period"), label, ["period"])
+
+
+def unseen(rows: DataFrame, table: Table, key: str) -> DataFrame:
+    """The rows whose BIGINT `key` an appended table lacks. Only the files of their range of keys are read."""
+    if not table.live():
+        return rows
+    first, last = rows.agg(F.min(key), F.max(key)).first()
+    return rows.join(table.read_all(f"{key} BIGINT").where(F.col(key).between(first, last)), key, "left_anti")

@@ -20,11 +20,11 @@ from skerry.operators.bars import (
     last_known,
     with_actions,
 )
-from skerry.operators.upsert import PeriodTable
+from skerry.operators.upsert import MergedTable
 from skerry.runtime import task_count
 from skerry.sources.deliveries import cut_by_arrival
 from skerry.sources.outputs import Outputs, log
-from skerry.sources.tables import read_table
+from skerry.sources.tables import SCHEMAS, read_table
 
 
 def _in_each_size(rows: DataFrame, starts: dict[str, Column], name: str) -> DataFrame:
@@ -105,28 +105,26 @@ def bars_back_adjusted(spark: SparkSession, source: str) -> DataFrame:
     return adjusted_daily_bars(read_table(spark, source, "daily_bars"), "back")
 
 
-def daily_bars_upsert(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    *,
-    deliveries: int = 3,
-    grain: str | None = None,
-) -> DataFrame:
+def stored_daily_bars(outputs: Outputs) -> MergedTable:
+    """The table that `daily_bars_upsert` keeps."""
+    table = outputs.table("daily_bars")
+    return MergedTable(table, SCHEMAS["daily_bars"], DAILY_KEY, DAILY_VERSION, F.col("trade_date"))
+
+
+def daily_bars_upsert(spark: SparkSession, source: str, output: str | None = None, *, deliveries: int = 3) -> DataFrame:
     """Merge daily bars, delivery by delivery, into the stored table `daily_bars`.
 
     The last fetched version of a bar wins. A delivery and the record that it is done are one
     commit, so a restart goes on with the first unfinished one. A later run with other input
-    merges that into the same table, rewriting only the periods of `grain` that it touches.
+    merges that into the same table, and writes only that input's rows.
     """
     bars = read_table(spark, source, "daily_bars")
-    table = Outputs(spark, output).table("daily_bars")
-    stored = PeriodTable(table, bars.schema, DAILY_KEY, F.col("trade_date"), grain)
+    stored = stored_daily_bars(Outputs(spark, output))
     cut = cut_by_arrival(bars, "bar_id", "fetched_at", deliveries)
     for number, delivery in enumerate(cut.parts):
         label = f"{cut.name}.{number}"
-        if table.has(label):
+        if stored.table.has(label):
             log.info("delivery %s is already merged", label)
         else:
-            stored.merge(delivery, DAILY_VERSION, label)
+            stored.merge(delivery, label)
     return stored.read().select(*DAILY_KEY, *[name for name in bars.columns if name not in DAILY_KEY])

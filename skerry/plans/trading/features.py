@@ -37,14 +37,33 @@ def _line_features(responses: DataFrame) -> DataFrame:
 
 
 def _export_unfinished(outputs: Outputs, chosen: DataFrame, symbols_per_commit: int) -> None:
-    """Write the files of the responses that `finished_symbols` lacks, a share at a time."""
+    """Write the files of the responses that `finished_symbols` lacks, a share at a time.
+
+    Each share replaces that list whole, so it always names one file per symbol.
+    """
     finished = outputs.table("finished_symbols")
-    pending = chosen.join(finished.read_all(FINISHED_SCHEMA), ["symbol", "response_id"], "left_anti")
+    listed = finished.read_paths([commit.path for commit in finished.commits()[-1:]], FINISHED_SCHEMA)
+    pending = chosen.join(listed, ["symbol", "response_id"], "left_anti")
     shares = math.ceil(pending.count() / symbols_per_commit)
     for number in range(shares):
         share = pending.where(random_bucket(shares, 0, "export", "symbol") == number)
         folder = write_symbol_files(outputs.table("features"), _line_features(share), "line_no")
-        finished.write(share.select("symbol", "response_id", F.lit(folder).alias("folder")))
+        added = share.select("symbol", "response_id", F.lit(folder).alias("folder"))
+        listed = outputs.publish("finished_symbols", listed.join(added, "symbol", "left_anti").unionByName(added))
+    if shares:
+        outputs.publish("retired_files", finished.read_all(FINISHED_SCHEMA).subtract(listed))
+
+
+def current_feature_rows(outputs: Outputs) -> DataFrame:
+    """What `trade_features_from_csv` has written: the rows of each symbol's current file."""
+    listed = outputs.table("finished_symbols").read()
+
+    def current_in(folder: str) -> DataFrame:
+        rows = read_feature_files(outputs.spark, folder, SYMBOL_FILE_SCHEMA)
+        return rows.join(listed.where(F.col("folder") == folder), "symbol", "left_semi")
+
+    folders = [folder for (folder,) in listed.select("folder").distinct().collect()]
+    return reduce(DataFrame.unionByName, map(current_in, folders))
 
 
 def trade_features_from_csv(
@@ -58,8 +77,9 @@ def trade_features_from_csv(
     """Turn each symbol's newest CSV download into a file of five changes and a next-day label.
 
     Takes all symbols unless some are named. Files go to `features`; `finished_symbols` says
-    where each lies and which download it is from, so a restart redoes none. Also writes
-    `skipped_lines` and `symbols_without_download`.
+    where each symbol's one current file lies and which download it is from, so a restart redoes
+    none. `retired_files` lists those that newer downloads have replaced, ready to be expired.
+    Also writes `skipped_lines` and `symbols_without_download`.
     """
     outputs = Outputs(spark, output)
     responses = responses_of(read_table(spark, source, "api_responses"), "csv")

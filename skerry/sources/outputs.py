@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from skerry.runtime import concurrently, fresh_folder, hadoop_path
 
+COMPACT_EVERY = 8
+
 log = logging.getLogger("skerry")
 
 
@@ -29,28 +31,29 @@ def list_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 class Commit(NamedTuple):
-    """One finished write; the label names the delivery or batch that it came from."""
+    """One finished write; the label names the delivery or batch that it came from.
+
+    A compaction stands for all commits from number `first` on, and its `tier` is one above theirs.
+    """
 
     number: int
     label: str
     path: str
+    tier: int
+    first: int
 
     @classmethod
     def at(cls, path: str) -> Commit:
         number, _attempt, label = path.rsplit("/", 1)[1].split("-", 2)
-        return cls(int(number), label, path)
-
-
-def period_folders(spark: SparkSession, commit: str) -> dict[str, str]:
-    """The folders of a commit that is partitioned by `period`, by their period."""
-    return {folder.rsplit("=", 1)[1]: folder for folder in list_paths(spark, f"{commit}/period=*")}
+        tier, first = label.split(".")[1:] if label.startswith("compacted.") else (0, number)
+        return cls(int(number), label, path, int(tier), int(first))
 
 
 class Table:
     """A folder of commits with one writer at a time.
 
-    It is read in one of three ways: the newest commit (`read`), all of them (`read_all`), or
-    the newest copy of each `period` partition (`read_periods`).
+    It is read as its newest commit (`read`), or as all of them together (`read_all`). What a writer
+    needs to know is listed once, so a long-running stream does not slow down.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -62,9 +65,26 @@ class Table:
         markers = list_paths(self.spark, f"{self.path}/*/_SUCCESS")
         return [Commit.at(marker.removesuffix("/_SUCCESS")) for marker in markers]
 
+    @cached_property
+    def _known(self) -> list[Commit]:
+        return self.commits()
+
+    @cached_property
+    def next_number(self) -> int:
+        """A number above that of every attempt so far, finished or not."""
+        return 1 + max((Commit.at(path).number for path in list_paths(self.spark, f"{self.path}/*-*-*")), default=0)
+
+    def live(self) -> list[Commit]:
+        """The commits that no compaction stands for, oldest first. The data files of all others may be expired."""
+        live: list[Commit] = []
+        for commit in reversed(self._known):
+            if not live or commit.number < live[-1].first:
+                live.append(commit)
+        return live[::-1]
+
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
+        return any(commit.label == label for commit in self._known)
 
     def write(
         self,
@@ -74,17 +94,27 @@ class Table:
         file_format: str = "parquet",
     ) -> str:
         """Add a commit and return its path."""
-        attempts = map(Commit.at, list_paths(self.spark, f"{self.path}/*-*-*"))
-        number = max((attempt.number for attempt in attempts), default=0) + 1
-        path = f"{self.path}/{number:09d}-{uuid.uuid4().hex[:8]}-{label}"
+        path = f"{self.path}/{self.next_number:09d}-{uuid.uuid4().hex[:8]}-{label}"
+        known, self.next_number = self._known, self.next_number + 1
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "header": "true"}
         rows.write.save(path, file_format, partitionBy=list(partition_by) or None, **options)
+        known.append(Commit.at(path))
         return path
 
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Add a commit, unless an earlier attempt with this label already got through."""
         if not self.has(label):
             self.write(rows, label)
+            self.compact(rows.schema)
+
+    def compact(self, schema: StructType | str, write: Callable[[DataFrame, str], object] | None = None) -> None:
+        """While the last `COMPACT_EVERY` commits are of one tier, `write` them again as one.
+
+        A row is rewritten once per tier, and readers open a few commits per tier.
+        """
+        while len(last := self.live()[-COMPACT_EVERY:]) == COMPACT_EVERY and last[0].tier == last[-1].tier:
+            rows = self.read_paths([commit.path for commit in last], schema)
+            (write or self.write)(rows, f"compacted.{last[0].tier + 1}.{last[0].first}")
 
     def newest(self) -> str:
         """The path of the newest commit."""
@@ -99,18 +129,7 @@ class Table:
 
     def read_all(self, schema: StructType | str | None = None) -> DataFrame:
         """All commits together, for Parquet tables that are appended to."""
-        return self.read_paths([commit.path for commit in self.commits()], schema)
-
-    def periods(self) -> dict[str, str]:
-        """For each value of the partition column `period`, its folder in the newest commit that has it."""
-        newest = {}
-        for commit in self.commits():
-            newest |= period_folders(self.spark, commit.path)
-        return newest
-
-    def read_periods(self, schema: StructType | str | None = None) -> DataFrame:
-        """The current rows of all periods, for tables that are merged into."""
-        return self.read_paths(self.periods().values(), schema)
+        return self.read_paths([commit.path for commit in self.live()], schema)
 
     def read_paths(self, paths: Iterable[str], schema: StructType | str | None) -> DataFrame:
         """The Parquet files in some folders. With a `schema`, no folders give an empty table."""

@@ -23,21 +23,14 @@ class Feed:
     rows: DataFrame
     outputs: Outputs
 
-    def catch_up(
-        self,
-        handle: Callable[[DataFrame, str], None],
-        rows: DataFrame | None = None,
-        mode: str = "append",
-    ) -> None:
+    def catch_up(self, handle: Callable[[DataFrame, str], None]) -> None:
         """Pass all batches that have arrived to `handle`, each with a label for its commits.
 
-        `rows` is a stream derived from this feed's. After a stop, the batch under way comes
-        again under the same label, and tables take each label once.
+        After a stop, the batch under way comes again under the same label, and tables take each
+        label once.
         """
         query = (
-            (self.rows if rows is None else rows)
-            .writeStream.outputMode(mode)
-            .foreachBatch(lambda batch, number: handle(batch, f"{self.name}.{number}"))
+            self.rows.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{self.name}.{number}"))
             .option("checkpointLocation", f"{self.outputs.folder}/progress/{self.name}")
             .trigger(availableNow=True)
             .start()

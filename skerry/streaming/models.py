@@ -1,4 +1,8 @@
-"""Applying and judging models as their input arrives."""
+"""Applying and judging models as their input arrives.
+
+What has been seen is kept in the output tables and not in the stream's state. A row therefore
+counts once even if it comes again through another feed, or through the same one cut differently.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.functions.places import weighted_place
+from skerry.operators.joins import Lookup
 from skerry.operators.landmarks import Landmarks
 from skerry.operators.posteriors import is_correct, known_labels, with_moments
+from skerry.operators.upsert import MergedTable, unseen
 from skerry.operators.vectors import image_vectors, invalid_images, landmark_vectors
 from skerry.runtime import concurrently
-from skerry.sources.outputs import Outputs
-from skerry.sources.tables import read_table
+from skerry.sources.outputs import Commit, Outputs
+from skerry.sources.tables import SCHEMAS, read_table
 from skerry.streaming.feeds import open_feed
 
 POSTERIOR_SCHEMA = (
@@ -20,30 +26,49 @@ POSTERIOR_SCHEMA = (
 PLACE_SCHEMA = "image_id BIGINT, x DOUBLE, y DOUBLE, nearest_distance DOUBLE"
 
 
+def stored_posteriors(outputs: Outputs) -> MergedTable:
+    """The table that `stream_accuracy_posterior` keeps."""
+    return MergedTable(outputs.table("posteriors"), POSTERIOR_SCHEMA, ["model_name"])
+
+
+def _updated_posteriors(posteriors: MergedTable, predictions: DataFrame, labels: Lookup) -> DataFrame:
+    """The new posteriors of just those models that have new labelled `predictions`."""
+    answers = predictions.groupBy("model_name", "image_id", "predicted").agg(
+        F.count("*").alias("n"), F.max("scored_at").alias("last_scored_at")
+    )
+    gained = labels.attach(answers).withColumn("correct", F.when(is_correct(), F.col("n")).otherwise(0))
+    earlier = posteriors.current(posteriors.versions().join(predictions, "model_name", "left_semi"))
+    totals = gained.unionByName(earlier, allowMissingColumns=True).groupBy("model_name")
+    sums = [F.sum(name).alias(name) for name in ("n", "correct")]
+    return with_moments(totals.agg(*sums, F.max("last_scored_at").alias("last_scored_at")))
+
+
 def stream_accuracy_posterior(
     spark: SparkSession, source: str, output: str | None = None, *, landing: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Keep each model's posterior accuracy in `posteriors` current as its predictions stream in.
 
-    A repeat counts once however late it comes, so the stream's state remembers every
-    prediction id; a cluster session from `build_session` keeps it in RocksDB.
+    A repeat counts once however late it comes, because `predictions` keeps each one. A batch
+    rewrites only the models that it holds.
     """
-    outputs = Outputs(spark, output)
-    feed = open_feed(outputs, source, "model_predictions", "scored_at", batches, landing)
-    counts = (
-        feed.rows.dropDuplicates(["prediction_id"])
-        .join(known_labels(read_table(spark, source, "digit_images")), "image_id")
-        .groupBy("model_name")
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(is_correct()).alias("correct"),
-            F.max("scored_at").alias("last_scored_at"),
-        )
-    )
-    posteriors = outputs.table("posteriors")
-    # Every batch is written, even a repeated one: Spark saves its state only if the batch is run.
-    feed.catch_up(posteriors.write, with_moments(counts), mode="complete")
-    return posteriors.read_paths([commit.path for commit in posteriors.commits()[-1:]], POSTERIOR_SCHEMA)
+    outputs, schema = Outputs(spark, output), SCHEMAS["model_predictions"]
+    log, posteriors = outputs.table("predictions"), stored_posteriors(outputs)
+    labels = Lookup(known_labels(read_table(spark, source, "digit_images")), ["image_id"])
+
+    def count_in(commit: Commit) -> None:
+        predictions = log.read_paths([commit.path], schema)
+        posteriors.merge(_updated_posteriors(posteriors, predictions, labels), f"predictions.{commit.number}")
+
+    def handle(batch: DataFrame, label: str) -> None:
+        count_in(Commit.at(log.write(unseen(batch, log, "prediction_id").distinct(), label)))
+        log.compact(schema)
+
+    # An earlier run may have stopped between logging its last batch and counting it.
+    for commit in log.live()[-1:]:
+        if commit.tier == 0:
+            count_in(commit)
+    open_feed(outputs, source, "model_predictions", "scored_at", batches, landing).catch_up(handle)
+    return posteriors.read()
 
 
 def stream_map_transform(
@@ -57,30 +82,24 @@ def stream_map_transform(
 ) -> DataFrame:
     """Place arriving images on the given landmark map, appending them to `places`.
 
-    Each image is expected to arrive once, so a later replay into the same output should hold only
-    new ones. Invalid images go to `quarantine`.
+    An image that has its place already is passed over. Invalid images go to `quarantine`, once each.
     """
     outputs = Outputs(spark, output)
     landmarks = Landmarks(landmark_vectors(read_table(spark, source, "map_landmarks")))
     places, quarantine = outputs.table("places"), outputs.table("quarantine")
 
-    def handle(batch: DataFrame, label: str) -> None:
-        placed = (
-            landmarks.nearest(image_vectors(batch), k)
-            .withColumn("place", weighted_place(F.col("neighbours")))
-            .select(
-                F.col("id").alias("image_id"),
-                "place.*",
-                F.get("neighbours", 0)["distance"].alias("nearest_distance"),
-            )
-        )
-        concurrently(
-            spark,
-            [
-                lambda: places.append_once(placed, label),
-                lambda: quarantine.append_once(invalid_images(batch), label),
-            ],
+    def place(batch: DataFrame, label: str) -> None:
+        found = landmarks.nearest(image_vectors(unseen(batch, places, "image_id")), k)
+        placed = found.withColumn("place", weighted_place(F.col("neighbours"))).select(
+            F.col("id").alias("image_id"), "place.*", F.get("neighbours", 0)["distance"].alias("nearest_distance")
         )
+        places.append_once(placed.dropDuplicates(["image_id"]), label)
+
+    def set_aside(batch: DataFrame, label: str) -> None:
+        quarantine.append_once(unseen(invalid_images(batch), quarantine, "image_id").distinct(), label)
+
+    def handle(batch: DataFrame, label: str) -> None:
+        concurrently(spark, [lambda: place(batch, label), lambda: set_aside(batch, label)])
 
     open_feed(outputs, source, "digit_images", "image_id", batches, landing).catch_up(handle)
     return places.read_all(PLACE_SCHEMA)

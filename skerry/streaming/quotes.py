@@ -1,20 +1,22 @@
 """Keeping bars, features and quotes current from streams of repeats, revisions and late rows.
 
 A watermark would make the result depend on where batches are cut. Instead a row is late by its
-own times, and the current version of every bar is kept in a `PeriodTable`, from which only the
-periods that a batch touches are worked out anew. Their `grain` ('hour', 'day', 'month' or 'year')
-follows the density of the feed unless it is given.
+own times, and the versions of every bar are kept in a `MergedTable`. Only what depends on the bars
+of a batch is worked out anew and written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.functions.clock import MICROS_PER_MINUTE, utc_time, window_start
+from skerry.functions.clock import MICROS_PER_MINUTE, MINUTES_PER_DAY, utc_time, window_start
 from skerry.operators.bars import DAILY_VALUES, MINUTE_KEY, MINUTE_VERSION, OHLCV, bar_aggregates
 from skerry.operators.changes import FEATURES, closing_values, long_series_features
-from skerry.operators.upsert import PeriodTable
+from skerry.operators.joins import Lookup
+from skerry.operators.upsert import Extent, MergedTable, unseen
 from skerry.runtime import concurrently, materialize, spread
 from skerry.sources.charts import chart_bars, parse_charts, rejected
 from skerry.sources.outputs import Outputs
@@ -30,29 +32,49 @@ LAST_VALUE_SCHEMA = f"symbol STRING, ts TIMESTAMP, {BAR_VALUES}"
 FEATURE_SCHEMA = ", ".join(["symbol STRING", "ts TIMESTAMP", *(f"{name} DOUBLE" for name in FEATURES)])
 RESPONSE_FIELDS = "response_id BIGINT, symbol STRING, bar_size STRING, fetched_at TIMESTAMP"
 QUOTE_SCHEMA = f"{RESPONSE_FIELDS}, position INT, ts TIMESTAMP, {BAR_VALUES}, adj_close DOUBLE"
-REJECTED_SCHEMA = f"{RESPONSE_FIELDS}, reason STRING, message STRING"
+
+
+def stored_half_hours(outputs: Outputs) -> MergedTable:
+    """The table that `stream_bars_30m` keeps."""
+    return MergedTable(outputs.table("bars_30m"), HALF_HOUR_SCHEMA, ["symbol", "bar_start"], time=utc_time("bar_start"))
+
+
+def stored_features(outputs: Outputs) -> MergedTable:
+    """The table that `stream_minute_features` keeps. It holds rows with an undefined change too."""
+    return MergedTable(outputs.table("features"), FEATURE_SCHEMA, MINUTE_KEY, time=utc_time("ts"))
+
+
+def stored_quotes(outputs: Outputs) -> MergedTable:
+    """The table that `stream_chart_ingest` keeps."""
+    keys, version = ["symbol", "bar_size", "ts"], [*RESPONSE_VERSION, "position"]
+    return MergedTable(outputs.table("quotes"), QUOTE_SCHEMA, keys, version, utc_time("ts"))
+
+
+def _is_late() -> Column:
+    return F.unix_micros("received_at") - F.unix_micros("ts") > LATE_AFTER_MINUTES * MICROS_PER_MINUTE
 
 
 class _MinuteIntake:
-    """The first step of both minute streams: set late rows aside and merge in the others."""
+    """The first step of both minute streams: set late rows aside, once each, and merge in the others."""
 
-    def __init__(self, outputs: Outputs, grain: str | None):
-        self.spark = outputs.spark
-        self.minutes = PeriodTable(outputs.table("minutes"), SCHEMAS["minute_bars"], MINUTE_KEY, utc_time("ts"), grain)
+    def __init__(self, outputs: Outputs):
+        table = outputs.table("minutes")
+        self.minutes = MergedTable(table, SCHEMAS["minute_bars"], MINUTE_KEY, MINUTE_VERSION, utc_time("ts"))
         self.late_rows = outputs.table("quarantine")
 
-    def take(self, batch: DataFrame, label: str) -> set[str]:
-        """Store a batch and return the periods in which bars may have changed."""
-        delay = F.unix_micros("received_at") - F.unix_micros("ts")
-        late = delay > LATE_AFTER_MINUTES * MICROS_PER_MINUTE
-        touched, _ = concurrently(
-            self.spark,
-            [
-                lambda: self.minutes.merge(batch.where(~late), MINUTE_VERSION, label),
-                lambda: self.late_rows.append_once(batch.where(late).distinct(), label),
-            ],
-        )
-        return touched
+    def take(self, batch: DataFrame, label: str) -> tuple[DataFrame, Extent]:
+        """Store a batch, and return its rows that are on time with their extent."""
+        on_time = batch.where(~_is_late())
+
+        def merge() -> Extent:
+            extent = self.minutes.extent_of(on_time)
+            self.minutes.merge(on_time, label, extent)
+            return extent
+
+        def set_aside() -> None:
+            self.late_rows.append_once(unseen(batch.where(_is_late()), self.late_rows, "bar_id").distinct(), label)
+
+        return on_time, concurrently(self.late_rows.spark, [merge, set_aside])[0]
 
 
 def _minute_feed(outputs: Outputs, source: str, batches: int, landing: str | None) -> Feed:
@@ -66,7 +88,6 @@ def stream_bars_30m(
     *,
     landing: str | None = None,
     batches: int = 3,
-    grain: str | None = None,
 ) -> DataFrame:
     """Keep the table `bars_30m` up to date from a stream of one-minute bars.
 
@@ -74,14 +95,15 @@ def stream_bars_30m(
     their minute go to `quarantine` and change nothing.
     """
     outputs = Outputs(spark, output)
-    intake = _MinuteIntake(outputs, grain)
-    bars = PeriodTable(outputs.table("bars_30m"), HALF_HOUR_SCHEMA, ["symbol", "bar_start"], utc_time("bar_start"))
+    intake, bars = _MinuteIntake(outputs), stored_half_hours(outputs)
     start, aggregates = window_start("ts", 30).alias("bar_start"), [*bar_aggregates("ts"), F.count("*").alias("bars")]
 
     def handle(batch: DataFrame, label: str) -> None:
-        touched = intake.take(batch, label)
-        bars.grain = intake.minutes.grain
-        bars.replace(intake.minutes.read(touched).groupBy("symbol", start).agg(*aggregates), touched, label)
+        arrived, extent = intake.take(batch, label)
+        if extent.rows:
+            nearby = intake.minutes.versions(extent.first, extent.last).select("*", start)
+            touched = nearby.join(arrived.select("symbol", start).distinct(), bars.keys, "left_semi")
+            bars.merge(intake.minutes.current(touched).groupBy(bars.keys).agg(*aggregates), label, extent)
 
     _minute_feed(outputs, source, batches, landing).catch_up(handle)
     return bars.read()
@@ -94,37 +116,31 @@ def stream_minute_features(
     *,
     landing: str | None = None,
     batches: int = 3,
-    grain: str | None = None,
 ) -> DataFrame:
     """Keep the five percentage changes in `features` up to date from streamed minute bars.
 
-    `last_values` remembers each symbol's last known values at the end of every period, so older
-    bars are never read again. A bar out of order changes the rows after it, so features are redone
-    from the first touched period on; on a live feed that is the current one. Late rows go to
-    `quarantine`.
+    `last_values` has a row for each day on which a symbol has bars, so older bars are never read
+    again. A bar out of order changes the rows after it, so a symbol's features are redone from its
+    first bar in the batch on; on a live feed those are the batch's own. Late rows go to `quarantine`.
     """
     outputs = Outputs(spark, output)
-    intake = _MinuteIntake(outputs, grain)
-    last_values = PeriodTable(outputs.table("last_values"), LAST_VALUE_SCHEMA, MINUTE_KEY, utc_time("ts"))
-    features = PeriodTable(outputs.table("features"), FEATURE_SCHEMA, MINUTE_KEY, utc_time("ts"))
+    intake, features = _MinuteIntake(outputs), stored_features(outputs)
+    last_values = MergedTable(outputs.table("last_values"), LAST_VALUE_SCHEMA, MINUTE_KEY)
+    is_recent = F.col("ts") >= window_start("since", MINUTES_PER_DAY)
 
     def handle(batch: DataFrame, label: str) -> None:
-        touched = intake.take(batch, label)
-        if not touched:
+        arrived, extent = intake.take(batch, label)
+        if not extent.rows:
             return
-        features.grain, periods = intake.minutes.grain, intake.minutes.periods()
-        first = periods.index(min(touched))
-        affected, carried = periods[first:], last_values.read(periods[:first][-1:])
-        series = carried.unionByName(intake.minutes.read(affected).select(*MINUTE_KEY, *OHLCV))
-        changes = long_series_features(series).where(features.period() >= affected[0]).select(*MINUTE_KEY, *FEATURES)
-        closing = closing_values(series, features.period(), affected)
-        concurrently(
-            spark,
-            [
-                lambda: features.replace(changes, affected, label),
-                lambda: last_values.replace(closing, affected, label),
-            ],
-        )
+        touched = Lookup(arrived.groupBy("symbol").agg(F.min("ts").alias("since")), ["symbol"])
+        midnight = datetime.datetime.combine(extent.first, datetime.time.min)
+        recent = touched.attach(intake.minutes.versions(midnight), reread=True).where(is_recent)
+        recent = materialize(intake.minutes.current(recent).select(*MINUTE_KEY, *OHLCV))
+        earlier_days = last_values.current(touched.attach(last_values.versions(), reread=True).where(~is_recent))
+        carried = closing_values(earlier_days, window_start("since", MINUTES_PER_DAY) - datetime.timedelta(minutes=1))
+        changes = touched.attach(long_series_features(carried.unionByName(recent))).where("ts >= since")
+        daily = closing_values(recent, window_start("ts", MINUTES_PER_DAY))
+        concurrently(spark, [lambda: features.merge(changes, label, extent), lambda: last_values.merge(daily, label)])
 
     _minute_feed(outputs, source, batches, landing).catch_up(handle)
     # Rows with an undefined change are stored too, so that a revision can withdraw a row.
@@ -138,26 +154,24 @@ def stream_chart_ingest(
     *,
     landing: str | None = None,
     batches: int = 3,
-    grain: str | None = None,
 ) -> DataFrame:
     """Upsert the bars of arriving chart responses into the table `quotes`.
 
     The newest response wins each instant, in whatever order responses arrive. Unusable ones go
     to `quarantine`, once each.
     """
-    outputs, keys = Outputs(spark, output), ["symbol", "bar_size", "ts"]
-    quotes = PeriodTable(outputs.table("quotes"), QUOTE_SCHEMA, keys, utc_time("ts"), grain)
-    quarantine = PeriodTable(outputs.table("quarantine"), REJECTED_SCHEMA, ["response_id"], utc_time("fetched_at"))
+    outputs = Outputs(spark, output)
+    quotes, quarantine = stored_quotes(outputs), outputs.table("quarantine")
 
     def handle(batch: DataFrame, label: str) -> None:
         charts = materialize(parse_charts(spread(responses_of(batch, "chart", "1d", "15m"))))
         concurrently(
             spark,
             [
-                lambda: quotes.merge(chart_bars(charts), [*RESPONSE_VERSION, "position"], label),
-                lambda: quarantine.merge(rejected(charts), ["fetched_at"], label),
+                lambda: quotes.merge(chart_bars(charts), label),
+                lambda: quarantine.append_once(unseen(rejected(charts), quarantine, "response_id").distinct(), label),
             ],
         )
 
     open_feed(outputs, source, "api_responses", "fetched_at", batches, landing).catch_up(handle)
-    return quotes.read().select(*keys, *DAILY_VALUES, "response_id")
+    return quotes.read().select(*quotes.keys, *DAILY_VALUES, "response_id")

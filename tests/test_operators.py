@@ -65,12 +65,20 @@ def test_an_interrupted_write_leaves_the_last_table_readable(spark, output):
     assert outputs.table("numbers").read().count() == 3
 
 
-def test_appended_and_merged_tables_can_be_read_without_their_schema(spark, output):
+def test_appended_tables_are_compacted_and_read_without_their_schema(spark, output, monkeypatch):
+    monkeypatch.setattr("skerry.sources.outputs.COMPACT_EVERY", 2)
+    for number in [0, 1, 2, 1, 3, 4]:
+        Outputs(spark, output).table("numbers").append_once(spark.range(number, number + 1), str(number))
     table = Outputs(spark, output).table("numbers")
-    for first, last in ((0, 4), (5, 6)):
-        table.write(spark.range(first, last).withColumn("period", F.col("id") % 2), partition_by=["period"])
-    assert column(rows_of(table.read_all(), "id"), "id") == [0, 1, 2, 3, 5]
-    assert column(rows_of(table.read_periods(), "id"), "id") == [0, 2, 5]
+    assert column(rows_of(table.read_all(), "id"), "id") == [0, 1, 2, 3, 4]
+    assert [commit.tier for commit in table.live()] == [2, 0]
+
+
+def test_scratch_tables_go_and_other_tables_stay(spark):
+    with runtime.Scratch(spark) as scratch:
+        passing = scratch.table(spark.range(3))
+        (file, *_), kept = passing.inputFiles(), runtime.as_table(passing)
+    assert not Path(file.removeprefix("file:")).exists() and kept.count() == 3
 
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):

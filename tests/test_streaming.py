@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
+import re
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +12,9 @@ import pytest
 from skerry.catalog import jobs
 from skerry.operators import upsert
 from skerry.sources.outputs import Outputs
-from tests.support import assert_same_rows, input_rows, run_sql, stop_at_write
+from skerry.streaming import quotes
+from tests import odd_rows
+from tests.support import assert_same_rows, input_rows, instant, run_sql, stop_at_write, write_tables
 
 # Each stream's input table, and the table that it writes last in a batch.
 STREAMS = {
@@ -28,6 +33,18 @@ def test_restart_after_a_stop_neither_loses_nor_doubles_rows(spark, odd, output,
     assert_same_rows(jobs()[name](spark, odd, output).toArrow(), run_sql(name, odd))
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_restart_with_a_grown_table_cut_differently(spark, odd, output, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("skerry.sources.outputs.COMPACT_EVERY", 3)
+    table, written_last = STREAMS[name]
+    earlier = write_tables(tmp_path / "earlier", **odd_rows.tables() | {table: input_rows(odd, table)[::2]})
+    with stop_at_write(written_last, 2):
+        jobs()[name](spark, earlier, output)
+    assert_same_rows(jobs()[name](spark, odd, output, batches=2).toArrow(), run_sql(name, odd))
+    if (quarantine := Outputs(spark, output).table("quarantine")).live():
+        assert quarantine.read_all().count() == quarantine.read_all().distinct().count()
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_files_may_land_in_any_order_between_runs(spark, odd, output, tmp_path, name):
     rows, landing = pq.read_table(f"{odd}/{STREAMS[name][0]}.parquet"), tmp_path / "landing"
@@ -39,13 +56,28 @@ def test_files_may_land_in_any_order_between_runs(spark, odd, output, tmp_path,
     assert_same_rows(result.toArrow(), run_sql(name, odd))
 
 
-def test_a_dense_feed_is_stored_by_the_hour_and_later_batches_leave_old_hours_alone(spark, odd, output, monkeypatch):
-    monkeypatch.setattr(upsert, "ROWS_PER_PERIOD", 1)
-    name = "stream_minute_features"
+@pytest.mark.parametrize("name", ["stream_bars_30m", "stream_minute_features"])
+def test_a_dense_feed_is_stored_by_the_hour(spark, odd, output, monkeypatch, name):
+    monkeypatch.setattr(upsert, "ROWS_PER_PERIOD", 0)
     assert_same_rows(jobs()[name](spark, odd, output).toArrow(), run_sql(name, odd))
-    features = Outputs(spark, output).table("features")
-    assert len(features.commits()) > 1
-    assert features.periods()["2024-02-29T23"].startswith(features.commits()[0].path)
+    hour = datetime.datetime(2024, 2, 29, 23, 30)
+    files = quotes._MinuteIntake(Outputs(spark, output)).minutes.versions(hour, hour).inputFiles()
+    assert set(re.findall("period=([^/]*)", " ".join(files))) == {"2024-02-29T23"}
+
+
+@pytest.mark.parametrize(
+    "name, tables", [("stream_bars_30m", ["bars_30m"]), ("stream_minute_features", ["features", "last_values"])]
+)
+def test_a_batch_of_one_row_writes_one_row(spark, output, tmp_path, name, tables):
+    def bar(number: int) -> dict:
+        moment = instant("2024-03-01T10:00") + datetime.timedelta(minutes=number // 3)
+        values = dict.fromkeys(["open", "high", "low", "close", "volume"], number + 1)
+        return {"bar_id": number, "symbol": "ABC"[number % 3], "ts": moment, "received_at": moment, **values}
+
+    for delivery, numbers in enumerate([range(300), [300]]):
+        source = write_tables(tmp_path / str(delivery), minute_bars=list(map(bar, numbers)))
+        jobs()[name](spark, source, output, batches=1)
+    assert {Outputs(spark, output).table(table).read().count() for table in ["minutes", *tables]} == {1}
 
 
 def test_late_bars_are_quarantined(spark, odd, output):

@@ -66,6 +66,22 @@ def test_csv_export_reports_what_it_leaves_out(spark, odd, output):
     assert column(stored(spark, output, "skipped_lines", "line_no"), "line_no") == [4, 7, 8]
 
 
+def test_a_newer_download_retires_the_symbols_earlier_file(spark, output, tmp_path):
+    def download(response_id: int, symbol: str, close: int) -> dict:
+        body = f"Date,Open,High,Low,Close,Adj Close,Volume\n2024-01-02,1,1,1,1,1,1\n2024-01-03,1,1,1,{close},1,1\n"
+        version = {"response_id": response_id, "fetched_at": odd_rows.at_hour(response_id)}
+        return dict(version, symbol=symbol, endpoint="csv", status=200, body=body)
+
+    downloads = [download(1, "A", 2), download(2, "B", 3), download(3, "A", 5)]
+    for count in (2, 3):
+        source = write_tables(tmp_path / str(count), api_responses=downloads[:count])
+        features.trade_features_from_csv(spark, source, output)
+    current = features.current_feature_rows(Outputs(spark, output)).select("symbol", "close_pct")
+    assert sorted(current.collect()) == [("A", 4), ("B", 2)]
+    assert column(stored(spark, output, "finished_symbols", "symbol"), "response_id") == [3, 2]
+    assert column(stored(spark, output, "retired_files"), "response_id") == [1]
+
+
 def test_csv_export_goes_on_after_a_stop_without_redoing_symbols(spark, sample, output):
     with stop_at_write("features", 2):
         features.trade_features_from_csv(spark, sample, output, symbols_per_commit=5)
