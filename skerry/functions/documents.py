@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -41,6 +45,31 @@ def list_at(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "array<variant>")
 
 
+def unwrapped(value: Column) -> Column:
+    """What a VARIANT of a page's store stands for: x for `{"raw": x, ...}`, even wrapped again, and null for `{}`."""
+    inner = F.coalesce(*[F.try_variant_get(value, "$" + ".raw" * depth, "variant") for depth in (3, 2, 1)], value)
+    return F.when(F.to_json(inner) != "{}", inner)
+
+
+def _plain(value):
+    if isinstance(value, list):
+        return [_plain(entry) for entry in value]
+    if not isinstance(value, dict):
+        return value
+    return _plain(value["raw"]) if "raw" in value else {name: _plain(field) for name, field in value.items()} or None
+
+
+@F.pandas_udf(StringType())
+def _plain_texts(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: json.dumps(_plain(json.loads(text))), na_action="ignore")
+
+
+def nested_json(value: Column) -> Column:
+    """A list or object as JSON, `unwrapped` at every depth. Only those with a wrapper inside go through Python."""
+    text = F.when(json_type(value) == "nested", F.to_json(value))
+    return F.coalesce(F.to_json(F.try_parse_json(_plain_texts(F.when(text.rlike(r'"raw":|\{\}'), text)))), text)
+
+
 def json_type(value: Column) -> Column:
     """'null', 'string', 'boolean', 'nested' or 'number', told by a VARIANT's first character."""
     first = F.coalesce(F.left(F.to_json(value), F.lit(1)), F.lit("n"))

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skerry.functions.clock import period_first_day, utc_date
-from skerry.operators.bars import DAILY_KEY, DAILY_VALUES
-from skerry.operators.joins import Lookup
+from skerry.operators.bars import DAILY_KEY
+from skerry.operators.joins import Lookup, attach
 from skerry.runtime import materialize, task_count
 
 EARLIEST_DAY = datetime.date(1900, 1, 1)
@@ -75,11 +75,11 @@ def requested_months(requests: DataFrame, bars: DataFrame) -> DataFrame:
 def aligned_bars(months: DataFrame) -> DataFrame:
     """From `requested_months`: each symbol on every day on which any symbol of its request traded.
 
-    Rows come out ordered by request. They are shuffled as months and only then unpacked.
+    They are shuffled as months and only then unpacked, and each task gives them in order of request.
     """
     traded = F.bit_or("days").over(Window.partitionBy("request_id", "month"))
     return (
-        months.repartitionByRange("request_id", "month")
+        months.repartition(task_count(months.sparkSession), "request_id", "month")
         .withColumn("traded", traded)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
         .where("getbit(traded, offset) = 1")
@@ -89,6 +89,31 @@ def aligned_bars(months: DataFrame) -> DataFrame:
     )
 
 
+def aligned_windows(requests: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each symbol of a resolved request at every `bar_start` in its days at which any of them has a bar.
+
+    Bars are joined as one list per symbol and day, and a request asks only for the days that its
+    symbols have, so neither a long range nor a much-requested symbol makes a large group.
+    """
+    values = bars.drop("symbol", "bar_start").columns
+    by_day = bars.groupBy("symbol", utc_date("bar_start").alias("day"))
+    days = Lookup(by_day.agg(F.collect_list(F.struct("bar_start", *values)).alias("bars")), ["symbol", "day"])
+    calendars = days.facts.groupBy("symbol").agg(F.collect_list("day").alias("calendar"))
+    each_symbol = requests.withColumn("symbol", F.explode("symbols")).drop("symbols")
+    asked = attach(each_symbol, calendars, ["symbol"], reread=True)
+    in_range = F.filter("calendar", lambda day: day.between(F.col("first_day"), F.col("last_day")))
+    found = days.attach(asked.select("request_id", "symbol", F.explode(in_range).alias("day")))
+    return (
+        found.select("request_id", "symbol", F.inline("bars"))
+        .groupBy("request_id", "bar_start")
+        .agg(F.map_from_entries(F.collect_list(F.struct("symbol", F.struct(*values)))).alias("bars"))
+        .join(requests.select("request_id", "symbols"), "request_id")
+        .withColumn("symbol", F.explode("symbols"))
+        .withColumn("bar", F.try_element_at("bars", "symbol"))
+        .select("request_id", "symbol", "bar_start", "bar.*")
+    )
+
+
 def _column_tag(symbol: str) -> str:
     return re.sub(r"\W+", "_", symbol.lower()).strip("_")
 
@@ -104,14 +129,13 @@ def wide_panel(bars: DataFrame, symbols: Sequence[str], group_by: str = "field")
     tags = {symbol: _column_tag(symbol) for symbol in sorted(symbols, key=_column_tag)}
     if not tags or len(set(tags.values())) < len(tags):
         raise ValueError(f"need symbols that give distinct column names, not {list(symbols)}")
+    values = bars.drop(*DAILY_KEY).columns
     if len(tags) == 1:
-        cells = [(field, symbol, field) for symbol in tags for field in DAILY_VALUES]
+        cells = [(field, symbol, field) for symbol in tags for field in values]
     elif group_by == "field":
-        fields = sorted(DAILY_VALUES)
-        cells = [(field, symbol, f"{field}_{tags[symbol]}") for field in fields for symbol in tags]
+        cells = [(field, symbol, f"{field}_{tags[symbol]}") for field in sorted(values) for symbol in tags]
     else:
-        fields = DAILY_VALUES
-        cells = [(field, symbol, f"{tags[symbol]}_{field}") for symbol in tags for field in fields]
+        cells = [(field, symbol, f"{tags[symbol]}_{field}") for symbol in tags for field in values]
     columns = [
         F.max(F.when(F.col("symbol") == symbol, F.col(field))).alias(name)
         for field, symbol, name in cells

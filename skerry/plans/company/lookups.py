@@ -19,13 +19,13 @@ NO_IDENTIFIER = "-"
 CRUMB_PATTERN = r'"CrumbStore":\{"crumb":"([\p{L}\p{N}_]+)"'
 
 
-def isin_lookup(spark: SparkSession, source: str) -> DataFrame:
-    """Find each symbol's security identifier in the newest answer of the search service.
+def identifiers(responses: DataFrame) -> DataFrame:
+    """Each symbol's `isin`, from the newest answer of the search service.
 
     Entries read "SYMBOL|IDENTIFIER|...". Without one for the symbol, an entry that has no
     symbol serves if the answer mentions the search text. Pairs and indices have no identifier.
     """
-    lookups = responses_of(read_table(spark, source, "api_responses"), "lookup")
+    lookups = responses_of(responses, "lookup")
     answered = lookups.where(F.col("body").isNotNull()).drop("endpoint", "status")
     body, symbol, marker = F.col("body"), F.col("symbol"), F.col("marker")
     own_entry = F.concat(F.lit('"'), symbol, F.lit("|"))
@@ -42,6 +42,11 @@ def isin_lookup(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def isin_lookup(spark: SparkSession, source: str) -> DataFrame:
+    """Find each symbol's security identifier in the newest answer of the search service; '-' if it has none."""
+    return identifiers(read_table(spark, source, "api_responses"))
+
+
 def page_crumbs(spark: SparkSession, source: str) -> DataFrame:
     """Extract the session crumb from every history page; null where a page has none."""
     crumb = F.nullif(F.regexp_extract("html", CRUMB_PATTERN, 1), F.lit(""))
@@ -65,7 +70,7 @@ def symbol_health_check(spark: SparkSession, source: str, output: str | None = N
         .dropna(subset=list(OHLC))
         .select("symbol", "ts")
     )
-    info = screen_pages(pages, "summary").select("symbol", has_info(F.col("content")).alias("info"))
+    info = screen_pages(pages, "summary").select("symbol", has_info(F.col("store")).alias("info"))
     fetched = responses.select("symbol").union(pages.select("symbol"))
     evidence = bar_times.unionByName(info, allowMissingColumns=True).unionByName(
         fetched, allowMissingColumns=True

@@ -4,35 +4,93 @@ from __future__ import annotations
 
 import datetime
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skerry.functions.clock import INTRADAY_MINUTES, wall_time, window_start
 from skerry.operators.bars import (
     DAILY_KEY,
     DAILY_VALUES,
+    OHLC,
     adjusted_daily_bars,
+    bar_aggregates,
     clean_daily_bars,
+    complete_bars,
     current_actions,
+    current_minute_bars,
     with_actions,
 )
 from skerry.operators.ordering import with_position
-from skerry.operators.panels import aligned_bars, realign, requested_months, resolve_requests, symbol_list, wide_panel
-from skerry.runtime import materialize, small_table, spread
+from skerry.operators.panels import (
+    aligned_bars,
+    aligned_windows,
+    realign,
+    requested_months,
+    resolve_requests,
+    symbol_list,
+    wide_panel,
+)
+from skerry.runtime import concurrently, materialize, small_table, spread
 from skerry.sources.outputs import Outputs
 from skerry.sources.tables import SCHEMAS, read_table
 
 
-def _requests(
-    spark: SparkSession, source: str, symbols: str | None, period: str | None, start: str | None, end: str | None
-) -> tuple[DataFrame, Column]:
-    """The stored requests, or one made now for `symbols`, and a filter for the rows that they need."""
-    if symbols is None:
-        return resolve_requests(spread(read_table(spark, source, "download_requests"))), F.lit(True)
-    dates = [datetime.date.fromisoformat(text) if text else None for text in (start, end)]
-    now = datetime.datetime.now(datetime.timezone.utc)
-    request = resolve_requests(small_table(spark, [(0, symbols, period, *dates, now)], SCHEMAS["download_requests"]))
-    return request, F.col("symbol").isin(request.first()["symbols"])
+class _Requests:
+    """The stored requests, or one made now for `symbols`, `resolved` to symbols and days."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: str,
+        symbols: str | None,
+        period: str | None,
+        start: str | None,
+        end: str | None,
+    ):
+        self._read, self._only = partial(read_table, spark, source), None
+        if symbols is None:
+            self.resolved = resolve_requests(spread(self._read("download_requests")))
+        else:
+            dates = [datetime.date.fromisoformat(text) if text else None for text in (start, end)]
+            typed = [(0, symbols, period, *dates, datetime.datetime.now(datetime.UTC))]
+            self.resolved = resolve_requests(small_table(spark, typed, SCHEMAS["download_requests"]))
+            self._only = self.resolved.first()
+
+    def needed(self, table: str, time: str) -> DataFrame:
+        """An input table. For a single request, its symbols and days filter the scan."""
+        rows = self._read(table)
+        if self._only is None:
+            return rows
+        first, last = self._only.first_day, self._only.last_day
+        if first is not None and dict(rows.dtypes)[time] == "timestamp":
+            first = datetime.datetime.combine(first, datetime.time.min, datetime.UTC)
+            last = datetime.datetime.combine(last, datetime.time.max, datetime.UTC)
+        return rows.where(F.col("symbol").isin(self._only.symbols) & F.col(time).between(first, last))
+
+    def daily_bars(self, adjustment: str | None = None, rounding: bool = True, actions: bool = False) -> DataFrame:
+        """The needed days: as stored, or with an `adjustment`; with `actions`, lined up with those."""
+        bars = self.needed("daily_bars", "trade_date")
+        days = clean_daily_bars(bars) if adjustment is None else adjusted_daily_bars(bars, adjustment, rounding)
+        if not actions:
+            return days
+        return with_actions(days, current_actions(self.needed("corporate_actions", "ex_date")), DAILY_KEY)
+
+
+def _publish_panels(outputs: Outputs, requests: DataFrame, panels: DataFrame) -> DataFrame:
+    """Store the panels, and report from them what could not be served."""
+    problem = F.when(F.col("first_day").isNull(), "invalid_period").when(F.size("symbols") == 0, "no_symbol")
+
+    def publish_served() -> DataFrame:
+        stored = outputs.publish("panels", panels)
+        served = stored.where(F.col("close").isNotNull()).select("request_id", "symbol").distinct()
+        asked = requests.where(problem.isNull()).select("request_id", F.explode("symbols").alias("symbol"))
+        outputs.publish("symbols_without_data", asked.join(served, ["request_id", "symbol"], "left_anti"))
+        return stored
+
+    invalid = requests.select("request_id", problem.alias("reason")).dropna()
+    return concurrently(outputs.spark, [publish_served, lambda: outputs.publish("invalid_requests", invalid)])[0]
 
 
 def download_panel(
@@ -48,25 +106,43 @@ def download_panel(
     """Serve download requests: each one's symbols aligned on the days that any of them traded.
 
     Serves the table of requests or, given `symbols` as typed, one request made now for a
-    `period` or from `start` to before `end`. Writes `panels`, sorted by request,
+    `period` or from `start` to before `end`. Writes `panels`, each file sorted by request,
     `invalid_requests` and `symbols_without_data`.
     """
-    requests, is_needed = _requests(spark, source, symbols, period, start, end)
-    months = requested_months(requests, clean_daily_bars(read_table(spark, source, "daily_bars").where(is_needed)))
-    problem = F.when(F.col("first_day").isNull(), "invalid_period").when(
-        F.size("symbols") == 0, "no_symbol"
-    )
-    checked = requests.withColumn("reason", problem)
-    asked = checked.where(F.col("reason").isNull()).select(
-        "request_id", F.explode("symbols").alias("symbol")
-    )
-    served = months.where("days > 0").select("request_id", "symbol").distinct()
-    tables = {
-        "panels": aligned_bars(months),
-        "invalid_requests": checked.select("request_id", "reason").dropna(),
-        "symbols_without_data": asked.join(served, ["request_id", "symbol"], "left_anti"),
-    }
-    return Outputs(spark, output).publish_all(tables)["panels"]
+    requests = _Requests(spark, source, symbols, period, start, end)
+    panels = aligned_bars(requested_months(requests.resolved, requests.daily_bars()))
+    return _publish_panels(Outputs(spark, output), requests.resolved, panels)
+
+
+def intraday_bars(minute_bars: DataFrame, interval: str) -> DataFrame:
+    """The complete bars of an interval such as '15m', aligned to UTC midnight, with their `local_start`."""
+    if interval.lower() not in INTRADAY_MINUTES:
+        raise ValueError(f"interval must be one of {list(INTRADAY_MINUTES)}, not {interval!r}")
+    start = window_start("ts", INTRADAY_MINUTES[interval.lower()])
+    minutes = current_minute_bars(minute_bars, "exchange_tz").withColumn("bar_start", start)
+    local_start = wall_time("bar_start", F.min_by("exchange_tz", "ts")).alias("local_start")
+    return complete_bars(minutes.groupBy("symbol", "bar_start").agg(local_start, *bar_aggregates("ts")), OHLC)
+
+
+def intraday_requests(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    symbols: str | None = None,
+    period: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
+    interval: str = "15m",
+) -> DataFrame:
+    """Serve requests as `download_panel` does, with bars of an `interval` from 1m to 90m or 1h.
+
+    The bars are built from one-minute bars, unadjusted. A window belongs to the day of its UTC
+    date. Writes `panels`, `invalid_requests` and `symbols_without_data`.
+    """
+    requests = _Requests(spark, source, symbols, period, start, end)
+    panels = aligned_windows(requests.resolved, intraday_bars(requests.needed("minute_bars", "ts"), interval))
+    return _publish_panels(Outputs(spark, output), requests.resolved, panels)
 
 
 def requested_histories(
@@ -86,12 +162,8 @@ def requested_histories(
     This is the form in which returns of different symbols can be compared. `adjustment` is
     'auto', 'back' or 'none'. With `actions`, a day that has only an action counts too.
     """
-    requests, is_needed = _requests(spark, source, symbols, period, start, end)
-    days = adjusted_daily_bars(read_table(spark, source, "daily_bars").where(is_needed), adjustment, rounding)
-    if actions:
-        events = current_actions(read_table(spark, source, "corporate_actions").where(is_needed))
-        days = with_actions(days, events, DAILY_KEY)
-    return aligned_bars(requested_months(requests, days))
+    requests = _Requests(spark, source, symbols, period, start, end)
+    return aligned_bars(requested_months(requests.resolved, requests.daily_bars(adjustment, rounding, actions)))
 
 
 def request_symbols(spark: SparkSession, source: str) -> DataFrame:
@@ -123,9 +195,19 @@ def panel_wide(
     *,
     symbols: Sequence[str] = ("ZQC-USD", "ZQET", "ZQST"),
     group_by: str = "field",
+    period: str | None = None,
+    start: str | None = None,
+    end: str | None = None,
+    adjustment: str | None = None,
+    actions: bool = False,
 ) -> DataFrame:
-    """Lay some symbols' daily bars side by side by date, columns grouped by field or symbol."""
-    bars = clean_daily_bars(read_table(spark, source, "daily_bars"))
+    """Lay some symbols' daily bars side by side by date, columns grouped by field or symbol.
+
+    The days are those of a request: a `period`, from `start` to before `end`, or all up to today.
+    Prices are as stored unless `adjustment` is 'auto', 'back' or 'none'. `actions` adds dividends
+    and splits.
+    """
+    bars = _Requests(spark, source, " ".join(symbols), period, start, end).daily_bars(adjustment, actions=actions)
     return wide_panel(bars, [symbol.upper() for symbol in symbols], group_by)
 
 

@@ -81,12 +81,12 @@ def chart_quotes(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def chart_actions(spark: SparkSession, source: str) -> DataFrame:
-    """List each symbol's non-zero dividends and splits, as the newest response states them.
+def dividends_and_splits(responses: DataFrame) -> DataFrame:
+    """The non-zero events of all chart responses, one row per symbol and instant.
 
     Events count even where the response's quote lists are broken.
     """
-    parsed = parse_charts(spread(_chart_responses(spark, source)))
+    parsed = parse_charts(spread(responses_of(responses, "chart")))
     charts = parsed.where("failure IS NULL OR failure = 'no_data'")
     newest = F.struct(*RESPONSE_VERSION, "position")
     values = [F.max_by("value", F.when(F.col("kind") == kind, newest)).alias(kind) for kind in ("dividend", "split")]
@@ -100,6 +100,11 @@ def chart_actions(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def chart_actions(spark: SparkSession, source: str) -> DataFrame:
+    """List each symbol's non-zero dividends and splits, as the newest response states them."""
+    return dividends_and_splits(read_table(spark, source, "api_responses"))
+
+
 def download_failures(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Report per symbol and reason how often chart downloads failed, and whether they still do.
 

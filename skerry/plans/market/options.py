@@ -14,9 +14,19 @@ from skerry.sources.responses import RESPONSE_VERSION, once_each, responses_of
 from skerry.sources.tables import read_table
 
 
+def parsed_options(responses: DataFrame) -> DataFrame:
+    """The option responses, parsed. Redelivered ones are left in: they are cheaper to drop parsed."""
+    return parse_options(spread(responses_of(responses, "options")))
+
+
 def _options(spark: SparkSession, source: str) -> DataFrame:
-    """The parsed responses. Redelivered ones are left in: they are cheaper to drop parsed."""
-    return parse_options(spread(responses_of(read_table(spark, source, "api_responses"), "options")))
+    return parsed_options(read_table(spark, source, "api_responses"))
+
+
+def current_chains(options: DataFrame) -> DataFrame:
+    """The contracts of the newest parsed response per symbol and expiry."""
+    chains = options.where(F.col("expiry").isNotNull()).select("symbol", "expiry", "calls", "puts", *RESPONSE_VERSION)
+    return option_contracts(latest(chains, ["symbol", "expiry"], RESPONSE_VERSION))
 
 
 def option_chain_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -26,26 +36,21 @@ def option_chain_load(spark: SparkSession, source: str, output: str | None = Non
     sorted by symbol and expiry, and the bodies that are not JSON to `quarantine`.
     """
     options = materialize(_options(spark, source))
-    chains = options.where(F.col("expiry").isNotNull()).select(
-        "symbol", "expiry", "calls", "puts", *RESPONSE_VERSION
-    )
-    contracts = option_contracts(latest(chains, ["symbol", "expiry"], RESPONSE_VERSION))
     unreadable = options.where(F.col("unreadable").isNotNull()).select(
         "response_id", "symbol", "fetched_at", F.col("unreadable").alias("reason")
     )
     tables = {
-        "option_chains": contracts.orderBy("symbol", "expiry", "side", "position"),
+        "option_chains": current_chains(options).orderBy("symbol", "expiry", "side", "position"),
         "quarantine": once_each(unreadable),
     }
     return Outputs(spark, output).publish_all(tables)["option_chains"]
 
 
-def option_expiries(spark: SparkSession, source: str) -> DataFrame:
-    """List the expiry dates ever offered per symbol, and whether the newest response has them."""
+def offered_expiries(options: DataFrame) -> DataFrame:
+    """Every `expiry` that parsed responses list per symbol, and whether it is `still_offered`."""
     # A response that offers nothing still counts as the newest, so it stays as a null date.
     offers = (
-        _options(spark, source)
-        .where("answered")
+        options.where("answered")
         .withColumn("epoch", F.explode_outer("offered"))
         .groupBy("symbol", epoch_date("epoch").alias("expiry"))
         .agg(F.max("epoch").alias("expiry_epoch"), F.max(F.struct(*RESPONSE_VERSION)).alias("newest"))
@@ -56,6 +61,11 @@ def option_expiries(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def option_expiries(spark: SparkSession, source: str) -> DataFrame:
+    """List the expiry dates ever offered per symbol, and whether the newest response has them."""
+    return offered_expiries(_options(spark, source))
+
+
 def option_request_check(spark: SparkSession, source: str) -> DataFrame:
     """Check each option request's expiry against the dates on offer.
 

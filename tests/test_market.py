@@ -87,7 +87,7 @@ def test_five_day_bars_keep_all_volume(spark, odd):
         (stored_bars.history_with_actions, {"adjustment": "forward"}),
         (stored_bars.bars_intraday_intervals, {"bar_sizes": ["7m"]}),
         (stored_bars.bars_calendar_rollup, {"bar_sizes": ["2wk"]}),
-        (stored_bars.daily_bars_upsert, {"grain": "minute"}),
+        (downloads.intraday_requests, {"interval": "7m"}),
         (downloads.panel_wide, {"group_by": "date"}),
         (downloads.panel_wide, {"symbols": ["A-B", "A.B"]}),
     ],

@@ -7,6 +7,8 @@ import re
 import pytest
 
 from skerry.catalog import jobs
+from skerry.plans.company.symbols import SymbolLookup
+from skerry.plans.market import downloads
 
 
 @pytest.fixture
@@ -40,7 +42,8 @@ def test_a_body_is_parsed_once(plan_of, name):
 
 def test_only_pages_of_the_needed_kind_are_read_and_each_is_parsed_once(plan_of):
     plan = plan_of("company_info")
-    assert "EqualTo(kind,summary)" in plan and plan.count("_plain_stores(") == 1
+    assert "EqualTo(kind,summary)" in plan and plan.count('{"script":') == 1
+    assert "EvalPython" not in plan_of("company_profile")
 
 
 def test_revisions_are_reduced_before_their_only_shuffle(plan_of):
@@ -53,3 +56,13 @@ def test_revisions_are_reduced_before_their_only_shuffle(plan_of):
 )
 def test_rows_are_neither_paired_up_nor_sent_to_one_task(plan_of, name):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition", plan_of(name))
+
+
+def test_a_single_request_or_lookup_reads_only_its_symbols_and_days(spark, odd, capsys):
+    request = downloads._Requests(spark, odd, "one two", None, "2024-02-29", "2024-03-02")
+    downloads.intraday_bars(request.needed("minute_bars", "ts"), "15m").explain("formatted")
+    SymbolLookup(spark, odd, "one").fact_tables()["company_info"].explain("formatted")
+    bars, pages = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    for pushed in ("In(symbol", "GreaterThanOrEqual(ts,2024-02-29", "LessThanOrEqual(ts,2024-03-01"):
+        assert pushed in bars
+    assert "EqualTo(symbol,ONE)" in pages
