@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,33 @@ QUANTILES = {"lo": 0.025, "median": 0.5, "hi": 0.975}
 QUANTILE_CELLS, QUANTILE_REACH = 1_024, 14
 CURVE_CELLS, CURVE_REACH = 100, 5
 GROUPS_PER_BATCH = 256
+# Log-odds beyond this round to a chance of 1. A density this far below its peak, in logs, is empty.
+LOG_ODDS_REACH, EMPTY_BELOW = 36.0, 25.0
+ZOOMS = 4
+
+
+class Assumption(NamedTuple):
+    """What is believed about a rate `p`: the logs of its prior density and of the likelihood of `(p, correct, n)`.
+
+    Both may leave out constant terms, and may be null or -inf where the density is 0.
+    """
+
+    log_prior: Callable[[Column], Column] = lambda p: F.lit(0.0)
+    log_likelihood: Callable[[Column, Column, Column], Column] = beta.log_likelihood
+
+
+def beta_prior(a: float, b: float) -> Assumption:
+    """The prior Beta(a, b), as if `a - 1` successes and `b - 1` failures had been seen before."""
+    return Assumption(log_prior=lambda p: (a - 1) * F.log(p) + (b - 1) * F.log1p(-p))
+
+
+def noisy_labels(error_rate: float) -> Assumption:
+    """A uniform prior, and outcomes that are each recorded wrongly with this chance."""
+
+    def log_likelihood(p: Column, correct: Column, n: Column) -> Column:
+        return beta.log_likelihood(error_rate + (1 - 2 * error_rate) * p, correct, n)
+
+    return Assumption(log_likelihood=log_likelihood)
 
 
 def known_labels(images: DataFrame) -> DataFrame:
@@ -75,37 +103,64 @@ def _on_grid(moments: DataFrame, cells: int, reach: int) -> DataFrame:
     )
 
 
-def with_interval(
-    counts: DataFrame,
-    key: str,
-    log_likelihood: Callable[[Column, Column, Column], Column] = beta.log_likelihood,
-) -> DataFrame:
-    """Add the posterior's `mean`, `std` and the quantiles `lo`, `median` and `hi`.
-
-    The density is integrated on a grid that narrows with the posterior, so the error stays far
-    below a hundredth of `std` for any `n`. Another `log_likelihood(p, correct, n)` changes the
-    quantiles, for example to add a prior, as long as the mass stays on that grid.
-    """
-    moments = with_moments(counts)
-    correct, n, weight, below = F.col("correct"), F.col("n"), F.col("weight"), F.col("below")
-    relative = log_likelihood(F.col("p"), correct, n) - log_likelihood(F.col("mean"), correct, n)
-    group = Window.partitionBy(key).orderBy("cell")
+def _accumulated(grid: DataFrame, key: str) -> DataFrame:
+    """Add to each `cell` the `weight` of those `below` it, and its group's whole `mass`."""
+    weight, group = F.col("weight"), Window.partitionBy(key).orderBy("cell")
     everything = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    grid = (
-        _on_grid(moments.repartition(key), QUANTILE_CELLS, QUANTILE_REACH)
-        .withColumn("weight", F.exp(relative))
-        .withColumns(
-            {"below": F.sum(weight).over(group) - weight, "mass": F.sum(weight).over(everything)}
-        )
-    )
+    return grid.withColumns({"below": F.sum(weight).over(group) - weight, "mass": F.sum(weight).over(everything)})
+
+
+def _quantiles() -> list[Column]:
+    """Aggregates: the `QUANTILES` of accumulated cells with midpoints `p` and a `width`."""
 
     def quantile(level: float) -> Column:
-        missing = level * F.col("mass") - below
-        within = F.col("p") + (F.try_divide(missing, weight) - 0.5) * F.col("width")
+        missing = level * F.col("mass") - F.col("below")
+        within = F.col("p") + (F.try_divide(missing, F.col("weight")) - 0.5) * F.col("width")
         return F.max_by(within, F.when(missing >= 0, F.col("cell")))
 
-    quantiles = [quantile(level).alias(name) for name, level in QUANTILES.items()]
-    return grid.groupBy(*moments.columns).agg(*quantiles)
+    return [quantile(level).alias(name) for name, level in QUANTILES.items()]
+
+
+def with_interval(counts: DataFrame, key: str) -> DataFrame:
+    """Add the `mean`, `std` and the quantiles `lo`, `median` and `hi` of the posterior under a uniform prior.
+
+    The density is integrated on a grid that narrows with the posterior, so the error stays far
+    below a hundredth of `std` for any `n`.
+    """
+    moments, correct, n = with_moments(counts), F.col("correct"), F.col("n")
+    relative = beta.log_likelihood(F.col("p"), correct, n) - beta.log_likelihood(F.col("mean"), correct, n)
+    grid = _on_grid(moments.repartition(key), QUANTILE_CELLS, QUANTILE_REACH).withColumn("weight", F.exp(relative))
+    return _accumulated(grid, key).groupBy(*moments.columns).agg(*_quantiles())
+
+
+def with_posterior(counts: DataFrame, key: str, assumption: Assumption) -> DataFrame:
+    """Add the same columns as `with_interval`, under any `assumption`.
+
+    Nothing is known of where the mass lies, so a grid over all log-odds is narrowed a few times
+    to the cells that are not empty. The moments too come from the last grid. Groups are shuffled once.
+    """
+    p, weight, log_odds, step = F.col("p"), F.col("weight"), F.col("log_odds"), F.col("step")
+    log_density = assumption.log_prior(p) + assumption.log_likelihood(p, F.col("correct"), F.col("n"))
+
+    def filled_cells(spans: DataFrame) -> DataFrame:
+        return (
+            spans.withColumn("step", (F.col("right") - F.col("left")) / QUANTILE_CELLS)
+            .withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(QUANTILE_CELLS - 1))))
+            .withColumn("log_odds", F.col("left") + (F.col("cell") + 0.5) * step)
+            .withColumns({"p": 1 / (1 + F.exp(-log_odds)), "width": step / (2 + 2 * F.cosh(log_odds))})
+            .withColumn("level", log_density + F.log("width"))
+            .withColumn("level", F.col("level") - F.max("level").over(Window.partitionBy(key)))
+            .where(F.col("level") > -EMPTY_BELOW)
+        )
+
+    spans = counts.repartition(key).withColumns({"left": F.lit(-LOG_ODDS_REACH), "right": F.lit(LOG_ODDS_REACH)})
+    for _ in range(ZOOMS):
+        edges = F.min(log_odds - step).alias("left"), F.max(log_odds + step).alias("right")
+        spans = filled_cells(spans).groupBy(*counts.columns).agg(*edges)
+    grid = _accumulated(filled_cells(spans).withColumn("weight", F.exp("level")), key)
+    grid = grid.withColumn("mean", F.sum(weight * p).over(Window.partitionBy(key)) / F.col("mass"))
+    std = F.sqrt(F.sum(weight * (p - F.col("mean")) ** 2) / F.sum(weight))
+    return grid.groupBy(*counts.columns).agg(F.first("mean").alias("mean"), std.alias("std"), *_quantiles())
 
 
 def density_curves(counts: DataFrame, key: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,17 +12,23 @@ from skerry.functions.arithmetic import percent_text
 from skerry.operators.joins import attach
 from skerry.operators.ordering import with_position
 from skerry.operators.posteriors import (
+    Assumption,
+    beta_prior,
     density_curves,
     is_correct,
     known_labels,
+    noisy_labels,
     posterior_samples,
     tally_models,
     with_interval,
     with_moments,
+    with_posterior,
 )
+from skerry.runtime import materialize
 from skerry.sources.tables import read_table
 
 SMALLEST_TEST_SET = 100
+ASSUMPTIONS = {"beta_prior": beta_prior(50, 50), "noisy_labels": noisy_labels(0.05)}
 
 
 def _tallies(spark: SparkSession, source: str) -> DataFrame:
@@ -43,6 +52,23 @@ def accuracy_posterior(spark: SparkSession, source: str) -> DataFrame:
     return with_interval(_tallies(spark, source).drop("unmatched"), "model_name")
 
 
+def posterior_by_assumption(
+    spark: SparkSession, source: str, assumptions: Mapping[str, Assumption] = ASSUMPTIONS
+) -> DataFrame:
+    """Give each model's posterior accuracy under other priors or likelihoods, to show how far it rests on them.
+
+    By default these are a firm belief in an accuracy near one half, and labels that are 5% wrong.
+    From Python, `assumptions` may name any others.
+    """
+    counts = materialize(_tallies(spark, source))
+
+    def under(name: str) -> DataFrame:
+        named = counts.select("model_name", F.lit(name).alias("assumption"), "n", "correct")
+        return with_posterior(named, "model_name", assumptions[name])
+
+    return reduce(DataFrame.unionByName, map(under, assumptions))
+
+
 def posterior_curve(spark: SparkSession, source: str) -> DataFrame:
     """Tabulate each model's posterior density on a grid that follows its peak, ready to plot."""
     return density_curves(_tallies(spark, source), "model_name")

@@ -7,9 +7,10 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from skerry.operators import convergence
-from skerry.operators.posteriors import QUANTILES, density_curves, with_interval
+from skerry.operators.posteriors import QUANTILES, Assumption, beta_prior, density_curves, with_interval, with_posterior
 from skerry.plans.confidence import accuracy, digits, traces
 from tests import brute_force
 from tests.support import assert_rows, column, input_rows, rows_of, run_sql, stored
@@ -42,6 +43,37 @@ def test_intervals_and_curves_hold_for_extreme_counts(spark):
     assert all(0 < row.density < math.inf for row in density_curves(counts, "name").collect())
 
 
+def test_other_assumptions_give_their_closed_form_or_a_fine_grid(spark, source):
+    p = (np.arange(400_000) + 0.5) / 400_000
+    for row in rows_of(accuracy.posterior_by_assumption(spark, source)):
+        if row["assumption"] == "beta_prior":
+            assert_exact_interval(row | {"correct": row["correct"] + 49, "n": row["n"] + 98})
+        else:
+            level = row["correct"] * np.log(0.05 + 0.9 * p) + (row["n"] - row["correct"]) * np.log(0.95 - 0.9 * p)
+            weights = np.exp(level - np.logaddexp.reduce(level))
+            std = math.sqrt(weights @ (p - weights @ p) ** 2)
+            expected = [weights @ p, std, *p[weights.cumsum().searchsorted(list(QUANTILES.values()))]]
+            assert [row[name] for name in ("mean", "std", *QUANTILES)] == pytest.approx(expected, abs=std / 100)
+
+
+@pytest.mark.parametrize("a, b", [(0.5, 0.5), (1e6, 1.0)])
+def test_the_mass_is_found_wherever_a_prior_puts_it(spark, a, b):
+    cases = [(0, 0), (50, 0), (10**10, 0), (10**10, 10**10), (10**12, 7 * 10**11)]
+    counts = spark.createDataFrame([(str(case), *case) for case in cases], "name STRING, n BIGINT, correct BIGINT")
+    rows = rows_of(with_posterior(counts, "name", beta_prior(a, b)))
+    assert len(rows) == len(cases)
+    for row in rows:
+        mean = (a + row["correct"]) / (a + b + row["n"])
+        std = math.sqrt(mean * (1 - mean) / (a + b + row["n"] + 1))
+        assert (row["mean"], row["std"]) == pytest.approx((mean, std), abs=std / 100)
+
+
+def test_a_prior_may_rule_rates_out(spark):
+    counts = spark.createDataFrame([("none", 0, 0)], "name STRING, n BIGINT, correct BIGINT")
+    found = with_posterior(counts, "name", Assumption(log_prior=lambda p: F.when(p.between(0.2, 0.6), 0.0)))
+    assert_rows(found, [("none", 0, 0, 0.4, 0.4 / math.sqrt(12), 0.21, 0.4, 0.59)], 2e-3)
+
+
 def test_draws_follow_the_posterior_and_repeat(spark, odd):
     draws, again = (pd.DataFrame(rows_of(accuracy.posterior_draws(spark, odd), "model_name", "draw_no")) for _ in "12")
     assert draws.equals(again)
