@@ -12,6 +12,7 @@ import pytest
 from skerry.functions.tokens import MARKS
 from skerry.operators import spelling
 from skerry.plans.text import generation, preparation, statistics
+from skerry.runtime import small_table
 from tests import brute_force
 from tests.support import assert_rows, column, input_rows, matrix, rows_of, stored, write_tables
 
@@ -52,9 +53,8 @@ def test_prompts_are_repaired(spark, source):
     assert_rows(preparation.prompt_repair(spark, source), repaired(source))
 
 
-def test_repair_is_the_same_in_many_small_tiles(spark, odd, monkeypatch, nothing_fits_broadcast):
-    monkeypatch.setattr(spelling, "TOKENS_PER_TILE", 7)
-    monkeypatch.setattr(spelling, "WORDS_PER_TILE", 2)
+def test_repair_is_the_same_by_segments_alone_and_without_broadcasts(spark, odd, monkeypatch, nothing_fits_broadcast):
+    monkeypatch.setattr(spelling, "LONGEST_PATTERNED", -1)
     assert_rows(preparation.prompt_repair(spark, odd), repaired(odd))
 
 
@@ -139,3 +139,35 @@ def test_a_kept_model_gives_the_same_text_by_joins(spark, odd, output, tmp_path,
     request.getfixturevalue("nothing_fits_broadcast")
     prompts_only = write_tables(tmp_path / "prompts", prompts=input_rows(odd, "prompts"))
     assert rows_of(job(spark, prompts_only, length=3, seed=4, trained=output), "prompt_id") == first
+
+
+@pytest.mark.parametrize("job", [generation.char_model_text, generation.word_model_text])
+def test_a_longer_context_lowers_the_loss_and_is_kept_with_the_model(spark, odd, tmp_path, job):
+    texts, losses = {}, {}
+    for context in (1, 10):
+        texts[context] = rows_of(job(spark, odd, str(tmp_path / str(context)), context=context), "prompt_id")
+        losses[context] = stored(spark, str(tmp_path / str(context)), "training")[0]["mean_negative_log_likelihood"]
+    assert losses[10] < losses[1] and texts[10] != texts[1]
+    assert rows_of(job(spark, odd, context=1, trained=str(tmp_path / "10")), "prompt_id") == texts[10]
+
+
+def test_leaving_out_settled_contexts_does_not_change_the_loss(spark, sample, output):
+    generation.word_model_text(spark, sample, output, length=0)
+    scripts = tokenized(sample)
+    runs = Counter(run for length in range(1, 12) for run in runs_of(scripts, length))
+    contexts = Counter(run[:-1] for run in runs.elements())
+    events = [tuple(words[max(end - 11, 0) : end]) for words in scripts for end in range(1, len(words) + 1)]
+    loss = -np.mean([np.log(runs[event] / contexts[event[:-1]]) for event in events])
+    assert stored(spark, output, "training")[0]["mean_negative_log_likelihood"] == pytest.approx(loss)
+
+
+def test_nearest_tokens_are_exact_however_far(spark):
+    random = np.random.default_rng(3)
+    words, tokens = (
+        {"".join(random.choice(list(letters), random.integers(shortest, longest))) for _ in range(150)}
+        for letters, shortest, longest in (("abcé\U0001d504xy", 0, 25), ("abcé\U0001d504", 3, 12))
+    )
+    tables = small_table(spark, zip(words), "word STRING"), small_table(spark, zip(tokens), "token STRING")
+    closest = {word: min((brute_force.edit_distance(word, token), token) for token in tokens) for word in words}
+    expected = [(word, token, distance) for word, (distance, token) in closest.items() if distance]
+    assert_rows(spelling.nearest_tokens(*tables), expected)
