@@ -11,6 +11,7 @@ their probability goes to the backoff.
 from __future__ import annotations
 
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -28,7 +29,7 @@ HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 # The chance of a character under the model of no order: one in all of Unicode.
 UNIFORM = 1 / 0x110000
 COUNTS = "language STRING, held_back BOOLEAN, gram STRING, count BIGINT"
-ROWS_BEFORE_MERGE = 400_000
+TALLIED_NGRAMS = 500_000
 
 
 def _simplified(character: str) -> str:
@@ -95,7 +96,9 @@ class CharacterModel(NamedTuple):
     backoffs: HashArray
 
 
-def cross_entropies(models: Sequence[CharacterModel], texts: Sequence[str], order: int) -> tuple[np.ndarray, np.ndarray]:
+def cross_entropies(
+    models: Sequence[CharacterModel], texts: Sequence[str], order: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Bits per character of each text (rows) under each model (columns), and each text's number of characters."""
     grams = Ngrams.of(texts, order)
     chances = np.full((len(models), len(grams.distinct)), UNIFORM)
@@ -112,36 +115,44 @@ def cross_entropies(models: Sequence[CharacterModel], texts: Sequence[str], orde
     return bits / grams.lengths.clip(1)[:, None], grams.lengths
 
 
-def _counted(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.Table]:
-    for batch in batches:
-        for group in pa.table(batch).group_by(["language", "held_back"], use_threads=False).aggregate([]).to_pylist():
-            same = [pc.equal(batch[name], value) for name, value in group.items()]
-            texts = batch["text"].filter(pc.and_(*same))
-            for part in text_slices(texts):
-                grams = Ngrams.of(texts[part].to_pylist(), order)
-                labels = {name: pa.repeat(value, len(grams.distinct)) for name, value in group.items()}
-                spelled = pa.array(grams.distinct.view(f"U{order}").ravel(), pa.string())
-                yield pa.table(labels | {"gram": spelled, "count": np.bincount(grams.occurrences)})
+class _Tally:
+    """Counts of n-grams, held as arrays in the order of their hashes."""
 
+    def __init__(self, order: int):
+        self.hashes, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.spellings = np.zeros(0, f"U{order}")
 
-def _merged(tables: list[pa.Table]) -> pa.Table:
-    summed = pa.concat_tables(tables).group_by(["language", "held_back", "gram"], use_threads=False)
-    return summed.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+    def add(self, grams: Ngrams) -> None:
+        hashes = np.append(self.hashes, _hashes(grams.distinct))
+        self.hashes, first, places = np.unique(hashes, return_index=True, return_inverse=True)
+        self.counts = np.bincount(places, np.append(self.counts, np.bincount(grams.occurrences))).astype(np.int64)
+        self.spellings = np.append(self.spellings, grams.distinct.view(self.spellings.dtype))[first]
+
+
+def _drained(tallies: dict[tuple[str, bool], _Tally]) -> Iterator[pa.RecordBatch]:
+    while tallies:
+        labels, tally = tallies.popitem()
+        columns = [*(pa.repeat(label, len(tally.counts)) for label in labels), tally.spellings, tally.counts]
+        yield from pa.table(columns, ["language", "held_back", "gram", "count"]).to_batches(10_000)
 
 
 def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
-    """The `COUNTS` of the highest order in `texts` (`language`, `held_back`, `text`; none null)."""
+    """The `COUNTS` of the highest order in `texts` (`language`, `held_back`, `text`; none null).
+
+    A task adds up its own texts first, and hands its counts on whenever it holds `TALLIED_NGRAMS`.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: list[pa.Table] = []
-        for counted in _counted(batches, order):
-            pending.append(counted)
-            if sum(map(len, pending[1:])) > ROWS_BEFORE_MERGE:
-                pending = [_merged(pending)]
-                if len(pending[0]) > ROWS_BEFORE_MERGE:
-                    yield from pending.pop().to_batches()
-        if pending:
-            yield from _merged(pending).to_batches()
+        tallies = defaultdict(lambda: _Tally(order))
+        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+            alike = defaultdict(list)
+            for row in rows.to_pylist():
+                alike[row["language"], row["held_back"]].append(row["text"])
+            for labels, some in alike.items():
+                tallies[labels].add(Ngrams.of(some, order))
+            if sum(len(tally.counts) for tally in tallies.values()) > TALLIED_NGRAMS:
+                yield from _drained(tallies)
+        yield from _drained(tallies)
 
     partial = texts.select("language", "held_back", "text").mapInArrow(count, COUNTS)
     return partial.groupBy("language", "held_back", "gram").agg(F.sum("count").alias("count"))
@@ -190,6 +201,6 @@ def estimate(counts: DataFrame, order: int, max_ngrams: int) -> Mapping[str, Cha
             .withColumn("context", F.left("gram", F.col("order") - 1))
             .withColumns({"share": discounted / total, "backoff": 1 - F.sum(discounted).over(in_context) / total})
         )
-        rows = weighted.where(F.col("share").isNotNull()).select("language", "order", "gram", "share", "backoff").toArrow()
+        rows = weighted.select("language", "order", "gram", "share", "backoff").dropna().toArrow()
     languages = sorted(pc.unique(rows["language"]).to_pylist())
     return {language: _model(rows.filter(pc.equal(rows["language"], language))) for language in languages}
