@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import json
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -20,7 +19,7 @@ from skerry.llm.rows import readable
 TOKEN = np.dtype("<u4")
 PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, token_ids BINARY"
 SLICE_BYTES = 4 << 20
-CACHE_BYTES = 48 << 20
+CACHE_BYTES, CACHE_SLOTS = 56 << 20, 1 << 23
 WORDS_PER_CALL = 500
 # Stands between the words of one call. Any word would do that is one token and seldom part of another.
 SEPARATOR = "`"
@@ -51,7 +50,10 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """The same ids for a tokenizer that `encodes_word_by_word`, encoding each distinct word only once."""
+    """The same ids for a tokenizer that `encodes_word_by_word`, from a bounded cache of encoded words.
+
+    A word's hash points to the last word that had that hash, and the two are compared before its ids are used.
+    """
 
     def __init__(self, definition: str):
         super().__init__(definition)
@@ -59,7 +61,8 @@ class WordEncoder(TextEncoder):
         self._forget()
 
     def _forget(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._words, self._word_ids = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
+        self._places = np.zeros(CACHE_SLOTS, np.int32)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Many words in one call, told apart by the separator; one by one if a word holds the separator too."""
@@ -75,9 +78,11 @@ class WordEncoder(TextEncoder):
             self._forget()
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        places = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy().copy()
-        fresh = words.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(fresh))
+        slots = np.fromiter(map(hash, words.dictionary.to_numpy(zero_copy_only=False)), np.int64) % CACHE_SLOTS
+        places = self._places[slots]
+        is_fresh = np.asarray(pc.not_equal(self._words.take(places), words.dictionary))
+        fresh = words.dictionary.filter(is_fresh)
+        self._places[slots[is_fresh]] = places[is_fresh] = len(self._words) + np.arange(len(fresh))
         calls = (fresh[start : start + WORDS_PER_CALL] for start in range(0, len(fresh), WORDS_PER_CALL))
         self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
         self._words = pa.concat_arrays([self._words, fresh])
@@ -111,12 +116,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     make_encoder = WordEncoder if encodes_word_by_word(definition) else TextEncoder
+    # A worker keeps its copy of a broadcast from task to task, and with it the encoder and its cache.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch[part] for batch in batches for part in text_slices(batch["text"], SLICE_BYTES))
-        if (first := next(slices, None)) is not None:
-            encoder = make_encoder(definition)
-            for rows in itertools.chain([first], slices):
-                yield _pieces(rows["doc_id"], encoder.encode(rows["text"]), capacity, end_id)
+        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], SLICE_BYTES)):
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = make_encoder(shared.value["definition"])
+            yield _pieces(rows["doc_id"], shared.value["encoder"].encode(rows["text"]), capacity, end_id)
 
     return docs.select(F.col("doc_id").cast("long"), readable("text").alias("text")).mapInArrow(cut, PIECES)

@@ -61,9 +61,11 @@ def test_sequences_hold_every_piece(spark, odd_corpus):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_are_the_same_with_a_tiny_word_cache_or_none(spark, odd_corpus, monkeypatch, name):
     monkeypatch.setattr(tokens, "CACHE_BYTES", 5000)
+    monkeypatch.setattr(tokens, "CACHE_SLOTS", 64)
     monkeypatch.setattr(tokens, "SLICE_BYTES", 2000)
     docs = with_clashing_columns(read_table(spark, odd_corpus, "documents"))
-    assert_rows(tokens.token_pieces(docs, tokenizer_path(name), 100), plain_pieces(odd_corpus, tokenizer_path(name), 100))
+    file = tokenizer_path(name)
+    assert_rows(tokens.token_pieces(docs, file, 100), plain_pieces(odd_corpus, file, 100))
 
 
 @settings(deadline=None, max_examples=200)
@@ -102,7 +104,8 @@ def test_layout_of_a_trillion_pieces_is_small_and_tight():
 
 
 def test_repeated_rows_each_get_a_place_and_keep_their_columns(spark):
-    pieces = with_clashing_columns(documents(spark, [(None, 3)] * 50 + [(1, 7)] * 50 + [(2, 10)], "doc_id INT, length INT"))
+    rows = [(None, 3)] * 50 + [(1, 7)] * 50 + [(2, 10)]
+    pieces = with_clashing_columns(documents(spark, rows, "doc_id INT, length INT"))
     placed = pack(pieces, capacity=10)
     assert placed.columns == [*pieces.columns, "sequence_id"] and filled_sequences(placed, 10) == 51
     assert column(rows_of(placed.select("shard")), "shard") == ["my shard"] * 101
