@@ -8,8 +8,23 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from skerry.runtime import spread
 
 SLICE_BYTES = 1 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def for_python(docs: DataFrame) -> DataFrame:
+    """Ready a scan of texts for Python tasks: on all cores, and in small batches.
+
+    Spark's default batch of texts is held several times over between an executor and its workers.
+    So this lowers the session's limit, unless the session names one itself.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(BATCH_BYTES)))
+    return spread(docs)
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:

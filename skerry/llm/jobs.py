@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.llm import boilerplate, exact_dedup, fingerprints, mixing, quality
+from skerry.llm.batches import for_python
 from skerry.llm.language_id import LanguageIdentifier
 from skerry.llm.packing import sequences
 from skerry.llm.packing.tokens import token_pieces
@@ -17,7 +18,7 @@ from skerry.llm.pii.tagger import PATTERN_KINDS, PiiTagger, redacted
 from skerry.llm.similarity import join
 from skerry.llm.tables import read_table
 from skerry.llm.warc import WarcArchive
-from skerry.runtime import as_table, spread
+from skerry.runtime import as_table
 
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 TOKENIZER = "word_bpe_49k.json"
@@ -34,14 +35,14 @@ def tokenizer_path(tokenizer: str = TOKENIZER) -> str:
 
 def document_fingerprints(spark: SparkSession, source: str, *, size: int = fingerprints.SIGNATURE_SIZE) -> DataFrame:
     """Fingerprint every document by its Lempel-Ziv phrases."""
-    docs = spread(read_table(spark, source, "documents").select("doc_id", "text"))
+    docs = for_python(read_table(spark, source, "documents").select("doc_id", "text"))
     return docs.select("doc_id", fingerprints.fingerprint("text", size).alias("fingerprint"))
 
 
 def _with_personal_data(spark: SparkSession, source: str, examples: str | None) -> DataFrame:
     docs = read_table(spark, source, "documents")
     tagger = PiiTagger.fit(spark.read.parquet(examples) if examples else labelled_examples(docs))
-    return spread(docs).withColumn("found", tagger.spans("text"))
+    return for_python(docs).withColumn("found", tagger.spans("text"))
 
 
 def personal_data(spark: SparkSession, source: str, *, examples: str | None = None) -> DataFrame:
@@ -103,7 +104,7 @@ def quality_scores(spark: SparkSession, source: str, *, threshold: float = quali
     """Score every document's chance of being good. The labels of `held_out` documents are not learned from."""
     docs = read_table(spark, source, "documents").select("doc_id", "text")
     score = quality_classifier(docs, source).score("text")
-    scored = spread(docs).select("doc_id", _in_fold(5, 0).alias("held_out"), score.alias("score"))
+    scored = for_python(docs).select("doc_id", _in_fold(5, 0).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -124,7 +125,7 @@ def packed_pieces(
     spark: SparkSession, source: str, *, tokenizer: str = TOKENIZER, capacity: int = sequences.CAPACITY
 ) -> DataFrame:
     """Say where in the training sequences each piece of every document lies, with a checksum of its token ids."""
-    docs = spread(read_table(spark, source, "documents").select("doc_id", "text"))
+    docs = for_python(read_table(spark, source, "documents").select("doc_id", "text"))
     pieces = token_pieces(docs, tokenizer_path(tokenizer), capacity)
     return sequences.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), capacity)
 
@@ -133,7 +134,7 @@ def training_sequences(
     spark: SparkSession, source: str, *, tokenizer: str = TOKENIZER, capacity: int = sequences.CAPACITY
 ) -> DataFrame:
     """Pack all documents into training sequences of token ids."""
-    docs = spread(read_table(spark, source, "documents").select("doc_id", "text"))
+    docs = for_python(read_table(spark, source, "documents").select("doc_id", "text"))
     return sequences.assemble(sequences.pack(token_pieces(docs, tokenizer_path(tokenizer), capacity), capacity))
 
 
@@ -142,7 +143,7 @@ def document_languages(spark: SparkSession, source: str) -> DataFrame:
 
     `rejected` marks the texts that fit even that language too badly to be in it.
     """
-    docs = spread(read_table(spark, source, "documents").select("doc_id", "lang", "text"))
+    docs = for_python(read_table(spark, source, "documents").select("doc_id", "lang", "text"))
     verdict = LanguageIdentifier.fit(docs.where(~_in_fold(4, 2))).identify("text")
     return docs.withColumn("verdict", verdict).select(
         "doc_id",
