@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skerry.llm.batches import for_python
 from skerry.llm.exact_dedup import drop_exact_duplicates
 from skerry.llm.jobs import SOURCE_WEIGHTS, quality_classifier, tokenizer_path
 from skerry.llm.mixing import cycled_weights, mix_documents
@@ -18,13 +19,12 @@ from skerry.llm.packing.sequences import CAPACITY, pack
 from skerry.llm.packing.tokens import token_pieces
 from skerry.llm.similarity.join import drop_near_duplicates
 from skerry.llm.tables import read_table
-from skerry.runtime import spread
 from skerry.sources.outputs import Outputs
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the compression classifier rejects. Without any usable label it rejects nothing."""
-    return quality_classifier(docs, sf_dir).keep_good(spread(docs))
+    return quality_classifier(docs, sf_dir).keep_good(for_python(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of every row, a repeated one too: its token ids, their checksum, its sequence and offset."""
-    pieces = token_pieces(spread(docs), tokenizer_path(), CAPACITY).withColumn("ids_crc32", F.crc32("token_ids"))
+    pieces = token_pieces(for_python(docs), tokenizer_path(), CAPACITY).withColumn("ids_crc32", F.crc32("token_ids"))
     return pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids")
 
 
