@@ -8,22 +8,43 @@ are read again and compared exactly.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skerry.llm.batches import for_python
 from skerry.llm.rows import keep_one_per_group, row_key
 from skerry.llm.similarity.chosen_path import candidate_edges
 from skerry.llm.similarity.components import components
 from skerry.llm.similarity.shingles import as_bytes, sketch
-from skerry.llm.similarity.verification import verified_links, with_blocks
+from skerry.llm.similarity.verification import verified_links
 from skerry.operators.joins import attach, broadcast_if_small
-from skerry.runtime import Scratch, as_table, compact, spread
+from skerry.runtime import Scratch, as_table, compact
 
 WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.995
 
 
+@dataclass(frozen=True)
+class _Settings:
+    words: int
+    threshold: float
+    recall: float
+    seed: int
+    counts_links: bool
+
+    def __post_init__(self):
+        if self.words < 1 or not 0 < self.threshold <= 1 or not 0 < self.recall < 1:
+            raise ValueError("words must be positive, threshold in (0, 1] and recall in (0, 1)")
+
+    @property
+    def core_similarity(self) -> float:
+        """Sets this close to one text are linked to each other, or at least, if links are not counted, in one class."""
+        return (1 + self.threshold) / 2 if self.counts_links else self.threshold
+
+
 def _distinct_sets(sketched: DataFrame) -> DataFrame:
     """One row per shingle set, with a `node` number, its `copies`, and the smallest `key` among them."""
     shared = (F.first(name).alias(name) for name in ("size", "tokens", "marks"))
@@ -36,40 +57,29 @@ def _with_roots(rooted: DataFrame) -> DataFrame:
     return rooted.union(rooted.select("root").distinct().select("root", "root"))
 
 
-def _linked_sets(
-    docs: DataFrame, sets: DataFrame, candidates: DataFrame, words: int, threshold: float, scratch: Scratch
-) -> DataFrame:
-    """Per set with links to others: `node`, its class's `root`, the number of `links` and the best `similarity`."""
-    neighbours = _with_roots(components(candidates, scratch)).toDF("node", "neighbourhood")
-    workload = sets.count()
-    members = scratch.table(compact(sets.select("node", "key", "size", "copies").join(neighbours, "node"), workload))
-    wanted = broadcast_if_small(scratch.table(with_blocks(members)))
-    texts = docs.select(row_key().alias("key"), as_bytes("text").alias("text")).join(wanted, "key")
-    findings = scratch.table(verified_links(texts.drop("key").distinct(), words, threshold))
-    totals = findings.groupBy("node").agg(F.sum("links").alias("links"), F.max("similarity").alias("similarity"))
+def _linked_sets(docs: DataFrame, sets: DataFrame, settings: _Settings, scratch: Scratch) -> DataFrame:
+    """Per set with links to others: its `node`, the number of those `links`, and its class's `root`."""
+    candidates = candidate_edges(sets, settings.threshold, settings.recall, settings.seed, scratch)
+    neighbours, workload = _with_roots(components(candidates, scratch)).toDF("node", "neighbourhood"), sets.count()
+    wanted = scratch.table(compact(sets.select("node", "key", "size", "copies").join(neighbours, "node"), workload))
+    texts = docs.select(row_key().alias("key"), as_bytes("text").alias("text"))
+    members = scratch.table(texts.join(broadcast_if_small(wanted), "key").drop("key").distinct())
+    findings = verified_links(members, settings.words, settings.threshold, settings.core_similarity, scratch)
+    findings = scratch.table(findings.where(F.col("links") > 0))
+    totals = findings.groupBy("node").agg(F.sum("links").alias("links"))
     roots = components(findings.select("node", "other"), scratch)
     return compact(totals.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), workload)
 
 
-def _classified(docs: DataFrame, words: int, threshold: float, recall: float, seed: int) -> DataFrame:
-    """Per row: its `key`, the smallest key of its class as `keeper`, its `links` and its best `similarity`."""
-    if words < 1 or not 0 < threshold <= 1 or not 0 < recall < 1:
-        raise ValueError("words must be positive, threshold in (0, 1] and recall in (0, 1)")
+def _classified(docs: DataFrame, settings: _Settings) -> DataFrame:
+    """Per row: its `key`, the smallest key of its class as `keeper`, and its `links`."""
     with Scratch(docs.sparkSession) as scratch:
-        sketched = spread(docs.select("doc_id", "text")).select(row_key().alias("key"), sketch("text", words, seed).alias("set"))
-        sketched = scratch.table(sketched.select("key", "set.*"))
+        described = row_key().alias("key"), sketch("text", settings.words, settings.seed).alias("set")
+        sketched = scratch.table(for_python(docs.select("doc_id", "text")).select(*described).select("key", "set.*"))
         sets = scratch.table(_distinct_sets(sketched))
-        candidates = candidate_edges(sets, threshold, recall, seed, scratch)
-        linked = _linked_sets(docs, sets, candidates, words, threshold, scratch)
-
-        has_copies = F.col("copies") > 1
-        matched = sets.join(linked, "node", "left").where(has_copies | F.col("root").isNotNull()).select(
-            "digest",
-            "key",
-            F.coalesce("root", "node").alias("root"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
-            F.when(has_copies, 1.0).otherwise(F.col("similarity")).alias("similarity"),
-        )
+        links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+        matched = sets.join(_linked_sets(docs, sets, settings, scratch), "node", "left").where(links > 0)
+        matched = matched.select("digest", "key", F.coalesce("root", "node").alias("root"), links.alias("links"))
         matched = scratch.table(matched)
         keepers = matched.groupBy("root").agg(F.min("key").alias("keeper"))
         facts = attach(matched, keepers, ["root"], reread=True).drop("key", "root")
@@ -82,21 +92,19 @@ def jaccard_classes(
 ) -> DataFrame:
     """Join `docs` (`doc_id`, `text`) with itself on the Jaccard similarity of shingles of `words` words.
 
-    Returns a row for every input row: `doc_id`, `class_id` (the class's smallest id), `n_links`
-    (how many other rows it is linked to) and `best_similarity` (null without links). Every link
-    is verified exactly. One at the `threshold` is found with a chance of `recall` at least, and a
-    closer one more surely.
+    Returns a row for every input row: `doc_id`, `class_id` (the class's smallest id) and `n_links`
+    (how many other rows it is linked to). Every link is a true one. One at the `threshold` is found
+    with a chance of `recall` at least, and a closer one more surely.
 
     Words compare as written. A text of fewer words is one shingle, so null and empty texts are
     linked to each other only. Repeated rows are linked like any copies. A class has a null id
     only if none of its rows has one. Texts are compared whole, other columns are ignored, and no
     rows give no rows.
     """
-    return _classified(docs, words, threshold, recall, seed).select(
+    return _classified(docs, _Settings(words, threshold, recall, seed, counts_links=True)).select(
         F.col("key.doc_id").alias("doc_id"),
         F.col("keeper.doc_id").alias("class_id"),
         F.col("links").alias("n_links"),
-        F.col("similarity").alias("best_similarity"),
     )
 
 
@@ -104,4 +112,5 @@ def drop_near_duplicates(
     docs: DataFrame, *, words: int = WORDS, threshold: float = THRESHOLD, recall: float = RECALL, seed: int = 0
 ) -> DataFrame:
     """One row of each of the `jaccard_classes`, that with the smallest id, with all columns of `docs` unchanged."""
-    return keep_one_per_group(docs, _classified(docs, words, threshold, recall, seed).where(F.col("links") > 0))
+    rows = _classified(docs, _Settings(words, threshold, recall, seed, counts_links=False))
+    return keep_one_per_group(docs, rows.where(F.col("links") > 0))

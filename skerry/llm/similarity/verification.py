@@ -1,28 +1,32 @@
 """Exact Jaccard similarities within the neighbourhoods that the search has connected.
 
-Each text is shipped once per tile instead of once per candidate pair, and every pair is looked
-at in exactly one tile, so links can be counted without being listed. A large neighbourhood is cut
+Each text is shipped once per tile instead of once per candidate pair, and every pair is decided
+in exactly one place, so links can be counted without being listed. A large neighbourhood is cut
 into blocks, and each pair of blocks is a tile of bounded size for some task.
+
+Most of a crowd of near copies needs no tiles. Its *core* is the sets so close to one pivot that
+their links to each other follow from the triangle inequality; they meet only the other sets.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skerry.llm.batches import runs, whole_groups
 from skerry.llm.similarity.components import local_roots
 from skerry.llm.similarity.shingles import shingle_set
 from skerry.operators.joins import attach
-from skerry.runtime import task_count
+from skerry.runtime import Scratch, task_count
 
-BLOCK_SETS, BLOCK_SHINGLES = 512, 500_000
+BLOCK_SETS, BLOCK_SHINGLES = 256, 500_000
 MATRIX_CELLS = 1 << 22
-FINDINGS = "node BIGINT, other BIGINT, links BIGINT, similarity DOUBLE"
+FINDINGS = "node BIGINT, other BIGINT, links BIGINT"
 
 
 def similarities(sets: Sequence[np.ndarray]) -> np.ndarray:
@@ -49,39 +53,72 @@ def _verify(batches: Iterable[pa.RecordBatch], words: int, threshold: float) ->
     for rows in whole_groups(batches, "tile"):
         node, block, copies = (rows[name].to_numpy() for name in ("node", "block", "copies"))
         is_diagonal = np.asarray(rows["is_diagonal"])
-        other, links, best = node.copy(), np.zeros(len(rows), np.int64), np.zeros(len(rows))
+        other, links = node.copy(), np.zeros(len(rows), np.int64)
         for tile in runs(rows["tile"].to_numpy()):
             similarity = similarities([shingle_set(text.as_py(), words) for text in rows["text"][tile]])
             linked = (similarity >= threshold) & (is_diagonal[tile] | (block[tile, None] != block[tile]))
             other[tile] = node[tile][local_roots(len(linked), *np.nonzero(np.tril(linked)))]
-            links[tile], best[tile] = linked @ copies[tile], (similarity * linked).max(axis=1)
-        yield pa.record_batch({"node": node, "other": other, "links": links, "similarity": best}).filter(links > 0)
+            links[tile] = linked @ copies[tile]
+        yield pa.record_batch({"node": node, "other": other, "links": links}).filter(links > 0)
 
 
-def with_blocks(members: DataFrame) -> DataFrame:
-    """Add to stored `members` (`node`, `neighbourhood`, `size`) their `block` and its neighbourhood's number of `blocks`."""
-    needed = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES))
-    large = members.groupBy("neighbourhood").agg(needed.alias("blocks")).where(F.col("blocks") > 1)
-    blocks = F.coalesce("blocks", F.lit(1))
-    return attach(members, large, ["neighbourhood"], "left", reread=True).withColumns(
-        {"blocks": blocks, "block": F.pmod(F.xxhash64("node"), blocks)}
-    )
+def _blocks_for(chosen: Column) -> Column:
+    """Aggregate: how many blocks the `chosen` sets fill."""
+    return F.ceil(F.greatest(F.count_if(chosen) / BLOCK_SETS, F.sum(F.when(chosen, F.col("size"))) / BLOCK_SHINGLES))
 
 
-def verified_links(texts: DataFrame, words: int, threshold: float) -> DataFrame:
-    """The `FINDINGS` of each tile, given rows of `with_blocks` with their `text` as bytes and their `copies`.
+def _with_core(members: DataFrame, words: int, core_similarity: float) -> DataFrame:
+    """Add each neighbourhood's `pivot`, its most copied set, and whether a member is `in_core`."""
 
-    A row says that `node` has `links` to so many documents of the tile, the closest at
-    `similarity`, and that true links connect it to `other`.
-    """
-    block, partner = F.col("block"), F.col("partner")
-    tiled = texts.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.xxhash64("neighbourhood", F.least(block, partner), F.greatest(block, partner)).alias("tile"),
-        (block == partner).alias("is_diagonal"),
+    @F.arrow_udf("DOUBLE")
+    def to_pivot(texts: pa.Array, pivots: pa.Array) -> pa.Array:
+        shingled = functools.lru_cache(16)(lambda text: shingle_set(text, words))
+        return pa.array(similarities([shingled(side.as_py()) for side in pair])[0, 1] for pair in zip(texts, pivots))
+
+    pivot = F.max_by(F.struct("node", "text"), F.struct("copies", "node")).alias("pivot")
+    beside = attach(members, members.groupBy("neighbourhood").agg(pivot), ["neighbourhood"], reread=True)
+    in_core = to_pivot("text", "pivot.text") > core_similarity
+    return beside.withColumns({"in_core": in_core, "pivot": F.col("pivot.node")})
+
+
+def _in_tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame:
+    """Send each member to the tiles that its `block` shares with the first so many `partners`."""
+    own, partner = F.col("block"), F.col("partner")
+    sent = members.withColumn("block", block).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    return sent.select(
+        F.xxhash64("neighbourhood", F.least(own, partner), F.greatest(own, partner)).alias("tile"),
+        (own == partner).alias("is_diagonal"),
         "node",
         "block",
         "copies",
         "text",
     )
-    dealt = tiled.repartition(task_count(texts.sparkSession), "tile").sortWithinPartitions("tile", "node")
-    return dealt.mapInArrow(lambda batches: _verify(batches, words, threshold), FINDINGS)
+
+
+def verified_links(
+    members: DataFrame, words: int, threshold: float, core_similarity: float, scratch: Scratch
+) -> DataFrame:
+    """The `FINDINGS` among stored `members` (`neighbourhood`, `node`, `size`, `copies`, `text` as bytes).
+
+    A row says that `node` has `links` to so many more documents, and that true links connect it
+    to `other`. Sets above `core_similarity` to a pivot are taken as all linked to each other.
+    That is exact from (1 + threshold) / 2 on; from `threshold` on, the connections still are.
+    """
+    in_core, outer, inner = F.col("in_core"), F.col("outer_blocks"), F.col("core_blocks")
+    sizes = members.groupBy("neighbourhood").agg((_blocks_for(F.lit(True)) > 1).alias("is_large"))
+    sized = attach(members, sizes.where("is_large"), ["neighbourhood"], "left", reread=True)
+    large = scratch.table(_with_core(sized.where("is_large"), words, core_similarity))
+    layouts = large.groupBy("neighbourhood").agg(
+        _blocks_for(~in_core).alias("outer_blocks"),
+        _blocks_for(in_core).alias("core_blocks"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+    )
+    large, draw = attach(large, layouts, ["neighbourhood"], reread=True), F.xxhash64("node")
+    tiles = (
+        _in_tiles(sized.where(F.col("is_large").isNull()), F.lit(0), F.lit(1))
+        .union(_in_tiles(large.where(~in_core), F.pmod(draw, outer), outer + inner))
+        .union(_in_tiles(large.where(in_core & (outer > 0)), outer + F.pmod(draw, inner), outer))
+    )
+    dealt = tiles.repartition(task_count(members.sparkSession), "tile").sortWithinPartitions("tile", "node")
+    within_cores = large.where(in_core).select("node", "pivot", F.col("core_copies") - F.col("copies"))
+    return dealt.mapInArrow(lambda batches: _verify(batches, words, threshold), FINDINGS).union(within_cores)

@@ -45,15 +45,27 @@ def test_crowds_chains_and_shared_passages_beyond_one_bucket_and_one_tile(spark,
         *(" ".join(drifting[start : start + 200]) for start in range(0, 400, 15)),
     ]
     chance.shuffle(texts)
-    assert_equals_brute_force(jaccard_classes(documents(spark, enumerate(texts))), dict(enumerate(texts)))
+    docs = documents(spark, enumerate(texts))
+    found = jaccard_classes(docs)
+    assert_equals_brute_force(found, dict(enumerate(texts)))
+    assert_rows(drop_near_duplicates(docs).select("doc_id"), found.select("class_id").distinct().collect())
+
+
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    def no_tiles(batches, *settings):
+        assert not any(map(len, batches))
+        return iter(())
+
+    monkeypatch.setattr(verification, "_verify", no_tiles)
+    docs = documents(spark, [(number, f"{prose(0, 100)} {number}") for number in range(3000)])
+    assert_rows(jaccard_classes(docs).groupBy("class_id", "n_links").count(), [(0, 2999, 3000)])
 
 
 def test_recall_at_the_threshold_reaches_the_target_and_nothing_below_is_linked(spark):
     # 44 words have 40 shingles. Cut to 36 words, the similarity is exactly 0.8; cut to 35, just below.
     texts = [numbered(f"p{pair}", words) for pair in range(1200) for words in (44, 36 if pair < 1000 else 35)]
     linked = jaccard_classes(documents(spark, enumerate(texts)), recall=0.97).where("n_links > 0")
-    assert_rows(linked.select("best_similarity", "n_links").distinct(), [(0.8, 1)])
-    assert linked.count() >= 0.97 * 2000
+    assert linked.count() == linked.where("doc_id < 2000 AND n_links = 1").count() >= 0.97 * 2000
 
 
 def test_deeper_runs_and_higher_targets_take_more_runs():
@@ -73,7 +85,8 @@ def test_other_settings_and_a_second_wave_of_runs(spark, monkeypatch):
 
 def test_dropping_handles_odd_rows_without_any_broadcast(spark, nothing_fits_broadcast):
     text = prose(0, 100)
-    rows = [(5, text), (5, text), (7, edited(text, 0)), (None, edited(text, 99)), (5, "two words"), (None, "x"), (2, None), (1, "")]
+    rows = [(5, text), (5, text), (7, edited(text, 0)), (None, edited(text, 99)), (5, "two words")]
+    rows += [(None, "x"), (2, None), (1, "")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
