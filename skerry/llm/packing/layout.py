@@ -110,9 +110,7 @@ def best_fit(runs: list[Run], counts: Mapping[int, int], capacity: int) -> list[
 
 def plan_bins(counts: Mapping[int, int], capacity: int, groups: int = GROUPS) -> list[Run]:
     """Runs of bins that hold exactly the pieces that `counts` gives per length."""
-    full = [Run(0, (capacity,), counts[capacity])] if counts.get(capacity) else []
-    partial = Counter({length: count for length, count in counts.items() if length < capacity})
-    large = Counter({length: count for length, count in partial.items() if length > SMALL_SHARE * capacity})
+    large = Counter({length: count for length, count in counts.items() if length > SMALL_SHARE * capacity})
     rounded, runs = _by_rounded_size(linear_groups(large, groups)), []
     if rounded:
         sizes = np.array([group.longest for group in rounded])
@@ -120,5 +118,5 @@ def plan_bins(counts: Mapping[int, int], capacity: int, groups: int = GROUPS) ->
         for configuration, bins in zip(*fewest_bins(sizes, demands, capacity)):
             slots = [group for group, pieces in zip(rounded, configuration) for _ in range(pieces)]
             runs += _substituted(slots, int(bins + 1e-6), capacity)
-    rest = sum((group.counts for group in rounded), partial - large)
-    return best_fit(full + runs, rest, capacity)
+    rest = sum((group.counts for group in rounded), Counter(counts) - large)
+    return best_fit(runs, rest, capacity)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skerry.functions.arithmetic import quotient
@@ -40,31 +40,35 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, groups: int = GROUPS) -> D
     Returns all rows and columns, with `sequence_id` and `offset` added, or replaced if they exist.
     A sequence's pieces follow each other from offset 0 without gaps. Repeated rows each get a
     place, and no rows give no sequences. A length that is null or not from 1 to `capacity` is
-    an error. Rows are shuffled once, by length and the task that produced them, so one length
-    may hold any share of them.
+    an error. Full pieces are not shuffled. The others are, once, by length and the task that
+    produced them, so one length may hold any share of them.
     """
-    stored = as_table(
-        pieces.select(F.col("length").cast("long"), F.spark_partition_id().alias("shard"), F.struct("*").alias("row"))
-    )
-    shards = stored.groupBy("length", "shard").count()
-    valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    counts = dict(stored.groupBy(valid_length).count().collect())
+    length, serial = F.col("length"), F.col("serial")
+    marks = F.spark_partition_id().alias("shard"), F.monotonically_increasing_id().alias("serial")
+    stored = as_table(pieces.select(length.cast("long"), *marks, F.struct("*").alias("row")))
+    counts = dict(stored.groupBy(F.when(length.between(1, capacity), length)).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
-    slots = small_table(pieces.sparkSession, _slots(plan_bins(counts, capacity, groups)), SLOTS)
+    counts.pop(capacity, None)
+    runs = plan_bins(counts, capacity, groups)
+    slots = F.broadcast(small_table(pieces.sparkSession, _slots(runs), SLOTS))
 
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
-    in_shard = F.row_number().over(Window.partitionBy("length", "shard").orderBy("_metadata.row_index")) - 1
-    ranked = stored.withColumn("in_shard", in_shard).join(shards.withColumn("before", before), ["length", "shard"])
+    partial = stored.where(length < capacity)
+    before = F.sum("count").over(Window.partitionBy(length).orderBy("shard")) - F.col("count")
+    shards = partial.groupBy(length, "shard").count().withColumn("before", before)
+    in_shard = F.row_number().over(Window.partitionBy(length, "shard").orderBy(serial)) - 1
+    ranked = partial.withColumn("in_shard", in_shard).join(shards, ["length", "shard"])
     rank = F.col("before") + F.col("in_shard")
-    placed = ranked.join(F.broadcast(slots), "length").where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
-    turn = rank - F.col("first_rank")
-    row = (
-        F.col("row")
-        .withField("sequence_id", F.col("first_sequence") + quotient(turn, F.col("per_sequence")))
-        .withField("offset", F.col("first_offset") + turn % F.col("per_sequence") * F.col("length"))
-    )
-    return placed.select(row.alias("row")).select("row.*")
+    slotted = ranked.join(slots, "length").where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
+
+    def placed(rows: DataFrame, sequence_id: Column, offset: Column) -> DataFrame:
+        row = F.col("row").withField("sequence_id", sequence_id).withField("offset", offset.cast("long"))
+        return rows.select(row.alias("row")).select("row.*")
+
+    turn, each = rank - F.col("first_rank"), F.col("per_sequence")
+    shared = F.col("first_sequence") + quotient(turn, each), F.col("first_offset") + turn % each * length
+    alone = serial + sum(run.bins for run in runs), F.lit(0)
+    return placed(slotted, *shared).union(placed(stored.where(length == capacity), *alone))
 
 
 def assemble(placed: DataFrame) -> DataFrame:
