@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import string
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -19,19 +20,34 @@ from skerry.llm.rows import readable
 TOKEN = np.dtype("<u4")
 PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, token_ids BINARY"
 SLICE_BYTES = 4 << 20
-CACHE_BYTES, CACHE_SLOTS = 56 << 20, 1 << 23
+CACHE_BYTES, CACHE_SLOTS = 40 << 20, 1 << 23
 WORDS_PER_CALL = 500
-# Stands between the words of one call. Any word would do that is one token and seldom part of another.
-SEPARATOR = "`"
+# Latin letters, but for İ, whose lower case ends in a combining mark.
+LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+$"
 
 
 def encodes_word_by_word(definition: str) -> bool:
-    """Whether a tokenizer drops white space and marks word ends, so that a word's ids ignore its neighbours."""
+    """Whether a tokenizer marks word ends and ignores case and white space, so that `WordEncoder` may stand in."""
     if not json.loads(definition)["model"].get("end_of_word_suffix"):
         return False
-    probe = " It's  a\tprobe,\r\n\n\x0b\x0c12 words' end. "
-    whole, *words = Tokenizer.from_str(definition).encode_batch([probe, *probe.split()], add_special_tokens=False)
-    return whole.ids == [token for word in words for token in word.ids]
+    endings = (f"Word{mark} end{mark}." for mark in string.punctuation)
+    probe = pa.array([" It's  a\tPROBE\r\n\n\x0b\x0cof 12 Été ", *endings])
+    return WordEncoder(definition).encode(probe).equals(TextEncoder(definition).encode(probe))
+
+
+def _stems_and_marks(words: pa.Array) -> pa.Array:
+    """Two parts per word: for a Latin one its letters in lower case and its closing marks, else itself and nothing."""
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    is_latin = pc.match_substring_regex(stems, LATIN_WORD)
+    cuts, sizes = (pc.binary_length(side).to_numpy() for side in (pc.if_else(is_latin, stems, words), words))
+    offsets = np.append(0, np.column_stack([cuts, sizes - cuts]).cumsum()).astype(np.int32)
+    characters = pc.if_else(is_latin, pc.ascii_lower(words), words).buffers()[2]
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), characters)
+
+
+def _joined(lists: pa.ListArray, edges: pa.Array | np.ndarray) -> pa.ListArray:
+    """The lists between each two `edges` as one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(edges), lists.values)
 
 
 class TextEncoder:
@@ -57,37 +73,42 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._separator = self._ids(SEPARATOR)
+        suffix = self._tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(self._tokenizer.get_vocab().values()) + 1, bool)
+        self._ends_word[[code for token, code in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
         self._words, self._word_ids = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
         self._places = np.zeros(CACHE_SLOTS, np.int32)
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Many words in one call, told apart by the separator; one by one if a word holds the separator too."""
-        ids = np.array(self._ids(f" {SEPARATOR} ".join([*words.to_pylist(), ""])), TOKEN)
-        ends = np.flatnonzero(np.isin(ids, self._separator))
-        if len(ends) != len(words):
-            return super().encode(words)
-        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+    def _encode_latin(self, words: pa.Array) -> pa.ListArray:
+        """Many words in one call, told apart by their end tokens."""
+        ids = np.array(self._ids(" ".join(words.to_pylist())), TOKEN)
+        edges = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1).astype(np.int32)
+        return pa.ListArray.from_arrays(edges, ids) if len(edges) == len(words) + 1 else super().encode(words)
+
+    def _cached(self, distinct: pa.Array) -> pa.ListArray:
+        slots = np.fromiter(map(hash, distinct.to_numpy(zero_copy_only=False)), np.int64) % CACHE_SLOTS
+        places = self._places[slots]
+        fresh = np.flatnonzero(pc.not_equal(self._words.take(places), distinct))
+        is_latin = np.asarray(pc.match_substring_regex(distinct.take(fresh), LATIN_WORD))
+        latin, others = distinct.take(fresh[is_latin]), distinct.take(fresh[~is_latin])
+        fresh = np.append(fresh[is_latin], fresh[~is_latin])
+        self._places[slots[fresh]] = places[fresh] = len(self._words) + np.arange(len(fresh))
+        calls = (latin[start : start + WORDS_PER_CALL] for start in range(0, len(latin), WORDS_PER_CALL))
+        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_latin, calls), super().encode(others)])
+        self._words = pa.concat_arrays([self._words, latin, others])
+        return self._word_ids.take(places)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._word_ids.nbytes > CACHE_BYTES:
             self._forget()
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        slots = np.fromiter(map(hash, words.dictionary.to_numpy(zero_copy_only=False)), np.int64) % CACHE_SLOTS
-        places = self._places[slots]
-        is_fresh = np.asarray(pc.not_equal(self._words.take(places), words.dictionary))
-        fresh = words.dictionary.filter(is_fresh)
-        self._places[slots[is_fresh]] = places[is_fresh] = len(self._words) + np.arange(len(fresh))
-        calls = (fresh[start : start + WORDS_PER_CALL] for start in range(0, len(fresh), WORDS_PER_CALL))
-        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
-        self._words = pa.concat_arrays([self._words, fresh])
-        ids = self._word_ids.take(places).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
+        parts = _stems_and_marks(words.dictionary).dictionary_encode()
+        word_ids = _joined(self._cached(parts.dictionary).take(parts.indices), np.arange(0, len(parts) + 1, 2))
+        return _joined(word_ids.take(words.indices), split.offsets)
 
 
 def _pieces(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -23,6 +25,8 @@ from tests.llm import brute_force
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.support import assert_rows, column, input_rows, rows_of
 
+TRICKY = [*" \n\x1c\xa0.,'!1aJÉİßΣ\u030c\u0338", "The", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
 
 def plain_pieces(corpus: str, tokenizer_file: str, capacity: int = 2048) -> list[tuple]:
     tokenizer, pieces = Tokenizer.from_file(tokenizer_file), []
@@ -68,6 +72,20 @@ def test_ids_are_the_same_with_a_tiny_word_cache_or_none(spark, odd_corpus, monk
     assert_rows(tokens.token_pieces(docs, file, 100), plain_pieces(odd_corpus, file, 100))
 
 
+@pytest.fixture(scope="module")
+def encoders() -> tuple[tokens.TextEncoder, ...]:
+    definition = Path(tokenizer_path()).read_text(encoding="utf-8")
+    assert tokens.encodes_word_by_word(definition)
+    return tokens.WordEncoder(definition), tokens.TextEncoder(definition)
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=2)).map("".join), min_size=1, max_size=3))
+def test_word_cache_gives_the_ids_of_the_whole_text(encoders, texts):
+    cached, plain = (encoder.encode(pa.array(texts)).to_pylist() for encoder in encoders)
+    assert cached == plain
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.dictionaries(st.integers(1, 100), st.integers(1, 40)), st.integers(1, 20))
 def test_layouts_hold_each_piece_once_and_runs_fill_like_single_bins(counts, groups):
