@@ -11,7 +11,7 @@ from skerry.llm.boilerplate import host_of, remove_boilerplate, visible_lines
 from skerry.llm.jobs import pages_without_boilerplate
 from skerry.llm.tables import read_table
 from tests.llm.corpus import documents, with_clashing_columns
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows
 
 PAGES = "id INT, host STRING, text STRING"
 
