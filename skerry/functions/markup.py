@@ -25,19 +25,18 @@ def is_header_row(row: Column) -> Column:
 
 
 @F.pandas_udf(ArrayType(StringType()))
-def _decode_cells(rows: pd.Series) -> pd.Series:
-    def decode(cells):
-        texts = (html.unescape(cell).strip() for cell in cells)
-        return [None if text in MISSING_CELLS else text for text in texts]
-
-    return rows.map(decode, na_action="ignore")
+def _decode_entities(rows: pd.Series) -> pd.Series:
+    return rows.map(lambda cells: list(map(html.unescape, cells)), na_action="ignore")
 
 
 def cell_texts(row: Column) -> Column:
     """The text of a row's cells: no tags, entities decoded, trimmed, and null where missing."""
     pattern = r"(?is)<t[dh]\b[^>]*>(.*?)(?=</t[dh]\s*>|<t[dh]\b|\z)"
-    cells = F.regexp_extract_all(row, F.lit(pattern), 1)
-    return _decode_cells(F.transform(cells, lambda cell: F.regexp_replace(cell, "<[^>]*>", "")))
+    marked_up = F.regexp_extract_all(row, F.lit(pattern), 1)
+    cells = F.transform(marked_up, lambda cell: F.regexp_replace(cell, "<[^>]*>", ""))
+    decoded = F.coalesce(_decode_entities(F.when(row.contains("&"), cells)), cells)
+    trimmed = F.transform(decoded, lambda text: F.regexp_replace(text, r"(?U)\A\s+|\s+\z", ""))
+    return F.transform(trimmed, lambda text: F.when(~text.isin(*MISSING_CELLS), text))
 
 
 def site_domain(address: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.functions.places import WEIGHT_RULES, WeightRule, weighted_place
-from skerry.numerics.distances import METRICS, Metric, metric_of
+from skerry.numerics.distances import METRICS, Metric
 from skerry.operators.landmarks import Landmarks
 from skerry.operators.map_models import distance_scores, neighbour_predictions
 from skerry.operators.neighbours import neighbour_graph
@@ -48,14 +48,9 @@ def nearest_landmark_by_metric(
 
     A metric is a name or a function from two matrices of vectors to their distances.
     """
-    functions = [metric_of(metric) for metric in metrics]
-    landmarks, images = _landmarks(spark, source), _images(spark, source)
-    found = [
-        landmarks.nearest(images, 1, metric).withColumn("metric", F.lit(metric.__name__))
-        for metric in functions
-    ]
     return (
-        reduce(DataFrame.unionByName, found)
+        _landmarks(spark, source)
+        .nearest_by_each(_images(spark, source), 1, metrics)
         .select(F.col("id").alias("image_id"), "metric", F.inline("neighbours"))
         .select("image_id", "metric", F.col("id").alias("landmark_id"), "distance")
     )
