@@ -61,6 +61,8 @@ class RecallModel:
         self._extra, self._always = 1 / threshold % 1, int(1 / threshold)
         self._share, self._chance = np.linspace(0, 1, SAMPLES + 1), _binomial(SAMPLES, threshold)
         self.min_agreement = self._rarely_below(self._chance, SKETCH_MISSES)
+        if not self.min_agreement:
+            raise ValueError(f"sketches of {SAMPLES} samples cannot reach a recall of {recall} at {threshold}")
 
     def _rarely_below(self, chances: np.ndarray, share_of_misses: float) -> int:
         return int(np.searchsorted(np.cumsum(chances), share_of_misses * self.allowed, "right"))

@@ -6,6 +6,11 @@ into blocks, and each pair of blocks is a tile of bounded size for some task.
 
 Most of a crowd of near copies needs no tiles. Its *core* is the sets so close to one pivot that
 their links to each other follow from the triangle inequality; they meet only the other sets.
+
+A set goes only to the tiles in which it could have a link, by the prefix filter (Xiao et al., 2008):
+in any one order of shingles, two linked sets share one of their first few. That loses no link.
+A set in a long chain then meets only the blocks of its neighbours. The pivot's shingles come last
+in the order, so blocks of sets that have nothing but a template in common do not meet each other.
 """
 
 from __future__ import annotations
@@ -67,29 +72,61 @@ def _blocks_for(chosen: Column) -> Column:
     return F.ceil(F.greatest(F.count_if(chosen) / BLOCK_SETS, F.sum(F.when(chosen, F.col("size"))) / BLOCK_SHINGLES))
 
 
-def _with_core(members: DataFrame, words: int, core_similarity: float) -> DataFrame:
-    """Add each neighbourhood's `pivot`, its most copied set, and whether a member is `in_core`."""
+def compared_to_pivot(shingles: np.ndarray, pivot: np.ndarray, threshold: float) -> tuple[float, np.ndarray]:
+    """A set's similarity to the pivot, and its prefix: more of its first shingles than a linked set can lack."""
+    in_pivot = np.isin(shingles, pivot, assume_unique=True)
+    ordered, shared = np.append(shingles[~in_pivot], shingles[in_pivot]), np.count_nonzero(in_pivot)
+    prefix = ordered[: len(shingles) - int(threshold * len(shingles)) + 1]
+    return shared / (len(shingles) + len(pivot) - shared), prefix.astype(np.int64)
+
+
+def _beside_pivot(members: DataFrame, words: int, threshold: float, core_similarity: float) -> DataFrame:
+    """Add each neighbourhood's `pivot`, its most copied set, whether a member is `in_core`, and its `prefix`."""
 
-    @F.arrow_udf("DOUBLE")
+    @F.arrow_udf("similarity DOUBLE, prefix ARRAY<BIGINT>")
     def to_pivot(texts: pa.Array, pivots: pa.Array) -> pa.Array:
         shingled = functools.lru_cache(16)(lambda text: shingle_set(text, words))
-        return pa.array(similarities([shingled(side.as_py()) for side in pair])[0, 1] for pair in zip(texts, pivots))
+        pairs = ([shingled(side.as_py()) for side in pair] for pair in zip(texts, pivots))
+        columns = zip(*(compared_to_pivot(*pair, threshold) for pair in pairs))
+        return pa.StructArray.from_arrays([pa.array(values) for values in columns], ["similarity", "prefix"])
 
     pivot = F.max_by(F.struct("node", "text"), F.struct("copies", "node")).alias("pivot")
     beside = attach(members, members.groupBy("neighbourhood").agg(pivot), ["neighbourhood"], reread=True)
-    in_core = to_pivot("text", "pivot.text") > core_similarity
-    return beside.withColumns({"in_core": in_core, "pivot": F.col("pivot.node")})
+    return beside.withColumn("compared", to_pivot("text", "pivot.text")).select(
+        *members.columns,
+        F.col("pivot.node").alias("pivot"),
+        (F.col("compared.similarity") > core_similarity).alias("in_core"),
+        "compared.prefix",
+    )
+
 
+def _visits(placed: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """Each `node` with every other block, as `partner`, in which it could have a link.
 
-def _in_tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame:
-    """Send each member to the tiles that its `block` shares with the first so many `partners`."""
-    own, partner = F.col("block"), F.col("partner")
-    sent = members.withColumn("block", block).withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-    return sent.select(
-        F.xxhash64("neighbourhood", F.least(own, partner), F.greatest(own, partner)).alias("tile"),
-        (own == partner).alias("is_diagonal"),
+    The smaller of two linked sets can lack even fewer shingles, so the shared one is *early* in
+    its prefix. Blocks are matched first, so that a shingle counts once per block however many hold it.
+    """
+    keys, size = ["neighbourhood", "shingle"], F.col("size")
+    in_core, is_early = F.col("in_core"), F.col("is_early")
+    shingles = F.posexplode("prefix").alias("place", "shingle")
+    prefixes = placed.select("neighbourhood", "node", "block", in_core, size, shingles)
+    early = F.bool_or(F.col("place") <= size - F.floor(2 * threshold / (1 + threshold) * size))
+    held = scratch.table(prefixes.groupBy(*keys, "block", in_core).agg(early.alias("is_early")))
+    hosts = held.select(*keys, F.col("block").alias("partner"), (~in_core).alias("is_outer"))
+    from_outer = held.where(is_early & ~in_core).join(hosts, keys)
+    from_core = held.where(is_early & in_core).join(hosts.where("is_outer"), keys)
+    both_ways = F.stack(F.lit(2), "block", "partner", "partner", "block").alias("block", "partner")
+    meetings = from_outer.union(from_core).where("block != partner").select(*keys, both_ways).distinct()
+    return prefixes.join(meetings, [*keys, "block"]).select("node", "partner").distinct()
+
+
+def _in_tiles(members: DataFrame, block: Column, partner: Column) -> DataFrame:
+    """Send each row to the tile that its `block` shares with the block `partner`."""
+    return members.select(
+        F.xxhash64("neighbourhood", F.least(block, partner), F.greatest(block, partner)).alias("tile"),
+        (block == partner).alias("is_diagonal"),
         "node",
-        "block",
+        block.alias("block"),
         "copies",
         "text",
     )
@@ -107,17 +144,20 @@ def verified_links(
     in_core, outer, inner = F.col("in_core"), F.col("outer_blocks"), F.col("core_blocks")
     sizes = members.groupBy("neighbourhood").agg((_blocks_for(F.lit(True)) > 1).alias("is_large"))
     sized = attach(members, sizes.where("is_large"), ["neighbourhood"], "left", reread=True)
-    large = scratch.table(_with_core(sized.where("is_large"), words, core_similarity))
+    large = scratch.table(_beside_pivot(sized.where("is_large"), words, threshold, core_similarity))
     layouts = large.groupBy("neighbourhood").agg(
         _blocks_for(~in_core).alias("outer_blocks"),
         _blocks_for(in_core).alias("core_blocks"),
         F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
     )
-    large, draw = attach(large, layouts, ["neighbourhood"], reread=True), F.xxhash64("node")
+    draw, block = F.xxhash64("node"), F.col("block")
+    home = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    large = attach(large, layouts, ["neighbourhood"], reread=True).withColumn("block", home)
+    visitors = large.join(_visits(large.where(outer > 0), threshold, scratch), "node")
     tiles = (
-        _in_tiles(sized.where(F.col("is_large").isNull()), F.lit(0), F.lit(1))
-        .union(_in_tiles(large.where(~in_core), F.pmod(draw, outer), outer + inner))
-        .union(_in_tiles(large.where(in_core & (outer > 0)), outer + F.pmod(draw, inner), outer))
+        _in_tiles(sized.where(F.col("is_large").isNull()), F.lit(0), F.lit(0))
+        .union(_in_tiles(large.where(~in_core), block, block))
+        .union(_in_tiles(visitors, block, F.col("partner")))
     )
     dealt = tiles.repartition(task_count(members.sparkSession), "tile").sortWithinPartitions("tile", "node")
     within_cores = large.where(in_core).select("node", "pivot", F.col("core_copies") - F.col("copies"))

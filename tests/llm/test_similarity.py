@@ -61,6 +61,51 @@ def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark, monkeypatch)
     assert_rows(jaccard_classes(docs).groupBy("class_id", "n_links").count(), [(0, 2999, 3000)])
 
 
+@pytest.fixture
+def texts_shipped(spark, monkeypatch):
+    """Counts the rows that reach the tiles."""
+    shipped, verify = spark.sparkContext.accumulator(0), verification._verify
+
+    def counted(batch):
+        shipped.add(len(batch))
+        return batch
+
+    monkeypatch.setattr(verification, "_verify", lambda batches, *settings: verify(map(counted, batches), *settings))
+    return shipped
+
+
+def assert_verifies_like_brute_force(spark, texts: list[str], threshold: float = 0.8) -> None:
+    """Verify the texts, as sets of single words, in one neighbourhood."""
+    rows = [(0, node, len(set(text.split())), 1, text.encode()) for node, text in enumerate(texts)]
+    members = documents(spark, rows, "neighbourhood BIGINT, node BIGINT, size INT, copies BIGINT, text BINARY")
+    expected = brute_force.jaccard_classes(dict(enumerate(texts)), 1, threshold)
+    with Scratch(spark) as scratch:
+        found = verification.verified_links(members, 1, threshold, (1 + threshold) / 2, scratch).where("links > 0")
+        assert_rows(found.groupBy("node").sum("links"), [(node, n) for node, (_, n) in expected.items() if n])
+
+
+def test_a_template_crowd_meets_only_its_own_blocks_and_the_pivot(spark, monkeypatch, texts_shipped):
+    monkeypatch.setattr(verification, "BLOCK_SETS", 10)
+    assert_verifies_like_brute_force(spark, [f"{numbered('form', 100)} {numbered(f'own{n}', 16)}" for n in range(500)])
+    # 499 sets go to two tiles each, and the pivot to their 50 blocks.
+    assert texts_shipped.value == 2 * 499 + 50
+
+
+def test_a_long_chain_meets_only_the_blocks_of_its_neighbours(spark, monkeypatch, texts_shipped):
+    monkeypatch.setattr(verification, "BLOCK_SETS", 4)
+    words = numbered("chain", 1010).split()
+    assert_verifies_like_brute_force(spark, [" ".join(words[start : start + 10]) for start in range(1000)])
+    assert 1000 < texts_shipped.value < 19 * 1000
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.8])
+def test_prefixes_lose_no_link_between_sets_of_any_sizes(spark, monkeypatch, threshold):
+    monkeypatch.setattr(verification, "BLOCK_SETS", 1)
+    chance, topics = random.Random(2), [numbered(f"topic{topic}", 15).split() for topic in range(30)]
+    texts = {" ".join(sorted(chance.sample(words, chance.randint(9, 15)))) for words in topics * 20 + topics[:1] * 100}
+    assert_verifies_like_brute_force(spark, sorted(texts, key=lambda text: ("topic0." in text, len(text))), threshold)
+
+
 def test_recall_at_the_threshold_reaches_the_target_and_nothing_below_is_linked(spark):
     # 44 words have 40 shingles. Cut to 36 words, the similarity is exactly 0.8; cut to 35, just below.
     texts = [numbered(f"p{pair}", words) for pair in range(1200) for words in (44, 36 if pair < 1000 else 35)]
@@ -76,6 +121,11 @@ def test_deeper_runs_and_higher_targets_take_more_runs():
     assert RecallModel(0.8, 0.9999).runs_needed([]) > first > RecallModel(1.0, 0.99).runs_needed([]) == 1
 
 
+def test_a_recall_that_no_number_of_runs_could_reach_is_refused():
+    with pytest.raises(ValueError, match="cannot reach"):
+        RecallModel(0.02, 0.995)
+
+
 def test_other_settings_and_a_second_wave_of_runs(spark, monkeypatch):
     monkeypatch.setattr(chosen_path, "USUAL_DEPTH", 0)
     texts = {number: edited(prose(number % 5, 40), *range(number // 5 * 4)) for number in range(30)}
