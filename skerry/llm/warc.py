@@ -3,6 +3,7 @@
 Writing gives each record its own gzip member and a row in a Parquet index: file, offset, length,
 URL and payload digest. Reading starts from that index. The caller filters or joins it like any
 table, and only the chosen records' bytes are fetched, sorted and merged into few range reads.
+Files that a crawler wrote get the same index from one scan.
 
 Tasks open the files through PyArrow, so the folder must be on a store that it supports and that
 all executors share: a mounted file system, HDFS, S3, GCS or Azure.
@@ -14,6 +15,7 @@ import base64
 import datetime
 import hashlib
 import itertools
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -28,12 +30,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from skerry.llm.batches import text_slices
 from skerry.operators.joins import attach
-from skerry.runtime import hadoop_path, task_count
+from skerry.runtime import as_table, hadoop_path, task_count
 from skerry.sources.outputs import Outputs
 
 FILE_BYTES = 1 << 30
 # A read covers records that start within one span, and bridges gaps that cost less than a new request.
 SPAN_BYTES, GAP_BYTES = 2 << 20, 64 << 10
+SCAN_BYTES, SCAN_ENTRIES = 16 << 10, 10_000
 GZIP, GZIP_LEVEL = 16 + zlib.MAX_WBITS, 3
 END_OF_HEADERS = b"\r\n\r\n"
 # Fixed by the WARC 1.1 standard for a record that stands for an earlier, equal payload.
@@ -63,8 +66,15 @@ def _header_block(first_line: str, fields: dict) -> bytes:
 
 
 def _split_headers(data: bytes) -> tuple[dict[str, str], bytes]:
+    """The header fields by their names in lower case, and what follows them."""
     head, _, rest = data.partition(END_OF_HEADERS)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}, rest
+
+
+def _number(fields: dict[str, str], name: str) -> int | None:
+    value = fields.get(name, "")
+    return int(value) if re.fullmatch("-?[0-9]{1,19}", value) and -(2**63) <= int(value) < 2**63 else None
 
 
 def _record_id(page_id: int | None, digest: str, date: str) -> str:
@@ -92,24 +102,47 @@ def encode_record(entry: dict, payload: bytes, date: str) -> bytes:
     return zlib.compress(_header_block("WARC/1.1", fields) + block + END_OF_HEADERS, GZIP_LEVEL, GZIP)
 
 
-def decode_record(member: bytes) -> dict:
-    """What a gzip member says about its page. A payload that does not match its digest is an error."""
-    fields, rest = _split_headers(zlib.decompress(member, GZIP))
-    http, payload = _split_headers(rest[: int(fields["Content-Length"])])
-    digest, is_response = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"] == "response"
-    if is_response and payload_digest(payload) != digest:
-        raise ValueError(f"the payload of record {fields['WARC-Record-ID']} does not match its digest")
-    page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
+def decode_record(record: bytes) -> dict:
+    """A decompressed record as a row of `RECORDS`. A response that does not match its SHA-1 digest is an error."""
+    fields, rest = _split_headers(record)
+    kind, length = fields["warc-type"], int(fields["content-length"])
+    if rest[length:].strip():
+        raise ValueError("a gzip member holds more than one record")
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http, payload = _split_headers(rest[:length]) if is_http else ({}, rest[:length])
+    stated = re.fullmatch("SHA1:([A-Z2-7]{32})", fields.get("warc-payload-digest", "").upper())
+    if kind == "revisit":
+        size, digest, payload = _number(http, "content-length"), stated and stated[1], None
+    else:
+        size, digest = len(payload), payload_digest(payload)
+    if kind == "response" and stated and stated[1] != digest:
+        raise ValueError(f"the payload of record {fields.get('warc-record-id')} does not match its digest")
     return {
-        "page_id": page_id,
-        "record_type": fields["WARC-Type"],
-        "refers_to": refers_to,
-        "payload_bytes": int(http["Content-Length"]),
+        "page_id": _number(fields, "page-id"),
+        "url": fields.get("warc-target-uri", "").strip("<>") or None,
+        "record_type": kind,
+        "refers_to": _number(fields, "refers-to-page-id"),
+        "payload_bytes": size,
         "payload_digest": digest,
-        "payload": payload if is_response else None,
+        "payload": payload,
     }
 
 
+def gzip_members(stream: pa.NativeFile) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, length and content of each gzip member of a stream, one in memory at a time."""
+    offset, pending = 0, b""
+    while pending := pending or stream.read(SCAN_BYTES):
+        inflater, parts, length = zlib.decompressobj(GZIP), [], 0
+        while not inflater.eof:
+            if not (chunk := pending or stream.read(SCAN_BYTES)):
+                raise ValueError(f"the gzip member at byte {offset} is cut off")
+            parts.append(inflater.decompress(chunk))
+            pending = inflater.unused_data
+            length += len(chunk) - len(pending)
+        yield offset, length, b"".join(parts)
+        offset += length
+
+
 def coalesced(entries: Iterable[dict], max_gap: int = GAP_BYTES, max_span: int = SPAN_BYTES) -> Iterator[list[dict]]:
     """Gather one file's index entries, sorted by offset, into runs that are worth one read each."""
     run: list[dict] = []
@@ -148,6 +181,23 @@ def _write_files(
             yield pa.RecordBatch.from_pylist(entries, INDEX)
 
 
+def _scanned(folder: str, name: str) -> Iterator[dict]:
+    """The index entries of one file."""
+    files, path = pyarrow.fs.FileSystem.from_uri(folder)
+    with files.open_input_stream(f"{path}/{name}", compression=None, buffer_size=SPAN_BYTES) as stream:
+        try:
+            for offset, length, record in gzip_members(stream):
+                yield decode_record(record) | {"payload": None, "file": name, "offset": offset, "length": length}
+        except (KeyError, ValueError, zlib.error) as error:
+            raise ValueError(f"{name} cannot be indexed: {error!r}") from error
+
+
+def _scan_files(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
+        for entries in itertools.batched(_scanned(folder, uri.rpartition("/")[2]), SCAN_ENTRIES):
+            yield pa.RecordBatch.from_pylist(entries, INDEX)
+
+
 def _read_ranges(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     files, path = pyarrow.fs.FileSystem.from_uri(folder)
     entries = (entry for batch in batches for entry in batch.to_pylist())
@@ -156,7 +206,7 @@ def _read_ranges(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.
             for run in coalesced(in_file):
                 start = run[0]["offset"]
                 data = memoryview(file.read_at(run[-1]["offset"] + run[-1]["length"] - start, start))
-                members = (data[entry["offset"] - start :][: entry["length"]] for entry in run)
+                members = (zlib.decompress(data[entry["offset"] - start :][: entry["length"]], GZIP) for entry in run)
                 records = [decode_record(member) | {"url": entry["url"]} for entry, member in zip(run, members)]
                 yield pa.RecordBatch.from_pylist(records, RECORDS)
 
@@ -177,13 +227,14 @@ def _with_record_types(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 class WarcArchive:
     """WARC files in `<folder>/records` and their index in `<folder>/index`.
 
-    Without a `folder`, the archive gets a new one in the shared scratch folder.
+    Without a `folder`, the archive gets a new one in the shared scratch folder. `records` names
+    another folder for the WARC files, such as a read-only one of a crawl to `scan`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, records: str | None = None):
         outputs = Outputs(spark, folder)
-        self._index = outputs.table("index")
-        self._files, self._records = hadoop_path(spark, f"{outputs.folder}/records")
+        self._spark, self._index = spark, outputs.table("index")
+        self._files, self._records = hadoop_path(spark, records or f"{outputs.folder}/records")
         self._uri = self._records.toUri().toASCIIString()
 
     def write(
@@ -211,6 +262,18 @@ class WarcArchive:
         records, schema = _with_record_types(pages, min_revisit_bytes), from_arrow_schema(INDEX)
         self._index.write(records.mapInArrow(lambda batches: _write_files(batches, folder, date, file_bytes), schema))
 
+    def scan(self) -> None:
+        """Make the index name every record of the `*.warc.gz` files, whoever wrote them. A task streams a file.
+
+        Records of all types are listed, with the ids null where a record has none. No files give
+        an empty index. A file that is damaged, or not compressed record by record, is an error
+        that names it. An archive from `write` needs no scan, which would also list the files of
+        its failed tasks and earlier writes.
+        """
+        listing = self._spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz")
+        folder, paths = self._uri, listing.load(self._records.toString()).select("path")
+        self._index.write(paths.mapInArrow(lambda batches: _scan_files(batches, folder), from_arrow_schema(INDEX)))
+
     def index(self) -> DataFrame:
         """One row per record, with the columns of `INDEX`."""
         return self._index.read()
@@ -227,3 +290,15 @@ class WarcArchive:
         return dealt.sortWithinPartitions("file", "offset").mapInArrow(
             lambda batches: _read_ranges(batches, folder), from_arrow_schema(RECORDS)
         )
+
+    def read_resolved(self, selected: DataFrame | None = None) -> DataFrame:
+        """Like `read`, but a revisit gets the `payload` of a response with its digest, if the archive has one.
+
+        That response need not be selected, and is fetched once for all its revisits.
+        """
+        selected, digest = self.index() if selected is None else as_table(selected), "payload_digest"
+        wanted = selected.where("record_type = 'revisit'").select(digest).distinct()
+        responses = self.index().where("record_type = 'response'").dropDuplicates([digest])
+        payloads = self.read(responses.join(wanted, digest)).select(digest, F.col("payload").alias("original"))
+        records = attach(self.read(selected), payloads, [digest], "left")
+        return records.withColumn("payload", F.coalesce("payload", "original")).select(RECORDS.names)

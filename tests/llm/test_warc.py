@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import gzip
+import random
 import re
 from pathlib import Path
 
@@ -12,7 +13,7 @@ import pytest
 from skerry.llm.jobs import archived_pages
 from skerry.llm.statements import ARCHIVED_PAGES
 from skerry.llm.tables import SCHEMAS, read_table
-from skerry.llm.warc import WarcArchive, coalesced
+from skerry.llm.warc import WarcArchive, coalesced, payload_digest
 from tests.llm.corpus import documents, prose, run_statement, with_clashing_columns
 from tests.support import assert_rows, assert_same_rows, input_rows, rows_of, stop_at_write
 
@@ -80,3 +81,66 @@ def test_small_payloads_repeated_rows_and_an_interrupted_write(spark, output):
     responses = [(page, "response", None) for page in (1, 2, 4, 4)]
     found = archive.read().select("page_id", "record_type", "refers_to")
     assert_rows(found, [*responses, (3, "revisit", 4), (None, "revisit", 4)])
+
+
+def crawled(kind: str, block: bytes, *fields: str) -> bytes:
+    """A made-up record in the looser style of other writers."""
+    head = "\r\n".join(["WARC/1.0", f"warc-type:{kind}", *fields, f"Content-Length:  {len(block)}"])
+    return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_a_crawl_is_indexed_in_place_and_its_revisits_are_resolved(spark, tmp_path, output):
+    body, head = random.Random(0).randbytes(100_000), b"HTTP/1.1 200 OK\r\nServer: caf\xe9\r\n\r\n"
+    http = "Content-Type: application/http;msgtype=response"
+    digest = f"WARC-Payload-Digest: sha1:{payload_digest(body)}"
+    files = {
+        "a %41 é.warc.gz": [
+            crawled("warcinfo", b"software: none"),
+            crawled("response", head + body, http, "WARC-Target-URI: <http://a.example/>"),
+            crawled("response", head, http, "WARC-Target-URI: http://a.example/empty"),
+        ],
+        "b.warc.gz": [
+            crawled("revisit", head, http, digest, "WARC-Target-URI: http://b.example/"),
+            crawled("revisit", b"", "WARC-Target-URI: http://b.example/lost"),
+        ],
+        "empty.warc.gz": [],
+        "notes.gz": [b"no archive"],
+    }
+    crawl = tmp_path / "a crawl"
+    crawl.mkdir()
+    archive = WarcArchive(spark, output, records=str(crawl))
+    archive.scan()
+    assert archive.index().isEmpty()
+    for name, records in files.items():
+        (crawl / name).write_bytes(b"".join(map(gzip.compress, records)))
+    archive.scan()
+    found = archive.read_resolved(archive.index().where("NOT url <=> 'http://a.example/'"))
+    assert {row.url: (row.record_type, row.payload) for row in found.collect()} == {
+        None: ("warcinfo", b"software: none"),
+        "http://a.example/empty": ("response", b""),
+        "http://b.example/": ("revisit", body),
+        "http://b.example/lost": ("revisit", None),
+    }
+    assert {file.name for file in crawl.iterdir()} == set(files)
+
+
+def test_a_scan_finds_what_the_writer_indexed(spark, odd_corpus, output):
+    written, scanned = WarcArchive(spark, output), WarcArchive(spark, records=f"{output}/records")
+    written.write(read_table(spark, odd_corpus, "pages"))
+    scanned.scan()
+    assert_same_rows(scanned.index().drop("url").toArrow(), written.index().drop("url").toArrow())
+
+
+# These files are damaged on purpose.
+DAMAGED = {
+    "cut off": gzip.compress(crawled("resource", b"text"))[:-3],
+    "more than one record": gzip.compress(crawled("resource", b"text") * 2),
+    "does not match": gzip.compress(crawled("response", b"text", f"WARC-Payload-Digest: sha1:{payload_digest(b'')}")),
+}
+
+
+@pytest.mark.parametrize("fault", DAMAGED)
+def test_a_scan_names_a_damaged_file(spark, tmp_path, fault):
+    (tmp_path / "bad.warc.gz").write_bytes(DAMAGED[fault])
+    with pytest.raises(Exception, match=f"bad.warc.gz cannot be indexed: .*{fault}"):
+        WarcArchive(spark, records=str(tmp_path)).scan()
