@@ -23,6 +23,8 @@ from skerry.runtime import Scratch, as_table, compact, task_count
 BLOCK_BYTES = 1024
 # A bucket with more parts than this is sorted in several shards.
 SHARD_PARTS = 1000
+# A row that repeats in both id and text is written out again in runs of this length.
+REPEATS_AT_ONCE = 10_000
 
 
 def normalised(text: Column | str) -> Column:
@@ -110,12 +112,14 @@ def _grouped_rows(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Every row with its group's `keeper` and `group_size`; `repeat` numbers the rows of one key from 1."""
     identities = text_identities(docs, block_bytes)
     groups = identities.groupBy("level", "name").agg(F.min("key").alias("keeper"), F.sum("rows").alias("group_size"))
-    return attach(identities, groups.where(F.col("group_size") > 1), ["level", "name"], "left", reread=True).select(
+    grouped = attach(identities, groups.where(F.col("group_size") > 1), ["level", "name"], "left", reread=True)
+    last = F.least(F.col("first") + REPEATS_AT_ONCE - 1, "rows")
+    return grouped.withColumn("first", F.explode(F.sequence(F.lit(1), "rows", F.lit(REPEATS_AT_ONCE)))).select(
         "key",
         "digest",
         F.coalesce("keeper", "key").alias("keeper"),
         F.coalesce("group_size", "rows").alias("group_size"),
-        F.explode(F.sequence(F.lit(1), "rows")).alias("repeat"),
+        F.explode(F.sequence("first", last)).alias("repeat"),
     )
 
 

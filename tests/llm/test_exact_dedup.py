@@ -47,6 +47,12 @@ def test_missing_and_repeated_ids(spark):
     )
 
 
+def test_a_row_may_repeat_beyond_one_run(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "REPEATS_AT_ONCE", 3)
+    found = exact_duplicates(documents(spark, [(None, None)] * 7 + [(1, "a")] * 6)).groupBy("group_size", "kept")
+    assert_rows(found.count(), [(7, True, 1), (7, False, 6), (6, True, 1), (6, False, 5)])
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark, request, large):
     if large:
