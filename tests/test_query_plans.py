@@ -5,10 +5,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from skerry.catalog import jobs
+from skerry.operators import joins
+from skerry.operators.language_model import Contexts, continue_prompts
 from skerry.plans.company.symbols import SymbolLookup
 from skerry.plans.market import downloads
+from skerry.runtime import materialize, small_table
+from tests.support import assert_rows
 
 
 @pytest.fixture
@@ -66,3 +71,47 @@ def test_a_single_request_or_lookup_reads_only_its_symbols_and_days(spark, odd,
     for pushed in ("In(symbol", "GreaterThanOrEqual(ts,2024-02-29", "LessThanOrEqual(ts,2024-03-01"):
         assert pushed in bars
     assert "EqualTo(symbol,ONE)" in pages
+
+
+@pytest.fixture
+def only_shuffle_joins(spark, nothing_fits_broadcast):
+    """Keeps Spark, too, from broadcasting a table because it is small."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_large_lookup_computes_its_input_once(spark, only_shuffle_joins):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(20, numPartitions=2).mapInArrow(counted, "id BIGINT")
+    facts = spark.range(10).withColumn("twice", 2 * F.col("id"))
+    assert_rows(joins.attach(rows, facts, ["id"], "left"), [(key, 2 * key if key < 10 else None) for key in range(20)])
+    assert computed.value == 20
+
+
+def test_sampling_from_a_large_model_does_not_shuffle_it_again(spark, monkeypatch, capsys, only_shuffle_joins):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(joins, "materialize", explained)
+    tickets = [("", "a", 0, 1, 1), ("a", "b", 0, 1, 1)]
+    model = small_table(spark, tickets, "context STRING, token STRING, low BIGINT, high BIGINT, total BIGINT")
+    prompts = small_table(spark, [(1, ["a"]), (2, ["b"])], "prompt_id BIGINT, context ARRAY<STRING>")
+    added = continue_prompts(prompts, model.repartition(2), Contexts(1, ""), length=2, seed=0)
+    assert dict(added.collect()) == {1: ["b", "a"], 2: ["a", "b"]}
+    steps = re.findall(r"[+:]- (?:\*\(\d+\) )?(\w+)", capsys.readouterr().out)
+    moves = " ".join(step for step in steps if step not in ("Filter", "Project"))
+    reads, shuffled = moves.count("InMemoryTableScan"), moves.count(" Exchange InMemoryTableScan")
+    assert reads >= 4 and shuffled == 0
+
+
+def test_a_large_vocabulary_is_searched_by_equi_joins_in_the_jvm(plan_of, only_shuffle_joins):
+    plan = plan_of("unknown_words_nearest")
+    assert "levenshtein" in plan and not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python|Pandas", plan)
