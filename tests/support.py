@@ -85,6 +85,33 @@ def stop_at_write(name: str, number: int):
         yield
 
 
+@contextmanager
+def stages_run(spark):
+    """Collect Spark's own record of every stage that finishes inside the block."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+
+    def newest_first():
+        context.listenerBus().waitUntilEmpty()
+        store = context.statusStore()
+        defaults = [getattr(store, f"stageList$default${place}")() for place in range(2, 6)]
+        known = store.stageList(None, *defaults).iterator()
+        while known.hasNext():
+            yield known.next()
+
+    last = next((stage.stageId() for stage in newest_first()), -1)
+    yield stages
+    later = itertools.takewhile(lambda stage: stage.stageId() > last, newest_first())
+    stages.extend(stage for stage in later if stage.numCompleteTasks())
+
+
+def shuffled_bytes(stages: list) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+def shuffled_rows(stages: list) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def run_sql(name: str, source: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

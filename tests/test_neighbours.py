@@ -14,7 +14,17 @@ from skerry.plans.maps import embeddings, nearest
 from skerry.runtime import materialize, small_table
 from skerry.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_rows, assert_same_rows, column, input_rows, matrix, rows_of, run_sql
+from tests.support import (
+    assert_rows,
+    assert_same_rows,
+    column,
+    input_rows,
+    matrix,
+    rows_of,
+    run_sql,
+    shuffled_bytes,
+    stages_run,
+)
 
 
 @pytest.fixture(params=["one tile", "many tiles"])
@@ -126,3 +136,14 @@ def test_loss_of_the_known_places(spark, source):
     images = brute_force.placed_images(source)
     exact = brute_force.kl_divergence(matrix(images, "pixels"), matrix(images, "map_x", "map_y"))
     assert_rows(embeddings.tsne_kl_divergence(spark, source), [(len(images), exact)], 0.002)
+
+
+def test_exact_search_does_not_shuffle_a_vector_per_cell(spark, monkeypatch, nothing_fits_broadcast):
+    monkeypatch.setattr(cells, "MIN_CELL_ROWS", 16)
+    noise = np.random.default_rng(0).integers(256, size=(3_000, 784))
+    vectors = materialize(compact(small_table(spark, enumerate(noise), "id BIGINT, vector ARRAY<BIGINT>")))
+    with stages_run(spark) as stages:
+        rows = rows_of(Landmarks(vectors).nearest(vectors, 4).selectExpr("id", "neighbours.id AS ids"), "id")
+    others = brute_force.squared_distances(noise.astype(float)).argsort(kind="stable")[:, :3]
+    assert column(rows, "ids") == [[own, *nearest] for own, nearest in enumerate(others.tolist())]
+    assert shuffled_bytes(stages) < 8 * noise.size
