@@ -10,11 +10,21 @@ import numpy as np
 import pytest
 
 from skerry.functions.tokens import MARKS
-from skerry.operators import spelling
+from skerry.operators import corpus, language_model, spelling
 from skerry.plans.text import generation, preparation, statistics
 from skerry.runtime import small_table
 from tests import brute_force
-from tests.support import assert_rows, column, input_rows, matrix, rows_of, stored, write_tables
+from tests.support import (
+    assert_rows,
+    column,
+    input_rows,
+    matrix,
+    rows_of,
+    shuffled_rows,
+    stages_run,
+    stored,
+    write_tables,
+)
 
 
 def texts_of(source: str, table: str) -> dict[int, str]:
@@ -171,3 +181,29 @@ def test_nearest_tokens_are_exact_however_far(spark):
     closest = {word: min((brute_force.edit_distance(word, token), token) for token in tokens) for word in words}
     expected = [(word, token, distance) for word, (distance, token) in closest.items() if distance]
     assert_rows(spelling.nearest_tokens(*tables), expected)
+
+
+def random_scripts() -> list[dict]:
+    """Scripts of 40,000 words in all, made up for the tests; some words are far more common than others."""
+    numbers = np.random.default_rng(0).geometric(0.2, (20, 2_000))
+    return [{"script_id": key, "text": " ".join(f"w{number}" for number in row)} for key, row in enumerate(numbers)]
+
+
+def test_training_gives_the_whole_model_without_shuffling_every_context(spark):
+    scripts, successors, events = random_scripts(), defaultdict(Counter), Counter()
+    for words in (script["text"].split() for script in scripts):
+        for at, token in enumerate(words):
+            endings = [" ".join([*words[start:at], ""]) for start in range(max(at - 10, 0), at + 1)]
+            events[endings[0], token] += 1
+            for context in endings:
+                successors[context][token] += 1
+    expected = [
+        (context, token, high - counts[token], high, counts.total(), events[context, token])
+        for context, counts in successors.items()
+        if len(successors[context.partition(" ")[2]]) > 1
+        for token, high in zip(sorted(counts), itertools.accumulate(map(counts.get, sorted(counts))))
+    ]
+    pieces = corpus.word_pieces(small_table(spark, map(dict.values, scripts), "script_id BIGINT, text STRING"), 10)
+    with stages_run(spark) as stages:
+        assert_rows(language_model.train(pieces, language_model.Contexts(10, " ")), expected)
+    assert shuffled_rows(stages) < 3 * 40_000
