@@ -12,7 +12,7 @@ import pytest
 from skerry.functions.tokens import MARKS
 from skerry.operators import corpus, language_model, spelling
 from skerry.plans.text import generation, preparation, statistics
-from skerry.runtime import small_table
+from skerry.runtime import as_table, small_table
 from tests import brute_force
 from tests.support import (
     assert_rows,
@@ -207,3 +207,19 @@ def test_training_gives_the_whole_model_without_shuffling_every_context(spark):
     with stages_run(spark) as stages:
         assert_rows(language_model.train(pieces, language_model.Contexts(10, " ")), expected)
     assert shuffled_rows(stages) < 3 * 40_000
+
+
+@pytest.mark.parametrize("cut, separator", [(corpus.char_pieces, ""), (corpus.word_pieces, " ")])
+def test_a_large_model_gives_the_same_tokens_in_few_stages_per_step(spark, monkeypatch, request, cut, separator):
+    scripts, contexts = random_scripts(), language_model.Contexts(6, separator)
+    pieces = cut(small_table(spark, map(dict.values, scripts), "script_id BIGINT, text STRING"), contexts.order)
+    model = as_table(language_model.train(pieces, contexts))
+    tokens = scripts[0]["text"].split() if separator else list(scripts[0]["text"])
+    starts = [(key, tokens[key : key + key % 9][::-1]) for key in range(200)]
+    prompts = small_table(spark, starts, "prompt_id BIGINT, context ARRAY<STRING>")
+    expected = dict(language_model.continue_prompts(prompts, model, contexts, 12, seed=2).collect())
+    request.getfixturevalue("nothing_fits_broadcast")
+    monkeypatch.setattr(language_model, "COMMON_COUNT", 300)
+    with stages_run(spark) as stages:
+        assert dict(language_model.continue_prompts(prompts, model, contexts, 12, seed=2).collect()) == expected
+    assert len(stages) < 40 + 3 * 12
