@@ -95,5 +95,7 @@ class FittedMap:
         parts = outputs.table("map").read().first()
         options = json.loads(parts.recipe)
         recipe = ReusableMap(TsneSettings(**options.pop("settings")), **options)
-        trees = PlaceTrees.load(f"{outputs.folder}/{parts.trees}", recipe.settings.axes) if parts.trees else None
+        trees = None
+        if parts.trees:
+            trees = PlaceTrees.load(outputs.spark, f"{outputs.folder}/{parts.trees}", recipe.settings.axes)
         return cls(recipe, outputs.spark.read.parquet(f"{outputs.folder}/{parts.landmarks}"), trees)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -11,14 +12,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.numerics import arrays
-from skerry.numerics.tree import DEEPEST, depth_of, grow_tree
-from skerry.operators.joins import attach
-from skerry.runtime import concurrently, fresh_folder, materialize, task_count
+from skerry.numerics.splits import Rules
+from skerry.numerics.tree import DEEPEST, Tree, depth_of, grow_tree
+from skerry.operators.tree_growth import TrainingRows
+from skerry.runtime import concurrently, materialize, task_count
 
 ROWS_PER_PARTITION = 4_000
 HISTOGRAM_MEGABYTES = 1_024
@@ -99,10 +100,22 @@ def classify_each_series(examples: DataFrame, series: str, order: str, features:
     )
 
 
+def _predicted(spark: SparkSession, tree: Tree, features: Column | str, depths: Sequence[int] = (DEEPEST,)) -> Column:
+    """The list of what a tree holds for each row's node, at one depth after another."""
+    shared = spark.sparkContext.broadcast(vars(tree))
+
+    @F.arrow_udf("array<double>")
+    def node_values(vectors: pa.Array) -> pa.Array:
+        inputs, copy = arrays.elements(vectors), Tree(**shared.value)
+        return arrays.row_lists(np.column_stack([copy.predict(inputs, depth) for depth in depths]))
+
+    return node_values(features)
+
+
 class PlaceTrees:
     """One regression tree per coordinate, from a row's `vector` to its place."""
 
-    def __init__(self, models: Mapping[str, DecisionTreeRegressionModel]):
+    def __init__(self, models: Mapping[str, Tree]):
         self.models = models
 
     @classmethod
@@ -114,34 +127,31 @@ class PlaceTrees:
         bins: int = BINS,
         axes: Sequence[str] = "xy",
     ) -> PlaceTrees:
-        rows = _training_rows(placed, placed.count(), ["id"], F.col("vector"), *axes)
-        trees = [
-            DecisionTreeRegressor(
-                labelCol=axis,
-                predictionCol=f"predicted_{axis}",
-                maxDepth=max_depth,
-                maxBins=bins,
-                minInstancesPerNode=min_leaf,
-                maxMemoryInMB=HISTOGRAM_MEGABYTES,
-                seed=1,
-            )
-            for axis in axes
-        ]
-        return cls(dict(zip(axes, concurrently(placed.sparkSession, [partial(tree.fit, rows) for tree in trees]))))
+        rules = Rules(0, bins, max_depth, min_leaf)
+        rows = TrainingRows(placed.select("id", "vector", *axes), ["id"], bins)
+
+        def fitted(axis: str) -> Tree:
+            tree = rows.grow(axis, rules)
+            return replace(tree, mean=tree.mean[:, 1] / tree.mean[:, 0])
+
+        return cls(dict(zip(axes, concurrently(placed.sparkSession, [partial(fitted, axis) for axis in axes]))))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        concurrently(spark, [partial(model.save, f"{folder}/{axis}") for axis, model in self.models.items()])
+        for axis, tree in self.models.items():
+            nodes = pa.table({"node": np.arange(len(tree.left)), **vars(tree)})
+            spark.createDataFrame(nodes).write.parquet(f"{folder}/{axis}")
 
     @classmethod
-    def load(cls, folder: str, axes: Sequence[str]) -> PlaceTrees:
-        return cls({axis: DecisionTreeRegressionModel.load(f"{folder}/{axis}") for axis in axes})
+    def load(cls, spark: SparkSession, folder: str, axes: Sequence[str]) -> PlaceTrees:
+        def loaded(axis: str) -> Tree:
+            nodes = spark.read.parquet(f"{folder}/{axis}").toArrow().sort_by("node").drop_columns("node")
+            return Tree(**{name: nodes[name].to_numpy() for name in nodes.column_names})
+
+        return cls({axis: loaded(axis) for axis in axes})
 
     def predict(self, vectors: DataFrame) -> DataFrame:
         """The rows without `vector`, with `predicted_x` and `predicted_y`."""
-        rows = vectors.withColumn("features", array_to_vector(F.col("vector")))
-        for model in self.models.values():
-            rows = model.transform(rows)
-        return rows.drop("vector", "features")
+        return self.predict_at_depths(vectors, [DEEPEST]).drop("setting")
 
     def predict_at_depths(self, vectors: DataFrame, limits: Sequence[int]) -> DataFrame:
         """`predict` with the trees cut off at each limit, named as `setting`.
@@ -149,29 +159,7 @@ class PlaceTrees:
         Trees grow greedily, so a deep one cut short is the tree that the limit would have
         given, and one fit serves all depths.
         """
-        spark, folder = vectors.sparkSession, fresh_folder(vectors.sparkSession)
-        self.save(spark, folder)
-        rows = vectors.withColumn("features", array_to_vector(F.col("vector")))
-        for axis, model in self.models.items():
-            nodes = spark.read.parquet(f"{folder}/{axis}/data").select("id", "prediction", "leftChild")
-            means = _means_above_leaves(nodes.toArrow().sort_by("id"), list(map(depth_of, limits)))
-            leaves = spark.createDataFrame(
-                pa.table({"leaf": np.arange(len(means), dtype=float), f"predicted_{axis}": arrays.row_lists(means)})
-            )
-            routed = model.transform(rows, {model.leafCol: "leaf", model.predictionCol: ""})
-            rows = attach(routed, leaves, ["leaf"]).drop("leaf")
-        each_depth = F.arrays_zip(F.lit(list(limits)).alias("setting"), "predicted_x", "predicted_y")
-        return rows.select(*vectors.drop("vector").columns, F.inline(each_depth))
-
-
-def _means_above_leaves(nodes: pa.Table, depths: Sequence[int]) -> np.ndarray:
-    """For each leaf of a tree saved in pre-order, the prediction on its path at each depth."""
-    means, path, unvisited = [], [], [0]
-    for prediction, left in zip(nodes["prediction"].to_pylist(), nodes["leftChild"].to_pylist()):
-        depth = unvisited.pop()
-        path[depth:] = [prediction]
-        if left < 0:
-            means.append([path[min(limit, depth)] for limit in depths])
-        else:
-            unvisited += [depth + 1, depth + 1]
-    return np.array(means)
+        spark, depths = vectors.sparkSession, list(map(depth_of, limits))
+        places = {f"predicted_{axis}": _predicted(spark, tree, "vector", depths) for axis, tree in self.models.items()}
+        each_depth = F.arrays_zip(F.lit(list(limits)).alias("setting"), *places)
+        return vectors.withColumns(places).select(*vectors.drop("vector").columns, F.inline(each_depth))
