@@ -1,8 +1,7 @@
-"""Decision trees: Spark ML for one tree on all rows, grouped tasks for one tree per series."""
+"""Decision trees: one grown by all tasks on all rows, or one per series in grouped tasks."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
@@ -10,8 +9,6 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,25 +16,20 @@ from skerry.numerics import arrays
 from skerry.numerics.splits import Rules
 from skerry.numerics.tree import DEEPEST, Tree, depth_of, grow_tree
 from skerry.operators.tree_growth import TrainingRows
-from skerry.runtime import concurrently, materialize, task_count
+from skerry.runtime import concurrently, task_count
 
-ROWS_PER_PARTITION = 4_000
-HISTOGRAM_MEGABYTES = 1_024
 # A split is chosen among one threshold fewer than this per feature.
 BINS = 32
 
 
-def _training_rows(
-    rows: DataFrame, count: int, keys: Sequence[str], features: Column, *labels: Column | str
-) -> DataFrame:
-    """The `count` rows in a layout that follows from their keys alone.
-
-    Spark ML picks its candidate thresholds by sampling partitions, so this makes reruns agree.
-    Every partition ships its own histograms at every level, so small tables get few.
-    """
-    partitions = max(math.ceil(count / ROWS_PER_PARTITION), 1)
-    ordered = rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
-    return materialize(ordered.select(array_to_vector(features).alias("features"), *labels))
+def _pruned(tree: Tree) -> Tree:
+    """A classification tree without the splits whose leaves all predict one class."""
+    left, threshold, majority = tree.left.copy(), tree.threshold.copy(), tree.mean.argmax(axis=1)
+    for node in np.flatnonzero(np.isfinite(threshold))[::-1]:
+        first, second = left[node], left[node] + 1
+        if left[first] == first and left[second] == second and majority[first] == majority[second]:
+            left[node], threshold[node] = node, np.inf
+    return replace(tree, left=left, threshold=threshold)
 
 
 def classify(
@@ -54,26 +46,23 @@ def classify(
     Labels are whole numbers from 0. Adds `prediction`, and the leaf's `class_counts` and
     `class_shares`; all are null if there is nothing to train on.
     """
-    greatest, count = train.agg(F.max(label), F.count("*")).first()
+    least, greatest = train.agg(F.min(label), F.max(label)).first()
     if greatest is None:
         no_list = F.lit(None).cast("array<double>")
         return rows.withColumns(
             {"prediction": F.lit(None).cast("double"), "class_counts": no_list, "class_shares": no_list}
         )
-    classes = {"ml_attr": {"type": "nominal", "num_vals": max(int(greatest) + 1, 2)}}
-    labelled = F.col(label).cast("double").alias("label", metadata=classes)
-    model = DecisionTreeClassifier(
-        maxDepth=max_depth,
-        maxBins=bins,
-        minInstancesPerNode=2,
-        maxMemoryInMB=HISTOGRAM_MEGABYTES,
-        seed=1,
-    ).fit(_training_rows(train, count, keys, features, labelled))
-    return model.transform(rows.withColumn("features", array_to_vector(features))).select(
+    if least < 0:
+        raise ValueError(f"labels must be whole numbers from 0, not {least}")
+    rules = Rules(max(int(greatest) + 1, 2), bins, max_depth, min_leaf=2)
+    tree = TrainingRows(train.select(*keys, features.alias("vector"), label), keys, bins).grow(label, rules)
+    counts = F.col("class_counts")
+    size = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count)
+    return rows.withColumn("class_counts", _predicted(rows.sparkSession, _pruned(tree), features)).select(
         *rows.columns,
-        "prediction",
-        vector_to_array("rawPrediction").alias("class_counts"),
-        vector_to_array("probability").alias("class_shares"),
+        (F.array_position(counts, F.array_max(counts)) - 1.0).alias("prediction"),
+        counts,
+        F.transform(counts, lambda count: count / size).alias("class_shares"),
     )
 
 

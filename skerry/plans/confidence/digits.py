@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skerry.operators.posteriors import density_curves, with_interval
 from skerry.operators.sampling import with_split
 from skerry.operators.trees import BINS, classify
-from skerry.operators.vectors import image_defect, image_vectors
+from skerry.operators.vectors import compact, image_defect, image_vectors
 from skerry.runtime import materialize
 from skerry.sources.outputs import Outputs
 from skerry.sources.tables import read_table
@@ -29,7 +29,7 @@ def digit_accuracy_confidence(
     `confidence`, `test_predictions`, `posterior_curves`, and the unusable images to `quarantine`.
     """
     outputs, images = Outputs(spark, output), read_table(spark, source, "digit_images")
-    usable = materialize(image_vectors(images.where(F.col("label").isNotNull()), "label"))
+    usable = materialize(compact(image_vectors(images.where(F.col("label").isNotNull()), "label")))
     marked = with_split(usable, "id", seed, small_test)
     train, test = (marked.where(F.col("split") == name) for name in ("train", "test"))
     predictions = classify(train, test, ["id"], F.col("vector"), "label", bins=bins).select(

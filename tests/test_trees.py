@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from skerry.operators import tree_growth, trees
@@ -36,3 +37,20 @@ def test_a_deep_regression_tree_shuffles_no_histograms_of_small_nodes(spark, exa
     with stages_run(spark) as stages:
         trees.PlaceTrees.fit(examples, axes="x")
     assert shuffled_bytes(stages) < 5 * ROWS * FEATURES
+
+
+@pytest.mark.parametrize("branch", [tree_growth.ROWS_PER_BRANCH, 100])
+def test_a_classification_tree_equals_that_of_spark_ml(examples, monkeypatch, branch):
+    monkeypatch.setattr(tree_growth, "ROWS_PER_BRANCH", branch)
+    featured = examples.withColumn("features", array_to_vector("vector"))
+    plain = DecisionTreeClassifier(maxDepth=30, minInstancesPerNode=2).fit(featured.where("id < 500"))
+    lists = {"class_counts": vector_to_array("rawPrediction"), "class_shares": vector_to_array("probability")}
+    expected = plain.transform(featured).withColumns(lists).select("id", "prediction", *lists)
+    found = trees.classify(examples.where("id < 500"), examples, ["id"], examples["vector"], "label")
+    assert_same_rows(found.select(expected.columns).toArrow(), expected.toArrow())
+
+
+def test_a_deep_classification_tree_shuffles_no_histograms_of_small_nodes(spark, examples):
+    with stages_run(spark) as stages:
+        trees.classify(examples, examples, ["id"], examples["vector"], "label")
+    assert shuffled_bytes(stages) < 3 * ROWS * FEATURES
