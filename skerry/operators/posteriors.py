@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 
 from skerry.functions import beta
 from skerry.functions.chance import random_key
-from skerry.runtime import task_count
+from skerry.runtime import materialize, task_count
 
 # The levels of the 95% interval and of its middle.
 QUANTILES = {"lo": 0.025, "median": 0.5, "hi": 0.975}
 QUANTILE_CELLS, QUANTILE_REACH = 1_024, 14
 CURVE_CELLS, CURVE_REACH = 100, 5
 GROUPS_PER_BATCH = 256
+GRIDS_PER_TASK = 128
 # Log-odds beyond this round to a chance of 1. A density this far below its peak, in logs, is empty.
 LOG_ODDS_REACH, EMPTY_BELOW = 36.0, 25.0
 ZOOMS = 4
@@ -121,6 +123,12 @@ def _quantiles() -> list[Column]:
     return [quantile(level).alias(name) for name, level in QUANTILES.items()]
 
 
+def _dealt_out(counts: DataFrame, key: str) -> DataFrame:
+    """A bounded number of groups per task. Going by their few bytes, Spark would sort all their grids in one."""
+    stored = materialize(counts)
+    return stored.repartition(max(math.ceil(stored.count() / GRIDS_PER_TASK), 1), key)
+
+
 def with_interval(counts: DataFrame, key: str) -> DataFrame:
     """Add the `mean`, `std` and the quantiles `lo`, `median` and `hi` of the posterior under a uniform prior.
 
@@ -129,7 +137,7 @@ def with_interval(counts: DataFrame, key: str) -> DataFrame:
     """
     moments, correct, n = with_moments(counts), F.col("correct"), F.col("n")
     relative = beta.log_likelihood(F.col("p"), correct, n) - beta.log_likelihood(F.col("mean"), correct, n)
-    grid = _on_grid(moments.repartition(key), QUANTILE_CELLS, QUANTILE_REACH).withColumn("weight", F.exp(relative))
+    grid = _on_grid(_dealt_out(moments, key), QUANTILE_CELLS, QUANTILE_REACH).withColumn("weight", F.exp(relative))
     return _accumulated(grid, key).groupBy(*moments.columns).agg(*_quantiles())
 
 
@@ -153,7 +161,7 @@ def with_posterior(counts: DataFrame, key: str, assumption: Assumption) -> DataF
             .where(F.col("level") > -EMPTY_BELOW)
         )
 
-    spans = counts.repartition(key).withColumns({"left": F.lit(-LOG_ODDS_REACH), "right": F.lit(LOG_ODDS_REACH)})
+    spans = _dealt_out(counts, key).withColumns({"left": F.lit(-LOG_ODDS_REACH), "right": F.lit(LOG_ODDS_REACH)})
     for _ in range(ZOOMS):
         edges = F.min(log_odds - step).alias("left"), F.max(log_odds + step).alias("right")
         spans = filled_cells(spans).groupBy(*counts.columns).agg(*edges)

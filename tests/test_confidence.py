@@ -13,7 +13,7 @@ from skerry.operators import convergence
 from skerry.operators.posteriors import QUANTILES, Assumption, beta_prior, density_curves, with_interval, with_posterior
 from skerry.plans.confidence import accuracy, digits, traces
 from tests import brute_force
-from tests.support import assert_rows, column, input_rows, rows_of, run_sql, stored
+from tests.support import assert_rows, column, input_rows, rows_of, run_sql, stages_run, stored
 
 
 def assert_exact_interval(row: dict) -> None:
@@ -108,3 +108,11 @@ def test_digit_accuracy_on_a_full_and_a_small_test_set(spark, source, output):
     assert len(stored(spark, output, "posterior_curves")) == 200
     assert_exact_interval(full)
     assert_exact_interval(small)
+
+
+def test_the_grids_of_many_models_are_spread_over_tasks(spark):
+    counts = spark.range(600, numPartitions=1).selectExpr("id", "1000 AS n", "id AS correct")
+    with stages_run(spark) as stages:
+        rows = rows_of(with_posterior(counts, "id", beta_prior(50, 50)), "id")
+    assert column(rows, "mean") == pytest.approx((50 + np.arange(600)) / 1_100, abs=1e-5)
+    assert max(stage.numCompleteTasks() for stage in stages) >= 4
