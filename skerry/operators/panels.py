@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime
+import math
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skerry.functions.chance import random_bucket
 from skerry.functions.clock import period_first_day, utc_date
 from skerry.operators.bars import DAILY_KEY
 from skerry.operators.joins import Lookup, attach
@@ -16,6 +18,8 @@ from skerry.runtime import materialize, task_count
 
 EARLIEST_DAY = datetime.date(1900, 1, 1)
 GROUPINGS = ("field", "symbol")
+MINUTES_PER_DAY = 24 * 60
+REQUESTS_PER_LIST = 100_000
 
 
 def symbol_list(typed: Column | str) -> Column:
@@ -89,28 +93,49 @@ def aligned_bars(months: DataFrame) -> DataFrame:
     )
 
 
-def aligned_windows(requests: DataFrame, bars: DataFrame) -> DataFrame:
+def aligned_windows(requests: DataFrame, bars: DataFrame, minutes: int) -> DataFrame:
     """Each symbol of a resolved request at every `bar_start` in its days at which any of them has a bar.
 
-    Bars are joined as one list per symbol and day, and a request asks only for the days that its
-    symbols have, so neither a long range nor a much-requested symbol makes a large group.
+    Requests are aligned on one bit per window of so many `minutes`, and only on the days that
+    their symbols have. Those that want the same windows of a symbol's day then meet its bars
+    together. So no bar is shuffled per request, and its copies lie side by side, where they
+    take little room in a file.
     """
-    values = bars.drop("symbol", "bar_start").columns
-    by_day = bars.groupBy("symbol", utc_date("bar_start").alias("day"))
-    days = Lookup(by_day.agg(F.collect_list(F.struct("bar_start", *values)).alias("bars")), ["symbol", "day"])
-    calendars = days.facts.groupBy("symbol").agg(F.collect_list("day").alias("calendar"))
+    tasks, window, day = task_count(requests.sparkSession), F.col("window"), F.col("day")
+    windows = math.ceil(MINUTES_PER_DAY / minutes)
+    words = [f"windows_{word}" for word in range(math.ceil(windows / 64))]
+    midnight = F.unix_date(day).cast("long") * MINUTES_PER_DAY * 60
+    values = F.struct(*bars.drop("symbol", "bar_start").columns)
+    bits = [f"bit_or(if(window div 64 = {word}, 1L << (window % 64), 0)) AS {name}" for word, name in enumerate(words)]
+    days = materialize(
+        bars.withColumn("day", utc_date("bar_start"))
+        .withColumn("window", ((F.unix_seconds("bar_start") - midnight) / (60 * minutes)).cast("int"))
+        .groupBy("symbol", "day")
+        .agg(F.map_from_entries(F.collect_list(F.struct(window, values))).alias("bars"), *map(F.expr, bits))
+    )
+    calendars = days.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct(day, *words))).alias("calendar"))
     each_symbol = requests.withColumn("symbol", F.explode("symbols")).drop("symbols")
-    asked = attach(each_symbol, calendars, ["symbol"], reread=True)
-    in_range = F.filter("calendar", lambda day: day.between(F.col("first_day"), F.col("last_day")))
-    found = days.attach(asked.select("request_id", "symbol", F.explode(in_range).alias("day")))
+    in_range = F.filter("calendar", lambda entry: entry["day"].between(F.col("first_day"), F.col("last_day")))
+    traded = (
+        attach(each_symbol, calendars, ["symbol"], reread=True)
+        .select("request_id", in_range.alias("calendar"))
+        .repartition(tasks, "request_id")
+        .select("request_id", F.inline("calendar"))
+        .groupBy("request_id", "day")
+        .agg(*[F.bit_or(name).alias(name) for name in words])
+    )
+    share = random_bucket(requests.count() // REQUESTS_PER_LIST + 1, 0, "list", "request_id")
     return (
-        found.select("request_id", "symbol", F.inline("bars"))
-        .groupBy("request_id", "bar_start")
-        .agg(F.map_from_entries(F.collect_list(F.struct("symbol", F.struct(*values)))).alias("bars"))
-        .join(requests.select("request_id", "symbols"), "request_id")
-        .withColumn("symbol", F.explode("symbols"))
-        .withColumn("bar", F.try_element_at("bars", "symbol"))
-        .select("request_id", "symbol", "bar_start", "bar.*")
+        traded.join(requests.select("request_id", F.explode("symbols").alias("symbol")), "request_id")
+        .repartition(tasks, "symbol", "day")
+        .groupBy("symbol", "day", *words, share.alias("share"))
+        .agg(F.sort_array(F.collect_list("request_id")).alias("request_ids"))
+        .join(days.drop(*words), ["symbol", "day"], "left")
+        .withColumn("window", F.explode(F.sequence(F.lit(0), F.lit(windows - 1))))
+        .where(F.getbit(F.get(F.array(words), F.shiftright(window, 6)), window % 64) == 1)
+        .withColumn("bar", F.try_element_at("bars", window))
+        .withColumn("bar_start", F.timestamp_seconds(midnight + window * 60 * minutes))
+        .select(F.explode("request_ids").alias("request_id"), "symbol", "bar_start", "bar.*")
     )
 
 

@@ -141,7 +141,8 @@ def intraday_requests(
     date. Writes `panels`, `invalid_requests` and `symbols_without_data`.
     """
     requests = _Requests(spark, source, symbols, period, start, end)
-    panels = aligned_windows(requests.resolved, intraday_bars(requests.needed("minute_bars", "ts"), interval))
+    bars = intraday_bars(requests.needed("minute_bars", "ts"), interval)
+    panels = aligned_windows(requests.resolved, bars, INTRADAY_MINUTES[interval.lower()])
     return _publish_panels(Outputs(spark, output), requests.resolved, panels)
 
 

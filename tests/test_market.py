@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import math
 from pathlib import Path
 
 import pytest
@@ -9,7 +11,19 @@ import pytest
 from skerry.plans.market import downloads, histories, options, stored_bars
 from skerry.sources.outputs import Outputs
 from tests import odd_rows
-from tests.support import assert_same_rows, column, day, rows_of, run_sql, stop_at_write, stored, write_tables
+from tests.support import (
+    assert_same_rows,
+    column,
+    day,
+    instant,
+    rows_of,
+    run_sql,
+    shuffled_rows,
+    stages_run,
+    stop_at_write,
+    stored,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -115,3 +129,20 @@ def test_upsert_does_not_depend_on_the_order_of_deliveries(spark, odd, output, t
         source = write_tables(tmp_path / name, daily_bars=delivery)
         result = stored_bars.daily_bars_upsert(spark, source, output, deliveries=1)
     assert_same_rows(result.toArrow(), run_sql("daily_bars_upsert", odd))
+
+
+def test_a_much_requested_symbol_is_not_shuffled_per_request_and_window(spark, tmp_path):
+    first, now = instant("2024-03-01T00:00"), instant("2024-04-01T00:00")
+    bars = [
+        {"bar_id": key, "symbol": "ONE" if key % 7 else "TWO", "ts": first + datetime.timedelta(minutes=17 * key)}
+        | dict.fromkeys(["open", "high", "low", "close"], math.sqrt(key))
+        | {"volume": key, "exchange_tz": "Asia/Tokyo", "received_at": now}
+        for key in range(250)
+    ]
+    typed = ["one", "one two"] * 50
+    requests = [{"request_id": key, "tickers": tickers, "requested_at": now} for key, tickers in enumerate(typed)]
+    source = write_tables(tmp_path, minute_bars=bars, download_requests=requests)
+    with stages_run(spark) as stages:
+        panels = downloads.intraday_requests(spark, source).toArrow()
+    assert_same_rows(panels, run_sql("intraday_requests", source))
+    assert shuffled_rows(stages) < len(panels) / 10
