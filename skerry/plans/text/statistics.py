@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.functions.tokens import WORD_WINDOW
+from skerry.numerics import arrays
+from skerry.operators.context_runs import Run, backwards, over_runs
 from skerry.operators.corpus import each_token, preceding, token_counts, word_pieces
 from skerry.operators.joins import attach
 from skerry.operators.word_vectors import REACH, token_vectors
@@ -16,6 +20,10 @@ from skerry.sources.tables import read_table
 
 # Sketches of 2**15 buckets estimate with a standard error of about 0.6%.
 SKETCH_BITS = 15
+LOSS_SCHEMA = (
+    "context_length INT, windows BIGINT, contexts BIGINT, loss DOUBLE, "
+    "unfinished ARRAY<STRUCT<context STRING, token STRING, occurrences BIGINT>>"
+)
 
 
 def _next_word_counts(tokens: DataFrame, longest: Column) -> DataFrame:
@@ -46,29 +54,52 @@ def next_word_table(spark: SparkSession, source: str, *, longest: int = 2) -> Da
     )
 
 
+def _losses(run: Run) -> Iterator[pa.RecordBatch]:
+    """Per length, the sums over the contexts that lie wholly in a run, and the counts of the `unfinished` ones."""
+    for level in run.levels():
+        at_edge = level.at_edge[level.context]
+        counts, seen = level.occurrences[~at_edge], np.bincount(level.context, level.occurrences)
+        unfinished = pa.record_batch(run.spelled(level, at_edge) | {"occurrences": level.occurrences[at_edge]})
+        yield pa.record_batch(
+            {
+                "context_length": pa.array([level.length], pa.int32()),
+                "windows": [int(counts.sum())],
+                "contexts": [int((~level.at_edge).sum())],
+                "loss": [float(counts @ np.log(seen[level.context[~at_edge]] / counts))],
+                "unfinished": arrays.lists(unfinished.to_struct_array(), [len(unfinished)]),
+            }
+        )
+
+
 def next_word_loss(spark: SparkSession, source: str, *, window: int = WORD_WINDOW) -> DataFrame:
     """Report the training loss of count-based next-word models for each context length.
 
     A context seen n times, with counts c for its next tokens, adds n ln n - sum(c ln c) to the
-    total loss, so the windows never have to be joined back to their chances.
+    total loss, so the windows never have to be joined back to their chances. They are shuffled
+    once for all lengths.
     """
 
     def weighted_log(count: Column) -> Column:
         return count * F.log(count)
 
     tokens = each_token(word_pieces(read_table(spark, source, "play_scripts"), window), window)
-    seen = F.sum("occurrences")
+    windows = tokens.select(backwards(window, " "), "token", "script_id", F.lit(1).alias("count"))
+    runs, seen = over_runs(windows, " ", _losses, LOSS_SCHEMA), F.sum("occurrences")
     losses = (
-        _next_word_counts(tokens, F.lit(window))
+        runs.select("context_length", F.inline("unfinished"))
+        .groupBy("context_length", "context", "token")
+        .agg(seen.alias("occurrences"))
         .groupBy("context_length", "context")
         .agg(
             seen.alias("windows"),
             (weighted_log(seen) - F.sum(weighted_log(F.col("occurrences")))).alias("loss"),
         )
+        .select("context_length", "windows", F.lit(1).alias("contexts"), "loss")
+        .unionByName(runs.drop("unfinished"))
         .groupBy("context_length")
         .agg(
             F.sum("windows").alias("windows"),
-            F.count("*").alias("contexts"),
+            F.sum("contexts").alias("contexts"),
             (F.sum("loss") / F.sum("windows")).alias("loss"),
         )
     )

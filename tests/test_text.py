@@ -16,10 +16,12 @@ from skerry.runtime import as_table, small_table
 from tests import brute_force
 from tests.support import (
     assert_rows,
+    assert_same_rows,
     column,
     input_rows,
     matrix,
     rows_of,
+    run_sql,
     shuffled_rows,
     stages_run,
     stored,
@@ -223,3 +225,11 @@ def test_a_large_model_gives_the_same_tokens_in_few_stages_per_step(spark, monke
     with stages_run(spark) as stages:
         assert dict(language_model.continue_prompts(prompts, model, contexts, 12, seed=2).collect()) == expected
     assert len(stages) < 40 + 3 * 12
+
+
+def test_losses_of_all_lengths_come_from_one_shuffle_of_the_windows(spark, tmp_path):
+    chants = [{"script_id": 100 + key, "text": "w1 " * 500} for key in range(20)]
+    source = write_tables(tmp_path, play_scripts=random_scripts() + chants)
+    with stages_run(spark) as stages:
+        assert_same_rows(statistics.next_word_loss(spark, source).toArrow(), run_sql("next_word_loss", source))
+    assert shuffled_rows(stages) < 2 * 50_000
