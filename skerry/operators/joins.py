@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from skerry.runtime import as_table, core_count, materialize, task_count
 
@@ -31,6 +31,9 @@ def _byte_size(value: Column, kind: DataType) -> Column:
             lambda total, entry: total + _byte_size(entry, kind.elementType),
         )
         return 16 + F.coalesce(size, F.lit(0))
+    if isinstance(kind, MapType):
+        keys = _byte_size(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _byte_size(F.map_values(value), ArrayType(kind.valueType))
     if isinstance(kind, (StringType, BinaryType)):
         return 16 + F.coalesce(F.octet_length(value), F.lit(0))
     return F.lit(8)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skerry import runtime
 from skerry.catalog import jobs
-from skerry.operators import corpus
+from skerry.operators import corpus, joins
 from skerry.operators.joins import attach
 from skerry.operators.ordering import with_position, with_running_total
 from skerry.sources.outputs import Outputs
@@ -101,3 +101,12 @@ def test_text_files_are_read_whole(spark, tmp_path):
         (tmp_path / f"{number}.txt").write_bytes(text.encode())
     rows = rows_of(read_scripts(spark, str(tmp_path)), "text")
     assert column(rows, "text") == texts and len(set(column(rows, "script_id"))) == 2
+
+
+def test_maps_count_with_their_entries_towards_the_broadcast_limit(spark, monkeypatch):
+    def months(days: int):
+        entries = f"transform(sequence(1, {days}), day -> struct(day, struct(1D AS open, 2D AS close)))"
+        return spark.range(100).selectExpr("id", f"if(id > 0, map_from_entries({entries}), null) AS bars")
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 20_000)
+    assert joins.fits_broadcast(months(1)) and not joins.fits_broadcast(months(31))
