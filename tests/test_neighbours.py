@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skerry.numerics.distances import SQUARED_METRICS, closest
 from skerry.operators import cells, leaders, tiles
 from skerry.operators.landmarks import Landmarks
 from skerry.operators.neighbours import neighbour_graph
@@ -147,3 +150,14 @@ def test_exact_search_does_not_shuffle_a_vector_per_cell(spark, monkeypatch, not
     others = brute_force.squared_distances(noise.astype(float)).argsort(kind="stable")[:, :3]
     assert column(rows, "ids") == [[own, *nearest] for own, nearest in enumerate(others.tolist())]
     assert shuffled_bytes(stages) < 8 * noise.size
+
+
+def test_a_search_never_widens_a_whole_batch_of_vectors():
+    pixels = np.random.default_rng(0).integers(256, size=(20_000, 784), dtype=np.uint8)
+    tracemalloc.start()
+    try:
+        rows, _ = closest(pixels, pixels[-4:], 1, SQUARED_METRICS["manhattan"])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows[-4:, 0].tolist() == [0, 1, 2, 3] and peak < 3 * pixels.nbytes
