@@ -27,6 +27,7 @@ from tests.support import (
     run_sql,
     shuffled_bytes,
     stages_run,
+    write_tables,
 )
 
 
@@ -161,3 +162,16 @@ def test_a_search_never_widens_a_whole_batch_of_vectors():
     finally:
         tracemalloc.stop()
     assert rows[-4:, 0].tolist() == [0, 1, 2, 3] and peak < 3 * pixels.nbytes
+
+
+def test_loss_of_many_places_does_not_shuffle_a_vector_per_cell(spark, tmp_path, monkeypatch, nothing_fits_broadcast):
+    monkeypatch.setattr(cells, "MIN_CELL_ROWS", 16)
+    noise = np.random.default_rng(0).integers(256, size=(3_000, 784))
+    images = [
+        {"image_id": key, "pixels": pixels, "map_x": pixels[0] / 8, "map_y": pixels[1] / 8}
+        for key, pixels in enumerate(noise.tolist())
+    ]
+    with stages_run(spark) as stages:
+        loss = embeddings.tsne_kl_divergence(spark, write_tables(tmp_path, digit_images=images))
+    assert_rows(loss, [(len(images), brute_force.kl_divergence(noise.astype(float), noise[:, :2] / 8))], 0.002)
+    assert shuffled_bytes(stages) < 14 * noise.size
