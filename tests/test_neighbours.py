@@ -175,3 +175,26 @@ def test_loss_of_many_places_does_not_shuffle_a_vector_per_cell(spark, tmp_path,
         loss = embeddings.tsne_kl_divergence(spark, write_tables(tmp_path, digit_images=images))
     assert_rows(loss, [(len(images), brute_force.kl_divergence(noise.astype(float), noise[:, :2] / 8))], 0.002)
     assert shuffled_bytes(stages) < 14 * noise.size
+
+
+def test_a_neighbour_graph_moves_each_vector_only_twice(spark, monkeypatch, nothing_fits_broadcast):
+    monkeypatch.setattr(cells, "MIN_CELL_ROWS", 16)
+    monkeypatch.setattr(tiles, "CANDIDATES_PER_TILE", 1_000)
+    noise = np.random.default_rng(0).integers(256, size=(2_000, 784))
+    vectors = materialize(compact(small_table(spark, enumerate(noise), "id BIGINT, vector ARRAY<BIGINT>")))
+    with stages_run(spark) as stages:
+        rows = rows_of(neighbour_graph(vectors, 3).selectExpr("id", "neighbours.id AS ids"), "id")
+    others = brute_force.squared_distances(noise.astype(float)).argsort(kind="stable")[:, :3]
+    assert column(rows, "ids") == others.tolist()
+    assert shuffled_bytes(stages) < 3 * noise.size
+
+
+def test_blocks_smaller_than_a_list_still_give_whole_lists(spark, monkeypatch, nothing_fits_broadcast):
+    monkeypatch.setattr(cells, "MIN_CELL_ROWS", 16)
+    monkeypatch.setattr(tiles, "QUERIES_PER_TILE", 15)
+    noise = np.random.default_rng(0).integers(2, size=(120, 784))
+    vectors = materialize(compact(small_table(spark, enumerate(noise), "id BIGINT, vector ARRAY<BIGINT>")))
+    found = Landmarks(vectors).among_themselves(40, SQUARED_METRICS["euclidean"])
+    rows = rows_of(found.selectExpr("id", "neighbours.id AS ids"), "id")
+    others = brute_force.squared_distances(noise.astype(float)).argsort(kind="stable")[:, :39]
+    assert column(rows, "ids") == [[own, *nearest] for own, nearest in enumerate(others.tolist())]
