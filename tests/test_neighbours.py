@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skerry.numerics.distances import SQUARED_METRICS, closest
+from skerry.numerics.distances import SQUARED_METRICS, closest, euclidean, sqeuclidean
 from skerry.operators import cells, leaders, tiles
 from skerry.operators.landmarks import Landmarks
 from skerry.operators.neighbours import neighbour_graph
@@ -198,3 +198,31 @@ def test_blocks_smaller_than_a_list_still_give_whole_lists(spark, monkeypatch, n
     rows = rows_of(found.selectExpr("id", "neighbours.id AS ids"), "id")
     others = brute_force.squared_distances(noise.astype(float)).argsort(kind="stable")[:, :39]
     assert column(rows, "ids") == [[own, *nearest] for own, nearest in enumerate(others.tolist())]
+
+
+def clustered_vectors(count: int) -> np.ndarray:
+    """Made-up vectors in 40 tight groups, with many copies and tied distances."""
+    chance = np.random.default_rng(0)
+    vectors = chance.integers(250, size=(40, 100))[chance.integers(40, size=count)]
+    vectors[:, :6] += chance.integers(3, size=(count, 6))
+    return vectors
+
+
+def test_a_large_copy_of_landmarks_is_searched_exactly_without_comparing_all_pairs(spark, monkeypatch):
+    def all_pairs(*_):
+        raise AssertionError("every pair was measured")
+
+    monkeypatch.setattr("skerry.operators.landmarks.neighbour_lists", all_pairs)
+    values = clustered_vectors(9_200)
+    vectors = small_table(spark, enumerate(values), "id BIGINT, vector ARRAY<BIGINT>")
+    found = Landmarks(vectors.where("id < 9000")).nearest(vectors.where("id >= 8900"), 5)
+    expected = [((values[:9_000] - own) ** 2).sum(axis=1).argsort(kind="stable")[:5].tolist() for own in values[8_900:]]
+    assert column(rows_of(found.selectExpr("id", "neighbours.id AS ids"), "id"), "ids") == expected
+
+
+@pytest.mark.parametrize("metric, k", [(euclidean, 1), (sqeuclidean, 62), (euclidean, 700)])
+def test_held_cells_give_what_comparing_all_pairs_gives(spark, metric, k):
+    values = clustered_vectors(5_000)
+    space = cells.Cells(small_table(spark, enumerate(values), "id BIGINT, vector ARRAY<BIGINT>"), len(values))
+    found = space.holder()(values[:4_500]).closest(values[2_500:], k, metric)
+    assert np.array_equal(found, closest(values[2_500:], values[:4_500], k, metric))
